@@ -1,0 +1,101 @@
+"""Checks that show what the cleaning and matching steps repaired or lost."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallycast.operators.panel import to_cells
+from tallycast.sources.inputs import TARGETS
+from tallycast.sources.population import parse_answers
+from tallycast.sources.reports import REPORT_KEY
+
+# Made-up unit codes start like this, so they name no state.
+UNIT_CODE_PREFIX = "00"
+
+
+def duplicate_keys(reports: DataFrame) -> DataFrame:
+    """Every region and day with more than one row, and whether the rows' counts conflict."""
+    versions = reports.groupBy(*REPORT_KEY, "report_id", "cases", "deaths").count()
+    deaths_differ = "coalesce(min(deaths) < max(deaths), false) OR count(deaths) NOT IN (0, count(*))"
+    return (
+        versions.groupBy(*REPORT_KEY)
+        .agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("count(*) AS n_reports"),
+            F.expr("max(report_id) AS latest_report_id"),
+            F.expr(f"min(cases) < max(cases) OR {deaths_differ} AS conflicting"),
+            F.expr("min(cases) AS min_cases"),
+            F.expr("max(cases) AS max_cases"),
+        )
+        .where("n_rows > 1")
+    )
+
+
+def counter_drops(panel: DataFrame) -> DataFrame:
+    """Every fall of a cumulative count, and whether it is a true correction or comes from filling."""
+    with_end = panel.withColumn("last_pos", F.expr("size(dates) - array_position(reverse(has_report), true)"))
+    arrays = [f"{prefix}{target}" for target in TARGETS for prefix in ("", "raw_", "new_")]
+    cells = to_cells(with_end, ["geoid", "last_pos"], "has_report", *arrays)
+    per_target = ", ".join(f"'{target}', {target}, raw_{target}, new_{target}" for target in TARGETS)
+    cause = """CASE WHEN pos > last_pos THEN 'ended' WHEN NOT has_report THEN 'hole'
+                    WHEN raw IS NULL THEN 'null_value' ELSE 'correction' END"""
+    return (
+        cells.where(" OR ".join(f"new_{target} < 0" for target in TARGETS))
+        .selectExpr("*", f"stack({len(TARGETS)}, {per_target}) AS (target, filled, raw, difference)")
+        .where("difference < 0")
+        .selectExpr("target", "geoid", "date", "difference", "filled - difference AS previous", f"{cause} AS cause")
+    )
+
+
+def unmatched_regions(
+    codes: DataFrame, histories: DataFrame, shapes: DataFrame, merged_shapes: DataFrame, units: DataFrame
+) -> DataFrame:
+    """The regions that match no shape, why, and their latest counts."""
+    last_report = histories.selectExpr(
+        "geoid",
+        "element_at(report_dates, -1) AS last_date",
+        *(f"element_at(report_{target}, -1) AS {target}" for target in TARGETS),
+    )
+    reason = """CASE WHEN fips IS NULL THEN 'no_code' WHEN is_unit THEN 'unit_without_shape'
+                     WHEN is_county THEN 'replaced_by_unit' ELSE 'unknown_code' END"""
+    # Regions without a code stay out of the joins on it, where they would form one hot key.
+    coded = (
+        codes.where("fips IS NOT NULL")
+        .join(merged_shapes, "fips", "left_anti")
+        .join(units.selectExpr("unit_fips AS fips", "true AS is_unit"), "fips", "left")
+        .join(shapes.selectExpr("fips", "true AS is_county"), "fips", "left")
+    )
+    return (
+        coded.unionByName(codes.where("fips IS NULL"), allowMissingColumns=True)
+        .join(last_report, "geoid")
+        .selectExpr("geoid", "fips", f"{reason} AS reason", "last_date", *TARGETS)
+    )
+
+
+def dimension_losses(codes: DataFrame, places: DataFrame, dimension: DataFrame) -> DataFrame:
+    """How many reporting regions and how many shapes there are, and how many the dimension lacks."""
+
+    def tally(kind: str, candidates: DataFrame, keys: list[str]) -> DataFrame:
+        kept = dimension.select(*keys).distinct().withColumn("kept", F.lit(True))
+        marked = candidates.select(*keys).join(kept, keys, "left")
+        return marked.selectExpr(f"'{kind}' AS kind", "count(*) AS n_total", "count_if(kept IS NULL) AS n_dropped")
+
+    return tally("region", codes, ["geoid", "fips"]).unionByName(tally("shape", places, ["fips"]))
+
+
+def population_coverage(places: DataFrame, answers: DataFrame) -> DataFrame:
+    """For each state with counties: whether its population request is absent, failed, partial or complete."""
+    wanted = (
+        places.groupBy(F.expr("left(fips, 2) AS state_code"))
+        .agg(F.expr("count(*) AS n_shapes"), F.expr("count(pop) AS n_with_pop"))
+        .where(F.col("state_code") != UNIT_CODE_PREFIX)
+    )
+    received = (
+        parse_answers(answers, "county")
+        .groupBy("state_code")
+        .agg(F.expr("count(*) AS n_responses"), F.expr("count_if(cells IS NULL) AS n_failed"))
+    )
+    status = """CASE WHEN n_responses = 0 THEN 'absent' WHEN n_failed = n_responses THEN 'failed'
+                     WHEN n_with_pop < n_shapes THEN 'partial' ELSE 'complete' END"""
+    return wanted.join(received, "state_code", "left").fillna(0).withColumn("status", F.expr(status))

@@ -1,0 +1,185 @@
+"""The tables behind the maps and charts: weekly measures, top regions, mean series and heat maps."""
+
+from __future__ import annotations
+
+import datetime
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallycast.functions.arithmetic import growth_percent, per_unit
+from tallycast.functions.series import lagged, last, moving_average, moving_total, running_total, tail, total
+from tallycast.operators.panel import to_cells
+from tallycast.operators.ranking import numbered, top_rows
+from tallycast.sources.inputs import TARGETS
+
+WEEK = 7
+ALL_REGIONS = "all"
+MAP_KEY = ["geo_level", "target", "measure"]
+MAP_MEASURES = ("total", "week_sum", "week_growth")
+# Maps show counts per this many people.
+PEOPLE_PER_RATE = {"county": 1_000, "state": 100_000}
+
+
+class Viewport(NamedTuple):
+    west: float
+    east: float
+    south: float
+    north: float
+
+
+# The map window of the contiguous United States, in degrees.
+MAINLAND = Viewport(west=-127, east=-66, south=23, north=50)
+
+
+def in_viewport(dimension: DataFrame, viewport: Viewport = MAINLAND) -> DataFrame:
+    """The drawable regions whose inner point lies in the window, bounds included."""
+    inside = F.col("lon").between(viewport.west, viewport.east) & F.col("lat").between(viewport.south, viewport.north)
+    return dimension.where(F.col("has_geometry") & inside)
+
+
+def window_sums(daily: Column, window: int = WEEK) -> dict[str, Column]:
+    """``week_sum`` over the last ``window`` dates and ``prev_sum`` over those before them."""
+    return {"week_sum": total(tail(daily, window), "bigint"), "prev_sum": total(tail(daily, window, window), "bigint")}
+
+
+def map_values(panel: DataFrame, level: str, measures: Sequence[str] = MAP_MEASURES, window: int = WEEK) -> DataFrame:
+    """One ``value`` per target, measure and drawable region, as of the panel's last date.
+
+    'total' is the cumulative count per head, if reported on that very date; 'week_sum' the last
+    window's count per head; 'week_growth' its percent change from the window before.
+    """
+
+    def counts(target: str) -> Column:
+        sums = (column.alias(name) for name, column in window_sums(F.col(f"new_{target}"), window).items())
+        return F.struct(F.lit(target).alias("target"), last(F.col(f"raw_{target}")).alias("total"), *sums)
+
+    values = {
+        "total": per_unit(F.col("total"), F.col("pop"), PEOPLE_PER_RATE[level]),
+        "week_sum": per_unit(F.col("week_sum"), F.col("pop"), PEOPLE_PER_RATE[level]),
+        "week_growth": growth_percent(F.col("week_sum"), F.col("prev_sum")),
+    }
+    return (
+        panel.where("has_geometry")
+        .select("geoid", "pop", last(F.col("dates")).alias("as_of"), F.inline(F.array(*map(counts, TARGETS))))
+        .withColumns(values)
+        .unpivot(["target", "geoid", "as_of"], list(measures), "measure", "value")
+        .selectExpr(f"'{level}' AS geo_level", "target", "measure", "geoid", "as_of", "value")
+    )
+
+
+def mean_series(series: DataFrame, window: int = WEEK) -> DataFrame:
+    """Per target and date, the unweighted mean over regions and its moving average."""
+    means = (
+        to_cells(series, ["target"], "values")
+        .groupBy("target", "date")
+        .agg(F.expr("count(values) AS n_regions"), F.expr("avg(values) AS value"))
+    )
+    trailing = Window.partitionBy("target").orderBy("date").rowsBetween(1 - window, 0)
+    is_full = F.count("value").over(trailing) == window
+    return means.withColumn("moving_avg", F.when(is_full, F.avg("value").over(trailing)))
+
+
+def top_region_series(series: DataFrame, count: int = 10, window: int = WEEK, per: float = 1_000) -> DataFrame:
+    """The whole per-head series of the regions with the highest 'week_sum' and 'week_growth'.
+
+    Both scores are taken from the per-head series, so growth from an empty window is a rate per
+    head too, and regions without a population score 0. ``series`` should be a stored table.
+    """
+    week_sum, prev_sum, pop = F.col("week_sum"), F.col("prev_sum"), F.col("pop")
+    growth = F.when(prev_sum == 0, per_unit(week_sum, pop, 100 * per)).otherwise(growth_percent(week_sum, prev_sum))
+    scores = {"week_sum": per_unit(week_sum, pop, per), "week_growth": growth}
+    scored = (
+        series.withColumns(window_sums(F.col("values"), window))
+        .withColumns({name: F.when(pop != 0, score).otherwise(0.0) for name, score in scores.items()})
+        .unpivot(["target", "geoid"], list(scores), "measure", "score")
+    )
+    # Adding 0 turns -0.0 into 0.0, so that the two tie.
+    leaders = top_rows(scored, count, ["target", "measure"], [(F.col("score") + 0.0).desc(), "geoid"])
+    rates = series.join(F.broadcast(leaders), ["target", "geoid"]).withColumn(
+        "value", F.transform("values", lambda value: per_unit(value, pop, per))
+    )
+    keep = ["target", "measure", "geoid", "rank", "score"]
+    return to_cells(rates, keep, "value", moving_avg=moving_average(F.col("value"), window)).drop("pos")
+
+
+def growth_history(series: DataFrame, window: int = WEEK) -> DataFrame:
+    """The weekly sums, rate per 1,000 people and percent growth as they stood on every date."""
+    summed = series.withColumn("week_sum", moving_total(F.col("values"), window, "bigint"))
+    cells = to_cells(summed, ["target", "geoid", "pop"], "week_sum", prev_sum=lagged(F.col("week_sum"), window))
+    week_sum, prev_sum = F.col("week_sum"), F.zeroifnull("prev_sum")
+    return cells.withColumns(
+        {
+            "prev_sum": prev_sum,
+            "week_per_1000": per_unit(week_sum, F.col("pop"), 1_000),
+            "growth": growth_percent(week_sum, prev_sum),
+        }
+    )
+
+
+def top_per_state(series: DataFrame, count: int = 10, window: int = WEEK) -> DataFrame:
+    """Each state's populated regions with the highest weekly rate, beside the rate over all of them."""
+    regions = (
+        series.where("pop <> 0")
+        .withColumn("week_sum", window_sums(F.col("values"), window)["week_sum"])
+        .select("target", "state", "geoid", "pop", "week_sum")
+    )
+    states = regions.groupBy("target", "state").agg(
+        per_unit(F.sum("week_sum"), F.sum("pop"), 1_000).alias("state_per_1000")
+    )
+    rated = regions.withColumn("week_per_1000", per_unit(F.col("week_sum"), F.col("pop"), 1_000))
+    leaders = top_rows(rated, count, ["target", "state"], [F.desc("week_per_1000"), "geoid"])
+    return leaders.join(states, ["target", "state"])
+
+
+def history_and_forecast(forecasts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each row's history and ``forecast`` as one curve of ``date``, ``kind`` and ``value``.
+
+    A backtest's forecasts fall on its test dates, all others on the days after the origin.
+    """
+    days_ahead = "transform(forecast, (yhat, i) -> date_add(origin, i + 1))"
+    future = "test_dates" if "test_dates" in forecasts.columns else days_ahead
+    curves = forecasts.selectExpr(*keep, "origin", f"dates || {future} AS dates", "values || forecast AS value")
+    cells = to_cells(curves, [*keep, "origin"], "value")
+    return cells.selectExpr(*keep, "date", "if(date > origin, 'forecast', 'actual') AS kind", "value")
+
+
+def overlay(forecasts: DataFrame, selected: Column | str, by: Sequence[str] = ("target",)) -> DataFrame:
+    """``history_and_forecast`` as the mean over all regions, and for the one region ``selected``."""
+    geoid = F.col("geoid")
+    names = F.when(geoid == selected, F.array(F.lit(ALL_REGIONS), geoid)).otherwise(F.array(F.lit(ALL_REGIONS)))
+    curves = history_and_forecast(forecasts.withColumn("series", F.explode(names)), ["series", *by])
+    return curves.groupBy("series", *by, "date", "kind").agg(F.expr("avg(value) AS value"))
+
+
+def most_populous(dimension: DataFrame) -> Column:
+    """The geoid with the largest population, as a scalar subquery."""
+    return dimension.orderBy(F.desc_nulls_last("pop"), "geoid").limit(1).select("geoid").scalar()
+
+
+def heatmap(forecasts: DataFrame, sort_date: datetime.date | None = None) -> DataFrame:
+    """History and forecast as cells of a heat map with a logarithmic colour scale that starts at 1.
+
+    ``row_no`` orders the regions by their value on ``sort_date``, by default the last date.
+    ``forecasts`` holds one target and should be read from a stored table.
+    """
+    day = F.col("origin") if sort_date is None else F.lit(sort_date)
+    levels = forecasts.select("geoid", F.get("values", (F.array_position("dates", day) - 1).cast("int")).alias("level"))
+    order = numbered(levels, "row_no", [F.desc_nulls_last("level"), "geoid"])
+    cells = history_and_forecast(forecasts.join(order, "geoid"), ["geoid", "row_no"])
+    intensity = "if(value < 1, 0, log10(value)) AS intensity"
+    return cells.selectExpr("geoid", "date", "row_no", "kind = 'forecast' AS is_forecast", "value", intensity)
+
+
+def outlook(forecasts: DataFrame, latest_total: str, horizons: Sequence[int]) -> DataFrame:
+    """Turn daily forecasts into the count ``added`` by each horizon and the ``total`` reached then."""
+    picked = ", ".join(f"{days}, added_by_step[{days - 1}]" for days in horizons)
+    return (
+        forecasts.withColumn("added_by_step", running_total(F.col("forecast"), start=F.lit(0.0)))
+        .selectExpr("geoid", "pop", "origin", latest_total, f"stack({len(horizons)}, {picked}) AS (horizon, added)")
+        .selectExpr("*", "date_add(origin, horizon) AS date", f"added + {latest_total} AS total")
+        .withColumn("total_per_1000", per_unit(F.col("total"), F.col("pop"), 1_000))
+        .select("geoid", "horizon", "date", "added", "total", "total_per_1000")
+    )
