@@ -50,14 +50,15 @@ class Boosted(Model):
     """Predict each step from all earlier lags, with every region as one training example.
 
     Nulls count 0 and forecasts are whole numbers. Series no longer than the horizon drop out.
-    With ``compress``, errors are measured on the asinh scale. Otherwise a few large regions and
-    reporting jumps decide the squared loss, and most regions get the same forecast.
+    By default the loss is the absolute error on the asinh scale (``compress``). Under squared
+    errors of raw counts, a few large regions and reporting jumps would decide every split.
     """
 
     trees: int = 8
-    depth: int = 4
+    depth: int = 3
     learning_rate: float = 0.3
-    min_leaf_regions: int = 3
+    min_leaf_share: float = 0.03
+    loss: str = "absolute"
     compress: bool = True
     seed: int = 0
 
@@ -100,7 +101,8 @@ class Boosted(Model):
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_regions,
+            minWeightFractionPerNode=self.min_leaf_share,
+            lossType=self.loss,
             seed=self.seed,
         )
         return trainer.fit(examples.withColumn("label", F.col("labels")[index]))

@@ -72,7 +72,8 @@ class Recursive(Model):
             result = F.when(F.get(history, 0).isNotNull(), self.statistic(self._visible(history)))
             return F.concat(history, F.array(result.cast("double")))
 
-        extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), parameters, extend)
+        # The cast allows null cells again; without it Spark would read an appended null as 0.
+        extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), parameters.cast("array<double>"), extend)
         return F.transform(F.slice(extended, -horizon, horizon), not_below_zero)
 
     def _visible(self, history: Column) -> Column:

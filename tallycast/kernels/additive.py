@@ -1,7 +1,7 @@
 """Fit trend-plus-season regressions to a batch of independent series at once.
 
 The model and its priors follow Taylor and Letham (2018), "Forecasting at Scale". The posterior
-mode is found by iteratively reweighted ridge regression.
+mode is approached by a few steps of iteratively reweighted ridge regression.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 # Standard deviation of the prior on the slope, with time and values both scaled to 1.
 SLOPE_SCALE = 5.0
 NOISE_FLOOR = 1e-10
-ITERATIONS = 8
+ITERATIONS = 6
 # Series are solved in blocks of about this many cells, which keeps the designs in cache.
 BLOCK_CELLS = 8_192
 
@@ -47,15 +47,17 @@ def _fit_block(days, values, counts, *, waves, bends, bend_range, bend_scale, se
     scaled = values / np.where(height > 0, height, 1)
 
     hinges = np.maximum(time[:, None, :] - _bend_times(time, counts, bends, bend_range)[:, :, None], 0)
-    design = np.concatenate([np.ones_like(time)[:, None], time[:, None], hinges, _waves(days, span, waves)], axis=1)
-    precision = np.r_[0, SLOPE_SCALE**-2, np.full(bends, 0.5 / bend_scale**2), np.full(len(waves), season_scale**-2)]
-    bend_terms = slice(2, 2 + bends)
-    weights = _posterior_mode(design, scaled, observed, precision, bend_terms, bend_scale, tail_weight)
+    in_use, seasonal = _waves(days, span, waves)
+    design = np.concatenate([np.ones_like(time)[:, None], time[:, None], hinges, seasonal], axis=1)
+    prior_scales = np.repeat([np.inf, SLOPE_SCALE, 2**0.5 * bend_scale, season_scale], [1, 1, bends, in_use.sum()])
+    weights = _posterior_mode(design, scaled, observed, prior_scales**-2, slice(2, 2 + bends), bend_scale, tail_weight)
 
-    trend = slice(0, 2 + bends)
-    slope = weights[:, 1 : 2 + bends].sum(axis=1, keepdims=True) / span
-    level = (weights[:, trend] * design[:, trend, -1]).sum(axis=1, keepdims=True) - slope * days[:, -1:]
-    return np.hstack([level, slope, weights[:, 2 + bends :]]) * height
+    trend = weights[:, : 2 + bends]
+    slope = trend[:, 1:].sum(axis=1, keepdims=True) / span
+    level = (trend * design[:, : 2 + bends, -1]).sum(axis=1, keepdims=True) - slope * days[:, -1:]
+    wave_weights = np.zeros((len(days), len(waves)))
+    wave_weights[:, in_use] = weights[:, 2 + bends :]
+    return np.hstack([level, slope, wave_weights]) * height
 
 
 def _bend_times(time, counts, bends, bend_range):
@@ -67,11 +69,12 @@ def _bend_times(time, counts, bends, bend_range):
 
 
 def _waves(days, span, waves):
-    """The seasonal regressors, zero for rows whose history is too short for them."""
+    """Which waves any row has enough history for, and their regressors; zero for the other rows."""
     frequency, phase, min_days = np.reshape(waves, (-1, 3)).T
+    in_use = min_days <= span.max()
     distinct, index = np.unique(days, return_inverse=True)
-    table = np.sin(frequency[:, None] * distinct + phase[:, None])
-    return table[:, index.reshape(days.shape)].transpose(1, 0, 2) * (span >= min_days)[:, :, None]
+    table = np.sin(frequency[in_use, None] * distinct + phase[in_use, None])
+    return in_use, table[:, index.reshape(days.shape)].transpose(1, 0, 2) * (span >= min_days[in_use])[:, :, None]
 
 
 def _posterior_mode(design, values, observed, precision, bend_terms, bend_scale, tail_weight):
@@ -81,10 +84,11 @@ def _posterior_mode(design, values, observed, precision, bend_terms, bend_scale,
     cell_weights = observed.astype(float)
     noise = values.var(axis=1, keepdims=True, where=observed) + NOISE_FLOOR
     for _ in range(ITERATIONS):
-        weighted = design * cell_weights[:, None, :]
-        system = weighted @ design.transpose(0, 2, 1)
+        root = np.sqrt(cell_weights)
+        weighted = design * root[:, None, :]
+        system = weighted @ weighted.transpose(0, 2, 1)
         system[:, diagonal, diagonal] += noise * precision
-        weights = np.linalg.solve(system, weighted @ values[:, :, None])[:, :, 0]
+        weights = np.linalg.solve(system, weighted @ (root * values)[:, :, None])[:, :, 0]
         squares = (values - (weights[:, None, :] @ design)[:, 0]) ** 2
         noise = np.average(squares, axis=1, weights=cell_weights, keepdims=True) + NOISE_FLOOR
         cell_weights = observed * (1 + tail_weight) / (1 + tail_weight * squares / noise)

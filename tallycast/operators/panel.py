@@ -88,14 +88,23 @@ def aligned_panel(histories: DataFrame, calendar: Calendar, dimension: DataFrame
 
     A region that never reported is 0 throughout, even in its first difference.
     """
-    # Stored histories compress so well that Spark would otherwise broadcast them when far too large.
-    joined = dimension.join(histories.select(*HISTORY_COLUMNS).hint("merge"), "geoid", "left")
+    joined = dimension.join(by_region(histories.select(*HISTORY_COLUMNS)), "geoid", "left")
     no_reports = {name: F.expr(f"coalesce({name}, array())") for name in HISTORY_COLUMNS[1:]}
     panel = dense_panel(joined.withColumns({"_silent": F.expr("report_dates IS NULL"), **no_reports}), calendar, fill)
     differences = {f"new_{target}": F.expr(f"if(_silent, {target}, new_{target})") for target in TARGETS}
     return panel.withColumns(differences).drop("_silent")
 
 
+def by_region(stored: DataFrame) -> DataFrame:
+    """Prepare a stored table of whole series for a join on ``geoid``.
+
+    Series compress so well that Spark, going by their bytes, would broadcast them when they are
+    far too large, or give all the work that follows to a few tasks.
+    """
+    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, len(stored.inputFiles()))
+    return stored.repartition(tasks, "geoid").hint("merge")
+
+
 def slots(own_dates: str, all_dates: Column) -> Column:
     """A row's own dates followed by those it lacks: the order in which ``spread`` takes values."""
     has_repeats = F.size(F.array_distinct(own_dates)) < F.size(own_dates)

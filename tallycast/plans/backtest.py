@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycast.forecasting.backtest import expanding_folds
 from tallycast.forecasting.chain import STEPS, Chain, Registry
-from tallycast.plans.features import Features, build_features
+from tallycast.plans.features import Features
 from tallycast.plans.forecast import Settings
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
@@ -36,7 +36,7 @@ def run_backtest(
     its training values. ``holdout_cells`` turns the rows into one per held-out date.
     """
     chain = Chain.named(settings.steps, registry)
-    folded = expanding_folds(settings.series(build_features(inputs, settings.level)), folds, settings.horizon)
+    folded = expanding_folds(settings.series(settings.features(inputs)), folds, settings.horizon)
     tested = chain.extend(folded, settings.horizon)
     rows = tested if keep_training else tested.drop("dates", "values")
     path = f"{output}/{settings.level}_backtest"

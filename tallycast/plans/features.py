@@ -109,12 +109,11 @@ def build_levels(inputs: Inputs, levels: Sequence[str] = LEVELS) -> dict[str, Fe
     return dict(zip(levels, built, strict=True))
 
 
-def write_dimension(features: Features, output: str) -> Table:
+def write_dimension(features: Features, output: str) -> tuple[Table, Table]:
     """Write ``<level>_dimension``, and ``<level>_dimension_losses`` with what dropped out of it."""
-    path = f"{output}/{features.reports.level}_dimension"
-    table = write_table(features.dimension, path)
-    write_table(dimension_losses(features.codes, features.places, table.read()), f"{path}_losses")
-    return table
+    dimension = write_table(features.dimension, f"{output}/{features.reports.level}_dimension")
+    losses = dimension_losses(features.codes, features.places, dimension.read())
+    return dimension, write_table(losses, f"{dimension.path}_losses")
 
 
 def write_features(features: Features, output: str) -> Table:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tallycast.forecasting.chain import STEPS, Chain, Registry
 from tallycast.forecasting.requests import REQUEST_STEPS, check_requests
 from tallycast.forecasting.series import forecast_steps, to_series
+from tallycast.operators.panel import FILLS
 from tallycast.operators.scaling import DEFAULT_SCALERS
 from tallycast.plans.features import Features, build_features
 from tallycast.session import in_parallel
@@ -35,25 +36,34 @@ class Settings:
     steps: tuple[str, ...] = ("additive",)
     get_diff: bool = True
     scale_data: bool = True
+    fill: str = "zero"
 
     def __post_init__(self) -> None:
-        if self.level not in LEVELS or not self.targets or set(self.targets) - set(TARGETS) or self.horizon < 1:
-            raise ValueError(f"Need a level of {LEVELS}, targets of {TARGETS} and a positive horizon: {self}")
+        choices = {"level": ([self.level], LEVELS), "targets": (self.targets, TARGETS), "fill": ([self.fill], FILLS)}
+        for name, (given, allowed) in choices.items():
+            if not given or set(given) - set(allowed) or len(set(given)) < len(given):
+                raise ValueError(f"{name} must be chosen from {list(allowed)}, not {given}")
+        if self.horizon < 1:
+            raise ValueError("The horizon must be at least 1")
 
     @classmethod
-    def from_json(cls, values: dict) -> Settings:
+    def from_dict(cls, values: dict) -> Settings:
         return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
 
+    def features(self, inputs: Inputs) -> Features:
+        return build_features(inputs, self.level, self.fill)
+
     def series(self, features: Features, keep: tuple[str, ...] = ()) -> DataFrame:
         return features.series(*self.targets, get_diff=self.get_diff, scale_data=self.scale_data, keep=keep)
 
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """A forecast together with the reports, dimension and panel (``features``) that it came from."""
+    """A forecast, the reports, dimension and panel (``features``) behind it, and the table it is in."""
 
     features: Features
     forecast: DataFrame
+    table: Table
 
 
 def run_forecast(inputs: Inputs, settings: Settings, output: str, registry: Registry = STEPS) -> ForecastRun:
@@ -63,13 +73,13 @@ def run_forecast(inputs: Inputs, settings: Settings, output: str, registry: Regi
     replaces that part, and earlier forecasts stay. Scaled forecasts stay in scaled units.
     """
     chain = Chain.named(settings.steps, registry)
-    features = build_features(inputs, settings.level)
+    features = settings.features(inputs)
     forecast = chain.forecast(settings.series(features), settings.horizon)
     rows = forecast.select("target", "geoid", "origin", "step", "date", "n_values", "yhat")
     parts = [f"{target}_{origin}" for target in settings.targets for origin in features.reports.calendar[-1:]]
     table = Table(inputs.spark, f"{output}/{settings.level}_forecast")
     table.replace_parts(rows, F.concat_ws("_", "target", "origin"), drop=parts)
-    return ForecastRun(features, table.read(parts))
+    return ForecastRun(features, table.read(parts), table)
 
 
 def run_requests(inputs: Inputs, output: str, registry: Registry = REQUEST_STEPS) -> Table:
@@ -119,7 +129,7 @@ class SavedRun:
 def save_run(inputs: Inputs, settings: Settings, output: str, run_id: str, registry: Registry = STEPS) -> Table:
     """Fit a run and save it as ``runs/<run_id>``, replacing an earlier run of that id in one step."""
     path, chain = _run_path(output, run_id), Chain.named(settings.steps, registry)
-    features = build_features(inputs, settings.level)
+    features = settings.features(inputs)
     attributes = tuple(name for name in features.dimension.columns if name != "geoid")
     fitted = chain.fit(settings.series(features, keep=attributes), settings.horizon)
     return write_table(fitted, path, settings=asdict(settings), attributes=attributes)
@@ -129,7 +139,7 @@ def restore_run(spark: SparkSession, output: str, run_id: str, registry: Registr
     """Load a saved run. Raises ``MissingTableError`` if no save of it was completed."""
     table = Table(spark, _run_path(output, run_id))
     fitted = table.read()
-    settings = Settings.from_json(table.properties["settings"])
+    settings = Settings.from_dict(table.properties["settings"])
     dimension = fitted.where(F.col("target") == settings.targets[0]).select("geoid", *table.properties["attributes"])
     return SavedRun(settings, Chain.named(settings.steps, registry), fitted, dimension)
 

@@ -34,8 +34,8 @@ def merge_changes(history: Table, changes: DataFrame) -> DataFrame:
     row, 'confirmed'. Only months with real changes are rewritten, so a repeated merge writes
     nothing. Rows from the feed have no ``report_id``.
     """
-    fips = zero_padded(F.col("fips").cast("bigint"), history.properties["code_width"])
     stored = history.read(touched_parts(changes, month_of("date")))
+    fips = zero_padded(F.col("fips").cast("bigint"), history.properties["code_width"])
     action = """CASE WHEN stored IS NULL THEN 'inserted'
                      WHEN stored = struct(fips, cases, deaths) THEN 'confirmed' ELSE 'updated' END"""
     judged = (
@@ -64,9 +64,10 @@ def refresh_panel(table: Table, changes: DataFrame) -> DataFrame:
     New regions and dates widen the panel, and a revised count also changes the next date's
     difference. The result equals a full rebuild. Nothing is written if nothing differs.
     """
+    stored = table.read()
     old_calendar = [datetime.date.fromisoformat(day) for day in table.properties["calendar"]]
     calendar = sorted({*old_calendar, *(row.date for row in changes.select("date").distinct().collect())})
-    both = _old_and_new(table.read(), old_calendar, changes, calendar)
+    both = _old_and_new(stored, old_calendar, changes, calendar)
     touched = both.where(" OR ".join(f"{target} <> old_{target}" for target in TARGETS))
     if calendar != old_calendar or not touched.isEmpty():
         table.replace(both.select("geoid", *TARGETS), calendar=[str(day) for day in calendar])

@@ -24,12 +24,14 @@ from tallycast.storage.scratch import materialize
 
 def county_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Every county with a shape: its names, code, area, inner point and population."""
-    return write_dimension(mapped_counties(spark, folder), job_output(spark)).read()
+    dimension, _losses = write_dimension(mapped_counties(spark, folder), job_output(spark))
+    return dimension.read()
 
 
 def state_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Every reporting state with a shape: its code, area, inner point and population."""
-    return write_dimension(build_features(Inputs(spark, folder), "state"), job_output(spark)).read()
+    dimension, _losses = write_dimension(build_features(Inputs(spark, folder), "state"), job_output(spark))
+    return dimension.read()
 
 
 def county_dimension_losses(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,4 +44,6 @@ def upsert(
 
 def append_new(table: Table, rows: DataFrame, key: str) -> Table:
     """Add the rows whose ``key`` the table doesn't hold yet."""
-    return table.append(rows.join(table.read(), key, "left_anti") if table.parts else rows)
+    if table.parts:
+        rows = rows.join(table.read(), key, "left_anti").select(*rows.columns)
+    return table.append(rows)
