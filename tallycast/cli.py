@@ -15,9 +15,10 @@ from tallycast.plans.features import build_features, level_reports, write_dimens
 from tallycast.plans.forecast import Settings, restore_run, run_forecast, run_requests, save_run
 from tallycast.plans.reports import publish_reports
 from tallycast.queries.catalog import all_queries
+from tallycast.schema import LEVELS, SCHEMAS, TARGETS
 from tallycast.session import get_session
 from tallycast.sources.feed import parse_feed
-from tallycast.sources.inputs import LEVELS, SCHEMAS, TARGETS, Inputs
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import Table, write_table
 from tallycast.streaming import county
 from tallycast.streaming.feed import feed_reports, watch_landing_folder
@@ -66,7 +67,7 @@ def update(inputs: Inputs, options: Options) -> Sequence[Table]:
 
 def features(inputs: Inputs, options: Options) -> Sequence[Table]:
     """Write one level's dimension and feature panel."""
-    built = build_features(inputs, options.level, options.fill)
+    built = build_features(inputs, options.level, fill=options.fill)
     return [*write_dimension(built, options.output), write_features(built, options.output)]
 
 

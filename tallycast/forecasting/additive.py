@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.models import PARAMETERS, Model, for_each_step
-from tallycast.forecasting.series import POINTS
 from tallycast.functions.expressions import array_literal
 from tallycast.functions.series import total
-from tallycast.kernels.additive import fit_batch
+from tallycast.kernels.additive import FitSettings, Wave, fit_batch
 
 
 class Season(NamedTuple):
@@ -58,33 +57,33 @@ class Additive(Model):
             raise ValueError("bend_range must lie between 0 and 1")
 
     def fit(self, series: DataFrame, horizon: int) -> DataFrame:
-        settings = {name: value for name, value in asdict(self).items() if name != "seasons"}
-        waves = self._waves()
+        settings = FitSettings(
+            self._waves(), self.bends, self.bend_range, self.bend_scale, self.season_scale, self.tail_weight
+        )
 
         @F.arrow_udf("array<double>")
-        def fit_additive(days: pa.Array, values: pa.Array) -> pa.Array:
-            return fit_batch(days, values, waves=waves, **settings)
+        def fit_additive(dates: pa.Array, values: pa.Array, origins: pa.Array) -> pa.Array:
+            return fit_batch(dates, values, origins, settings)
 
-        points = series.withColumn("_points", F.expr(POINTS))
-        return points.withColumn(PARAMETERS, fit_additive("_points.t", "_points.y")).drop("_points")
+        return series.withColumn(PARAMETERS, fit_additive("dates", "values", "origin"))
 
     def predict(self, parameters: Column, horizon: int) -> Column:
         waves = self._waves()
-        frequencies = array_literal([frequency for frequency, _, _ in waves], "double")
-        phases = array_literal([phase for _, phase, _ in waves], "double")
+        frequencies = array_literal([wave.frequency for wave in waves], "double")
+        phases = array_literal([wave.phase for wave in waves], "double")
 
         def extend(fitted: Column, step: Column) -> Column:
-            weights = F.slice(fitted, 3, len(waves))
+            level, slope, weights = fitted[0], fitted[1], F.slice(fitted, 3, len(waves))
             seasons = F.transform(weights, lambda weight, i: weight * F.sin(frequencies[i] * step + phases[i]))
-            return fitted[0] + fitted[1] * step + total(seasons)
+            return level + slope * step + total(seasons)
 
         return for_each_step(parameters, horizon, extend)
 
-    def _waves(self) -> list[tuple[float, float, int]]:
-        """Frequency, phase and least history of a sine and a cosine per harmonic."""
-        return [
-            (2 * math.pi * harmonic / season.period, phase, season.min_days)
-            for season in self.seasons
+    def _waves(self) -> tuple[Wave, ...]:
+        """A sine and a cosine per harmonic, those that need the least history first."""
+        return tuple(
+            Wave(2 * math.pi * harmonic / season.period, phase, season.min_days)
+            for season in sorted(self.seasons, key=lambda season: season.min_days)
             for harmonic in range(1, season.harmonics + 1)
             for phase in (0.0, math.pi / 2)
-        ]
+        )

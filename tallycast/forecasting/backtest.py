@@ -81,7 +81,9 @@ def fold_errors(cells: DataFrame, measures: Mapping[str, ErrorMeasure] = ERROR_M
         .agg(F.expr("avg(error) AS error"), F.expr("count(*) AS cells"), F.expr("count(error) AS defined"))
     )
     return daily.groupBy("target", "fold", "metric").agg(
-        F.expr("avg(error) AS error"), F.expr("sum(cells) AS n_cells"), F.expr("sum(cells - defined) AS undefined_cells")
+        F.expr("avg(error) AS error"),
+        F.expr("sum(cells) AS n_cells"),
+        F.expr("sum(cells - defined) AS undefined_cells"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.models import PARAMETERS, Model
 from tallycast.forecasting.series import peer_keys
 from tallycast.functions.series import zero_filled
+from tallycast.operators.partitioning import task_count
 from tallycast.session import in_parallel
 from tallycast.storage.scratch import materialize
 
@@ -39,9 +40,8 @@ def lag_table(series: DataFrame, horizon: int) -> DataFrame:
         series.where(F.size("values") > horizon)
         .select("geoid", "target", F.inline(roles))
         .selectExpr("geoid", "target", "role", "posexplode(cells) AS (index, cell)")
-        .selectExpr(
-            "geoid", "target", "role", "index + int(role = 'label') AS slot", "cell.dates AS date", "cell.values AS value"
-        )
+        .withColumn("slot", F.expr("index + int(role = 'label')"))
+        .selectExpr("geoid", "target", "role", "slot", "cell.dates AS date", "cell.values AS value")
     )
 
 
@@ -66,8 +66,8 @@ class Boosted(Model):
         series = materialize(series.where(F.size("values") > horizon), "boosting-series")
         keys = peer_keys(series)
         fitted = [
-            self._fit_peers(series.where(F.struct(*keys) == F.struct(*map(F.lit, group))), horizon)
-            for group in series.select(*keys).distinct().collect()
+            self._fit_peers(series.where(F.struct(*keys) == F.struct(*map(F.lit, group))), n_peers, horizon)
+            for *group, n_peers in series.groupBy(*keys).count().collect()
         ]
         if not fitted:
             return series.withColumn(PARAMETERS, F.lit(None).cast("array<double>"))
@@ -77,10 +77,12 @@ class Boosted(Model):
         too_far = F.raise_error(f"The trees were trained for fewer than {horizon} steps")
         return F.when(F.size(parameters) < horizon, too_far).otherwise(F.slice(parameters, 1, horizon))
 
-    def _fit_peers(self, peers: DataFrame, horizon: int) -> DataFrame:
+    def _fit_peers(self, peers: DataFrame, n_peers: int, horizon: int) -> DataFrame:
         layout = lag_layout(zero_filled(F.col("values")), horizon)
         labels = F.transform(layout["label"], F.asinh) if self.compress else layout["label"]
-        examples = peers.select(array_to_vector(layout["train"]).alias("_lags"), labels.alias("labels")).persist()
+        # Training makes many short passes, whose cost on few rows is that of starting their tasks.
+        sized = peers.repartition(task_count(peers.sparkSession, n_peers), "geoid").sortWithinPartitions("geoid")
+        examples = sized.select(array_to_vector(layout["train"]).alias("_lags"), labels.alias("labels")).persist()
         try:
             trainings = (functools.partial(self._train, examples, index) for index in range(horizon))
             models = in_parallel(peers.sparkSession, *trainings)

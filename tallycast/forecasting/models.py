@@ -9,13 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting.series import POINTS
 from tallycast.functions.arithmetic import not_below_zero
 from tallycast.functions.expressions import bind
 from tallycast.functions.series import mean, present, tail, total
 
 PARAMETERS = "parameters"
 
+# A series' non-null cells as (t, y), with t in days since the origin.
+_POINTS = """filter(zip_with(dates, values, (day, y) -> named_struct('t', datediff(day, origin), 'y', y)),
+                    point -> point.y IS NOT NULL)"""
+
 # The centre of the array `points` and its sums of squares and products about that centre.
 _MOMENTS = """
     aggregate(points, named_struct('t', 0D, 'y', 0D, 'tt', 0D, 'ty', 0D),
@@ -91,7 +94,7 @@ class Trend(Model):
     period: int = 1
 
     def fit(self, series: DataFrame, horizon: int) -> DataFrame:
-        by_day = f"""transform(array_repeat({POINTS}, {self.period}),
+        by_day = f"""transform(array_repeat({_POINTS}, {self.period}),
                                (points, day) -> filter(points, point -> pmod(point.t, {self.period}) = day))"""
 
         def solve(days: Column) -> Column:

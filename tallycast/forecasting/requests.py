@@ -11,7 +11,7 @@ from tallycast.forecasting.chain import STEPS, Registry
 from tallycast.forecasting.models import Model
 from tallycast.forecasting.transforms import InvertibleTransform
 from tallycast.functions.series import last
-from tallycast.sources.inputs import LEVELS, TARGETS
+from tallycast.schema import LEVELS, TARGETS
 
 # The steps open to requests by default. To open more, pass another registry, such as ``STEPS``.
 REQUEST_STEPS: Registry = MappingProxyType(

@@ -20,11 +20,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.series import first_above, last, tail
 from tallycast.operators.scaling import Scaler, scale
-from tallycast.sources.inputs import TARGETS
-
-# The non-null cells as (t, y), with t in days since the origin.
-POINTS = """filter(zip_with(dates, values, (day, y) -> named_struct('t', datediff(day, origin), 'y', y)),
-                   point -> point.y IS NOT NULL)"""
+from tallycast.schema import TARGETS
 
 
 def to_series(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.series import peer_keys
 from tallycast.functions.expressions import bind
 from tallycast.functions.scales import LOGARITHMS, inverse_yeo_johnson, yeo_johnson
-from tallycast.functions.series import difference, gaussian_smooth, last, mean, rate, running_total, tail
+from tallycast.functions.series import difference, each_cell, last, mean, running_total, tail
+from tallycast.functions.windows import gaussian_smooth, rate
 from tallycast.operators.panel import to_cells
 from tallycast.operators.power_fit import fit_exponents
 
@@ -99,23 +101,24 @@ class YeoJohnson(InvertibleTransform):
     def undo(self, forecast: Column, memory: Column) -> Column:
         def restore(steps: Column) -> Column:
             exponent = self.future_exponent(memory, F.size(steps))
-            return self.restore(steps, F.array_repeat(exponent, F.size(steps)))
+            return F.zip_with(steps, F.array_repeat(exponent, F.size(steps)), self.restore)
 
         return bind(forecast, restore)
 
     @staticmethod
     def future_exponent(exponents: Column, horizon: Column | int) -> Column:
+        """The exponent that a forecast of ``horizon`` steps is undone with."""
         return mean(tail(exponents, horizon))
 
     @staticmethod
-    def restore(values: Column, exponents: Column) -> Column:
-        """Undo the transform cell by cell, each with its own exponent."""
-        return F.zip_with(values, exponents, lambda value, exponent: F.rint(inverse_yeo_johnson(value, exponent)))
+    def restore(value: Column, exponent: Column) -> Column:
+        """Undo the transform of one cell."""
+        return F.rint(inverse_yeo_johnson(value, exponent))
 
 
 @dataclass(frozen=True)
 class Rate(Transform):
-    """Speed or acceleration; see ``functions.series.rate``."""
+    """Speed or acceleration; see ``functions.windows.rate``."""
 
     periods: int = 1
     order: int = 1
@@ -123,18 +126,19 @@ class Rate(Transform):
     per_period: bool = False
 
     def apply(self, series: DataFrame) -> DataFrame:
-        return series.withColumn("values", rate(F.col("values"), **asdict(self)))
+        return series.withColumn("values", each_cell(F.col("values"), functools.partial(rate, **asdict(self))))
 
 
 @dataclass(frozen=True)
 class Smooth(Transform):
-    """Gaussian smoothing; see ``functions.series.gaussian_smooth``."""
+    """Gaussian smoothing; see ``functions.windows.gaussian_smooth``."""
 
     sigma: float = 2.0
     truncate: float = 4.0
 
     def apply(self, series: DataFrame) -> DataFrame:
-        return series.withColumn("values", gaussian_smooth(F.col("values"), self.sigma, self.truncate))
+        smoothed = each_cell(F.col("values"), functools.partial(gaussian_smooth, **asdict(self)))
+        return series.withColumn("values", smoothed)
 
 
 def _with_peer_summary(series: DataFrame, summary: DataFrame) -> DataFrame:

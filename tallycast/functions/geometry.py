@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tallycast.functions.arithmetic import finite
 from tallycast.functions.series import last, present, total
 
-POLYGON_TYPE = "array<array<struct<x:double,y:double>>>"
-
 
 def on_globe(point: Column) -> Column:
     """Whether a point has a possible longitude and latitude. Never null."""

@@ -1,20 +1,19 @@
 """Functions of one whole series, held as an array with the oldest value first.
 
-A series has at most one cell per date, so it is small however large the table is. Lags, windows
-and sums over such arrays need neither a shuffle nor a sort. Periods count cells, not days.
+A series has at most one cell per date, so it is small however large the table is. Sums, fills and
+differences over such arrays need neither a shuffle nor a sort.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallycast.functions.expressions import array_literal, bind
+from tallycast.functions.expressions import bind
 
-# A sum this small, relative to the sizes of its terms, is floating-point noise.
+# A mean this small, relative to the largest value, is floating-point noise.
 _CANCELLATION_NOISE = 1e-14
 
 
@@ -28,14 +27,14 @@ def last(values: Column) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def tail(values: Column, size: Column | int, skip: int = 0) -> Column:
-    """The last ``size`` cells before the final ``skip`` ones, or as many as exist."""
-    return F.reverse(F.slice(F.reverse(values), skip + 1, size))
+def tail(values: Column, size: Column | int) -> Column:
+    """The last ``size`` cells, or as many as exist."""
+    return F.reverse(F.slice(F.reverse(values), 1, size))
 
 
-def total(values: Column, sum_type: str = "double") -> Column:
+def total(values: Column) -> Column:
     """The sum of the non-null values; 0 if there is none."""
-    return F.aggregate(values, F.lit(0).cast(sum_type), lambda sum_, value: F.coalesce(sum_ + value, sum_))
+    return F.aggregate(values, F.lit(0.0), lambda sum_, value: F.coalesce(sum_ + value, sum_))
 
 
 def mean(values: Column) -> Column:
@@ -78,27 +77,14 @@ def forward_filled(values: Column) -> Column:
     return bind(F.concat(F.array(F.lit(0)), values), repeat_each_value)
 
 
-def lagged(values: Column, periods: int) -> Column:
-    """Each cell's value ``periods`` cells earlier; null before the start."""
-    return bind(values, lambda cells: F.transform(cells, lambda _, index: F.get(cells, index - periods)))
+def each_cell(values: Column, at: Callable[[Column, Column], Column]) -> Column:
+    """The series of ``at(values, index)`` for every index, such as a function of ``functions.windows``."""
+    return bind(values, lambda cells: F.transform(cells, lambda _, index: at(cells, index)))
 
 
-def difference(values: Column, periods: int = 1) -> Column:
-    """Each cell minus the one ``periods`` cells earlier, or later if ``periods`` is negative."""
-    return bind(values, lambda cells: F.transform(cells, lambda value, index: value - F.get(cells, index - periods)))
-
-
-def rate(values: Column, periods: int = 1, order: int = 1, reverse: bool = False, per_period: bool = False) -> Column:
-    """Speed (``order`` 1), acceleration (2) and so on, measured over ``periods`` cells.
-
-    With ``reverse``, time runs backwards, so a rising series has a negative rate. With
-    ``per_period``, each difference is divided by ``periods``.
-    """
-    if periods < 1 or order < 1:
-        raise ValueError("periods and order must be at least 1")
-    for _ in range(order):
-        values = difference(values, -periods if reverse else periods)
-    return F.transform(values, lambda value: value / periods**order) if per_period else values
+def difference(values: Column) -> Column:
+    """Each cell minus the one before it; null in the first."""
+    return bind(values, lambda cells: F.transform(cells, lambda value, index: value - F.get(cells, index - 1)))
 
 
 def running_total(values: Column, start: Column) -> Column:
@@ -111,70 +97,7 @@ def running_total(values: Column, start: Column) -> Column:
     return bind(F.concat(F.array(start), values), accumulate)
 
 
-def moving_total(values: Column, size: int, sum_type: str = "double") -> Column:
-    """The sum over each cell and those before it, ``size`` at most, skipping nulls."""
-    return _each_trailing_window(values, size, lambda window: total(window, sum_type))
-
-
-def moving_average(values: Column, size: int) -> Column:
-    """The mean over each cell and those before it; null unless ``size`` cells have a value."""
-    return _each_trailing_window(values, size, lambda window: _strict_total(window) / size)
-
-
-def gaussian_smooth(values: Column, sigma: float, truncate: float = 4.0) -> Column:
-    """Smooth with a Gaussian kernel that reaches ``truncate`` standard deviations to each side.
-
-    Both ends are mirrored, which keeps the series' total. A null blanks the cells that reach it.
-    """
-    if sigma <= 0:
-        raise ValueError("sigma must be positive")
-    radius = int(truncate * sigma + 0.5)
-    bell = [math.exp(-0.5 * (offset / sigma) ** 2) for offset in range(-radius, radius + 1)]
-    kernel = array_literal([height / sum(bell) for height in bell], "double")
-
-    def weighted(window: Column) -> Column:
-        return _strict_total(F.zip_with(window, kernel, lambda value, weight: value * weight))
-
-    return _each_window(_mirrored(values, radius), len(bell), weighted)
-
-
 def first_above(values: Column, threshold: float) -> Column:
     """The index of the first value above ``threshold``; null if there is none."""
     position = F.array_position(F.transform(values, lambda value: value > threshold), True)
     return (F.nullifzero(position) - 1).cast("int")
-
-
-def _strict_total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value)
-
-
-def _each_window(padded: Column, size: int, summarize: Callable[[Column], Column]) -> Column:
-    """Summarize every run of ``size`` consecutive cells."""
-
-    def slide(cells: Column) -> Column:
-        ends = F.slice(cells, size, F.size(cells))
-        return F.transform(ends, lambda _, index: summarize(F.slice(cells, index + 1, size)))
-
-    return bind(padded, slide)
-
-
-def _each_trailing_window(values: Column, size: int, summarize: Callable[[Column], Column]) -> Column:
-    if size < 1:
-        raise ValueError("size must be at least 1")
-    return _each_window(F.concat(F.array_repeat(F.lit(None), size - 1), values), size, summarize)
-
-
-def _mirrored(values: Column, margin: int) -> Column:
-    """Extend both ends by ``margin`` cells in the pattern c b a | a b c | c b a."""
-
-    def extend(cells: Column) -> Column:
-        period = 2 * F.size(cells)
-
-        def reflect(index: Column) -> Column:
-            phase = F.pmod(index, period)
-            return cells[F.least(phase, period - 1 - phase)]
-
-        indexes = F.sequence(F.lit(-margin), F.size(cells) + margin - 1)
-        return F.when(period > 0, F.transform(indexes, reflect)).otherwise(cells)
-
-    return bind(values, extend)

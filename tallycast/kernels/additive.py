@@ -1,11 +1,14 @@
 """Fit trend-plus-season regressions to a batch of independent series at once.
 
 The model and its priors follow Taylor and Letham (2018), "Forecasting at Scale". The posterior
-mode is approached by a few steps of iteratively reweighted ridge regression.
+mode is approached by a few steps of iteratively reweighted ridge regression. Series that start and
+end on the same days have the same regressors, so their normal equations come from one matrix product.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,84 +16,100 @@ import pyarrow as pa
 SLOPE_SCALE = 5.0
 NOISE_FLOOR = 1e-10
 ITERATIONS = 6
-# Series are solved in blocks of about this many cells, which keeps the designs in cache.
-BLOCK_CELLS = 8_192
+SERIES_PER_BLOCK = 256
+
+
+class Wave(NamedTuple):
+    """The regressor ``sin(frequency * day + phase)``, used once a history spans ``min_days``."""
+
+    frequency: float
+    phase: float
+    min_days: int
+
+
+class FitSettings(NamedTuple):
+    """The settings of ``forecasting.additive.Additive``, with its seasons as waves in order of ``min_days``."""
+
+    waves: tuple[Wave, ...]
+    bends: int
+    bend_range: float
+    bend_scale: float
+    season_scale: float
+    tail_weight: float
 
 
-def fit_batch(days: pa.Array, values: pa.Array, **settings) -> pa.Array:
-    """Per series: level on day 0, final slope per day, then one weight per wave.
+def fit_batch(dates: pa.Array, values: pa.Array, origins: pa.Array, settings: FitSettings) -> pa.Array:
+    """Per series: the level on its origin, the final slope per day, then the weight of each wave in use.
 
-    ``days`` and ``values`` are lists without nulls, oldest first. Under two values give null.
+    A series with fewer than two values gives null.
     """
-    sizes = values.value_lengths().fill_null(0).to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    all_days, all_values = days.flatten().to_numpy(), values.flatten().to_numpy()
-    fitted = np.zeros((len(sizes), 2 + len(settings["waves"])))
-    by_size = np.argsort(sizes, kind="stable")
-    usable = by_size[sizes[by_size] >= 2]
-    per_block = max(1, BLOCK_CELLS // sizes.max(initial=1))
-    for first in range(0, len(usable), per_block):
-        rows = usable[first : first + per_block]
-        counts = sizes[rows, None]
-        cells = starts[rows, None] + np.minimum(np.arange(counts.max()), counts - 1)
-        fitted[rows] = _fit_block(all_days[cells], all_values[cells], counts, **settings)
-    offsets = np.arange(len(sizes) + 1, dtype=np.int32) * fitted.shape[1]
-    return pa.ListArray.from_arrays(offsets, fitted.ravel(), mask=pa.array(sizes < 2))
-
-
-def _fit_block(days, values, counts, *, waves, bends, bend_range, bend_scale, season_scale, tail_weight):
-    """Fit rows that are padded to one length by repeating their last cell."""
-    observed = np.arange(days.shape[1]) < counts
-    span = days[:, -1:] - days[:, :1]
-    time = (days - days[:, :1]) / span
-    height = np.abs(values).max(axis=1, keepdims=True)
-    scaled = values / np.where(height > 0, height, 1)
-
-    hinges = np.maximum(time[:, None, :] - _bend_times(time, counts, bends, bend_range)[:, :, None], 0)
-    in_use, seasonal = _waves(days, span, waves)
-    design = np.concatenate([np.ones_like(time)[:, None], time[:, None], hinges, seasonal], axis=1)
-    prior_scales = np.repeat([np.inf, SLOPE_SCALE, 2**0.5 * bend_scale, season_scale], [1, 1, bends, in_use.sum()])
-    weights = _posterior_mode(design, scaled, observed, prior_scales**-2, slice(2, 2 + bends), bend_scale, tail_weight)
-
-    trend = weights[:, : 2 + bends]
-    slope = trend[:, 1:].sum(axis=1, keepdims=True) / span
-    level = (trend * design[:, : 2 + bends, -1]).sum(axis=1, keepdims=True) - slope * days[:, -1:]
-    wave_weights = np.zeros((len(days), len(waves)))
-    wave_weights[:, in_use] = weights[:, 2 + bends :]
-    return np.hstack([level, slope, wave_weights]) * height
-
-
-def _bend_times(time, counts, bends, bend_range):
-    """Spread the bends evenly over each row's early cells. Spare ones sit at the end, without effect."""
-    room = np.maximum((counts * bend_range).astype(int) - 1, 0)
-    used, number = np.minimum(bends, room), np.arange(1, bends + 1)
-    cells = np.where(number <= used, np.rint(number * room / np.maximum(used, 1)), counts - 1)
-    return np.take_along_axis(time, cells.astype(int), axis=1)
-
-
-def _waves(days, span, waves):
-    """Which waves any row has enough history for, and their regressors; zero for the other rows."""
-    frequency, phase, min_days = np.reshape(waves, (-1, 3)).T
-    in_use = min_days <= span.max()
-    distinct, index = np.unique(days, return_inverse=True)
-    table = np.sin(frequency[in_use, None] * distinct + phase[in_use, None])
-    return in_use, table[:, index.reshape(days.shape)].transpose(1, 0, 2) * (span >= min_days[in_use])[:, :, None]
-
-
-def _posterior_mode(design, values, observed, precision, bend_terms, bend_scale, tail_weight):
-    """Alternate between the regression weights and the noise, cell weights and bend penalties."""
-    precision = np.tile(precision, (len(design), 1))
-    diagonal = np.arange(design.shape[1])
+    days, table = _by_day(dates, values, origins)
+    fitted: list[np.ndarray | None] = [None] * len(table)
+    for rows, columns in _equal_spans(np.isfinite(table)):
+        for row, parameters in zip(rows, _fit_span(days[columns], table[rows, columns], settings), strict=True):
+            fitted[row] = parameters
+    return pa.array(fitted, pa.list_(pa.float64()))
+
+
+def _by_day(dates: pa.Array, values: pa.Array, origins: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct days since the origins, and a table of series by these days with NaN in the holes."""
+    rows = values.value_parent_indices().to_numpy()
+    cell_dates = dates.filter(values.is_valid()).flatten()
+    since_origin = cell_dates.cast(pa.int32()).to_numpy() - origins.take(rows).cast(pa.int32()).to_numpy()
+    days = np.unique(since_origin)
+    table = np.full((len(values), len(days)), np.nan)
+    table[rows, np.searchsorted(days, since_origin)] = values.flatten().to_numpy(zero_copy_only=False)
+    return days, table
+
+
+def _equal_spans(observed: np.ndarray) -> list[tuple[np.ndarray, slice]]:
+    """The rows with at least two cells, grouped by the columns from their first cell to their last."""
+    rows = np.flatnonzero(observed.sum(axis=1) >= 2)
+    if not len(rows):
+        return []
+    starts, stops = observed[rows].argmax(axis=1), observed.shape[1] - observed[rows, ::-1].argmax(axis=1)
+    spans, span_of_row = np.unique(np.column_stack([starts, stops]), axis=0, return_inverse=True)
+    return [(rows[span_of_row.ravel() == index], slice(*span)) for index, span in enumerate(spans)]
+
+
+def _fit_span(days: np.ndarray, table: np.ndarray, settings: FitSettings) -> np.ndarray:
+    """Fit series that all have a value on the first and the last of ``days``."""
+    span = days[-1] - days[0]
+    time = (days - days[0]) / span
+    bends = min(settings.bends, int(span * settings.bend_range))
+    hinges = np.maximum(time[:, None] - np.linspace(0, settings.bend_range, bends + 1)[1:], 0)
+    waves = [np.sin(wave.frequency * days + wave.phase) for wave in settings.waves if wave.min_days <= span]
+    design = np.column_stack([np.ones_like(time), time, hinges, *waves])
+    products = (design[:, :, None] * design[:, None, :]).reshape(len(days), -1)
+
+    blocks = np.array_split(table, 1 + len(table) // SERIES_PER_BLOCK)
+    weights = np.vstack([_posterior_mode(design, products, block, bends, settings) for block in blocks])
+    trend, seasons = weights[:, : 2 + bends], weights[:, 2 + bends :]
+    slope = trend[:, 1:].sum(axis=1) / span
+    level = trend @ design[-1, : 2 + bends] - slope * days[-1]
+    return np.column_stack([level, slope, seasons])
+
+
+def _posterior_mode(
+    design: np.ndarray, products: np.ndarray, table: np.ndarray, bends: int, settings: FitSettings
+) -> np.ndarray:
+    """Each series' regression weights, found in turn with its noise, cell weights and bend penalties."""
+    observed = np.isfinite(table)
+    height = np.abs(table).max(axis=1, keepdims=True, where=observed, initial=0)
+    values = np.where(observed, table, 0) / np.where(height > 0, height, 1)
+
+    terms = design.shape[1]
+    diagonal, bend_terms = np.arange(terms), slice(2, 2 + bends)
+    prior_scales = [np.inf, SLOPE_SCALE, 2**0.5 * settings.bend_scale, settings.season_scale]
+    precision = np.tile(np.repeat(prior_scales, [1, 1, bends, terms - 2 - bends]) ** -2, (len(table), 1))
     cell_weights = observed.astype(float)
     noise = values.var(axis=1, keepdims=True, where=observed) + NOISE_FLOOR
     for _ in range(ITERATIONS):
-        root = np.sqrt(cell_weights)
-        weighted = design * root[:, None, :]
-        system = weighted @ weighted.transpose(0, 2, 1)
+        system = (cell_weights @ products).reshape(-1, terms, terms)
         system[:, diagonal, diagonal] += noise * precision
-        weights = np.linalg.solve(system, weighted @ (root * values)[:, :, None])[:, :, 0]
-        squares = (values - (weights[:, None, :] @ design)[:, 0]) ** 2
+        weights = np.linalg.solve(system, ((cell_weights * values) @ design)[:, :, None])[:, :, 0]
+        squares = (values - weights @ design.T) ** 2
         noise = np.average(squares, axis=1, weights=cell_weights, keepdims=True) + NOISE_FLOOR
-        cell_weights = observed * (1 + tail_weight) / (1 + tail_weight * squares / noise)
-        precision[:, bend_terms] = 1 / (bend_scale * (np.abs(weights[:, bend_terms]) + 1e-9))
-    return weights
+        cell_weights = observed * (1 + settings.tail_weight) / (1 + settings.tail_weight * squares / noise)
+        precision[:, bend_terms] = 1 / (settings.bend_scale * (np.abs(weights[:, bend_terms]) + 1e-9))
+    return weights * height

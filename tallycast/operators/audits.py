@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.operators.panel import to_cells
-from tallycast.sources.inputs import TARGETS
-from tallycast.sources.population import parse_answers
-from tallycast.sources.reports import REPORT_KEY
+from tallycast.operators.partitioning import crowded_regions
+from tallycast.schema import REPORT_KEY, TARGETS
 
 # Made-up unit codes start like this, so they name no state.
 UNIT_CODE_PREFIX = "00"
@@ -16,7 +15,7 @@ UNIT_CODE_PREFIX = "00"
 
 def duplicate_keys(reports: DataFrame) -> DataFrame:
     """Every region and day with more than one row, and whether the rows' counts conflict."""
-    versions = reports.groupBy(*REPORT_KEY, "report_id", "cases", "deaths").count()
+    versions = _possible_duplicates(reports).groupBy(*REPORT_KEY, "report_id", "cases", "deaths").count()
     deaths_differ = "coalesce(min(deaths) < max(deaths), false) OR count(deaths) NOT IN (0, count(*))"
     return (
         versions.groupBy(*REPORT_KEY)
@@ -84,18 +83,29 @@ def dimension_losses(codes: DataFrame, places: DataFrame, dimension: DataFrame)
     return tally("region", codes, ["geoid", "fips"]).unionByName(tally("shape", places, ["fips"]))
 
 
-def population_coverage(places: DataFrame, answers: DataFrame) -> DataFrame:
+def population_coverage(places: DataFrame, parsed_answers: DataFrame) -> DataFrame:
     """For each state with counties: whether its population request is absent, failed, partial or complete."""
     wanted = (
         places.groupBy(F.expr("left(fips, 2) AS state_code"))
         .agg(F.expr("count(*) AS n_shapes"), F.expr("count(pop) AS n_with_pop"))
         .where(F.col("state_code") != UNIT_CODE_PREFIX)
     )
-    received = (
-        parse_answers(answers, "county")
-        .groupBy("state_code")
-        .agg(F.expr("count(*) AS n_responses"), F.expr("count_if(cells IS NULL) AS n_failed"))
+    received = parsed_answers.groupBy("state_code").agg(
+        F.expr("count(*) AS n_responses"), F.expr("count_if(cells IS NULL) AS n_failed")
     )
     status = """CASE WHEN n_responses = 0 THEN 'absent' WHEN n_failed = n_responses THEN 'failed'
                      WHEN n_with_pop < n_shapes THEN 'partial' ELSE 'complete' END"""
     return wanted.join(received, "state_code", "left").fillna(0).withColumn("status", F.expr(status))
+
+
+def _possible_duplicates(reports: DataFrame) -> DataFrame:
+    """Drop most rows whose key is unique, by one cheap sort on its hash. Crowded regions bypass that sort."""
+
+    def sharing_a_hash(rows: DataFrame) -> DataFrame:
+        same_hash = Window.partitionBy(F.xxhash64(*REPORT_KEY))
+        return rows.withColumn("_n", F.count("*").over(same_hash)).where("_n > 1").drop("_n")
+
+    is_crowded = crowded_regions(reports)
+    if is_crowded is None:
+        return sharing_a_hash(reports)
+    return sharing_a_hash(reports.where(~is_crowded)).unionByName(reports.where(is_crowded))

@@ -106,5 +106,6 @@ def _by_strip(edges: DataFrame, layout: DataFrame) -> GroupedData:
         return f"coalesce(width_bucket({x}, reach[0], reach[1], strips), 0)"
 
     home, reached = strip_of("shiftright(x1 + x2, 1)"), f"explode(sequence({strip_of('x1')}, {strip_of('x2')}))"
-    copies = edges.join(layout, "unit_fips", "left").selectExpr(*edges.columns, f"{home} AS home", f"{reached} AS strip")
+    laid_out = edges.join(layout, "unit_fips", "left")
+    copies = laid_out.selectExpr(*edges.columns, f"{home} AS home", f"{reached} AS strip")
     return copies.groupBy("unit_fips", "strip")

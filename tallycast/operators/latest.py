@@ -4,17 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.operators.partitioning import crowded_regions
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
+
+def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """One row per key: the one with the highest ``version``, whole, nulls included.
 
     Rows of equal key and version must be copies. This is an aggregate, not a window, so a key
     with very many rows is reduced before the shuffle. Every column has its own ``max_by``, which
     lets Spark use its fast hash aggregate as long as the non-key columns have a fixed width.
     """
-    order = version[0] if len(version) == 1 else f"struct({', '.join(version)})"
-    others = [F.expr(f"max_by(`{name}`, {order}) AS `{name}`") for name in rows.columns if name not in keys]
+    others = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*others)
+
+
+def thin_crowded_regions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Apply ``keep_latest`` to the crowded regions only, so that any region's rows then fit one task."""
+    is_crowded = crowded_regions(rows)
+    if is_crowded is None:
+        return rows
+    return rows.where(~is_crowded).unionByName(keep_latest(rows.where(is_crowded), keys, version))
+
+
+def combined_version(day: Column, report_id: Column) -> Column:
+    """One number that orders by the int ``day`` and then by the bigint ``report_id``.
+
+    A struct would order the same way, but it has no fixed width, so aggregating by it takes a sort.
+    """
+    return day * F.expr(f"{2**64}BD") + report_id

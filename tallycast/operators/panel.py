@@ -4,7 +4,7 @@ All arrays of a row run parallel to its ``dates``. The table grows with the regi
 only grows with the calendar, so the reports are shuffled once and every later step over time is a
 plain projection. ``to_cells`` gives the usual long form with one row per region and date.
 
-A panel has these arrays, for the targets cases and deaths:
+A panel has these arrays, shown here for the target cases:
 
 ``has_report``
     whether the region reported on the date
@@ -26,102 +26,74 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.expressions import array_literal
 from tallycast.functions.series import difference, forward_filled, zero_filled
-from tallycast.sources.inputs import TARGETS
-from tallycast.sources.reports import REPORT_KEY
+from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region, for_region_join
+from tallycast.schema import TARGETS
 
 Calendar = Sequence[datetime.date]
 
 # How holes are filled. With 'zero', a skipped day shows as a drop followed by a jump.
 FILLS = {"zero": zero_filled, "forward": forward_filled}
 
-HISTORY_COLUMNS = ["geoid", "report_dates", *(f"report_{target}" for target in TARGETS)]
-
-_REPORT_LIST = "sort_array(collect_list(struct(date, cases, deaths))) AS reports"
-_REPORT_ARRAYS = ["reports.date AS report_dates", *(f"reports.{target} AS report_{target}" for target in TARGETS)]
 _REFUSE_DUPLICATE = "raise_error('More than one report for one day of ' || geoid)"
 
 
-def region_histories(standing: DataFrame) -> DataFrame:
-    """One row per region: its latest attributes and its reports as arrays, oldest first.
-
-    ``standing`` has one row per region and day, so no group outgrows the calendar.
-    """
-    return (
-        standing.groupBy("geoid")
-        .agg(
-            F.expr("max_by(state_length, date) AS state_length"),
-            F.expr("max_by(code, date) FILTER (WHERE code IS NOT NULL) AS code"),
-            F.expr("max(code) AS largest_code"),
-            F.expr(_REPORT_LIST),
-        )
-        .selectExpr("geoid", "state_length", "code", "largest_code", *_REPORT_ARRAYS)
-    )
-
-
 def dense_panel(histories: DataFrame, calendar: Calendar, fill: str = "zero") -> DataFrame:
-    """Give every region a cell on every date of the calendar. Fails if a region has a date twice."""
-    dates = array_literal(calendar, "date")
-    laid_out = histories.withColumns({"dates": dates, "_slots": slots("report_dates", dates)}).withColumns(
-        {
-            "has_report": F.transform(spread("report_dates", "_slots"), F.isnotnull),
-            **{f"raw_{target}": spread(f"report_{target}", "_slots") for target in TARGETS},
-        }
+    """Give every region of ``Reports.histories`` a cell on every date. Fails if a region has a date twice."""
+    targets = _targets(histories, prefix="report_")
+    dated = histories.withColumn("dates", array_literal(calendar, "date"))
+    # A region's own dates are followed by those it lacks. Zipping pads its counts with nulls for
+    # these, and sorting moves every cell to its date.
+    slots = F.expr("report_dates || array_except(dates, report_dates) AS date")
+    laid_out = dated.withColumn("_cells", F.sort_array(F.arrays_zip(slots, *_history_arrays(histories))))
+    checked = laid_out.withColumn("_cells", F.expr(f"if(size(_cells) = size(dates), _cells, {_REFUSE_DUPLICATE})"))
+    panel = (
+        checked.withColumn("has_report", F.transform("_cells.report_dates", F.isnotnull))
+        .withColumns({f"raw_{target}": F.col(f"_cells.report_{target}") for target in targets})
+        .withColumns({target: FILLS[fill](F.col(f"raw_{target}")) for target in targets})
     )
-    filled = laid_out.withColumns({target: FILLS[fill](F.col(f"raw_{target}")) for target in TARGETS})
-    return with_differences(filled).drop("_slots", *HISTORY_COLUMNS[1:])
-
-
-def with_differences(panel: DataFrame) -> DataFrame:
-    return panel.withColumns({f"new_{target}": difference(F.col(target)) for target in TARGETS})
-
-
-def panel_from_reports(clean_reports: DataFrame, fill: str = "zero") -> DataFrame:
-    """The dense panel of a long table of ``geoid, date, cases, deaths``. Refuses repeated keys."""
-    calendar = sorted(row.date for row in clean_reports.select("date").distinct().collect())
-    counts = [F.expr(f"if(count(*) = 1, max({target}), {_REFUSE_DUPLICATE}) AS {target}") for target in TARGETS]
-    histories = clean_reports.groupBy(*REPORT_KEY).agg(*counts).groupBy("geoid").agg(F.expr(_REPORT_LIST))
-    return dense_panel(histories.selectExpr("geoid", *_REPORT_ARRAYS), calendar, fill)
+    return with_differences(panel).drop("_cells", *_history_arrays(histories))
 
 
 def aligned_panel(histories: DataFrame, calendar: Calendar, dimension: DataFrame, fill: str = "zero") -> DataFrame:
     """The dense panel of exactly the dimension's regions, with their attributes.
 
-    A region that never reported is 0 throughout, even in its first difference.
+    A region that never reported is 0 throughout, even in its first difference. ``histories``
+    should be a stored table.
     """
-    joined = dimension.join(by_region(histories.select(*HISTORY_COLUMNS)), "geoid", "left")
-    no_reports = {name: F.expr(f"coalesce({name}, array())") for name in HISTORY_COLUMNS[1:]}
+    arrays = _history_arrays(histories)
+    joined = dimension.join(for_region_join(histories.select("geoid", *arrays)), "geoid", "left")
+    no_reports = {name: F.expr(f"coalesce({name}, array())") for name in arrays}
     panel = dense_panel(joined.withColumns({"_silent": F.expr("report_dates IS NULL"), **no_reports}), calendar, fill)
-    differences = {f"new_{target}": F.expr(f"if(_silent, {target}, new_{target})") for target in TARGETS}
+    differences = {f"new_{target}": F.expr(f"if(_silent, {target}, new_{target})") for target in _targets(panel)}
     return panel.withColumns(differences).drop("_silent")
 
 
-def by_region(stored: DataFrame) -> DataFrame:
-    """Prepare a stored table of whole series for a join on ``geoid``.
-
-    Series compress so well that Spark, going by their bytes, would broadcast them when they are
-    far too large, or give all the work that follows to a few tasks.
-    """
-    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, len(stored.inputFiles()))
-    return stored.repartition(tasks, "geoid").hint("merge")
-
-
-def slots(own_dates: str, all_dates: Column) -> Column:
-    """A row's own dates followed by those it lacks: the order in which ``spread`` takes values."""
-    has_repeats = F.size(F.array_distinct(own_dates)) < F.size(own_dates)
-    in_order = F.concat(own_dates, F.array_except(all_dates, own_dates))
-    return F.when(has_repeats, F.expr(_REFUSE_DUPLICATE)).otherwise(in_order)
+def panel_from_reports(clean_reports: DataFrame, fill: str = "zero") -> DataFrame:
+    """The dense panel of a long table of ``geoid, date, cases, deaths``. Refuses repeated keys."""
+    calendar = sorted(row.date for row in clean_reports.select("date").distinct().collect())
+    counts = [F.expr(f"if(count(*) = 1, max({target}), {_REFUSE_DUPLICATE}) AS {target}") for target in TARGETS]
+    histories = (
+        cluster_by_region(clean_reports.groupBy("geoid", "date").agg(*counts))
+        .groupBy(*REGION_CLUSTER)
+        .agg(F.collect_list(F.struct("date", *TARGETS)).alias("reports"))
+        .selectExpr("geoid", "reports.date AS report_dates", *(f"reports.{name} AS report_{name}" for name in TARGETS))
+    )
+    return dense_panel(histories, calendar, fill)
 
 
-def spread(values: str, slot_dates: str) -> Column:
-    """Lay ``values`` out over all dates, oldest first, with null on the dates the row lacks."""
-    return F.expr(f"sort_array(arrays_zip({slot_dates}, {values})).{values}")
+def with_differences(panel: DataFrame) -> DataFrame:
+    """Add ``new_<target>`` for each cumulative array."""
+    return panel.withColumns({f"new_{target}": difference(F.col(target)) for target in _targets(panel)})
 
 
 def to_cells(rows: DataFrame, keep: Sequence[str], *arrays: str, **computed: Column) -> DataFrame:
-    """The long form: the ``keep`` columns, ``date``, its index ``pos`` and one cell of each array."""
-    columns = [F.col("dates").alias("date"), *arrays, *(column.alias(name) for name, column in computed.items())]
-    cells = rows.select(*keep, F.posexplode(F.arrays_zip(*columns)).alias("pos", "_cell"))
-    return cells.selectExpr(*keep, "_cell.date AS date", "pos", *(f"_cell.{n} AS {n}" for n in (*arrays, *computed)))
+    """The long form: the ``keep`` columns, ``date``, its index ``pos`` and that cell of each array.
+
+    The ``computed`` columns may use ``pos`` and the whole arrays; see ``functions.windows``.
+    """
+    cells = (F.expr(f"get({name}, pos) AS {name}") for name in arrays)
+    others = (column.alias(name) for name, column in computed.items())
+    return rows.selectExpr("*", "posexplode(dates) AS (pos, date)").select(*keep, "date", "pos", *cells, *others)
 
 
 def to_wide(panel: DataFrame, calendar: Calendar, values: str) -> DataFrame:
@@ -134,3 +106,11 @@ def from_wide(wide: DataFrame, values: str, value_type: str = "bigint") -> DataF
     calendar = sorted(datetime.date.fromisoformat(name) for name in wide.columns if name != "geoid")
     cells = F.expr(f"array({', '.join(f'`{day}`' for day in calendar)})").cast(f"array<{value_type}>")
     return wide.select("geoid", array_literal(calendar, "date").alias("dates"), cells.alias(values))
+
+
+def _targets(rows: DataFrame, prefix: str = "") -> list[str]:
+    return [target for target in TARGETS if f"{prefix}{target}" in rows.columns]
+
+
+def _history_arrays(histories: DataFrame) -> list[str]:
+    return [f"report_{name}" for name in ("dates", *_targets(histories, prefix="report_"))]

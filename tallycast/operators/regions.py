@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arithmetic import zero_padded
-from tallycast.sources.reports import region_names
-
 PLACE_ATTRIBUTES = ["aland", "lat", "lon", "has_geometry", "pop"]
 
 
@@ -17,13 +14,13 @@ def with_population(shapes: DataFrame, population: DataFrame) -> DataFrame:
     return places.select("fips", "statefp", "name", *PLACE_ATTRIBUTES)
 
 
-def county_codes(histories: DataFrame, units: DataFrame) -> DataFrame:
+def county_codes(regions: DataFrame, units: DataFrame) -> DataFrame:
     """Each region's latest names and code (``own_fips``), and the code to match shapes on (``fips``).
 
     A region that bears a reporting unit's name takes the unit's code, unless some region already
     reports under that code.
     """
-    regions = _with_own_fips(histories).select("geoid", *region_names(), "own_fips")
+    regions = regions.select("geoid", "state", "county", "own_fips")
     in_use = regions.selectExpr("own_fips AS unit_fips").distinct()
     labels = (
         units.join(in_use, "unit_fips", "left_anti")
@@ -58,16 +55,11 @@ def county_dimension(codes: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def state_codes(histories: DataFrame) -> DataFrame:
+def state_codes(regions: DataFrame) -> DataFrame:
     """Each state's latest code."""
-    return _with_own_fips(histories).selectExpr("geoid", "own_fips AS fips")
+    return regions.selectExpr("geoid", "own_fips AS fips")
 
 
 def state_dimension(codes: DataFrame, places: DataFrame) -> DataFrame:
     """One row per reporting state whose code has a shape."""
     return codes.join(places, "fips").select("geoid", "fips", *PLACE_ATTRIBUTES)
-
-
-def _with_own_fips(histories: DataFrame) -> DataFrame:
-    width = histories.selectExpr("length(CAST(max(largest_code) AS string))").scalar()
-    return histories.withColumn("own_fips", zero_padded(F.col("code"), width))

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from types import MappingProxyType
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHAPE_COLUMNS = ["fips", "statefp", "name", "aland", "awater", "lat", "lon", "has_geometry"]
+Aggregates = Mapping[str, Callable[[str], Column]]
+
+# How a unit's attributes follow from those of its members.
+SHAPE_AGGREGATES: Aggregates = MappingProxyType(
+    {"aland": F.sum, "awater": F.sum, "lat": F.avg, "lon": F.avg, "has_geometry": F.bool_or}
+)
 
 
 def memberships(units: DataFrame) -> DataFrame:
@@ -13,16 +21,12 @@ def memberships(units: DataFrame) -> DataFrame:
     return units.selectExpr("unit_fips", "explode_outer(array_distinct(members)) AS fips")
 
 
-def merge_shapes(shapes: DataFrame, units: DataFrame) -> DataFrame:
-    """Put each replacing unit in the place of its members, with summed areas and their mean point."""
-    shapes = shapes.select(*SHAPE_COLUMNS)
+def merge_shapes(shapes: DataFrame, units: DataFrame, aggregates: Aggregates = SHAPE_AGGREGATES) -> DataFrame:
+    """Put each replacing unit in the place of its members, by default with summed areas and their mean point."""
+    shapes = shapes.select("fips", "statefp", "name", *aggregates)
     members = memberships(units.where("replaces_members")).join(shapes, "fips")
     merged = members.groupBy(F.col("unit_fips").alias("fips")).agg(
-        F.expr("sum(aland) AS aland"),
-        F.expr("sum(awater) AS awater"),
-        F.expr("avg(lat) AS lat"),
-        F.expr("avg(lon) AS lon"),
-        F.expr("bool_or(has_geometry) AS has_geometry"),
+        *(aggregate(name).alias(name) for name, aggregate in aggregates.items()),
         F.expr("CAST(count(*) AS int) AS n_members"),
     )
     replaced = members.selectExpr("explode(array(fips, unit_fips)) AS fips").distinct()

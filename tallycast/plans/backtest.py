@@ -54,7 +54,7 @@ class ResumableBacktest:
         self._chain = Chain.named(settings.steps, registry)
         self._series = settings.series(features)
         self._folds, self._horizon = folds, settings.horizon
-        panel_settings = {"fill": features.fill, "scalers": features.scalers, "calendar": features.reports.calendar}
+        panel_settings = {"fill": features.fill, "scalers": features.scalers, "calendar": features.calendar}
         self._identity = json.dumps({**asdict(settings), "folds": folds, **panel_settings}, default=str)
         self.table = Table(self._series.sparkSession, f"{output}/{settings.level}_resumable_backtest")
         if self.table.properties.get("identity", self._identity) != self._identity:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.series import to_series
 from tallycast.operators import regions
 from tallycast.operators.audits import dimension_losses
-from tallycast.operators.panel import aligned_panel, dense_panel, region_histories, to_cells
+from tallycast.operators.panel import Calendar, aligned_panel, dense_panel, to_cells
 from tallycast.operators.scaling import DEFAULT_SCALERS, Scaler, scale
 from tallycast.operators.units import merge_shapes, with_unit_population
+from tallycast.schema import LEVELS, TARGETS
 from tallycast.session import in_parallel
 from tallycast.sources.boundaries import load_shapes
-from tallycast.sources.inputs import LEVELS, TARGETS, Inputs
+from tallycast.sources.inputs import Inputs
 from tallycast.sources.population import load_population
 from tallycast.sources.reports import Reports, load_reports
 from tallycast.storage.scratch import materialize
@@ -29,6 +30,7 @@ class Features:
     """Everything known about one level: its reports, its dimension and the panel of both."""
 
     reports: Reports
+    calendar: Calendar
     histories: DataFrame
     places: DataFrame
     codes: DataFrame
@@ -39,12 +41,12 @@ class Features:
     @functools.cached_property
     def panel(self) -> DataFrame:
         """Filled, differenced and then aligned to the dimension."""
-        return aligned_panel(self.histories, self.reports.calendar, self.dimension, self.fill)
+        return aligned_panel(self.histories, self.calendar, self.dimension, self.fill)
 
     @functools.cached_property
     def unaligned_panel(self) -> DataFrame:
         """The panel of all regions that reported, whether or not they have a shape."""
-        return dense_panel(self.histories, self.reports.calendar, self.fill)
+        return dense_panel(self.histories, self.calendar, self.fill)
 
     def series(
         self, *targets: str, get_diff: bool = True, scale_data: bool = False, keep: Sequence[str] = ()
@@ -62,14 +64,15 @@ class Features:
 
 
 def level_reports(inputs: Inputs, level: str) -> Reports:
+    """The loaded report history of 'county' or 'state'."""
     if level not in LEVELS:
         raise ValueError(f"level must be one of {LEVELS}, not {level!r}")
     return load_reports(inputs[f"{level}_reports"], inputs["ignored_territories"])
 
 
-def observed_panel(reports: Reports, fill: str = "zero") -> DataFrame:
+def observed_panel(reports: Reports, targets: Sequence[str] = TARGETS, fill: str = "zero") -> DataFrame:
     """The dense panel of all regions that reported, whether or not they have a shape."""
-    return dense_panel(region_histories(reports.standing), reports.calendar, fill)
+    return dense_panel(reports.histories(targets), reports.calendar, fill)
 
 
 def level_places(inputs: Inputs, level: str) -> DataFrame:
@@ -83,15 +86,28 @@ def level_places(inputs: Inputs, level: str) -> DataFrame:
 
 
 def build_features(
-    inputs: Inputs, level: str, fill: str = "zero", scalers: Sequence[Scaler] = DEFAULT_SCALERS
+    inputs: Inputs,
+    level: str,
+    targets: Sequence[str] = TARGETS,
+    fill: str = "zero",
+    scalers: Sequence[Scaler] = DEFAULT_SCALERS,
+    last_dates: int | None = None,
 ) -> Features:
-    """Prepare one level. The histories are stored once, as dimension and panel both read them."""
+    """Prepare one level. Its regions' histories are stored once, as dimension and panel both read them.
 
-    def load_histories() -> tuple[Reports, DataFrame]:
+    The panel holds the counts of ``targets`` on all dates, or on the ``last_dates`` only. The
+    dimension is the same either way, and needs no target.
+    """
+    if last_dates and fill != "zero":
+        raise ValueError("Carrying counts forward needs all dates")
+
+    def load_histories() -> tuple[Reports, Calendar, DataFrame]:
         reports = level_reports(inputs, level)
-        return reports, materialize(region_histories(reports.standing), f"{level}-histories")
+        calendar = reports.calendar[-last_dates:] if last_dates else reports.calendar
+        since = calendar[0] if calendar != reports.calendar else None
+        return reports, calendar, materialize(reports.regions(targets, since), f"{level}-histories")
 
-    (reports, histories), places = in_parallel(
+    (reports, calendar, histories), places = in_parallel(
         inputs.spark, load_histories, lambda: materialize(level_places(inputs, level), f"{level}-places")
     )
     if level == "county":
@@ -100,13 +116,15 @@ def build_features(
     else:
         codes = regions.state_codes(histories)
         dimension = regions.state_dimension(codes, places)
-    return Features(reports, histories, places, codes, dimension, fill, scalers)
+    return Features(reports, calendar, histories, places, codes, dimension, fill, scalers)
 
 
-def build_levels(inputs: Inputs, levels: Sequence[str] = LEVELS) -> dict[str, Features]:
-    """Prepare several levels at the same time."""
-    built = in_parallel(inputs.spark, *(functools.partial(build_features, inputs, level) for level in levels))
-    return dict(zip(levels, built, strict=True))
+def build_levels(
+    inputs: Inputs, targets: Sequence[str] = TARGETS, last_dates: int | None = None
+) -> dict[str, Features]:
+    """``build_features`` for counties and states at the same time."""
+    builds = (functools.partial(build_features, inputs, level, targets, last_dates=last_dates) for level in LEVELS)
+    return dict(zip(LEVELS, in_parallel(inputs.spark, *builds), strict=True))
 
 
 def write_dimension(features: Features, output: str) -> tuple[Table, Table]:

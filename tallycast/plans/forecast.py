@@ -17,8 +17,9 @@ from tallycast.forecasting.series import forecast_steps, to_series
 from tallycast.operators.panel import FILLS
 from tallycast.operators.scaling import DEFAULT_SCALERS
 from tallycast.plans.features import Features, build_features
+from tallycast.schema import LEVELS, TARGETS
 from tallycast.session import in_parallel
-from tallycast.sources.inputs import LEVELS, TARGETS, Inputs
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
 
@@ -51,7 +52,7 @@ class Settings:
         return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
 
     def features(self, inputs: Inputs) -> Features:
-        return build_features(inputs, self.level, self.fill)
+        return build_features(inputs, self.level, self.targets, self.fill)
 
     def series(self, features: Features, keep: tuple[str, ...] = ()) -> DataFrame:
         return features.series(*self.targets, get_diff=self.get_diff, scale_data=self.scale_data, keep=keep)
@@ -76,7 +77,7 @@ def run_forecast(inputs: Inputs, settings: Settings, output: str, registry: Regi
     features = settings.features(inputs)
     forecast = chain.forecast(settings.series(features), settings.horizon)
     rows = forecast.select("target", "geoid", "origin", "step", "date", "n_values", "yhat")
-    parts = [f"{target}_{origin}" for target in settings.targets for origin in features.reports.calendar[-1:]]
+    parts = [f"{target}_{origin}" for target in settings.targets for origin in features.calendar[-1:]]
     table = Table(inputs.spark, f"{output}/{settings.level}_forecast")
     table.replace_parts(rows, F.concat_ws("_", "target", "origin"), drop=parts)
     return ForecastRun(features, table.read(parts), table)

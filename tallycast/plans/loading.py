@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallycast.session import in_parallel
 from tallycast.sources.boundaries import load_shapes, with_geometry_checks
 from tallycast.sources.feed import landed_lines, number_lines, parse_feed, rejected_lines, valid_rows
-from tallycast.sources.population import load_population, population_rejects
+from tallycast.sources.population import answer_records, latest_population, population_rejects
 from tallycast.sources.reports import Reports
+from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
 from tallycast.storage.upsert import append_new, month_of
 
@@ -18,7 +19,7 @@ def write_reports(reports: Reports, output: str) -> Table:
     """Write ``<level>_reports``, split by month, and the rows without a region to its quarantine."""
     path = f"{output}/{reports.level}_reports"
     table, _ = in_parallel(
-        reports.standing.sparkSession,
+        reports.keyed.sparkSession,
         lambda: write_table(reports.clean(), path, month_of("date"), code_width=reports.code_width),
         lambda: write_table(reports.unkeyed, f"{path}_quarantine"),
     )
@@ -28,10 +29,11 @@ def write_reports(reports: Reports, output: str) -> Table:
 def write_population(answers: DataFrame, level: str, output: str) -> Table:
     """Write ``<level>_population``, and the unusable answers and records to its quarantine."""
     path = f"{output}/{level}_population"
+    records = materialize(answer_records(answers, level), f"{level}-census-records")
     table, _ = in_parallel(
         answers.sparkSession,
-        lambda: write_table(load_population(answers, level), path),
-        lambda: write_table(population_rejects(answers, level), f"{path}_quarantine"),
+        lambda: write_table(latest_population(records, level), path),
+        lambda: write_table(population_rejects(records), f"{path}_quarantine"),
     )
     return table
 

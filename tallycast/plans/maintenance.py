@@ -4,27 +4,28 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arithmetic import zero_padded
 from tallycast.functions.expressions import array_literal
+from tallycast.functions.windows import rate
 from tallycast.operators.latest import keep_latest
-from tallycast.operators.panel import Calendar, slots, spread, to_cells, with_differences
+from tallycast.operators.panel import Calendar, to_cells, with_differences
+from tallycast.operators.partitioning import for_region_join
+from tallycast.schema import REPORT_KEY, TARGETS
 from tallycast.sources.feed import valid_rows
-from tallycast.sources.inputs import TARGETS
-from tallycast.sources.reports import REPORT_KEY, region_rows
+from tallycast.sources.reports import region_names, region_rows, state_length
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
 from tallycast.storage.upsert import month_of, touched_parts, upsert
 
-_COUNTS = [*TARGETS, *(f"new_{target}" for target in TARGETS)]
-
 
 def feed_changes(parsed: DataFrame, ignored: DataFrame) -> DataFrame:
     """The last valid feed line for each region and day, stored because every merge reads it again."""
-    rows = region_rows(valid_rows(parsed), ignored).drop("file_name")
-    return materialize(keep_latest(rows, REPORT_KEY, "line_id"), "feed-changes")
+    rows = region_rows(valid_rows(parsed), ignored).select(*REPORT_KEY, "line_id", state_length(), "fips", *TARGETS)
+    latest = keep_latest(rows, REPORT_KEY, "line_id")
+    return materialize(latest.select(*REPORT_KEY, *region_names(), "fips", *TARGETS), "feed-changes")
 
 
 def merge_changes(history: Table, changes: DataFrame) -> DataFrame:
@@ -38,9 +39,11 @@ def merge_changes(history: Table, changes: DataFrame) -> DataFrame:
     fips = zero_padded(F.col("fips").cast("bigint"), history.properties["code_width"])
     action = """CASE WHEN stored IS NULL THEN 'inserted'
                      WHEN stored = struct(fips, cases, deaths) THEN 'confirmed' ELSE 'updated' END"""
+    # Narrowing the history first lets Spark scan it without a shuffle when the feed is small.
+    overlap = stored.join(changes, REPORT_KEY, "left_semi")
     judged = (
         changes.withColumns({"fips": fips, "report_id": F.lit(None).cast("bigint")})
-        .join(stored.selectExpr(*REPORT_KEY, "struct(fips, cases, deaths) AS stored"), REPORT_KEY, "left")
+        .join(overlap.selectExpr(*REPORT_KEY, "struct(fips, cases, deaths) AS stored"), REPORT_KEY, "left")
         .selectExpr(*stored.columns, f"{action} AS action")
     )
     judged = materialize(judged, "judged-changes")
@@ -68,38 +71,40 @@ def refresh_panel(table: Table, changes: DataFrame) -> DataFrame:
     old_calendar = [datetime.date.fromisoformat(day) for day in table.properties["calendar"]]
     calendar = sorted({*old_calendar, *(row.date for row in changes.select("date").distinct().collect())})
     both = _old_and_new(stored, old_calendar, changes, calendar)
-    touched = both.where(" OR ".join(f"{target} <> old_{target}" for target in TARGETS))
+    touched = both
+    if calendar == old_calendar:
+        touched = both.where(" OR ".join(f"{target} IS DISTINCT FROM old_{target}" for target in TARGETS))
     if calendar != old_calendar or not touched.isEmpty():
         table.replace(both.select("geoid", *TARGETS), calendar=[str(day) for day in calendar])
-    return _changed_cells(both if calendar != old_calendar else touched)
+    return _changed_cells(touched)
 
 
 def _old_and_new(stored: DataFrame, old_calendar: Calendar, changes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per region, the refreshed arrays and the stored ones (``old_*``), both over the new calendar."""
-    dates = array_literal(calendar, "date")
-    fed = changes.fillna(0, TARGETS).groupBy("geoid").agg(F.expr("collect_list(struct(date, cases, deaths)) AS feed"))
-    joined = (
-        stored.join(fed, "geoid", "full")
-        .selectExpr(
-            "geoid",
-            *(f"coalesce({target}, array()) AS {target}" for target in TARGETS),
-            *(f"coalesce(feed.{name}, array()) AS fed_{name}" for name in ("date", *TARGETS)),
-        )
-        .withColumns({"dates": dates, "old_dates": array_literal(old_calendar, "date")})
-        .withColumns({"old_slots": slots("old_dates", dates), "fed_slots": slots("fed_date", dates)})
+    """Per region, the refreshed arrays, the stored ones (``old_*``) and each date's index in those, or -1."""
+    old_index = {day: index for index, day in enumerate(old_calendar)}
+    old_indexes = array_literal((old_index.get(day, -1) for day in calendar), "int")
+    fed = changes.fillna(0, TARGETS).groupBy("geoid").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", F.struct(*TARGETS)))).alias("feed")
     )
-    laid_out = with_differences(joined).withColumns({f"old_{name}": spread(name, "old_slots") for name in _COUNTS})
-    overlaid = {
-        target: F.zip_with(
-            spread(f"fed_{target}", "fed_slots"), f"old_{target}", lambda new, old: F.coalesce(new, old, F.lit(0))
-        )
-        for target in TARGETS
+    refreshed = {
+        name: F.expr(f"zip_with(dates, old_indexes, (day, i) -> coalesce(feed[day].{name}, get(old_{name}, i), 0))")
+        for name in TARGETS
     }
-    return with_differences(laid_out.withColumns(overlaid))
+    return (
+        for_region_join(stored)
+        .withColumnsRenamed({target: f"old_{target}" for target in TARGETS})
+        .join(fed, "geoid", "full")
+        .withColumns({"dates": array_literal(calendar, "date"), "old_indexes": old_indexes})
+        .withColumns(refreshed)
+    )
 
 
 def _changed_cells(both: DataFrame) -> DataFrame:
-    cells = to_cells(both, ["geoid"], *_COUNTS, *(f"old_{name}" for name in _COUNTS))
-    return cells.where(" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in _COUNTS)).selectExpr(
-        *REPORT_KEY, *_COUNTS, "if(old_cases IS NULL, 'added', 'changed') AS change"
-    )
+    def counts(prefix: str, index: Column) -> Column:
+        arrays = {target: F.col(f"{prefix}{target}") for target in TARGETS}
+        totals = (F.get(values, index).alias(target) for target, values in arrays.items())
+        return F.struct(*totals, *(rate(values, index).alias(f"new_{target}") for target, values in arrays.items()))
+
+    cells = to_cells(both, ["geoid"], new=counts("", F.col("pos")), old=counts("old_", F.expr("old_indexes[pos]")))
+    change = "if(old.cases IS NULL, 'added', 'changed') AS change"
+    return cells.where("new IS DISTINCT FROM old").selectExpr(*REPORT_KEY, "new.*", change)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycast.operators import summaries
 from tallycast.operators.natural_breaks import with_natural_breaks
-from tallycast.operators.summaries import ALL_REGIONS, MAP_KEY, MAP_MEASURES, PEOPLE_PER_RATE, WEEK
 from tallycast.plans.features import Features, build_levels
+from tallycast.reporting.charts import ALL_REGIONS, mean_series
+from tallycast.reporting.maps import MAP_KEY, MAP_MEASURES, PEOPLE_PER_RATE, map_values
+from tallycast.reporting.weekly import WEEK, top_region_series
+from tallycast.schema import TARGETS
 from tallycast.session import in_parallel
-from tallycast.sources.inputs import TARGETS, Inputs
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table
 
@@ -26,8 +28,8 @@ REPORT_SCHEMA = (
 
 
 def all_maps(levels: Mapping[str, Features], measures: Sequence[str] = MAP_MEASURES) -> DataFrame:
-    """``summaries.map_values`` of every level."""
-    maps = (summaries.map_values(features.panel, level, measures) for level, features in levels.items())
+    """``map_values`` of every level."""
+    maps = (map_values(features.panel, level, measures) for level, features in levels.items())
     return functools.reduce(DataFrame.unionByName, maps)
 
 
@@ -53,12 +55,12 @@ def publish_reports(inputs: Inputs, output: str) -> Table:
 
     def stage_charts() -> dict[str, str]:
         daily = materialize(levels["county"].series(*TARGETS, keep=["pop"]), "daily-series")
-        means = summaries.mean_series(daily).withColumn("geoid", F.lit(ALL_REGIONS))
-        leaders = summaries.top_region_series(daily, TOP_COUNT)
+        means = mean_series(daily).withColumn("geoid", F.lit(ALL_REGIONS))
+        leaders = top_region_series(daily, TOP_COUNT)
         return stage(means, "'mean', target") | stage(leaders, "'top', target, measure")
 
     maps, charts = in_parallel(inputs.spark, stage_maps, stage_charts)
-    as_of = {level: max(features.reports.calendar, default=None) for level, features in levels.items()}
+    as_of = {level: max(features.calendar, default=None) for level, features in levels.items()}
     return table.commit(maps | charts, schema, drop=table.parts, titles=report_titles(as_of))
 
 

@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.forecasting import backtest, selection
 from tallycast.forecasting.chain import STEPS, Chain
 from tallycast.functions.errors import ERROR_MEASURES
-from tallycast.operators import summaries
 from tallycast.operators.quantiles import QUARTILES, approx_quantiles, box_stats
 from tallycast.plans.backtest import run_backtest
 from tallycast.plans.features import Features
 from tallycast.plans.forecast import Settings
-from tallycast.queries.common import FOLDS, WEEK_AHEAD, job_output, mapped_counties, reported_daily_cases
-from tallycast.sources.inputs import TARGETS, Inputs
+from tallycast.queries.common import (
+    FOLDS,
+    WEEK_AHEAD,
+    job_output,
+    mapped_counties,
+    mapped_daily_cases,
+    reported_daily_cases,
+)
+from tallycast.reporting import charts
+from tallycast.schema import TARGETS
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 
 CELL_COLUMNS = ("fold", "geoid", "step", "date", "y", "yhat")
@@ -23,7 +31,7 @@ NAIVE_BACKTEST = Settings(horizon=WEEK_AHEAD, steps=("naive",), scale_data=False
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Every fold's training and test cells."""
-    folded = backtest.expanding_folds(mapped_counties(spark, folder).series("cases"), FOLDS, WEEK_AHEAD)
+    folded = backtest.expanding_folds(mapped_daily_cases(spark, folder), FOLDS, WEEK_AHEAD)
     return backtest.fold_cells(folded).drop("target")
 
 
@@ -71,8 +79,8 @@ def approx_error_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Each fold's history and baseline forecast, for the mean county and the most populous one."""
-    counties = mapped_counties(spark, folder)
-    return summaries.overlay(_baseline(counties, FOLDS), summaries.most_populous(counties.dimension), by=["fold"])
+    counties = mapped_counties(spark, folder, "cases")
+    return charts.overlay(_baseline(counties, FOLDS), charts.most_populous(counties.dimension), by=["fold"])
 
 
 def best_worst_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,13 +91,13 @@ def best_worst_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of the mean, the straight line and the line with a weekly pattern, by step."""
-    daily = mapped_counties(spark, folder).series("cases")
+    daily = mapped_daily_cases(spark, folder)
     return selection.compare_models(daily, RIVAL_MODELS, FOLDS, WEEK_AHEAD).drop("target")
 
 
 def best_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's daily cases from whichever of those three models tested best for each county."""
-    daily = materialize(mapped_counties(spark, folder).series("cases"), "daily-cases")
+    daily = materialize(mapped_daily_cases(spark, folder), "daily-cases")
     forecast = selection.best_model_forecast(daily, RIVAL_MODELS, FOLDS, WEEK_AHEAD)
     return forecast.select("geoid", "step", "date", "model", "mse", "yhat")
 
@@ -107,4 +115,4 @@ def _baseline(counties: Features, folds: int) -> DataFrame:
 
 
 def _baseline_cells(spark: SparkSession, folder: str, folds: int = FOLDS) -> DataFrame:
-    return backtest.holdout_cells(_baseline(mapped_counties(spark, folder), folds))
+    return backtest.holdout_cells(_baseline(mapped_counties(spark, folder, "cases"), folds))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.forecasting.series import to_series
@@ -15,23 +17,30 @@ FOLDS = 5
 
 
 def job_output(spark: SparkSession) -> str:
+    """A fresh folder for the tables of a job that runs as a query."""
     return scratch_path(spark, "output")
 
 
 def county_reports(spark: SparkSession, folder: str) -> Reports:
+    """The loaded county history."""
     return level_reports(Inputs(spark, folder), "county")
 
 
-def reporting_counties(spark: SparkSession, folder: str, fill: str = "zero") -> DataFrame:
-    """The panel of all counties that reported."""
-    return observed_panel(county_reports(spark, folder), fill)
+def reporting_counties(spark: SparkSession, folder: str, *targets: str, fill: str = "zero") -> DataFrame:
+    """The panel of these targets for all counties that reported."""
+    return observed_panel(county_reports(spark, folder), targets, fill)
 
 
 def reported_daily_cases(spark: SparkSession, folder: str, fill: str = "zero") -> DataFrame:
     """The series of daily cases of all counties that reported."""
-    return to_series(reporting_counties(spark, folder, fill), "cases")
+    return to_series(reporting_counties(spark, folder, "cases", fill=fill), "cases")
+
+
+def mapped_counties(spark: SparkSession, folder: str, *targets: str) -> Features:
+    """The dimension of all counties that have a shape, and their panel of these targets."""
+    return build_features(Inputs(spark, folder), "county", targets)
 
 
-def mapped_counties(spark: SparkSession, folder: str) -> Features:
-    """The dimension and panel of all counties that have a shape."""
-    return build_features(Inputs(spark, folder), "county")
+def mapped_daily_cases(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The series of daily cases of all counties that have a shape, with the attributes in ``keep``."""
+    return mapped_counties(spark, folder, "cases").series("cases", keep=keep)

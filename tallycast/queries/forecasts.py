@@ -12,13 +12,20 @@ from tallycast.forecasting.requests import check_requests
 from tallycast.forecasting.series import forecast_steps, latest_dates, observed_series, to_series
 from tallycast.forecasting.transforms import YeoJohnson
 from tallycast.functions.series import last
-from tallycast.operators import summaries
-from tallycast.operators.panel import region_histories
 from tallycast.operators.scaling import unscale
 from tallycast.plans.features import build_features
 from tallycast.plans.forecast import Settings, restore_run, run_forecast, run_requests, save_run
-from tallycast.queries.common import WEEK_AHEAD, county_reports, job_output, mapped_counties, reported_daily_cases
-from tallycast.sources.inputs import TARGETS, Inputs
+from tallycast.queries.common import (
+    WEEK_AHEAD,
+    county_reports,
+    job_output,
+    mapped_counties,
+    mapped_daily_cases,
+    reported_daily_cases,
+)
+from tallycast.reporting import charts
+from tallycast.schema import TARGETS
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 
 TWO_WEEKS_AHEAD = 14
@@ -54,7 +61,8 @@ def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_diff_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A week of cumulative cases that grow at each county's mean relative rate, its ``drift``."""
-    forecast = Chain.named(LOG_DRIFT.steps).forecast(LOG_DRIFT.series(mapped_counties(spark, folder)), WEEK_AHEAD)
+    totals = LOG_DRIFT.series(mapped_counties(spark, folder, "cases"))
+    forecast = Chain.named(LOG_DRIFT.steps).forecast(totals, WEEK_AHEAD)
     return forecast.selectExpr("geoid", "step", "date", "parameters AS drift", "yhat")
 
 
@@ -70,17 +78,17 @@ def save_and_restore_run(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_in_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's scaled daily cases and their mean forecast as one series, also as counts."""
     keep = ["pop", "aland"]
-    scaled = mapped_counties(spark, folder).series("cases", scale_data=True, keep=keep)
-    curves = summaries.history_and_forecast(Chain.named(["naive"]).extend(scaled, WEEK_AHEAD), ["geoid", *keep])
+    scaled = mapped_counties(spark, folder, "cases").series("cases", scale_data=True, keep=keep)
+    curves = charts.history_and_forecast(Chain.named(["naive"]).extend(scaled, WEEK_AHEAD), ["geoid", *keep])
     value = F.col("value")
     return curves.select("geoid", "date", "kind", value.alias("scaled"), unscale(value).alias("value"))
 
 
 def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cases and the main model's next two weeks, for the mean county and the most populous one."""
-    counties = mapped_counties(spark, folder)
+    counties = mapped_counties(spark, folder, "cases")
     forecasts = Chain.named(["additive"]).extend(counties.series("cases"), TWO_WEEKS_AHEAD)
-    return summaries.overlay(forecasts, summaries.most_populous(counties.dimension), by=[])
+    return charts.overlay(forecasts, charts.most_populous(counties.dimension), by=[])
 
 
 def check_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +122,7 @@ def gappy_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Two weeks of daily cases from the main model, fitted only on days that were truly observed."""
     reports = county_reports(spark, folder)
     origin = F.lit(max(reports.calendar, default=None)).cast("date")
-    observed = observed_series(region_histories(reports.standing), "cases", origin)
+    observed = observed_series(reports.histories(["cases"]), "cases", origin)
     forecast = Chain.named(["additive"]).forecast(observed, TWO_WEEKS_AHEAD)
     return forecast.select("geoid", "step", "date", "n_values", "yhat")
 
@@ -136,18 +144,18 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_county_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Two weeks of daily cases from the main model's ``setting`` with each county's lowest backtest ``mse``."""
-    daily = materialize(mapped_counties(spark, folder).series("cases"), "daily-cases")
+    daily = materialize(mapped_daily_cases(spark, folder), "daily-cases")
     forecast = selection.best_model_forecast(daily, TUNING_GRID, folds=3, horizon=TWO_WEEKS_AHEAD)
     return forecast.selectExpr("geoid", "step", "date", "model AS setting", "mse", "yhat")
 
 
 def forecast_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's cumulative cases 1, 3, 7 and 30 days ahead, in total and per 1,000 people."""
-    counties = build_features(Inputs(spark, folder), "county", fill="forward")
+    counties = build_features(Inputs(spark, folder), "county", ["cases"], fill="forward")
     panel = counties.unaligned_panel.join(counties.dimension.select("geoid", "pop"), "geoid")
     daily = to_series(panel.withColumn("latest_total", last(F.col("cases"))), "cases", keep=["pop", "latest_total"])
     forecasts = Chain.named(["seasonal"]).extend(daily, max(OUTLOOK_DAYS))
-    return summaries.outlook(forecasts, "latest_total", OUTLOOK_DAYS)
+    return charts.outlook(forecasts, "latest_total", OUTLOOK_DAYS)
 
 
 def _run(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:

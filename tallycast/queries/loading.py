@@ -8,11 +8,12 @@ from tallycast.operators import audits
 from tallycast.plans import loading, maintenance
 from tallycast.plans.features import level_reports, observed_panel
 from tallycast.queries.common import county_reports, job_output
+from tallycast.schema import REPORT_KEY
 from tallycast.session import in_parallel
 from tallycast.sources.feed import parse_feed
 from tallycast.sources.inputs import Inputs
-from tallycast.sources.population import population_rejects
-from tallycast.sources.reports import REPORT_KEY, region_rows
+from tallycast.sources.population import answer_records, population_rejects
+from tallycast.sources.reports import region_rows
 from tallycast.storage.table import Table
 
 
@@ -39,7 +40,7 @@ def load_county_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_population_records(spark: SparkSession, folder: str) -> DataFrame:
     """The county population answers and records that couldn't be used, with their text."""
-    return population_rejects(Inputs(spark, folder)["county_census"], "county")
+    return population_rejects(answer_records(Inputs(spark, folder)["county_census"], "county"))
 
 
 def load_county_shapes(spark: SparkSession, folder: str) -> DataFrame:

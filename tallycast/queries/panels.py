@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.boosted import lag_table
 from tallycast.forecasting.series import to_series, without_lead_in
 from tallycast.forecasting.transforms import MEMORY, DropEmptyDates, YeoJohnson
-from tallycast.functions import series
+from tallycast.functions import windows
 from tallycast.functions.scales import LOGARITHMS
 from tallycast.operators import audits
 from tallycast.operators.panel import from_wide, to_cells, to_wide
@@ -22,6 +22,7 @@ from tallycast.queries.common import (
     reported_daily_cases,
     reporting_counties,
 )
+from tallycast.schema import TARGETS
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import write_table
@@ -42,18 +43,18 @@ LOG_COLUMNS = {
 
 def dense_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative and daily counts of every reporting county on every date; holes count 0."""
-    cells = to_cells(reporting_counties(spark, folder), ["geoid"], "has_report", *COUNTS)
+    cells = to_cells(reporting_counties(spark, folder, *TARGETS), ["geoid"], "has_report", *COUNTS)
     return cells.withColumnRenamed("has_report", "reported")
 
 
 def forward_filled_panel(spark: SparkSession, folder: str) -> DataFrame:
     """As ``dense_panel``, but holes carry the last count forward and so cause no false drop."""
-    return to_cells(reporting_counties(spark, folder, "forward"), ["geoid"], *COUNTS).drop("pos")
+    return to_cells(reporting_counties(spark, folder, *TARGETS, fill="forward"), ["geoid"], *COUNTS).drop("pos")
 
 
 def county_features(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, and daily counts per head and area, of every county with a shape on every date."""
-    return write_features(mapped_counties(spark, folder), job_output(spark)).read()
+    return write_features(mapped_counties(spark, folder, *TARGETS), job_output(spark)).read()
 
 
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,13 +65,13 @@ def state_features(spark: SparkSession, folder: str) -> DataFrame:
 def wide_panel_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cases, exported with one column per date and melted back into rows."""
     reports = county_reports(spark, folder)
-    wide = write_table(to_wide(observed_panel(reports), reports.calendar, "new_cases"), job_output(spark))
+    wide = write_table(to_wide(observed_panel(reports, ["cases"]), reports.calendar, "new_cases"), job_output(spark))
     return to_cells(from_wide(wide.read(), "new_cases"), ["geoid"], "new_cases").withColumnRenamed("pos", "column_no")
 
 
 def drop_empty_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cases without wholly null dates, for reporting ('observed') and mapped ('aligned') counties."""
-    counties = mapped_counties(spark, folder)
+    counties = mapped_counties(spark, folder, "cases")
 
     def without_empty_dates(name: str, panel: DataFrame) -> DataFrame:
         cells = to_cells(DropEmptyDates().apply(to_series(panel, "cases")), ["geoid"], "values")
@@ -83,39 +84,40 @@ def drop_empty_dates(spark: SparkSession, folder: str) -> DataFrame:
 def trim_leading_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's daily cases from the first day with more than 10."""
     trimmed = without_lead_in(reported_daily_cases(spark, folder), TAKE_OFF_CASES)
-    return to_cells(trimmed, ["geoid"], new_cases=F.col("values")).withColumnRenamed("pos", "day_no")
+    return to_cells(trimmed, ["geoid"], "values").withColumnsRenamed({"pos": "day_no", "values": "new_cases"})
 
 
 def series_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Speed and acceleration of each county's cumulative cases, forwards and backwards."""
-    cases = F.col("cases")
+    cases, pos = F.col("cases"), F.col("pos")
     return to_cells(
-        reporting_counties(spark, folder),
+        reporting_counties(spark, folder, "cases"),
         ["geoid"],
-        diff_7=series.rate(cases, 7),
-        rate_7=series.rate(cases, 7, per_period=True),
-        rate_7_order_2=series.rate(cases, 7, order=2, per_period=True),
-        reverse_diff_1=series.rate(cases, reverse=True),
-        reverse_rate_7=series.rate(cases, 7, reverse=True, per_period=True),
+        diff_7=windows.rate(cases, pos, 7),
+        rate_7=windows.rate(cases, pos, 7, per_period=True),
+        rate_7_order_2=windows.rate(cases, pos, 7, order=2, per_period=True),
+        reverse_diff_1=windows.rate(cases, pos, reverse=True),
+        reverse_rate_7=windows.rate(cases, pos, 7, reverse=True, per_period=True),
     ).drop("pos")
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's daily cases and deaths, averaged over the last 7 dates."""
-    averages = {f"{name}_avg": series.moving_average(F.col(f"new_{name}"), 7) for name in ("cases", "deaths")}
-    return to_cells(reporting_counties(spark, folder), ["geoid"], **averages).drop("pos")
+    averages = {f"{name}_avg": windows.moving_average(F.col(f"new_{name}"), F.col("pos"), 7) for name in TARGETS}
+    return to_cells(reporting_counties(spark, folder, *TARGETS), ["geoid"], **averages).drop("pos")
 
 
 def gaussian_smooth(spark: SparkSession, folder: str) -> DataFrame:
     """Each county's daily cases from the second date on, smoothed with a sigma of 2 dates."""
     after_first = (f"slice({name}, 2, size({name})) AS {name}" for name in ("dates", "values"))
     daily = reported_daily_cases(spark, folder).selectExpr("geoid", *after_first)
-    return to_cells(daily, ["geoid"], smoothed=series.gaussian_smooth(F.col("values"), sigma=2)).drop("pos")
+    smoothed = windows.gaussian_smooth(F.col("values"), F.col("pos"), sigma=2)
+    return to_cells(daily, ["geoid"], smoothed=smoothed).drop("pos")
 
 
 def log_transforms(spark: SparkSession, folder: str) -> DataFrame:
     """The six logarithms of daily cases, and each of them undone."""
-    cells = to_cells(reporting_counties(spark, folder), ["geoid"], "new_cases")
+    cells = to_cells(reporting_counties(spark, folder, "cases"), ["geoid"], "new_cases")
     logs = {column: LOGARITHMS[name].apply(F.col("new_cases")) for column, name in LOG_COLUMNS.items()}
     undone = {f"back_{column}": LOGARITHMS[name].undo(F.col(column)) for column, name in LOG_COLUMNS.items()}
     return cells.withColumns(logs).withColumns(undone).drop("pos", "new_cases")
@@ -128,24 +130,19 @@ def lag_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Every fall of a county's cumulative cases or deaths, with its cause."""
-    return audits.counter_drops(reporting_counties(spark, folder))
+    return audits.counter_drops(reporting_counties(spark, folder, *TARGETS))
 
 
 def power_lambdas(spark: SparkSession, folder: str) -> DataFrame:
     """The most likely Yeo-Johnson exponent of each date's daily cases."""
-    cells = to_cells(reporting_counties(spark, folder), [], "new_cases")
+    cells = to_cells(reporting_counties(spark, folder, "cases"), [], "new_cases")
     return fit_exponents(cells, "new_cases", ["date"]).where("n > 0")
 
 
 def power_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cases transformed with their date's Yeo-Johnson exponent, and restored."""
     daily = materialize(reported_daily_cases(spark, folder), "daily-cases")
-    cells = to_cells(
-        YeoJohnson().apply(daily.withColumn("new_cases", F.col("values"))),
-        ["geoid"],
-        "new_cases",
-        exponent=F.col(MEMORY),
-        transformed=F.col("values"),
-        restored=YeoJohnson.restore(F.col("values"), F.col(MEMORY)),
-    )
-    return cells.where("new_cases IS NOT NULL").drop("pos")
+    fitted = YeoJohnson().apply(daily.withColumn("new_cases", F.col("values")))
+    named = fitted.withColumnsRenamed({MEMORY: "exponent", "values": "transformed"})
+    cells = to_cells(named, ["geoid"], "new_cases", "exponent", "transformed").where("new_cases IS NOT NULL")
+    return cells.withColumn("restored", YeoJohnson.restore(F.col("transformed"), F.col("exponent"))).drop("pos")

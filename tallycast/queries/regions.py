@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tallycast.functions.geometry import to_geojson
 from tallycast.operators import audits, outline
 from tallycast.operators.dissolve import dissolve_units
-from tallycast.operators.panel import region_histories
 from tallycast.operators.regions import county_codes
-from tallycast.operators.summaries import in_viewport
 from tallycast.operators.units import merge_shapes, with_unit_population
 from tallycast.plans.features import build_features, build_levels, level_places, write_dimension
 from tallycast.queries.common import county_reports, job_output, mapped_counties
+from tallycast.reporting.maps import in_viewport
+from tallycast.schema import TARGETS
 from tallycast.sources.boundaries import load_shapes
 from tallycast.sources.inputs import Inputs
-from tallycast.sources.population import load_population
+from tallycast.sources.population import load_population, parse_answers
 from tallycast.storage.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def region_codes(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting counties without a shape, why, and the counts that go missing with them."""
     shapes, units = _shapes_and_units(spark, folder)
-    histories = _county_histories(spark, folder)
+    histories = _county_histories(spark, folder, *TARGETS)
     codes = county_codes(histories, units)
     return audits.unmatched_regions(codes, histories, shapes, merge_shapes(shapes, units), units)
 
@@ -83,14 +83,14 @@ def dissolve_polygons(spark: SparkSession, folder: str) -> DataFrame:
 def census_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How completely each state's county populations were delivered."""
     inputs = Inputs(spark, folder)
-    return audits.population_coverage(level_places(inputs, "county"), inputs["county_census"])
+    return audits.population_coverage(level_places(inputs, "county"), parse_answers(inputs["county_census"], "county"))
 
 
 def viewport_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The states and counties that the mainland map shows."""
     visible = (
         in_viewport(features.dimension).selectExpr(f"'{level}' AS geo_level", "geoid", "fips", "lat", "lon", "pop")
-        for level, features in build_levels(Inputs(spark, folder)).items()
+        for level, features in build_levels(Inputs(spark, folder), targets=()).items()
     )
     return functools.reduce(DataFrame.unionByName, visible)
 
@@ -100,5 +100,5 @@ def _shapes_and_units(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     return load_shapes(inputs["county_shapes"]), inputs["reporting_units"]
 
 
-def _county_histories(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(region_histories(county_reports(spark, folder).standing), "county-histories")
+def _county_histories(spark: SparkSession, folder: str, *targets: str) -> DataFrame:
+    return materialize(county_reports(spark, folder).regions(targets), "county-histories")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.forecasting.chain import Chain
-from tallycast.operators import summaries
 from tallycast.operators.quantiles import approx_quantiles
 from tallycast.plans import reports
-from tallycast.plans.features import build_levels
-from tallycast.queries.common import WEEK_AHEAD, job_output, mapped_counties, reported_daily_cases
-from tallycast.sources.inputs import TARGETS, Inputs
+from tallycast.plans.features import build_features, build_levels
+from tallycast.queries.common import WEEK_AHEAD, job_output, mapped_counties, mapped_daily_cases, reported_daily_cases
+from tallycast.reporting import charts, weekly
+from tallycast.reporting.maps import MAP_DATES
+from tallycast.schema import TARGETS
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 
 RATE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,28 +20,28 @@ RATE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def report_cumulative_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Total cases and deaths per head, by state and by county, on the latest date."""
-    return reports.all_maps(build_levels(Inputs(spark, folder)), ["total"]).drop("measure")
+    return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=1), ["total"]).drop("measure")
 
 
 def report_weekly_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's cases and deaths per head and their week-on-week change, by state and by county."""
-    return reports.all_maps(build_levels(Inputs(spark, folder)), ["week_sum", "week_growth"])
+    return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES), ["week_sum", "week_growth"])
 
 
 def map_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every region's colour class on each of the twelve maps."""
-    return reports.classified_maps(build_levels(Inputs(spark, folder))).drop("as_of")
+    return reports.classified_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES)).drop("as_of")
 
 
 def report_mean_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily cases and deaths over all counties, with a 7-date moving average."""
-    return summaries.mean_series(mapped_counties(spark, folder).series(*TARGETS))
+    return charts.mean_series(mapped_counties(spark, folder, *TARGETS).series(*TARGETS))
 
 
 def report_top_counties(spark: SparkSession, folder: str) -> DataFrame:
     """The per-head series of the ten counties with the highest weekly count, and weekly growth."""
-    daily = mapped_counties(spark, folder).series(*TARGETS, keep=["pop"])
-    leaders = summaries.top_region_series(materialize(daily, "daily-series"))
+    daily = mapped_counties(spark, folder, *TARGETS).series(*TARGETS, keep=["pop"])
+    leaders = weekly.top_region_series(materialize(daily, "daily-series"))
     return leaders.select("target", "measure", "geoid", "date", "rank", "score", "value", "moving_avg")
 
 
@@ -51,18 +53,19 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 def heatmap_table(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cases and next week's forecast of all counties, ordered by their latest count."""
     daily = materialize(reported_daily_cases(spark, folder), "daily-cases")
-    return summaries.heatmap(Chain.named(["seasonal"]).extend(daily, WEEK_AHEAD))
+    return charts.heatmap(Chain.named(["seasonal"]).extend(daily, WEEK_AHEAD))
 
 
 def weekly_growth_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every county's weekly cases and week-on-week change, as of every date."""
-    history = summaries.growth_history(mapped_counties(spark, folder).series("cases", keep=["pop"]))
+    history = weekly.growth_history(mapped_daily_cases(spark, folder, keep=["pop"]))
     return history.select("geoid", "date", "week_sum", "prev_sum", "week_per_1000", "growth")
 
 
 def top_counties_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's ten counties with the most cases per head last week, beside the state's own rate."""
-    leaders = summaries.top_per_state(mapped_counties(spark, folder).series("cases", keep=["state", "pop"]))
+    counties = build_features(Inputs(spark, folder), "county", ["cases"], last_dates=weekly.WEEK + 1)
+    leaders = weekly.top_per_state(counties.series("cases", keep=["state", "pop"]))
     return leaders.select("state", "rank", "geoid", "week_sum", "week_per_1000", "state_per_1000")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.queries.common import job_output, mapped_counties
+from tallycast.schema import SCHEMAS
 from tallycast.session import in_parallel
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
@@ -53,4 +54,4 @@ def stream_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def _replayed(spark: SparkSession, folder: str, table: str = "county_reports") -> tuple[DataFrame, DataFrame]:
     """A table as a stream, and the ignored territories."""
     inputs = Inputs(spark, folder)
-    return replay(inputs[table]), inputs["ignored_territories"]
+    return replay(spark, inputs.path(table), SCHEMAS[table]), inputs["ignored_territories"]

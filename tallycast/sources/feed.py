@@ -12,13 +12,15 @@ from tallycast.operators.ranking import numbered
 
 
 class FeedField(NamedTuple):
+    """A field of the feed: its SQL type, the pattern that its text must match, and whether it may be empty."""
+
     name: str
     type: str
     pattern: str | None
     required: bool
 
 
-# The feed's fields in file order, with the form that their text must have.
+# The feed's fields in file order.
 FEED_SCHEMA = (
     FeedField("date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", required=True),
     FeedField("county", "string", None, required=False),
@@ -41,26 +43,25 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     'fields' (not six fields, or an unclosed quote) or the name of the first bad field, and all six
     values are null.
     """
-    terminated = F.concat("line", F.lit(","))
-    is_complete = terminated.rlike(rf"\A(?:{_FIELD}){{{len(FEED_SCHEMA)}}}\z")
-    texts = F.when(is_complete, F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), _unquoted))
-    split = lines.where(~F.col("line").isin("", FEED_HEADER)).withColumn("_texts", computed_once(texts))
-
-    fields = [(field, F.col("_texts")[index]) for index, field in enumerate(FEED_SCHEMA)]
-    reason = F.when(F.col("_texts").isNull(), "fields")
+    line = F.col("line")
+    split = lines.where(~line.isin("", FEED_HEADER)).withColumn("_texts", computed_once(_fields(line)))
+    fields = [(field, F.nullif(F.get("_texts", index), F.lit(""))) for index, field in enumerate(FEED_SCHEMA)]
+    reason = F.when(~F.array_size("_texts").eqNullSafe(len(FEED_SCHEMA)), "fields")
     for field, text in fields:
         if field.pattern:
             reason = reason.when(~_is_valid(field, text), field.name)
     accepted = F.col("reason").isNull()
     values = [F.when(accepted, text.try_cast(field.type)).alias(field.name) for field, text in fields]
-    return split.withColumn("reason", reason).select(*lines.columns, *values, "reason")
+    return split.withColumn("reason", computed_once(reason)).select(*lines.columns, *values, "reason")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows that ``parse_feed`` accepted."""
     return parsed.where("reason IS NULL").select("line_id", "file_name", *FEED_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that ``parse_feed`` refused, with their text and reason."""
     return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "line", "reason")
 
 
@@ -78,9 +79,17 @@ def number_lines(lines: DataFrame, after: int, skip_files: DataFrame | None = No
     return in_order.selectExpr(f"line_no + {after} AS line_id", "file_name", "line")
 
 
+def _fields(line: Column) -> Column:
+    """The line's fields without their quotes; null if a line with quotes hasn't six complete fields."""
+    terminated = F.concat(line, F.lit(","))
+    unquoted = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), _unquoted)
+    is_complete = terminated.rlike(rf"\A(?:{_FIELD}){{{len(FEED_SCHEMA)}}}\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_complete, unquoted)
+
+
 def _unquoted(text: Column) -> Column:
     inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.isin("", '""'), None).when(text.startswith('"'), inner).otherwise(text)
+    return F.when(text.startswith('"'), inner).otherwise(text)
 
 
 def _is_valid(field: FeedField, text: Column) -> Column:

@@ -1,38 +1,14 @@
-"""The raw input tables and their declared schemas."""
+"""Access to the raw input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.functions.geometry import POLYGON_TYPE
-
-LEVELS = ("county", "state")
-TARGETS = ("cases", "deaths")
-
-_COUNTS = "fips double, cases bigint, deaths bigint"
-_SHAPES = (
-    "geoid string, statefp string, name string, aland bigint, awater bigint, "
-    f"intptlat string, intptlon string, geometry {POLYGON_TYPE}"
-)
-SCHEMAS = {
-    "county_reports": f"report_id bigint, date date, county string, state string, {_COUNTS}, published_at timestamp",
-    "state_reports": f"report_id bigint, date date, state string, {_COUNTS}, published_at timestamp",
-    "feed_lines": "line_id bigint, file_name string, landed_at timestamp, line string",
-    "county_shapes": _SHAPES,
-    "state_shapes": _SHAPES,
-    "county_census": "response_id bigint, state_code string, fetched_at timestamp, body string",
-    "state_census": "response_id bigint, fetched_at timestamp, body string",
-    "reporting_units": "unit_fips string, unit_geoid string, replaces_members boolean, members array<string>",
-    "ignored_territories": "state string",
-    "forecast_requests": (
-        "request_id bigint, geo_level string, target string, get_diff boolean, scale_data boolean, "
-        "n_forecast int, ts_steps array<string>"
-    ),
-}
+from tallycast.schema import SCHEMAS
 
 
 class Inputs:
-    """The raw tables, stored as ``<folder>/<name>.parquet``.
+    """The raw tables, stored as ``<folder>/<name>.parquet`` and read with their declared schemas.
 
     A keyword argument takes a table from somewhere else, such as CSV files or a catalog:
     ``Inputs(spark, folder, county_reports=read_report_files(spark, path))``.
@@ -48,4 +24,8 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._replacements:
             return self._replacements[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        """The file or folder of a stored table."""
+        return f"{self.folder}/{name}.parquet"

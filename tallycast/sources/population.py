@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.arithmetic import zero_padded
 from tallycast.functions.expressions import computed_once
 from tallycast.operators.ranking import numbered
+from tallycast.storage.scratch import materialize
 
 # The header names that make up a region's code at each level, in order.
 CODE_FIELDS = {"county": ("state", "county"), "state": ("state",)}
@@ -31,27 +32,37 @@ def parse_answers(answers: DataFrame, level: str, variable: str = POPULATION_VAR
 
 
 def answer_records(answers: DataFrame, level: str, variable: str = POPULATION_VARIABLE) -> DataFrame:
-    """Every record of the usable answers, as text, and whether all its fields are plain numbers."""
+    """One row per record, with ``pop`` and the code fields as text, and one per unusable answer.
+
+    Rows that can't be used have a ``reason``, 'bad_record' or 'unusable_answer', and their ``text``.
+    """
     names = {"pop": variable, **{field: field for field in CODE_FIELDS[level]}}
     header = F.expr("get(cells, 0)")
     places = F.struct(*((F.array_position(header, name) - 1).cast("int").alias(key) for key, name in names.items()))
-    records = parse_answers(answers, level, variable).select("response_id", "cells", places.alias("place"))
+    all_numbers = " AND ".join(rf"{key} RLIKE r'\A[0-9]{{1,15}}\z'" for key in names)
+    reason = f"CASE WHEN record IS NULL THEN 'unusable_answer' WHEN {all_numbers} THEN NULL ELSE 'bad_record' END"
+    text = "CASE reason WHEN 'unusable_answer' THEN body WHEN 'bad_record' THEN to_json(record) END"
     return (
-        records.selectExpr("response_id", "place", "posexplode(slice(cells, 2, size(cells))) AS (record_no, record)")
-        .selectExpr("response_id", "record_no", "record", *(f"get(record, place.{key}) AS {key}" for key in names))
-        .withColumn("kept", F.forall(F.array(*names), lambda text: text.rlike(r"\A[0-9]{1,15}\z").eqNullSafe(True)))
+        parse_answers(answers, level, variable)
+        .where("cells IS NULL OR size(cells) > 1")
+        .select("response_id", "cells", places.alias("place"), F.expr("if(cells IS NULL, body, NULL) AS body"))
+        .selectExpr("* EXCEPT (cells)", "posexplode_outer(slice(cells, 2, size(cells))) AS (record_no, record)")
+        .selectExpr("*", *(f"get(record, place.{key}) AS {key}" for key in names))
+        .withColumn("reason", F.expr(reason))
+        .selectExpr("response_id", "record_no", *names, "reason", f"{text} AS text")
     )
 
 
-def load_population(answers: DataFrame, level: str, variable: str = POPULATION_VARIABLE) -> DataFrame:
-    """One population per code, from the latest valid record. Failed answers erase nothing.
+def latest_population(records: DataFrame, level: str) -> DataFrame:
+    """One population per code, from the latest valid row of ``answer_records``. Failed answers erase nothing.
 
     Codes come padded or not, so each part is padded to the longest form that any record has.
+    ``records`` is read twice, so it should be a stored table.
     """
     fields = CODE_FIELDS[level]
-    records = answer_records(answers, level, variable).where("kept")
-    widths = records.select(F.struct(*(F.max(F.length(field)).alias(field) for field in fields))).scalar()
-    latest = records.groupBy(*(F.col(field).cast("bigint").alias(field) for field in fields)).agg(
+    valid = records.where("reason IS NULL")
+    widths = valid.select(F.struct(*(F.max(F.length(field)).alias(field) for field in fields))).scalar()
+    latest = valid.groupBy(*(F.col(field).cast("bigint").alias(field) for field in fields)).agg(
         F.expr("CAST(max_by(pop, struct(response_id, record_no)) AS bigint) AS pop"),
         F.expr("max(response_id) AS response_id"),
     )
@@ -59,19 +70,15 @@ def load_population(answers: DataFrame, level: str, variable: str = POPULATION_V
     return latest.withColumn("widths", widths).select(fips.alias("fips"), "pop", "response_id")
 
 
-def population_rejects(answers: DataFrame, level: str, variable: str = POPULATION_VARIABLE) -> DataFrame:
-    """The unusable answers and the rejected records, with their text."""
-    unusable = (
-        parse_answers(answers, level, variable)
-        .where("cells IS NULL")
-        .selectExpr("response_id", "CAST(NULL AS int) AS record_no", "'unusable_answer' AS reason", "body AS text")
-    )
-    rejected = (
-        answer_records(answers, level, variable)
-        .where("NOT kept")
-        .selectExpr("response_id", "record_no", "'bad_record' AS reason", "to_json(record) AS text")
-    )
-    return unusable.unionByName(rejected)
+def load_population(answers: DataFrame, level: str, variable: str = POPULATION_VARIABLE) -> DataFrame:
+    """``latest_population`` straight from the answers, each of which is parsed once."""
+    records = answer_records(answers, level, variable).drop("text")
+    return latest_population(materialize(records, f"{level}-census-records"), level)
+
+
+def population_rejects(records: DataFrame) -> DataFrame:
+    """The unusable answers and the bad records among ``answer_records``, with their text."""
+    return records.where("reason IS NOT NULL").select("response_id", "record_no", "reason", "text")
 
 
 def read_answer_files(spark: SparkSession, path: str) -> DataFrame:

@@ -4,94 +4,143 @@ from __future__ import annotations
 
 import datetime
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from tallycast.functions.arithmetic import zero_padded
-from tallycast.operators.latest import keep_latest
+from tallycast.functions.series import last, present
+from tallycast.operators.latest import thin_crowded_regions
+from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region, task_count
 from tallycast.operators.ranking import numbered
-from tallycast.sources.inputs import SCHEMAS
+from tallycast.schema import REPORT_KEY, SCHEMAS, TARGETS
+from tallycast.session import in_parallel
 
-REPORT_KEY = ["geoid", "date"]
 NAME_SEPARATOR = ", "
 
+# What a report says about its region's names and code. Numbers are cheaper to shuffle than text.
+IDENTITY_FIELDS = ("state_length", "code")
+
 # Up to this many ignored territories become a scan filter; a longer list is joined.
 MAX_LISTED_TERRITORIES = 1_000
 
-# Regions are counted in this many hash buckets. A bucket is hot above both of the other limits.
-REGION_BUCKETS = 16_384
-HOT_BUCKET_ROWS = 5_000
-HOT_BUCKET_TIMES_MEAN = 4
-
-_BUCKET = f"pmod(hash(geoid), {REGION_BUCKETS})"
 _CODE = "CASE WHEN fips BETWEEN 0 AND 1e15 THEN CAST(rint(fips) AS bigint) END"
+_LAST_OF_EACH_DATE = "filter(reports, (report, i) -> report.date IS DISTINCT FROM get(reports, i + 1).date)"
+
+
+@dataclass(frozen=True)
+class Overview:
+    """What one aggregation by date tells about a history.
+
+    ``largest_code`` is taken over all rows. ``standing_code`` is the largest among the newest
+    reports of each date, which nothing can have revised.
+    """
+
+    calendar: tuple[datetime.date, ...]
+    n_rows: int
+    largest_code: int
+    standing_code: int
 
 
 @dataclass(frozen=True)
 class Reports:
     """A loaded history of one level, 'county' or 'state'.
 
-    ``keyed`` has every row with a region, and ``standing`` the one that counts for each region
-    and day. Both hold only numbers beside ``geoid``: the code as ``code``, and ``state_length``
-    in place of the two names. ``calendar`` lists their distinct dates, oldest first.
+    ``keyed`` has the rows that belong to a region, superseded ones included, but never an
+    outsized number for one region. ``unkeyed`` has the rows that lack a name.
     """
 
     level: str
     keyed: DataFrame
-    standing: DataFrame
     unkeyed: DataFrame
-    calendar: tuple[datetime.date, ...]
+    overview: Overview
 
-    def clean(self) -> DataFrame:
-        """The standing reports with their names and zero-padded codes."""
-        names = region_names() if self.level == "county" else []
-        fips = zero_padded(F.col("code"), self.code_width).alias("fips")
-        return self.standing.select(*REPORT_KEY, "report_id", *names, fips, "cases", "deaths")
+    @property
+    def calendar(self) -> tuple[datetime.date, ...]:
+        """The dates on which any region reported, oldest first."""
+        return self.overview.calendar
 
     @functools.cached_property
     def code_width(self) -> int:
-        """The number of digits of the longest standing code.
+        """The number of digits of the longest standing code."""
+        largest = self.overview.largest_code
+        if len(str(largest)) > len(str(self.overview.standing_code)):
+            # The longest codes are rare and may all have been revised away.
+            (largest,) = self._standing(["code"]).selectExpr("coalesce(max(array_max(reports.code)), 0)").first()
+        return len(str(largest))
+
+    def clean(self) -> DataFrame:
+        """One row per standing report, with its names and zero-padded code."""
+        standing = self._standing([*IDENTITY_FIELDS, *TARGETS]).selectExpr("geoid", "inline_outer(reports)")
+        fips = zero_padded(F.col("code"), self.code_width).alias("fips")
+        return standing.select(*REPORT_KEY, "report_id", *self._names(), fips, *TARGETS)
+
+    def histories(self, targets: Sequence[str] = TARGETS) -> DataFrame:
+        """One row per region: its standing reports as the arrays ``report_dates`` and ``report_<target>``."""
+        return self._standing(targets).select("geoid", *_history_arrays(targets))
+
+    def regions(self, targets: Sequence[str] = (), since: datetime.date | None = None) -> DataFrame:
+        """One row per region with its latest names and its latest known code, ``own_fips``.
+
+        With ``targets``, the same pass also gives the arrays of ``histories``, from ``since`` on.
+        """
+        latest = {"state_length": last(F.col("reports.state_length")), "code": last(present(F.col("reports.code")))}
+        regions = self._standing([*IDENTITY_FIELDS, *targets]).withColumns(latest)
+        if since is not None:
+            regions = regions.withColumn("reports", F.filter("reports", lambda report: report["date"] >= since))
+        own_fips = zero_padded(F.col("code"), self.code_width).alias("own_fips")
+        return regions.select("geoid", *self._names(), own_fips, *(_history_arrays(targets) if targets else []))
+
+    def _names(self) -> list[Column]:
+        return region_names() if self.level == "county" else []
+
+    def _standing(self, fields: Sequence[str]) -> DataFrame:
+        """Per region, the array ``reports`` with the highest ``report_id`` of each date, oldest first.
 
-        One date settles it without a full shuffle, unless the longest code was revised away.
+        Only ``fields`` are read and shuffled beside the key.
         """
-        largest, day = self.keyed.selectExpr("max(code)", "max_by(date, code)").first()
-        if largest is None:
-            return 0
-        width = _longest_code(self.standing.where(F.col("date") == day))
-        return width if width == len(str(largest)) else _longest_code(self.standing)
+        columns = ["date", "report_id", *fields]
+        tasks = task_count(self.keyed.sparkSession, self.overview.n_rows)
+        return (
+            cluster_by_region(self.keyed.select("geoid", *columns), tasks)
+            .groupBy(*REGION_CLUSTER)
+            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("reports"))
+            .selectExpr("geoid", f"{_LAST_OF_EACH_DATE} AS reports")
+        )
 
 
 def load_reports(raw: DataFrame, ignored: DataFrame) -> Reports:
     """Leave out territories, key each row by region and let the highest ``report_id`` stand.
 
-    The history is shuffled once, by region, and later steps reuse that partitioning. A light
-    scan beforehand finds the calendar and any regions with outsized numbers of rows; only those
-    pay for a reduction by region and day before the shuffle.
+    The history is shuffled once, by region. Two light scans beforehand find the calendar and any
+    crowded regions; only those pay for a reduction by region and day ahead of that shuffle.
     """
-    rows = with_geoid(without_territories(raw, ignored))
-    keyed = rows.where("geoid IS NOT NULL").selectExpr(
-        *REPORT_KEY, "report_id", "length(state) AS state_length", f"{_CODE} AS code", "cases", "deaths"
+    rows = without_territories(raw, ignored)
+    keyed = with_geoid(rows).select(*REPORT_KEY, "report_id", state_length(), F.expr(_CODE).alias("code"), *TARGETS)
+    overview, thinned = in_parallel(
+        raw.sparkSession, lambda: _overview(keyed), lambda: thin_crowded_regions(keyed, REPORT_KEY, "report_id")
     )
-    calendar, hot_buckets = _profile(keyed)
-    balanced = keyed
-    if hot_buckets:
-        is_hot = F.expr(_BUCKET).isin(hot_buckets)
-        balanced = keyed.where(~is_hot).unionByName(keep_latest(keyed.where(is_hot), REPORT_KEY, "report_id"))
-    standing = keep_latest(balanced.repartition("geoid"), REPORT_KEY, "report_id")
-    return Reports(level_of(raw), keyed, standing, rows.where("geoid IS NULL").drop("geoid"), calendar)
+    return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview)
 
 
 def level_of(raw: DataFrame) -> str:
+    """'county' if the reports have such a column, else 'state'."""
     return "county" if "county" in raw.columns else "state"
 
 
-def with_geoid(raw: DataFrame) -> DataFrame:
-    """Add the region key: 'state, county', or the state alone. It is null if a name is missing."""
-    by_county = level_of(raw) == "county"
-    return raw.withColumn("geoid", F.concat("state", F.lit(NAME_SEPARATOR), "county") if by_county else F.col("state"))
+def with_geoid(rows: DataFrame) -> DataFrame:
+    """The rows that have all their names, with the region key: 'state, county', or the state alone."""
+    by_county = level_of(rows) == "county"
+    geoid = F.concat("state", F.lit(NAME_SEPARATOR), "county") if by_county else F.col("state")
+    return rows.where(_is_named(rows)).withColumn("geoid", geoid)
+
+
+def state_length() -> Column:
+    """All that ``region_names`` needs beside ``geoid``, so that the two names needn't be shuffled."""
+    return F.length("state").alias("state_length")
 
 
 def region_names() -> list[Column]:
@@ -112,7 +161,7 @@ def without_territories(rows: DataFrame, ignored: DataFrame) -> DataFrame:
 
 def region_rows(rows: DataFrame, ignored: DataFrame) -> DataFrame:
     """The rows that belong to a region outside the ignored territories, with its ``geoid``."""
-    return with_geoid(without_territories(rows, ignored)).where("geoid IS NOT NULL")
+    return with_geoid(without_territories(rows, ignored))
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
@@ -132,20 +181,25 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered(rows.withColumn("_place", place), "report_id", ["_place"]).drop("_place")
 
 
-def _profile(keyed: DataFrame) -> tuple[tuple[datetime.date, ...], list[int]]:
-    """The calendar and the hot buckets. At most one row per day and per bucket is collected."""
-    counts = (
-        keyed.selectExpr(f"stack(2, true, unix_date(date), false, {_BUCKET}) AS (is_day, key)")
-        .groupBy("is_day", "key")
-        .count()
-        .where(f"is_day OR count > {HOT_BUCKET_ROWS}")
-        .collect()
-    )
-    per_day = {key: count for is_day, key, count in counts if is_day}
-    limit = HOT_BUCKET_TIMES_MEAN * sum(per_day.values()) / REGION_BUCKETS
-    hot = [key for is_day, key, count in counts if not is_day and count > limit]
-    return tuple(DateType().fromInternal(day) for day in sorted(per_day)), hot
+def _is_named(rows: DataFrame) -> Column:
+    return F.expr("state IS NOT NULL AND county IS NOT NULL" if level_of(rows) == "county" else "state IS NOT NULL")
+
 
+def _history_arrays(targets: Sequence[str]) -> list[Column]:
+    counts = (F.col(f"reports.{target}").alias(f"report_{target}") for target in targets)
+    return [F.col("reports.date").alias("report_dates"), *counts]
 
-def _longest_code(reports: DataFrame) -> int:
-    return reports.selectExpr("length(CAST(max(code) AS string))").first()[0] or 0
+
+def _overview(keyed: DataFrame) -> Overview:
+    per_day = keyed.groupBy("date").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("coalesce(max(code), 0) AS largest_code"),
+        F.expr("coalesce(max_by(code, report_id), 0) AS standing_code"),
+    )
+    days = per_day.collect()
+    return Overview(
+        calendar=tuple(sorted(day.date for day in days)),
+        n_rows=sum(day.n_rows for day in days),
+        largest_code=max((day.largest_code for day in days), default=0),
+        standing_code=max((day.standing_code for day in days), default=0),
+    )

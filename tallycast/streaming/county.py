@@ -11,19 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arithmetic import growth_percent, not_below_zero, per_unit
-from tallycast.sources.inputs import TARGETS
-from tallycast.sources.reports import REPORT_KEY, region_names, region_rows
+from tallycast.operators.latest import combined_version, keep_latest
+from tallycast.schema import REPORT_KEY, TARGETS
+from tallycast.sources.reports import region_names, region_rows, state_length
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import month_of, upsert
 from tallycast.streaming.runner import TableStream
-from tallycast.streaming.timeline import region_order, update_timeline
+from tallycast.streaming.timeline import Timeline, region_order
 
 INCREMENTS_SCHEMA = (
     "geoid string, date date, report_id bigint, cases bigint, deaths bigint, "
-    "prev_date date, new_cases bigint, new_deaths bigint"
+    "prev_date date, new_cases bigint, new_deaths bigint, next_period date"
 )
 WEEKLY_SCHEMA = (
-    "geoid string, week_start date, date date, report_id bigint, total bigint, week_sum bigint, growth double"
+    "geoid string, week_start date, date date, report_id bigint, total bigint, "
+    "week_sum bigint, growth double, next_period date"
 )
 STATE_TOTALS_SCHEMA = "state string, date date, n_regions bigint, cases bigint, deaths bigint, n_late bigint"
 
@@ -32,30 +34,33 @@ _SECONDS_PER_DAY = 86_400
 
 def latest_totals(reports: DataFrame, ignored: DataFrame, dimension: DataFrame, output: str) -> TableStream:
     """``latest_totals``: each region's report with the latest date, and its cases per 1,000 people."""
+    recency = combined_version(F.unix_date("date"), F.col("report_id")).alias("recency")
+    rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", *TARGETS, recency)
     latest = (
-        region_rows(reports, ignored)
-        .groupBy("geoid")
-        .agg(F.expr("max(struct(date, report_id, cases, deaths)) AS latest"))
+        keep_latest(rows, ["geoid"], "recency")
         .join(dimension.select("geoid", "pop"), "geoid", "left")
-        .select("geoid", "latest.*", per_unit(F.col("latest.cases"), F.col("pop"), 1_000).alias("cases_per_1000"))
+        .withColumn("cases_per_1000", per_unit(F.col("cases"), F.col("pop"), 1_000))
+        .drop("recency", "pop")
     )
     return TableStream(latest, f"{output}/latest_totals", latest.schema, _replace_regions)
 
 
 def naive_forecast(reports: DataFrame, ignored: DataFrame, output: str, horizon: int = 7) -> TableStream:
     """``running_forecast``: each region's mean increase per day, for the days after its latest report."""
+    day, report_id = F.unix_date("date"), F.col("report_id")
     ends = (
         region_rows(reports, ignored)
+        .withColumns({"recency": combined_version(day, report_id), "earliness": combined_version(-day, report_id)})
         .groupBy("geoid")
         .agg(
-            F.expr("max(struct(-unix_date(date) AS earliness, report_id, date, cases)) AS earliest"),
-            F.expr("max(struct(date, report_id, cases)) AS latest"),
+            F.expr("max(date) AS last_date"),
+            F.expr("datediff(max(date), min(date)) AS days"),
+            F.expr("max_by(cases, recency) - max_by(cases, earliness) AS increase"),
         )
     )
-    increase = F.expr("try_divide(latest.cases - earliest.cases, datediff(latest.date, earliest.date))")
-    forecast = ends.withColumn("step", F.expr(f"explode(sequence(1, {horizon}))")).select(
-        "geoid", "step", F.expr("date_add(latest.date, step) AS date"), not_below_zero(increase).alias("yhat")
-    )
+    yhat = not_below_zero(F.try_divide("increase", "days")).alias("yhat")
+    steps = ends.withColumn("step", F.expr(f"explode(sequence(1, {horizon}))"))
+    forecast = steps.select("geoid", "step", F.date_add("last_date", "step").alias("date"), yhat)
     return TableStream(forecast, f"{output}/running_forecast", forecast.schema, _replace_regions)
 
 
@@ -66,12 +71,9 @@ def daily_increments(reports: DataFrame, ignored: DataFrame, output: str) -> Tab
         "prev_date": F.lag("date").over(in_order),
         **{f"new_{target}": F.col(target) - F.lag(target).over(in_order) for target in TARGETS},
     }
-
-    def update(table: Table, batch: DataFrame, _batch_id: int) -> None:
-        update_timeline(table, batch, "date", ["report_id"], derived)
-
+    timeline = Timeline(period="date", version=["report_id"], derived=derived)
     rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", *TARGETS)
-    return TableStream(rows, f"{output}/daily_increments", INCREMENTS_SCHEMA, update)
+    return TableStream(rows, f"{output}/daily_increments", INCREMENTS_SCHEMA, timeline.update)
 
 
 def weekly_growth(reports: DataFrame, ignored: DataFrame, output: str) -> TableStream:
@@ -86,14 +88,11 @@ def weekly_growth(reports: DataFrame, ignored: DataFrame, output: str) -> TableS
         "week_sum": F.col("total") - week_before("total"),
         "growth": growth_percent(F.col("week_sum"), week_before("week_sum")),
     }
-
-    def update(table: Table, batch: DataFrame, _batch_id: int) -> None:
-        update_timeline(table, batch, "week_start", ["date", "report_id"], derived)
-
+    timeline = Timeline(period="week_start", version=["date", "report_id"], derived=derived)
     rows = region_rows(reports, ignored).selectExpr(
         "geoid", "date_sub(date, weekday(date)) AS week_start", "date", "report_id", "cases AS total"
     )
-    return TableStream(rows, f"{output}/weekly_growth", WEEKLY_SCHEMA, update)
+    return TableStream(rows, f"{output}/weekly_growth", WEEKLY_SCHEMA, timeline.update)
 
 
 def state_totals(reports: DataFrame, ignored: DataFrame, output: str) -> TableStream:
@@ -103,9 +102,7 @@ def state_totals(reports: DataFrame, ignored: DataFrame, output: str) -> TableSt
     ``state_totals_reports`` and the months that a batch touches are summed again.
     """
     is_late = f"floor(unix_seconds(published_at) / {_SECONDS_PER_DAY}) > unix_date(date) + 1 AS is_late"
-    rows = region_rows(reports, ignored).selectExpr(
-        *REPORT_KEY, "report_id", "length(state) AS state_length", *TARGETS, is_late
-    )
+    rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", state_length(), *TARGETS, F.expr(is_late))
 
     def update(totals: Table, batch: DataFrame, _batch_id: int) -> None:
         standing = Table(batch.sparkSession, f"{totals.path}_reports").create_if_missing(batch.schema)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.schema import REPORT_KEY
 from tallycast.session import in_parallel
 from tallycast.sources.feed import landed_lines, number_lines, parse_feed, rejected_lines, valid_rows
-from tallycast.sources.reports import REPORT_KEY, region_rows
+from tallycast.sources.reports import region_rows
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import append_new, month_of, upsert
 from tallycast.streaming.runner import TableStream
 
-FEED_TABLE_SCHEMA = "geoid string, date date, line_id bigint, file_name string, fips double, cases bigint, deaths bigint"
+FEED_TABLE_SCHEMA = (
+    "geoid string, date date, line_id bigint, file_name string, fips double, cases bigint, deaths bigint"
+)
 
 # Lines without an id are numbered from their batch's id times this, so later batches win.
 _IDS_PER_BATCH = 10**12

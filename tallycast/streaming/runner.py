@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallycast.operators.partitioning import task_count
 from tallycast.storage.scratch import scratch_path
 from tallycast.storage.table import Table
 
@@ -53,11 +54,16 @@ def watch_parquet(
     return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
-def replay(history: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job."""
-    spark = history.sparkSession
-    folder = scratch_path(spark, "replay")
-    rows_per_file = math.ceil(history.count() / (batches * spark.sparkContext.defaultParallelism))
-    history.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = spark.read.schema(history.schema).parquet(folder).inputFiles()
-    return watch_parquet(spark, folder, history.schema, math.ceil(len(files) / batches))
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
+
+    A batch consists of whole files, so only a table with too few of them is split into a copy first.
+    """
+    reader = spark.read.schema(schema)
+    history = reader.parquet(path)
+    if len(history.inputFiles()) < batches:
+        path = scratch_path(spark, "replay")
+        n_rows = history.count()
+        files = batches * task_count(spark, n_rows // batches)
+        history.write.option("maxRecordsPerFile", math.ceil(n_rows / files)).parquet(path)
+    return watch_parquet(spark, path, schema, math.ceil(len(reader.parquet(path).inputFiles()) / batches))

@@ -9,38 +9,54 @@ in the parts from the batch's earliest month on; older parts are neither read no
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallycast.operators.latest import keep_latest
+from tallycast.operators.latest import thin_crowded_regions
+from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region
+from tallycast.schema import REPORT_KEY
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import month_of
 
+SUCCESSOR = "next_period"
 NEWEST_PART = 999_999
 
 
-def region_order(period: str) -> WindowSpec:
-    return Window.partitionBy("geoid").orderBy(period)
+def region_order(*order: str) -> WindowSpec:
+    """The window over one region's rows in a timeline."""
+    return Window.partitionBy(*REGION_CLUSTER).orderBy(*order)
 
 
-def update_timeline(
-    table: Table, changes: DataFrame, period: str, version: Sequence[str], derived: Mapping[str, Column]
-) -> None:
-    """Let the highest ``version`` stand per region and ``period``, and recompute ``derived`` in order.
+@dataclass(frozen=True)
+class Timeline:
+    """One row per region and ``period``: the report that is last by ``version``, plus ``derived`` columns.
 
-    A derived column may use its own row and the previous one in ``region_order``.
+    These are computed in order, and may use their own row and the previous one in ``region_order``.
     """
-    first_month = changes.select(month_of(F.min(period))).first()[0]
-    if first_month is None:
-        return
-    parts = [part for part in table.parts if int(part) >= first_month]
-    keys = ["geoid", period]
-    rows = table.read(parts).unionByName(keep_latest(changes, keys, *version), allowMissingColumns=True)
-    standing = keep_latest(rows.repartition("geoid"), keys, *version)
-    # Earlier rows were only read as predecessors. Their own predecessors weren't, so they stay as stored.
-    is_settled = month_of(period) < first_month
-    for name, value in derived.items():
-        standing = standing.withColumn(name, F.when(is_settled, F.col(name)).otherwise(value))
-    part = F.coalesce(F.lead(month_of(period)).over(region_order(period)), F.lit(NEWEST_PART))
-    table.replace_parts(standing, part, drop=parts)
+
+    period: str
+    version: Sequence[str]
+    derived: Mapping[str, Column]
+
+    def update(self, table: Table, reports: DataFrame, _batch_id: int) -> None:
+        """Merge a batch of reports into the table."""
+        (first_month,) = reports.select(month_of(F.min(self.period))).first()
+        if first_month is None:
+            return
+        parts = [part for part in table.parts if int(part) >= first_month]
+        arrived = thin_crowded_regions(reports, REPORT_KEY, "report_id")
+        rows = self._standing(table.read(parts).unionByName(arrived, allowMissingColumns=True))
+        # Earlier rows were only read as predecessors. Their own predecessors weren't, so they stay as stored.
+        is_settled = month_of(self.period) < first_month
+        for name, value in self.derived.items():
+            rows = rows.withColumn(name, F.when(is_settled, F.col(name)).otherwise(value))
+        successor = F.lead(self.period).over(region_order(self.period))
+        rows = rows.withColumn(SUCCESSOR, successor).drop("region_hash")
+        table.replace_parts(rows, F.coalesce(month_of(SUCCESSOR), F.lit(NEWEST_PART)), drop=parts)
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        next_period = F.lead(self.period).over(region_order(self.period, *self.version))
+        marked = cluster_by_region(rows).withColumn("_superseded", next_period.eqNullSafe(F.col(self.period)))
+        return marked.where("NOT _superseded").drop("_superseded")

@@ -19,6 +19,7 @@ from tests.support import box, day
 DAYS = 62
 DAYS_WITHOUT_REPORTS = {0, 20, 21, 57}
 NOON = datetime.time(12, tzinfo=datetime.timezone.utc)
+TIMESTAMP = pa.timestamp("us", tz="UTC")
 
 # State, county, code, first day and last day of every reporting place.
 PLACES = [
@@ -44,6 +45,8 @@ PLACES = [
     ("Ash", None, 1001.0, 0, 10),
 ]
 STATES = [("Ash", None, 1.0, 1, 61), ("Élm", None, 22.0, 4, 58), ("Oak", None, 33.0, 1, 61), (None, None, 5.0, 0, 9)]
+STATE_SHAPES = [("01", "Ash", 900, [box(-100, 30, -90, 40)]), ("22", "Élm", 0, []), ("44", "Fir", 5, None)]
+STATE_ANSWERS = [("", '[["state","POP"],["1","5000"],["22","800"]]'), ("", "[[")]
 
 
 def write_awkward_tables(folder: Path, days: int = DAYS) -> str:
@@ -52,9 +55,9 @@ def write_awkward_tables(folder: Path, days: int = DAYS) -> str:
         "state_reports": _reports([*STATES, ("Far Isles", None, 99.0, 0, 61)], days).drop_columns("county"),
         "feed_lines": _feed_lines(),
         "county_shapes": _county_shapes(),
-        "state_shapes": _shapes([("01", "Ash", 900, [box(-100, 30, -90, 40)]), ("22", "Élm", 0, []), ("44", "Fir", 5, None)]),
+        "state_shapes": _shapes(STATE_SHAPES),
         "county_census": _county_answers(),
-        "state_census": _answers([("", '[["state","POP"],["1","5000"],["22","800"]]'), ("", "[[")]).drop_columns("state_code"),
+        "state_census": _answers(STATE_ANSWERS).drop_columns("state_code"),
         "reporting_units": _units(),
         "ignored_territories": pa.table({"state": ["Far Isles", "Far Isles", "ash"]}),
         "forecast_requests": _requests(),
@@ -91,7 +94,7 @@ def _reports(places: list[tuple], days: int) -> pa.Table:
     chance.shuffle(delivered)
     names = {"county": "string", "state": "string"}
     counts = {"fips": "double", "cases": "int64", "deaths": "int64"}
-    return _table(delivered, report_id="int64", date="date32", **names, **counts, published_at=pa.timestamp("us", "UTC"))
+    return _table(delivered, report_id="int64", date="date32", **names, **counts, published_at=TIMESTAMP)
 
 
 def _feed_lines() -> pa.Table:
@@ -113,7 +116,7 @@ def _feed_lines() -> pa.Table:
     ]
     landed = datetime.datetime.combine(day(63), NOON)
     rows = [(number, f"feed_{number // 8}.csv", landed, line) for number, line in enumerate(lines)]
-    return _table(rows[::-1], line_id="int64", file_name="string", landed_at=pa.timestamp("us", "UTC"), line="string")
+    return _table(rows[::-1], line_id="int64", file_name="string", landed_at=TIMESTAMP, line="string")
 
 
 def _county_shapes() -> pa.Table:
@@ -156,7 +159,8 @@ def _shapes(shapes: list[tuple]) -> pa.Table:
 def _county_answers() -> pa.Table:
     ash = [["POP", "state", "county"], *([str(100 * number), "1", str(number)] for number in range(1, 11))]
     revised = [["county", "NAME", "state", "POP"], ["001", "x", "01", "111"], ["001", "x", "01", "112"], ["002"], []]
-    elm = [["state", "county", "POP"], *(["22", str(n), pop] for n, pop in enumerate(["9", "0", "7", None, "5", "-5"], 1))]
+    elm_populations = ["9", "0", "7", None, "5", "-5"]
+    elm = [["state", "county", "POP"], *(["22", str(n), pop] for n, pop in enumerate(elm_populations, 1))]
     return _answers(
         [
             ("01", json.dumps(ash)),
@@ -177,7 +181,7 @@ def _county_answers() -> pa.Table:
 def _answers(answers: list[tuple]) -> pa.Table:
     fetched = datetime.datetime.combine(day(60), NOON)
     rows = [(number, state, fetched, body) for number, (state, body) in enumerate(answers)]
-    return _table(rows, response_id="int64", state_code="string", fetched_at=pa.timestamp("us", "UTC"), body="string")
+    return _table(rows, response_id="int64", state_code="string", fetched_at=TIMESTAMP, body="string")
 
 
 def _units() -> pa.Table:

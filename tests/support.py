@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.queries.definitions import sql_definition
-from tallycast.sources.inputs import SCHEMAS
+from tallycast.schema import SCHEMAS
 
 FIRST_DAY = datetime.date(2021, 12, 20)
 

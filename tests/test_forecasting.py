@@ -12,8 +12,8 @@ from tallycast.forecasting.backtest import expanding_folds, fold_errors, holdout
 from tallycast.forecasting.chain import STEPS, Chain
 from tallycast.forecasting.models import Recursive
 from tallycast.forecasting.selection import best_model_forecast
-from tallycast.operators.summaries import heatmap, overlay
 from tallycast.queries import backtests, forecasts
+from tallycast.reporting.charts import heatmap, overlay
 from tests import brute_force
 from tests.support import assert_same_rows, by_step, day, frame, series_frame
 
@@ -104,7 +104,8 @@ def test_one_way_transforms_and_dropping_empty_dates_work_alone(spark):
 @pytest.mark.parametrize(("length", "folds", "ends"), [(11, 3, {0: 4, 1: 8, 2: 11}), (10, 4, {1: 6, 2: 8, 3: 10})])
 def test_folds_grow_evenly_and_short_ones_are_left_out(spark, length, folds, ends):
     folded = expanding_folds(series_frame(spark, {"a": range(length)}), folds, 3).collect()
-    assert {row.fold: row["values"] + row.test_values for row in folded} == {n: list(range(end)) for n, end in ends.items()}
+    cells = {row.fold: row["values"] + row.test_values for row in folded}
+    assert cells == {fold: list(range(end)) for fold, end in ends.items()}
 
 
 @pytest.mark.parametrize("names", [["additive"], ["boosted"], ["first_diff", "dropna", "power", "median"]])
@@ -207,5 +208,6 @@ def test_gappy_forecast_uses_only_consecutive_reports(spark, awkward_folder, awk
     gap = pd.to_datetime(increments["date"]) - pd.to_datetime(increments["prev_date"])
     increments["value"] = increments["new_cases"].where(gap.dt.days == 1)
     result = forecasts.gappy_forecast(spark, awkward_folder)
-    assert_same_rows(result, ADDITIVE.forecast(series_from_cells(spark, increments, "value"), 14).select(result.columns))
+    expected = ADDITIVE.forecast(series_from_cells(spark, increments, "value"), 14)
+    assert_same_rows(result, expected.select(result.columns))
     assert result.where("(n_values < 2) <> (yhat IS NULL)").count() == 0 < result.where("n_values = 0").count()

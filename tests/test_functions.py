@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.functions import series
+from tallycast.functions import series, windows
 from tallycast.functions.arithmetic import growth_percent, zero_padded
 from tallycast.functions.errors import percent_error, power_error
 from tallycast.functions.scales import LOGARITHMS, inverse_yeo_johnson, yeo_johnson
@@ -21,22 +21,29 @@ def smoothed(values: pd.Series) -> np.ndarray:
     return np.convolve(np.pad(values, 6, "symmetric"), kernel / kernel.sum(), "valid") if len(values) else np.array([])
 
 
+def along(window, *settings, **named_settings):
+    return lambda values: series.each_cell(values, lambda v, index: window(v, index, *settings, **named_settings))
+
+
 CASES = {
     "total": (series.total, pd.Series.sum),
     "mean": (series.mean, pd.Series.mean),
     "median": (series.median, lambda s: s.dropna().median()),
-    "tail": (lambda v: series.tail(v, 3, skip=2), lambda s: s.iloc[-5:-2]),
+    "tail": (lambda v: series.tail(v, 3), lambda s: s.iloc[-3:]),
     "zero_filled": (series.zero_filled, lambda s: s.fillna(0)),
     "forward_filled": (series.forward_filled, lambda s: s.ffill().fillna(0)),
-    "lagged": (lambda v: series.lagged(v, 2), lambda s: s.shift(2)),
+    "earlier_total": (
+        along(lambda v, index: windows.moving_total(v, index - 2, 3)),
+        lambda s: s.shift(2).rolling(3, min_periods=0).sum(),
+    ),
     "difference": (series.difference, pd.Series.diff),
-    "acceleration": (lambda v: series.rate(v, 2, order=2, per_period=True), lambda s: (s.diff(2) / 2).diff(2) / 2),
-    "reverse_rate": (lambda v: series.rate(v, reverse=True), lambda s: s.diff(-1)),
+    "acceleration": (along(windows.rate, 2, order=2, per_period=True), lambda s: (s.diff(2) / 2).diff(2) / 2),
+    "reverse_rate": (along(windows.rate, reverse=True), lambda s: s.diff(-1)),
     "running_total": (lambda v: series.running_total(v, F.lit(10.0)), lambda s: s.cumsum() + 10),
     "running_total_from_null": (lambda v: series.running_total(v, F.lit(None)), pd.Series.cumsum),
-    "moving_total": (lambda v: series.moving_total(v, 3), lambda s: s.rolling(3, min_periods=0).sum()),
-    "moving_average": (lambda v: series.moving_average(v, 2), lambda s: s.rolling(2).mean()),
-    "gaussian_smooth": (lambda v: series.gaussian_smooth(v, 1.5), smoothed),
+    "moving_total": (along(windows.moving_total, 3), lambda s: s.rolling(3, min_periods=0).sum()),
+    "moving_average": (along(windows.moving_average, 2), lambda s: s.rolling(2).mean()),
+    "gaussian_smooth": (along(windows.gaussian_smooth, 1.5), smoothed),
     "first_above": (lambda v: series.first_above(v, 4), lambda s: s[s > 4].first_valid_index()),
 }
 
@@ -58,7 +65,7 @@ def test_mean_of_scaled_counts_that_cancel_is_exactly_zero(spark):
     assert evaluate(spark, series.mean(F.lit([0.1, 0.2, -0.3])), series.mean(F.lit([1e9, 2.0, -1e9, 2.0]))) == [0, 1]
 
 
-@pytest.mark.parametrize("call", [lambda v: series.rate(v, 0), lambda v: series.moving_average(v, 0)])
+@pytest.mark.parametrize("call", [along(windows.rate, 0), along(windows.moving_average, 0)])
 def test_empty_windows_are_refused(spark, call):
     with pytest.raises(ValueError):
         call(F.col("v"))

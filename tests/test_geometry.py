@@ -7,10 +7,10 @@ import json
 import numpy as np
 import pytest
 
-from tallycast.functions.geometry import POLYGON_TYPE
 from tallycast.operators.dissolve import EDGES_PER_STRIP, dissolve_units
 from tallycast.operators.outline import outline_pieces, unit_outline
 from tallycast.queries.regions import dissolve_polygons
+from tallycast.schema import POLYGON_TYPE
 from tests.brute_force import is_inside
 from tests.support import assert_same_rows, box
 
@@ -87,6 +87,7 @@ def test_pieces_are_the_same_when_large_units_are_contracted_first(spark):
     }
     outline = unit_outline(*shapes_and_units(spark, units))
     direct = outline_pieces(outline)
-    assert dict(direct.groupBy("unit_fips").count().collect()) == {"long": 1, "scattered": 30, "frame": 2, "touching": 1}
+    pieces = dict(direct.groupBy("unit_fips").count().collect())
+    assert pieces == {"long": 1, "scattered": 30, "frame": 2, "touching": 1}
     assert direct.where("unit_fips = 'long'").first() == ("long", 1, 0, 0, 202, 202)
     assert_same_rows(outline_pieces(outline, max_links=20), direct)

@@ -20,8 +20,9 @@ from tallycast.plans.features import level_reports
 from tallycast.plans.forecast import Settings, restore_run, run_forecast, run_requests, save_run
 from tallycast.plans.reports import publish_reports
 from tallycast.queries.backtests import CELL_COLUMNS, NAIVE_BACKTEST
+from tallycast.schema import SCHEMAS
 from tallycast.sources.feed import FEED_HEADER, parse_feed
-from tallycast.sources.inputs import SCHEMAS, Inputs
+from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import MissingTableError, Table
 from tests import brute_force
 from tests.support import assert_same_rows, day, frame
@@ -66,7 +67,8 @@ def test_landed_files_are_ingested_once_and_in_order(spark, tmp_path, output):
 
 def test_the_feed_merges_atomically_piece_by_piece_and_only_once(spark, awkward, awkward_sql, output, monkeypatch):
     def changes(condition: str):
-        return maintenance.feed_changes(parse_feed(awkward["feed_lines"].where(condition)), awkward["ignored_territories"])
+        parsed = parse_feed(awkward["feed_lines"].where(condition))
+        return maintenance.feed_changes(parsed, awkward["ignored_territories"])
 
     history = loading.write_reports(level_reports(awkward, "county"), output)
     stop_before_commit(monkeypatch, lambda: maintenance.merge_changes(history, changes("true")))
@@ -112,7 +114,8 @@ def test_a_forecast_rerun_replaces_only_its_own_last_date(spark, awkward, output
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_requests_equal_their_chains_in_pandas(request, spark, tables, output):
-    inputs, sql = Inputs(spark, request.getfixturevalue(f"{tables}_folder")), request.getfixturevalue(f"{tables}_sql")
+    inputs = Inputs(spark, request.getfixturevalue(f"{tables}_folder"))
+    sql = request.getfixturevalue(f"{tables}_sql")
     table = run_requests(inputs, output)
     reasons = frame(sql["check_forecast_requests"]).set_index("request_id")["reason"]
     refused = Table(spark, f"{output}/refused_requests").read()
@@ -140,7 +143,7 @@ def test_requests_can_name_a_callers_own_step(spark, awkward, awkward_sql, outpu
     assert dict(table.read().select("geoid", "yhat").collect()) == peaks.to_dict()
 
 
-def test_a_saved_run_is_refused_until_complete_and_replaced_by_the_next(spark, awkward, awkward_sql, output, monkeypatch):
+def test_a_saved_run_is_refused_until_complete_and_can_be_replaced(spark, awkward, awkward_sql, output, monkeypatch):
     stop_before_commit(monkeypatch, lambda: save_run(awkward, Settings(), output, "daily"))
     with pytest.raises(MissingTableError):
         restore_run(spark, output, "daily")

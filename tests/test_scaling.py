@@ -6,17 +6,20 @@ import pickle
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.backtest import expanding_folds
 from tallycast.forecasting.chain import Chain
 from tallycast.kernels import additive, breaks, components, planar
+from tallycast.operators import partitioning
+from tallycast.operators.audits import duplicate_keys
 from tallycast.operators.ranking import top_rows
 from tallycast.queries import panels
 from tallycast.queries.common import reported_daily_cases
 from tallycast.queries.reports import top_counties_per_state
-from tallycast.sources.reports import load_reports
+from tallycast.sources.reports import load_reports, with_geoid
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -28,26 +31,46 @@ def test_a_whole_backtest_shuffles_the_reports_once_and_stays_in_the_jvm(spark,
 
 
 def test_the_report_scan_is_filtered_and_pruned(spark, awkward_folder):
-    scan = physical_plan(panels.moving_average(spark, awkward_folder)).partition("FileScan parquet")[2]
+    scan = physical_plan(panels.series_rates(spark, awkward_folder)).partition("FileScan parquet")[2]
     assert "PushedFilters: [Or(IsNull(state),Not(In(state" in scan
-    assert "published_at" not in scan and "fips" not in scan
+    assert not any(column in scan for column in ("published_at", "fips", "deaths"))
 
 
-def test_a_region_with_most_rows_is_reduced_before_the_shuffle_by_region(spark, awkward):
-    rows = spark.range(60_000).selectExpr(
-        "id AS report_id",
-        "date_add(DATE '2022-01-01', int(id % 10)) AS date",
-        "if(id < 40000, 'hot', string(id DIV 10)) AS county",
+@pytest.fixture
+def crowded_reports(spark):
+    """2,000 regions with ten days each, one with 100,000 revisions and one with as many copies of a report."""
+    return spark.range(220_000).selectExpr(
+        "least(id, 120000) AS report_id",
+        "date_add(DATE '2022-01-01', int(report_id % 10)) AS date",
+        "CASE WHEN id < 100000 THEN 'revised' WHEN id >= 120000 THEN 'copied' ELSE string(id DIV 10) END AS county",
         "'Ash' AS state",
         "1D AS fips",
-        "id AS cases",
+        "report_id AS cases",
         "0L AS deaths",
     )
-    standing = load_reports(rows, awkward["ignored_territories"]).standing
-    below_region_shuffle = physical_plan(standing).partition("REPARTITION_BY_COL")[2]
-    assert "partial_max_by" in below_region_shuffle
-    assert standing.count() == 20_010
-    assert sorted(row.cases for row in standing.where("geoid = 'Ash, hot'").collect()) == list(range(39_990, 40_000))
+
+
+@pytest.mark.parametrize("max_listed", [1, 2])
+def test_crowded_regions_are_reduced_before_the_shuffle_by_region(crowded_reports, awkward, monkeypatch, max_listed):
+    monkeypatch.setattr(partitioning, "MAX_LISTED_REGIONS", max_listed)
+    loaded = load_reports(crowded_reports, awkward["ignored_territories"])
+    assert loaded.keyed.groupBy("geoid").count().agg(F.max("count")).first() == (10,)
+    standing = loaded.clean()
+    assert "partial_max_by" in physical_plan(standing).partition("REPARTITION_BY_NUM")[2]
+    assert standing.count() == 20_011
+    assert sorted(row.cases for row in standing.where("county = 'revised'").collect()) == list(range(99_990, 100_000))
+
+
+def test_the_duplicate_audit_counts_every_row_of_crowded_regions(crowded_reports):
+    found = duplicate_keys(with_geoid(crowded_reports)).groupBy("geoid", "n_rows", "n_reports", "conflicting").count()
+    assert set(found.collect()) == {("Ash, copied", 100_000, 1, False, 1), ("Ash, revised", 10_000, 10_000, True, 10)}
+
+
+def test_the_number_of_tasks_follows_the_number_of_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [0, 3 * partitioning.MIN_ROWS_PER_TASK, 2 * cores * partitioning.MAX_ROWS_PER_TASK + 1, 10**15]
+    expected = [2, 3, 3 * cores, partitioning.MAX_TASKS_PER_CORE * cores]
+    assert [partitioning.task_count(spark, n_rows) for n_rows in sizes] == expected
 
 
 def test_top_rows_are_limited_before_their_shuffle(spark):

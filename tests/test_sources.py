@@ -8,8 +8,9 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tallycast.operators.panel import dense_panel, panel_from_reports, region_histories, to_cells
+from tallycast.operators.panel import dense_panel, panel_from_reports, to_cells
 from tallycast.plans.features import level_reports
 from tallycast.sources import reports
 from tallycast.sources.boundaries import load_shapes, read_geojson
@@ -58,7 +59,8 @@ def test_feed_fields_are_unquoted_but_not_trimmed(spark):
 def test_only_whole_tables_with_a_full_header_are_usable_answers(spark):
     header = '["POP","state"]'
     usable = [f"[{header}]", f' [{header},["1"],[null,"2"]]\n']
-    unusable = [f"[{header}]]", f"[{header}],[]", f"[{header},null]", f"[{header},1]", "[['POP','state']]", "[]", header]
+    unusable = [f"[{header}]]", f"[{header}],[]", f"[{header},null]", f"[{header},1]"]
+    unusable += ["[['POP','state']]", "[]", header]
     answers = spark.createDataFrame([(body,) for body in usable + unusable], "body string")
     assert {row.body for row in parse_answers(answers, "state").where("cells IS NOT NULL").collect()} == set(usable)
 
@@ -114,6 +116,7 @@ def test_a_panel_can_be_built_from_clean_reports(awkward, awkward_sql):
 
 def test_a_panel_refuses_repeated_keys(awkward):
     loaded = level_reports(awkward, "county")
-    for panel in (panel_from_reports(loaded.keyed), dense_panel(region_histories(loaded.keyed), loaded.calendar)):
+    doubled = loaded.histories().withColumn("report_dates", F.concat("report_dates", F.slice("report_dates", 1, 1)))
+    for panel in (panel_from_reports(loaded.keyed), dense_panel(doubled, loaded.calendar)):
         with pytest.raises(PySparkException, match="More than one report"):
             panel.collect()

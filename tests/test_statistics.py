@@ -11,8 +11,9 @@ from tallycast.operators.natural_breaks import with_natural_breaks
 from tallycast.operators.power_fit import fit_exponents
 from tallycast.operators.quantiles import QUARTILES, exact_quantiles
 from tallycast.operators.ranking import numbered
-from tallycast.operators.summaries import MAP_KEY
 from tallycast.queries import backtests, forecasts, panels, reports
+from tallycast.queries.reports import RATE_QUANTILES
+from tallycast.reporting.maps import MAP_KEY
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 
@@ -119,14 +120,16 @@ def test_power_forecast_undoes_the_mean_level_with_the_mean_exponent(spark, awkw
     np.testing.assert_allclose(rows["yhat"], expected[rows["geoid"]], atol=0.5, rtol=0.005)
 
 
-@pytest.mark.parametrize(
-    ("query", "source", "value", "by", "shares", "slack"),
-    [
-        (backtests.approx_error_quartiles, "backtest_cell_errors", "abs_perc_error", ["state", "step"], QUARTILES, 0.01),
-        (reports.approx_rate_distribution, "weekly_growth_history", "week_per_1000", ["date"], reports.RATE_QUANTILES, 0.002),
-    ],
-)
-def test_approximate_quantiles_keep_their_rank_bounds(spark, sample_folder, sample_sql, query, source, value, by, shares, slack):
+# Per query: its source, value, groups and quantiles, and the share of ranks that it may be off by.
+SKETCHES = {
+    backtests.approx_error_quartiles: ("backtest_cell_errors", "abs_perc_error", ["state", "step"], QUARTILES, 0.01),
+    reports.approx_rate_distribution: ("weekly_growth_history", "week_per_1000", ["date"], RATE_QUANTILES, 0.002),
+}
+
+
+@pytest.mark.parametrize("query", SKETCHES)
+def test_approximate_quantiles_keep_their_rank_bounds(spark, sample_folder, sample_sql, query):
+    source, value, by, shares, slack = SKETCHES[query]
     cells = frame(sample_sql[source]).merge(frame(sample_sql["county_dimension"]), on="geoid").dropna(subset=value)
     groups = {key: group[value].to_numpy() for key, group in cells.groupby(by)}
     rows = {tuple(row[name] for name in by): row for row in query(spark, sample_folder).collect()}

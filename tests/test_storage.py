@@ -59,7 +59,8 @@ def test_upsert_rewrites_only_the_touched_parts(rows, output, version, winner):
 
 def test_append_new_skips_known_keys(spark, rows, output):
     table = append_new(Table(spark, output), rows(("a", 1, 1)), "key")
-    assert sorted(append_new(table, rows(("b", 1, 2), ("b", 2, 2)), "key").read().collect()) == [("a", 1, 1), ("b", 2, 2)]
+    append_new(table, rows(("b", 1, 2), ("b", 2, 2)), "key")
+    assert sorted(table.read().collect()) == [("a", 1, 1), ("b", 2, 2)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

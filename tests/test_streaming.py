@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallycast import cli
+from tallycast.schema import SCHEMAS
 from tallycast.sources.feed import FEED_HEADER
-from tallycast.sources.inputs import SCHEMAS
 from tallycast.storage.table import Table
 from tallycast.streaming import county
 from tallycast.streaming.feed import feed_reports
@@ -33,7 +33,8 @@ def test_scrambled_batches_and_a_crash_give_the_batch_result(spark, awkward, awk
     landing, options = str(tmp_path / "landing"), {"output": str(tmp_path)}
     if name == "stream_latest_totals":
         options["dimension"] = spark.createDataFrame(awkward_sql["county_dimension"])
-    job = JOBS[name](watch_parquet(spark, _land(source, 0, landing), source.schema), awkward["ignored_territories"], **options)
+    stream = watch_parquet(spark, _land(source, 0, landing), source.schema)
+    job = JOBS[name](stream, awkward["ignored_territories"], **options)
     job.catch_up()
 
     _land(source, 1, landing)
