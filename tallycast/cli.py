@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import logging
 from collections.abc import Callable, Sequence
 
 from tallycast.forecasting.backtest import fold_errors, holdout_cells
 from tallycast.forecasting.chain import STEPS
 from tallycast.operators.panel import FILLS, panel_from_reports
+from tallycast.operators.scaling import SCALERS
 from tallycast.plans import loading, maintenance
 from tallycast.plans.backtest import ResumableBacktest, run_backtest
 from tallycast.plans.features import build_features, level_reports, write_dimension, write_features
-from tallycast.plans.forecast import Settings, restore_run, run_forecast, run_requests, save_run
+from tallycast.plans.forecast import Settings, run_forecast
 from tallycast.plans.reports import publish_reports
+from tallycast.plans.requests import run_requests
+from tallycast.plans.saved_runs import restore_run, save_run
 from tallycast.queries.catalog import all_queries
 from tallycast.schema import LEVELS, SCHEMAS, TARGETS
 from tallycast.session import get_session
@@ -129,6 +133,7 @@ def query(inputs: Inputs, options: Options) -> Sequence[Table]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, named and described by its function."""
     defaults = Settings()
     level, fill, model, run_id = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     level.add_argument("--level", choices=LEVELS, default=defaults.level)
@@ -137,7 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
     model.add_argument("--horizon", type=int, default=defaults.horizon, help="days ahead")
     model.add_argument("--steps", nargs="+", choices=STEPS, default=defaults.steps, help="transforms, then a model")
     model.add_argument("--cumulative", dest="get_diff", action="store_false", help="model totals, not daily counts")
-    model.add_argument("--unscaled", dest="scale_data", action="store_false", help="don't scale per head and area")
+    model.add_argument("--unscaled", dest="scale_data", action="store_false", help="model counts, not rates")
+    model.add_argument("--scalers", nargs="+", choices=SCALERS, default=defaults.scalers, help="what rates refer to")
     run_id.add_argument("run_id")
 
     parser = argparse.ArgumentParser(prog="tallycast", description=__doc__)
@@ -172,7 +178,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the tables that it wrote."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     for table in options.job(Inputs(get_session(), options.inputs), options):
         print(f"{table.path} (version {table.version})")
 

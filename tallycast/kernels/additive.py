@@ -2,7 +2,7 @@
 
 The model and its priors follow Taylor and Letham (2018), "Forecasting at Scale". The posterior
 mode is approached by a few steps of iteratively reweighted ridge regression. Series that start and
-end on the same days have the same regressors, so their normal equations come from one matrix product.
+end on the same days have the same regressors, which lets them share most of the work.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 SLOPE_SCALE = 5.0
 NOISE_FLOOR = 1e-10
 ITERATIONS = 6
-SERIES_PER_BLOCK = 256
+SERIES_PER_BLOCK = 512
 
 
 class Wave(NamedTuple):
@@ -77,22 +77,19 @@ def _fit_span(days: np.ndarray, table: np.ndarray, settings: FitSettings) -> np.
     span = days[-1] - days[0]
     time = (days - days[0]) / span
     bends = min(settings.bends, int(span * settings.bend_range))
-    hinges = np.maximum(time[:, None] - np.linspace(0, settings.bend_range, bends + 1)[1:], 0)
+    hinges = np.maximum(time - np.linspace(0, settings.bend_range, bends + 1)[1:, None], 0)
     waves = [np.sin(wave.frequency * days + wave.phase) for wave in settings.waves if wave.min_days <= span]
-    design = np.column_stack([np.ones_like(time), time, hinges, *waves])
-    products = (design[:, :, None] * design[:, None, :]).reshape(len(days), -1)
+    design = np.column_stack([np.ones_like(time), time, *hinges, *waves])
 
     blocks = np.array_split(table, 1 + len(table) // SERIES_PER_BLOCK)
-    weights = np.vstack([_posterior_mode(design, products, block, bends, settings) for block in blocks])
+    weights = np.vstack([_posterior_mode(design, block, bends, settings) for block in blocks])
     trend, seasons = weights[:, : 2 + bends], weights[:, 2 + bends :]
     slope = trend[:, 1:].sum(axis=1) / span
     level = trend @ design[-1, : 2 + bends] - slope * days[-1]
     return np.column_stack([level, slope, seasons])
 
 
-def _posterior_mode(
-    design: np.ndarray, products: np.ndarray, table: np.ndarray, bends: int, settings: FitSettings
-) -> np.ndarray:
+def _posterior_mode(design: np.ndarray, table: np.ndarray, bends: int, settings: FitSettings) -> np.ndarray:
     """Each series' regression weights, found in turn with its noise, cell weights and bend penalties."""
     observed = np.isfinite(table)
     height = np.abs(table).max(axis=1, keepdims=True, where=observed, initial=0)
@@ -105,7 +102,7 @@ def _posterior_mode(
     cell_weights = observed.astype(float)
     noise = values.var(axis=1, keepdims=True, where=observed) + NOISE_FLOOR
     for _ in range(ITERATIONS):
-        system = (cell_weights @ products).reshape(-1, terms, terms)
+        system = _normal_matrices(design, cell_weights)
         system[:, diagonal, diagonal] += noise * precision
         weights = np.linalg.solve(system, ((cell_weights * values) @ design)[:, :, None])[:, :, 0]
         squares = (values - weights @ design.T) ** 2
@@ -113,3 +110,12 @@ def _posterior_mode(
         cell_weights = observed * (1 + settings.tail_weight) / (1 + settings.tail_weight * squares / noise)
         precision[:, bend_terms] = 1 / (settings.bend_scale * (np.abs(weights[:, bend_terms]) + 1e-9))
     return weights * height
+
+
+def _normal_matrices(design: np.ndarray, cell_weights: np.ndarray) -> np.ndarray:
+    """X'WX for each series' weights W. For many series it pays to multiply the regressors first."""
+    days, terms = design.shape
+    if len(cell_weights) < terms:
+        return design.T @ (cell_weights[:, :, None] * design)
+    products = (design[:, :, None] * design[:, None, :]).reshape(days, -1)
+    return (cell_weights @ products).reshape(-1, terms, terms)

@@ -22,23 +22,15 @@ def find_nodes(edges: pa.Table) -> pa.Table:
     """
     start, end = _ends(edges)
     step, low, high = end - start, np.minimum(start, end), np.maximum(start, end)
-    nodes = [start, end]
-    for i, j in _pairs_in_range(low[:, 1], low[:, 1], high[:, 1]):
-        before, after = _cross(step[j], start[i] - start[j]), _cross(step[j], end[i] - start[j])
-        sides = np.sign(_cross(step[i], start[j] - start[i])) * np.sign(_cross(step[i], end[j] - start[i]))
-        meet = (np.sign(before) * np.sign(after) < 0) & (sides < 0)
-        part, whole = before[meet, None].astype(object), (before - after)[meet, None].astype(object)
-        nodes.append(start[i[meet]] + ((2 * part * step[i[meet]] + whole) // (2 * whole)).astype(np.int64))
-    nodes = np.unique(np.concatenate(nodes), axis=0)
-
+    nodes = np.unique(np.concatenate([start, end, *_crossings(start, end)]), axis=0)
     found = []
-    for i, j in _pairs_in_range(nodes[:, 1], low[:, 1], high[:, 1]):
-        offset, (dx, dy) = 2 * _cross(step[i], nodes[j] - start[i]), step[i].T
+    for edge, node in _pairs_in_range(nodes[:, 1], low[:, 1], high[:, 1]):
+        offset, (dx, dy) = 2 * _cross(step[edge], nodes[node] - start[edge]), step[edge].T
         # A cell owns its lower left corner and none of the other three.
         near = (np.abs(offset) < np.abs(dx) + np.abs(dy)) | (offset == dx - dy)
-        hit = near & (low[i, 0] <= nodes[j, 0]) & (nodes[j, 0] <= high[i, 0])
-        x, y = nodes[j[hit]].T
-        found.append(edges.take(i[hit]).append_column("x", pa.array(x)).append_column("y", pa.array(y)))
+        hit = near & (low[edge, 0] <= nodes[node, 0]) & (nodes[node, 0] <= high[edge, 0])
+        x, y = nodes[node[hit]].T
+        found.append(edges.take(edge[hit]).append_column("x", pa.array(x)).append_column("y", pa.array(y)))
     return pa.concat_tables(found)
 
 
@@ -60,12 +52,26 @@ def assemble_polygons(edges: list[tuple[int, int, int, int]]) -> list[list[list[
     by_area = sorted(zip(areas, rings, strict=True))
     polygons = [[ring] for area, ring in by_area if area > 0]
     shells = [np.array(polygon[0]) for polygon in polygons]
+    boxes = np.array([(shell.min(axis=0), shell.max(axis=0)) for shell in shells])
     for hole in (ring for area, ring in by_area if area < 0):
-        probe = np.add(hole[0], hole[1])
-        polygons[next(index for index, shell in enumerate(shells) if _encloses(shell, probe))].append(hole)
+        around = np.flatnonzero(((boxes[:, 0] <= hole[0]) & (boxes[:, 1] >= hole[0])).all(axis=1))
+        smallest = next(index for index in around if _encloses(shells[index], np.add(hole[0], hole[1])))
+        polygons[smallest].append(hole)
     return polygons[::-1]
 
 
+def _crossings(start: np.ndarray, end: np.ndarray) -> Iterator[np.ndarray]:
+    """The grid points nearest to where two edges cross. Only edges that overlap in y are compared."""
+    step, low, high = end - start, np.minimum(start, end), np.maximum(start, end)
+    for i, j in _pairs_in_range(low[:, 1], low[:, 1], high[:, 1]):
+        before, after = _cross(step[j], start[i] - start[j]), _cross(step[j], end[i] - start[j])
+        sides = np.sign(_cross(step[i], start[j] - start[i])) * np.sign(_cross(step[i], end[j] - start[i]))
+        meet = (np.sign(before) * np.sign(after) < 0) & (sides < 0)
+        # The crossing lies part / whole along edge i. These products need more than 64 bits.
+        part, whole = before[meet, None].astype(object), (before - after)[meet, None].astype(object)
+        yield start[i[meet]] + ((2 * part * step[i[meet]] + whole) // (2 * whole)).astype(np.int64)
+
+
 def _trace_rings(edges: list[tuple[int, int, int, int]]) -> Iterator[list[Point]]:
     """Walk the edges, turning furthest left at junctions, and cut off a ring at every revisited point."""
     onward: dict[Point, list[Point]] = defaultdict(list)
@@ -88,11 +94,13 @@ def _trace_rings(edges: list[tuple[int, int, int, int]]) -> Iterator[list[Point]
 
 
 def _turn(a: Point, b: Point, c: Point) -> float:
+    """The angle by which the path a-b-c turns left."""
     ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
     return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
 
 
 def _encloses(ring: np.ndarray, doubled_point: np.ndarray) -> bool:
+    """Whether an odd number of the ring's edges pass below a point, given doubled so that it stays whole."""
     start, end = ring[:-1], ring[1:]
     spans = (2 * start[:, 0] <= doubled_point[0]) != (2 * end[:, 0] <= doubled_point[0])
     below = (_cross(end - start, doubled_point - 2 * start) > 0) == (end[:, 0] > start[:, 0])

@@ -63,11 +63,12 @@ def _ring_edges(members: DataFrame) -> DataFrame:
         return F.struct(*(F.rint(point[axis] * GRID).cast("long").alias(axis) for axis in "xy"))
 
     rings = (
-        members.selectExpr("unit_fips", "posexplode(geometry) AS (ring_no, ring)")
+        members.selectExpr("unit_fips", "outer_rings", "posexplode(geometry) AS (ring_no, ring)")
         .withColumn("ring", F.transform(F.filter("ring", on_globe), on_grid))
         .withColumn("ring", F.expr("ring || slice(ring, 1, 1)"))
     )
-    weight = F.when((signed_area(F.col("ring")) >= 0) == (F.col("ring_no") == 0), 1).otherwise(-1)
+    is_outer, is_counterclockwise = F.expr("array_contains(outer_rings, ring_no)"), signed_area(F.col("ring")) >= 0
+    weight = F.when(is_outer == is_counterclockwise, 1).otherwise(-1)
     return rings.withColumn("weight", weight).select("unit_fips", "weight", F.inline(ring_segments(F.col("ring"))))
 
 
@@ -83,6 +84,7 @@ def _net_edges(directed: DataFrame) -> DataFrame:
 
 
 def _cut_at_nodes(edges: DataFrame, layout: DataFrame) -> DataFrame:
+    """Cut every edge wherever another one ends on it or crosses it."""
     nodes = _by_strip(edges, layout).applyInArrow(find_nodes, f"{_STRIP_SCHEMA}, x long, y long")
     along_edge = Window.partitionBy("unit_fips", *ENDS).orderBy("x", F.expr("if(y1 < y2, y, -y)"))
     node = F.struct("x", "y")

@@ -57,15 +57,15 @@ def dense_panel(histories: DataFrame, calendar: Calendar, fill: str = "zero") ->
 def aligned_panel(histories: DataFrame, calendar: Calendar, dimension: DataFrame, fill: str = "zero") -> DataFrame:
     """The dense panel of exactly the dimension's regions, with their attributes.
 
-    A region that never reported is 0 throughout, even in its first difference. ``histories``
-    should be a stored table.
+    A region that never reported is marked ``silent`` and is 0 throughout, even in its first
+    difference. ``histories`` should be a stored table.
     """
     arrays = _history_arrays(histories)
     joined = dimension.join(for_region_join(histories.select("geoid", *arrays)), "geoid", "left")
     no_reports = {name: F.expr(f"coalesce({name}, array())") for name in arrays}
-    panel = dense_panel(joined.withColumns({"_silent": F.expr("report_dates IS NULL"), **no_reports}), calendar, fill)
-    differences = {f"new_{target}": F.expr(f"if(_silent, {target}, new_{target})") for target in _targets(panel)}
-    return panel.withColumns(differences).drop("_silent")
+    panel = dense_panel(joined.withColumns({"silent": F.expr("report_dates IS NULL"), **no_reports}), calendar, fill)
+    differences = {f"new_{target}": F.expr(f"if(silent, {target}, new_{target})") for target in _targets(panel)}
+    return panel.withColumns(differences)
 
 
 def panel_from_reports(clean_reports: DataFrame, fill: str = "zero") -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # After ``cluster_by_region``, group or window by these columns.
 REGION_CLUSTER = ("region_hash", "geoid")
 
@@ -49,9 +52,10 @@ def crowded_regions(rows: DataFrame) -> Column | None:
     """
     sampled = rows.select("geoid").sample(SAMPLE_SHARE, seed=0).groupBy("geoid").count()
     crowded = sampled.where(F.col("count") >= CROWDED_ROWS * SAMPLE_SHARE).take(MAX_LISTED_REGIONS + 1)
-    if len(crowded) > MAX_LISTED_REGIONS:
-        return F.lit(True)
-    return F.col("geoid").isin([row.geoid for row in crowded]) if crowded else None
+    if not crowded:
+        return None
+    log.warning("%d or more regions have an outsized number of rows, among them %r", len(crowded), crowded[0].geoid)
+    return F.lit(True) if len(crowded) > MAX_LISTED_REGIONS else F.col("geoid").isin([row.geoid for row in crowded])
 
 
 def for_region_join(stored: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ class Scaler(NamedTuple):
     per: float
 
 
-# Per 1,000 people, and then per 1,000 square metres of land.
-DEFAULT_SCALERS = (Scaler("pop", 1000), Scaler("aland", 1000))
+# Per 1,000 people, and per 1,000 square metres of land. By default both apply, in this order.
+SCALERS = {"population": Scaler("pop", 1000), "area": Scaler("aland", 1000)}
+DEFAULT_SCALERS = tuple(SCALERS.values())
 
 
 def scale(count: Column, scalers: Sequence[Scaler] = DEFAULT_SCALERS) -> Column:

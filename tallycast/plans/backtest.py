@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
 
+log = logging.getLogger(__name__)
+
 
 class SettingsMismatchError(ValueError):
     """A result folder was started with other settings or other dates."""
@@ -63,18 +66,22 @@ class ResumableBacktest:
 
     @property
     def pending_folds(self) -> list[int]:
+        """The folds that no run has committed yet."""
         return [fold for fold in range(self._folds) if str(fold) not in self.table.parts]
 
     def fold_rows(self, fold: int) -> DataFrame:
+        """One fold's actuals and forecasts, one row per series."""
         folded = expanding_folds(self._stored_series, self._folds, self._horizon).where(F.col("fold") == fold)
         tested = self._chain.extend(folded, self._horizon)
         return tested.drop("dates", "values").withColumn("run_no", F.lit(self.run_no))
 
     def run_fold(self, fold: int) -> None:
+        """Compute one fold and commit it."""
         self.table.replace_parts(self.fold_rows(fold), str(fold), identity=self._identity, runs=self.run_no)
 
     def run(self) -> Table:
         """Finish all pending folds. Finished ones are neither computed nor written again."""
+        log.info("Run %d of %s has these folds to do: %s", self.run_no, self.table.path, self.pending_folds)
         for fold in self.pending_folds:
             self.run_fold(fold)
         return self.table

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallycast.forecasting.series import to_series
 from tallycast.operators import regions
-from tallycast.operators.audits import dimension_losses
 from tallycast.operators.panel import Calendar, aligned_panel, dense_panel, to_cells
 from tallycast.operators.scaling import DEFAULT_SCALERS, Scaler, scale
 from tallycast.operators.units import merge_shapes, with_unit_population
+from tallycast.reporting.audits import dimension_losses
 from tallycast.schema import LEVELS, TARGETS
 from tallycast.session import in_parallel
 from tallycast.sources.boundaries import load_shapes
@@ -27,7 +27,12 @@ from tallycast.storage.table import Table, write_table
 
 @dataclass(frozen=True)
 class Features:
-    """Everything known about one level: its reports, its dimension and the panel of both."""
+    """Everything known about one level: its reports, its dimension and the panel of both.
+
+    ``histories`` has one row per reporting region, with its reports on the dates of ``calendar``.
+    ``codes`` gives each of these regions the code to match on, ``places`` are the shapes with
+    their populations, and ``dimension`` is the result of matching the two.
+    """
 
     reports: Reports
     calendar: Calendar
@@ -120,10 +125,11 @@ def build_features(
 
 
 def build_levels(
-    inputs: Inputs, targets: Sequence[str] = TARGETS, last_dates: int | None = None
+    inputs: Inputs, targets: Sequence[str] = TARGETS, fill: str = "zero", last_dates: int | None = None
 ) -> dict[str, Features]:
     """``build_features`` for counties and states at the same time."""
-    builds = (functools.partial(build_features, inputs, level, targets, last_dates=last_dates) for level in LEVELS)
+    options = {"targets": targets, "fill": fill, "last_dates": last_dates}
+    builds = (functools.partial(build_features, inputs, level, **options) for level in LEVELS)
     return dict(zip(LEVELS, in_parallel(inputs.spark, *builds), strict=True))
 
 

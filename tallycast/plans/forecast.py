@@ -1,35 +1,37 @@
-"""Forecast jobs: one run from settings, a table of requests, and runs saved for later."""
+"""The forecast job: from the raw inputs to a forecast for every region."""
 
 from __future__ import annotations
 
-import functools
-import itertools
-import re
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallycast.forecasting.chain import STEPS, Chain, Registry
-from tallycast.forecasting.requests import REQUEST_STEPS, check_requests
-from tallycast.forecasting.series import forecast_steps, to_series
 from tallycast.operators.panel import FILLS
-from tallycast.operators.scaling import DEFAULT_SCALERS
+from tallycast.operators.scaling import SCALERS, unscale
 from tallycast.plans.features import Features, build_features
 from tallycast.schema import LEVELS, TARGETS
-from tallycast.session import in_parallel
 from tallycast.sources.inputs import Inputs
-from tallycast.storage.scratch import materialize
-from tallycast.storage.table import Table, write_table
-
-CONCURRENT_REQUESTS = 8
-REQUEST_FORECAST_SCHEMA = "request_id bigint, geoid string, step int, date date, yhat double"
+from tallycast.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What to forecast and how. ``steps`` names transforms in order, and then one model."""
+    """What to forecast and how.
+
+    ``level``, ``targets``, ``horizon``
+        Which regions, which counts, and how many days ahead.
+    ``steps``
+        The names of transforms in order, and then of one model.
+    ``get_diff``
+        Model daily counts rather than cumulative ones.
+    ``scale_data``, ``scalers``
+        Whether to scale the counts, and by which of ``SCALERS`` in turn.
+    ``fill``
+        How days without a report are filled; one of ``FILLS``.
+    """
 
     level: str = "county"
     targets: tuple[str, ...] = ("cases",)
@@ -37,24 +39,28 @@ class Settings:
     steps: tuple[str, ...] = ("additive",)
     get_diff: bool = True
     scale_data: bool = True
+    scalers: tuple[str, ...] = tuple(SCALERS)
     fill: str = "zero"
 
     def __post_init__(self) -> None:
-        choices = {"level": ([self.level], LEVELS), "targets": (self.targets, TARGETS), "fill": ([self.fill], FILLS)}
-        for name, (given, allowed) in choices.items():
-            if not given or set(given) - set(allowed) or len(set(given)) < len(given):
-                raise ValueError(f"{name} must be chosen from {list(allowed)}, not {given}")
+        _check_choice("level", [self.level], LEVELS)
+        _check_choice("targets", self.targets, TARGETS)
+        _check_choice("scalers", self.scalers, SCALERS)
+        _check_choice("fill", [self.fill], FILLS)
         if self.horizon < 1:
             raise ValueError("The horizon must be at least 1")
 
     @classmethod
     def from_dict(cls, values: dict) -> Settings:
+        """Settings from JSON or the command line, where tuples come as lists."""
         return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
 
     def features(self, inputs: Inputs) -> Features:
-        return build_features(inputs, self.level, self.targets, self.fill)
+        """Prepare the dimension and panel that these settings need."""
+        return build_features(inputs, self.level, self.targets, self.fill, [SCALERS[name] for name in self.scalers])
 
-    def series(self, features: Features, keep: tuple[str, ...] = ()) -> DataFrame:
+    def series(self, features: Features, keep: Sequence[str] = ()) -> DataFrame:
+        """The series to be modelled, with the regions' attributes in ``keep``."""
         return features.series(*self.targets, get_diff=self.get_diff, scale_data=self.scale_data, keep=keep)
 
 
@@ -70,88 +76,22 @@ class ForecastRun:
 def run_forecast(inputs: Inputs, settings: Settings, output: str, registry: Registry = STEPS) -> ForecastRun:
     """Forecast every region from the raw inputs and write the result to ``<level>_forecast``.
 
-    The table has one part per target and last panel date (``origin``). A rerun for the same date
-    replaces that part, and earlier forecasts stay. Scaled forecasts stay in scaled units.
+    ``yhat`` is in the units that were modelled, and ``yhat_count`` has any scaling undone. The
+    table has one part per target and last panel date (``origin``). A rerun for the same date
+    replaces that part, and earlier forecasts stay, so that they can be scored later.
     """
     chain = Chain.named(settings.steps, registry)
     features = settings.features(inputs)
-    forecast = chain.forecast(settings.series(features), settings.horizon)
-    rows = forecast.select("target", "geoid", "origin", "step", "date", "n_values", "yhat")
+    divisors = [scaler.divisor for scaler in features.scalers]
+    forecast = chain.forecast(settings.series(features, keep=divisors), settings.horizon)
+    count = unscale(F.col("yhat"), features.scalers if settings.scale_data else ()).alias("yhat_count")
+    rows = forecast.select("target", "geoid", "origin", "step", "date", "n_values", "yhat", count)
     parts = [f"{target}_{origin}" for target in settings.targets for origin in features.calendar[-1:]]
     table = Table(inputs.spark, f"{output}/{settings.level}_forecast")
-    table.replace_parts(rows, F.concat_ws("_", "target", "origin"), drop=parts)
+    table.replace_parts(rows, F.concat_ws("_", "target", "origin"), drop=parts, latest_settings=asdict(settings))
     return ForecastRun(features, table.read(parts), table)
 
 
-def run_requests(inputs: Inputs, output: str, registry: Registry = REQUEST_STEPS) -> Table:
-    """Run every acceptable request into its own part of ``request_forecasts``.
-
-    The others are listed in ``refused_requests``. Each level is prepared once, and a few requests
-    at a time are fetched and run.
-    """
-    spark = inputs.spark
-    checked = check_requests(inputs["forecast_requests"], registry)
-    write_table(checked.where("NOT accepted").drop("accepted"), f"{output}/refused_requests")
-    accepted = checked.where("accepted").fillna(True, ["get_diff", "scale_data"])
-    levels = [row.geo_level for row in accepted.select("geo_level").distinct().collect()]
-    stored = in_parallel(spark, *(functools.partial(_stored_panel, inputs, level) for level in levels))
-    panels = dict(zip(levels, stored, strict=True))
-    table = Table(spark, f"{output}/request_forecasts")
-
-    def stage(request: Row) -> dict[str, str]:
-        scalers = DEFAULT_SCALERS if request.scale_data else ()
-        series = to_series(panels[request.geo_level], request.target, get_diff=request.get_diff, scalers=scalers)
-        forecast = Chain.named(request.ts_steps, registry).forecast(series, request.n_forecast)
-        rows = forecast.selectExpr(f"{request.request_id}L AS request_id", "geoid", "step", "date", "yhat")
-        return table.stage(rows, str(request.request_id))
-
-    staged: dict[str, str] = {}
-    requests = accepted.toLocalIterator()
-    while batch := list(itertools.islice(requests, CONCURRENT_REQUESTS)):
-        for part in in_parallel(spark, *(functools.partial(stage, request) for request in batch)):
-            staged.update(part)
-    return table.commit(staged, StructType.fromDDL(REQUEST_FORECAST_SCHEMA), drop=table.parts)
-
-
-@dataclass(frozen=True)
-class SavedRun:
-    """A restored run. ``fitted`` has one row per series with its region's attributes and fitted state."""
-
-    settings: Settings
-    chain: Chain
-    fitted: DataFrame
-    dimension: DataFrame
-
-    def forecast(self, horizon: int | None = None) -> DataFrame:
-        """Forecast from the saved state alone, by default as far as the run's settings say."""
-        return forecast_steps(self.chain.predict(self.fitted, self.settings.horizon if horizon is None else horizon))
-
-
-def save_run(inputs: Inputs, settings: Settings, output: str, run_id: str, registry: Registry = STEPS) -> Table:
-    """Fit a run and save it as ``runs/<run_id>``, replacing an earlier run of that id in one step."""
-    path, chain = _run_path(output, run_id), Chain.named(settings.steps, registry)
-    features = settings.features(inputs)
-    attributes = tuple(name for name in features.dimension.columns if name != "geoid")
-    fitted = chain.fit(settings.series(features, keep=attributes), settings.horizon)
-    return write_table(fitted, path, settings=asdict(settings), attributes=attributes)
-
-
-def restore_run(spark: SparkSession, output: str, run_id: str, registry: Registry = STEPS) -> SavedRun:
-    """Load a saved run. Raises ``MissingTableError`` if no save of it was completed."""
-    table = Table(spark, _run_path(output, run_id))
-    fitted = table.read()
-    settings = Settings.from_dict(table.properties["settings"])
-    dimension = fitted.where(F.col("target") == settings.targets[0]).select("geoid", *table.properties["attributes"])
-    return SavedRun(settings, Chain.named(settings.steps, registry), fitted, dimension)
-
-
-def _stored_panel(inputs: Inputs, level: str) -> DataFrame:
-    counts = [*TARGETS, *(f"new_{target}" for target in TARGETS)]
-    panel = build_features(inputs, level).panel
-    return materialize(panel.select("geoid", "pop", "aland", "dates", *counts), f"{level}-panel")
-
-
-def _run_path(output: str, run_id: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", run_id):
-        raise ValueError(f"A run id consists of letters, digits, dots, dashes and underscores: {run_id!r}")
-    return f"{output}/runs/{run_id}"
+def _check_choice(name: str, given: Sequence[str], allowed: Collection[str]) -> None:
+    if not given or set(given) - set(allowed) or len(set(given)) < len(given):
+        raise ValueError(f"{name} must be chosen from {list(allowed)}, not {list(given)}")

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.forecasting.chain import Chain
 from tallycast.operators.natural_breaks import with_natural_breaks
 from tallycast.plans.features import Features, build_levels
 from tallycast.reporting.charts import ALL_REGIONS, mean_series
-from tallycast.reporting.maps import MAP_KEY, MAP_MEASURES, PEOPLE_PER_RATE, map_values
+from tallycast.reporting.maps import MAP_KEY, MAP_MEASURES, PEOPLE_PER_RATE, forecast_map_values, map_values
 from tallycast.reporting.weekly import WEEK, top_region_series
 from tallycast.schema import TARGETS
 from tallycast.session import in_parallel
@@ -38,6 +39,17 @@ def classified_maps(levels: Mapping[str, Features]) -> DataFrame:
     return with_natural_breaks(materialize(all_maps(levels), "maps"), "value", MAP_KEY)
 
 
+def forecast_maps(levels: Mapping[str, Features], chain: Chain) -> DataFrame:
+    """The weekly maps of every level as ``chain`` expects them in a week, with their classes."""
+
+    def one_level(level: str, features: Features) -> DataFrame:
+        daily = features.series(*TARGETS, keep=["pop", "has_geometry"])
+        return forecast_map_values(chain.extend(daily, WEEK), level)
+
+    maps = functools.reduce(DataFrame.unionByName, (one_level(*entry) for entry in levels.items()))
+    return with_natural_breaks(materialize(maps, "forecast-maps"), "value", MAP_KEY)
+
+
 def publish_reports(inputs: Inputs, output: str) -> Table:
     """Replace the table ``reports``, whose parts are the 18 data sets, in one step.
 

@@ -30,7 +30,11 @@ NAIVE_BACKTEST = Settings(horizon=WEEK_AHEAD, steps=("naive",), scale_data=False
 
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fold's training and test cells."""
+    """Every fold's training and test cells.
+
+    Each fold is a longer start of the history, so no model is ever tested on dates before its training
+    data.
+    """
     folded = backtest.expanding_folds(mapped_daily_cases(spark, folder), FOLDS, WEEK_AHEAD)
     return backtest.fold_cells(folded).drop("target")
 
@@ -56,23 +60,35 @@ def naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest_cell_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """The baseline's squared, percent and absolute percent error in every test cell."""
+    """The baseline's squared, percent and absolute percent error in every test cell.
+
+    Percent errors are null where the actual value is 0.
+    """
     return backtest.with_errors(_baseline_cells(spark, folder)).select(*CELL_COLUMNS, *ERROR_MEASURES)
 
 
 def backtest_fold_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """The baseline's error per fold and metric."""
+    """The baseline's error per fold and metric.
+
+    ``undefined_cells`` shows how many cells the mean had to leave out.
+    """
     return backtest.fold_errors(_baseline_cells(spark, folder)).drop("target")
 
 
 def backtest_error_boxes(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact box plots of the baseline's errors across counties, per metric and test date."""
+    """Exact box plots of the baseline's errors across counties, per metric and test date.
+
+    They show the spread that a mean error hides.
+    """
     cells = materialize(_baseline_cells(spark, folder).select("date", "y", "yhat"), "holdout-cells")
     return box_stats(backtest.stacked_errors(cells), "error", ["metric", "date"])
 
 
 def approx_error_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quartiles of the baseline's absolute percent errors, per state and step."""
+    """Approximate quartiles of the baseline's absolute percent errors, per state and step.
+
+    Sketches keep this to one pass however many counties a state has.
+    """
     errors = backtest.with_errors(_baseline_cells(spark, folder))
     return approx_quantiles(errors, "abs_perc_error", ["state", "step"], QUARTILES, rank_error=0.005)
 
@@ -96,7 +112,10 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next week's daily cases from whichever of those three models tested best for each county."""
+    """Next week's daily cases from whichever of ``RIVAL_MODELS`` tested best for each county.
+
+    On a tie the simpler model wins.
+    """
     daily = materialize(mapped_daily_cases(spark, folder), "daily-cases")
     forecast = selection.best_model_forecast(daily, RIVAL_MODELS, FOLDS, WEEK_AHEAD)
     return forecast.select("geoid", "step", "date", "model", "mse", "yhat")

@@ -14,7 +14,9 @@ from tallycast.forecasting.transforms import YeoJohnson
 from tallycast.functions.series import last
 from tallycast.operators.scaling import unscale
 from tallycast.plans.features import build_features
-from tallycast.plans.forecast import Settings, restore_run, run_forecast, run_requests, save_run
+from tallycast.plans.forecast import Settings, run_forecast
+from tallycast.plans.requests import run_requests
+from tallycast.plans.saved_runs import restore_run, save_run
 from tallycast.queries.common import (
     WEEK_AHEAD,
     county_reports,
@@ -44,30 +46,43 @@ TUNING_GRID = {
 
 
 def county_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Two weeks of scaled daily cases for every county, from the trend-and-season model."""
+    """Two weeks of scaled daily cases for every county, from the trend-and-season model.
+
+    This is the main job. Each county is fitted alone, and ``yhat`` is neither clipped nor rounded. It
+    is null for a county with fewer than two values, such as one without a population.
+    """
     return _run(spark, folder, Settings()).select("geoid", "step", "date", "yhat")
 
 
 def state_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Two weeks of scaled daily cases and deaths for every state, from the trend-and-season model."""
-    return _run(spark, folder, Settings(level="state", targets=TARGETS)).drop("origin")
+    return _run(spark, folder, Settings(level="state", targets=TARGETS))
 
 
 def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A week of each county's mean scaled daily cases and deaths."""
+    """A week of each county's mean scaled daily cases and deaths.
+
+    This is the baseline that any other model has to beat. A negative mean is forecast as 0.
+    """
     settings = Settings(targets=TARGETS, horizon=WEEK_AHEAD, steps=("naive",))
-    return _run(spark, folder, settings).drop("origin", "n_values")
+    return _run(spark, folder, settings).drop("n_values")
 
 
 def log_diff_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A week of cumulative cases that grow at each county's mean relative rate, its ``drift``."""
+    """A week of cumulative cases that grow at each county's mean relative rate, its ``drift``.
+
+    The mean is taken after a logarithm and a difference, which are then undone in reverse order.
+    """
     totals = LOG_DRIFT.series(mapped_counties(spark, folder, "cases"))
     forecast = Chain.named(LOG_DRIFT.steps).forecast(totals, WEEK_AHEAD)
     return forecast.selectExpr("geoid", "step", "date", "parameters AS drift", "yhat")
 
 
 def save_and_restore_run(spark: SparkSession, folder: str) -> DataFrame:
-    """``log_diff_forecast`` for 30 days, made from a saved run alone."""
+    """``log_diff_forecast`` for 30 days, made from a saved run alone.
+
+    ``last_z`` and ``drift`` are the fitted state that was saved; the raw tables aren't read again.
+    """
     output = job_output(spark)
     save_run(Inputs(spark, folder), LOG_DRIFT, output, "log-drift")
     forecast = restore_run(spark, output, "log-drift").forecast(horizon=30)
@@ -92,12 +107,19 @@ def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each forecast request is accepted, and if not, why."""
+    """Whether each forecast request is accepted, and if not, why.
+
+    Checking first keeps one bad request from failing a run after the data has been prepared.
+    """
     return check_requests(Inputs(spark, folder)["forecast_requests"]).select("request_id", "accepted", "reason")
 
 
 def run_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecasts of all accepted requests."""
+    """The forecasts of all accepted requests.
+
+    Each request names its level, target, horizon, transforms and model. The transforms are undone on
+    the forecast, but scaling is not.
+    """
     return run_requests(Inputs(spark, folder), job_output(spark)).read()
 
 
@@ -119,7 +141,10 @@ def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gappy_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Two weeks of daily cases from the main model, fitted only on days that were truly observed."""
+    """Two weeks of daily cases from the main model, fitted only on days that were truly observed.
+
+    Nothing is filled in, so holes cause no false jumps and each county has its own start and end.
+    """
     reports = county_reports(spark, folder)
     origin = F.lit(max(reports.calendar, default=None)).cast("date")
     observed = observed_series(reports.histories(["cases"]), "cases", origin)
@@ -128,7 +153,11 @@ def gappy_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def power_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A week of each county's mean of last week's daily cases, taken on the Yeo-Johnson scale."""
+    """A week of each county's mean of last week's daily cases, taken on the Yeo-Johnson scale.
+
+    Future dates have no exponent of their own, so the mean of last week's brings the level back to
+    counts.
+    """
     last_week = latest_dates(reported_daily_cases(spark, folder, "forward"), 7)
     counts = last_week.withColumn("values", F.expr("transform(values, value -> if(value < 0, 0, value))"))
     forecast = Chain.named(["power", "naive"]).forecast(materialize(counts, "last-week"), WEEK_AHEAD)
@@ -137,29 +166,39 @@ def power_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A week of daily cases from boosted trees trained across all counties."""
+    """A week of daily cases from boosted trees trained across all counties.
+
+    Unlike the other models, the trees let each county profit from the course of all others.
+    """
     forecast = Chain.named(["boosted"]).forecast(reported_daily_cases(spark, folder), WEEK_AHEAD)
     return forecast.select("geoid", "step", "date", "yhat")
 
 
 def tune_county_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Two weeks of daily cases from the main model's ``setting`` with each county's lowest backtest ``mse``."""
+    """Two weeks of daily cases from the main model's ``setting`` with each county's lowest backtest ``mse``.
+
+    Every setting of ``TUNING_GRID`` is tested over three expanding folds, and the winner is refitted on
+    the whole history.
+    """
     daily = materialize(mapped_daily_cases(spark, folder), "daily-cases")
     forecast = selection.best_model_forecast(daily, TUNING_GRID, folds=3, horizon=TWO_WEEKS_AHEAD)
     return forecast.selectExpr("geoid", "step", "date", "model AS setting", "mse", "yhat")
 
 
 def forecast_outlook(spark: SparkSession, folder: str) -> DataFrame:
-    """Each county's cumulative cases 1, 3, 7 and 30 days ahead, in total and per 1,000 people."""
+    """Each county's cumulative cases 1, 3, 7 and 30 days ahead, in total and per 1,000 people.
+
+    Daily forecasts from a line with a weekly pattern are added to the latest known total.
+    """
     counties = build_features(Inputs(spark, folder), "county", ["cases"], fill="forward")
-    panel = counties.unaligned_panel.join(counties.dimension.select("geoid", "pop"), "geoid")
-    daily = to_series(panel.withColumn("latest_total", last(F.col("cases"))), "cases", keep=["pop", "latest_total"])
+    panel = counties.panel.where("NOT silent").withColumn("latest_total", last(F.col("cases")))
+    daily = to_series(panel, "cases", keep=["pop", "latest_total"])
     forecasts = Chain.named(["seasonal"]).extend(daily, max(OUTLOOK_DAYS))
     return charts.outlook(forecasts, "latest_total", OUTLOOK_DAYS)
 
 
 def _run(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    return run_forecast(Inputs(spark, folder), settings, job_output(spark)).forecast
+    return run_forecast(Inputs(spark, folder), settings, job_output(spark)).forecast.drop("origin", "yhat_count")
 
 
 def _line_forecast(spark: SparkSession, folder: str, model: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.operators import audits
 from tallycast.plans import loading, maintenance
 from tallycast.plans.features import level_reports, observed_panel
 from tallycast.queries.common import county_reports, job_output
+from tallycast.reporting import audits
 from tallycast.schema import REPORT_KEY
 from tallycast.session import in_parallel
 from tallycast.sources.feed import parse_feed
@@ -18,23 +18,38 @@ from tallycast.storage.table import Table
 
 
 def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed line: typed if it is valid, else with the reason for its quarantine."""
+    """Every feed line: typed if it is valid, else with the reason for its quarantine.
+
+    A broken line must neither stop the daily load nor slip into the counts. Valid rows and rejected
+    lines go to two tables, and a second run adds to neither.
+    """
     rows, quarantine = loading.ingest_feed(Inputs(spark, folder)["feed_lines"], job_output(spark))
     return rows.read().unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
 
 
 def load_county_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The standing report of every county and day."""
+    """The standing report of every county and day.
+
+    Reports are revised and delivered again, so the highest ``report_id`` wins. Ignored territories are
+    left out, and rows without a state or county go to a quarantine table.
+    """
     return loading.write_reports(county_reports(spark, folder), job_output(spark)).read()
 
 
 def load_state_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The standing report of every state and day."""
+    """The standing report of every state and day.
+
+    The loader is that of the counties; it keys by state alone because the input has no county column.
+    """
     return loading.write_reports(level_reports(Inputs(spark, folder), "state"), job_output(spark)).read()
 
 
 def load_county_population(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest valid population of every county code."""
+    """The latest valid population of every county code.
+
+    Requests to the population service fail and are repeated. A failed answer is listed in a quarantine
+    table and never erases an earlier value.
+    """
     return loading.write_population(Inputs(spark, folder)["county_census"], "county", job_output(spark)).read()
 
 
@@ -44,19 +59,47 @@ def rejected_population_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_county_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every county boundary's attributes and the result of checking its rings."""
+    """Every county boundary's attributes and the result of checking its rings.
+
+    No shape is dropped, because a county that can't be drawn still has an area and counts.
+    """
     table = loading.write_shapes(Inputs(spark, folder)["county_shapes"], "county", job_output(spark))
-    return table.read().drop("geometry", "has_geometry")
+    return table.read().drop("geometry", "outer_rings", "has_geometry")
 
 
 def duplicate_report_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The counties and days that the raw history holds more than once."""
+    """The counties and days that the raw history holds more than once.
+
+    ``conflicting`` tells revisions that changed a count from harmless redeliveries.
+    """
     inputs = Inputs(spark, folder)
     return audits.duplicate_keys(region_rows(inputs["county_reports"], inputs["ignored_territories"]))
 
 
+def settling_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, how many days its county counts take to become final.
+
+    This tells how many of the latest dates to treat as provisional.
+    """
+    inputs = Inputs(spark, folder)
+    return audits.settling_times(region_rows(inputs["county_reports"], inputs["ignored_territories"]))
+
+
+def state_county_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's own daily totals beside the sum of its counties.
+
+    The two are separate sources, so a gap that suddenly widens points to missing county reports.
+    """
+    inputs = Inputs(spark, folder)
+    return audits.level_gaps(level_reports(inputs, "county").clean(), level_reports(inputs, "state").clean())
+
+
 def upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The county history after merging the feed, with what the merge did to each row."""
+    """The county history after merging the feed, with what the merge did to each row.
+
+    The history is stored first and then updated in one commit. ``action`` is 'inserted', 'updated',
+    'confirmed' for a feed row that equals the stored one, or 'kept' where the feed has none.
+    """
     inputs, output = Inputs(spark, folder), job_output(spark)
     parsed = parse_feed(inputs["feed_lines"])
     history, changes, _ = in_parallel(
@@ -71,7 +114,11 @@ def upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of the stored county panel that the feed adds or changes."""
+    """The cells of the stored county panel that the feed adds or changes.
+
+    The stored panel ends up equal to a full rebuild, without reading the raw history again. The result
+    is what a downstream copy of the panel has to apply.
+    """
     inputs = Inputs(spark, folder)
 
     def store_panel() -> Table:

@@ -10,7 +10,6 @@ from tallycast.forecasting.series import to_series, without_lead_in
 from tallycast.forecasting.transforms import MEMORY, DropEmptyDates, YeoJohnson
 from tallycast.functions import windows
 from tallycast.functions.scales import LOGARITHMS
-from tallycast.operators import audits
 from tallycast.operators.panel import from_wide, to_cells, to_wide
 from tallycast.operators.power_fit import fit_exponents
 from tallycast.plans.features import build_features, observed_panel, write_features
@@ -22,6 +21,7 @@ from tallycast.queries.common import (
     reported_daily_cases,
     reporting_counties,
 )
+from tallycast.reporting import audits
 from tallycast.schema import TARGETS
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
@@ -42,7 +42,10 @@ LOG_COLUMNS = {
 
 
 def dense_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Cumulative and daily counts of every reporting county on every date; holes count 0."""
+    """Cumulative and daily counts of every reporting county on every date; holes count 0.
+
+    Models need equally long series. The price is that a skipped day shows as a drop and then a jump.
+    """
     cells = to_cells(reporting_counties(spark, folder, *TARGETS), ["geoid"], "has_report", *COUNTS)
     return cells.withColumnRenamed("has_report", "reported")
 
@@ -53,7 +56,11 @@ def forward_filled_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, and daily counts per head and area, of every county with a shape on every date."""
+    """Counts, and daily counts per head and area, of every county with a shape on every date.
+
+    This is the models' input. Holes are filled and differenced before the panel is aligned to the
+    dimension, so a county that never reported is 0 throughout.
+    """
     return write_features(mapped_counties(spark, folder, *TARGETS), job_output(spark)).read()
 
 
@@ -63,14 +70,20 @@ def state_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_panel_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily cases, exported with one column per date and melted back into rows."""
+    """Daily cases, exported with one column per date and melted back into rows.
+
+    The wide form suits spreadsheets and matrix tools; the way back shows that it loses nothing.
+    """
     reports = county_reports(spark, folder)
     wide = write_table(to_wide(observed_panel(reports, ["cases"]), reports.calendar, "new_cases"), job_output(spark))
     return to_cells(from_wide(wide.read(), "new_cases"), ["geoid"], "new_cases").withColumnRenamed("pos", "column_no")
 
 
 def drop_empty_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily cases without wholly null dates, for reporting ('observed') and mapped ('aligned') counties."""
+    """Daily cases without wholly null dates, for reporting ('observed') and mapped ('aligned') counties.
+
+    Differencing empties the first date, unless a county that never reported has a 0 there.
+    """
     counties = mapped_counties(spark, folder, "cases")
 
     def without_empty_dates(name: str, panel: DataFrame) -> DataFrame:
@@ -82,7 +95,10 @@ def drop_empty_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_leading_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Each county's daily cases from the first day with more than 10."""
+    """Each county's daily cases from the first day with more than 10.
+
+    Counting ``day_no`` from there lets outbreaks that started at different times be compared.
+    """
     trimmed = without_lead_in(reported_daily_cases(spark, folder), TAKE_OFF_CASES)
     return to_cells(trimmed, ["geoid"], "values").withColumnsRenamed({"pos": "day_no", "values": "new_cases"})
 
@@ -108,7 +124,10 @@ def moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gaussian_smooth(spark: SparkSession, folder: str) -> DataFrame:
-    """Each county's daily cases from the second date on, smoothed with a sigma of 2 dates."""
+    """Each county's daily cases from the second date on, smoothed with a sigma of 2 dates.
+
+    The ends are mirrored, which keeps each county's total.
+    """
     after_first = (f"slice({name}, 2, size({name})) AS {name}" for name in ("dates", "values"))
     daily = reported_daily_cases(spark, folder).selectExpr("geoid", *after_first)
     smoothed = windows.gaussian_smooth(F.col("values"), F.col("pos"), sigma=2)
@@ -116,7 +135,10 @@ def gaussian_smooth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_transforms(spark: SparkSession, folder: str) -> DataFrame:
-    """The six logarithms of daily cases, and each of them undone."""
+    """The six logarithms of daily cases, and each of them undone.
+
+    A logarithm is null outside its domain; everywhere else the way back gives the count again.
+    """
     cells = to_cells(reporting_counties(spark, folder, "cases"), ["geoid"], "new_cases")
     logs = {column: LOGARITHMS[name].apply(F.col("new_cases")) for column, name in LOG_COLUMNS.items()}
     undone = {f"back_{column}": LOGARITHMS[name].undo(F.col(column)) for column, name in LOG_COLUMNS.items()}
@@ -124,17 +146,28 @@ def log_transforms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily cases laid out as the features and labels of a one-week tree model."""
+    """Daily cases laid out as the features and labels of a one-week tree model.
+
+    The model learns the last week ('label') from all earlier dates ('train'), and is then applied to as
+    many of the newest dates ('predict').
+    """
     return lag_table(reported_daily_cases(spark, folder), WEEK_AHEAD).drop("target")
 
 
 def counter_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fall of a county's cumulative cases or deaths, with its cause."""
+    """Every fall of a county's cumulative cases or deaths, with its cause.
+
+    Only 'correction' is a fall in the source. 'hole', 'ended' and 'null_value' come from filling with
+    0.
+    """
     return audits.counter_drops(reporting_counties(spark, folder, *TARGETS))
 
 
 def power_lambdas(spark: SparkSession, folder: str) -> DataFrame:
-    """The most likely Yeo-Johnson exponent of each date's daily cases."""
+    """The most likely Yeo-Johnson exponent of each date's daily cases.
+
+    Counts are heavily skewed across counties; this power makes them as nearly normal as possible.
+    """
     cells = to_cells(reporting_counties(spark, folder, "cases"), [], "new_cases")
     return fit_exponents(cells, "new_cases", ["date"]).where("n > 0")
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.geometry import to_geojson
-from tallycast.operators import audits, outline
+from tallycast.operators import outline
 from tallycast.operators.dissolve import dissolve_units
 from tallycast.operators.regions import county_codes
 from tallycast.operators.units import merge_shapes, with_unit_population
 from tallycast.plans.features import build_features, build_levels, level_places, write_dimension
 from tallycast.queries.common import county_reports, job_output, mapped_counties
+from tallycast.reporting import audits
 from tallycast.reporting.maps import in_viewport
 from tallycast.schema import TARGETS
 from tallycast.sources.boundaries import load_shapes
@@ -23,7 +24,11 @@ from tallycast.storage.scratch import materialize
 
 
 def county_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Every county with a shape: its names, code, area, inner point and population."""
+    """Every county with a shape: its names, code, area, inner point and population.
+
+    Reporting units take the place of their members, and counties that never reported are named after
+    their shape, so that maps have no holes. What drops out is counted in a second table.
+    """
     dimension, _losses = write_dimension(mapped_counties(spark, folder), job_output(spark))
     return dimension.read()
 
@@ -41,7 +46,10 @@ def county_dimension_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reporting county's latest names and code, and the code that its shape is looked up by."""
+    """Every reporting county's latest names and code, and the code that its shape is looked up by.
+
+    The two codes differ for reporting units, which are recognised by their name.
+    """
     return county_codes(_county_histories(spark, folder), Inputs(spark, folder)["reporting_units"])
 
 
@@ -54,18 +62,28 @@ def unmatched_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """The county boundaries with every replacing unit in the place of its members."""
+    """The county boundaries with every replacing unit in the place of its members.
+
+    A unit has its members' summed areas and their mean inner point.
+    """
     return merge_shapes(*_shapes_and_units(spark, folder))
 
 
 def unit_population(spark: SparkSession, folder: str) -> DataFrame:
-    """The population of every county and reporting unit."""
+    """The population of every county and reporting unit.
+
+    A unit has the sum of its members, which its counts need to become rates.
+    """
     inputs = Inputs(spark, folder)
     return with_unit_population(load_population(inputs["county_census"], "county"), inputs["reporting_units"])
 
 
 def unit_outline(spark: SparkSession, folder: str) -> DataFrame:
-    """The border segments of every reporting unit."""
+    """The border segments of every reporting unit.
+
+    Borders between members occur twice and cancel out. This needs neighbours to share their points;
+    ``dissolve_polygons`` doesn't.
+    """
     return outline.unit_outline(*_shapes_and_units(spark, folder))
 
 
@@ -75,13 +93,20 @@ def unit_outline_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dissolve_polygons(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reporting unit's area as one GeoJSON MultiPolygon, null if it has no drawable member."""
+    """Every reporting unit's area as one GeoJSON MultiPolygon, null if it has no drawable member.
+
+    This is a true union, so members may overlap or meet without shared points. The numbers of polygons
+    and holes and the area in square degrees come with it.
+    """
     dissolved = dissolve_units(*_shapes_and_units(spark, folder))
     return dissolved.withColumn("geometry", to_geojson(F.col("polygons"))).drop("polygons")
 
 
 def census_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How completely each state's county populations were delivered."""
+    """How completely each state's county populations were delivered.
+
+    ``status`` is 'absent', 'failed', 'partial' or 'complete', and so shows which requests to repeat.
+    """
     inputs = Inputs(spark, folder)
     return audits.population_coverage(level_places(inputs, "county"), parse_answers(inputs["county_census"], "county"))
 

@@ -10,7 +10,7 @@ from tallycast.plans import reports
 from tallycast.plans.features import build_features, build_levels
 from tallycast.queries.common import WEEK_AHEAD, job_output, mapped_counties, mapped_daily_cases, reported_daily_cases
 from tallycast.reporting import charts, weekly
-from tallycast.reporting.maps import MAP_DATES
+from tallycast.reporting.maps import MAP_DATES, WEEKLY_MEASURES
 from tallycast.schema import TARGETS
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
@@ -19,20 +19,39 @@ RATE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def report_cumulative_maps(spark: SparkSession, folder: str) -> DataFrame:
-    """Total cases and deaths per head, by state and by county, on the latest date."""
+    """Total cases and deaths per head, by state and by county, on the latest date.
+
+    A region without a report on that very date has a null value, so that stale totals aren't shown as
+    current.
+    """
     return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=1), ["total"]).drop("measure")
 
 
 def report_weekly_maps(spark: SparkSession, folder: str) -> DataFrame:
-    """Last week's cases and deaths per head and their week-on-week change, by state and by county."""
-    return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES), ["week_sum", "week_growth"])
+    """Last week's cases and deaths per head and their week-on-week change, by state and by county.
+
+    Rates are per 100,000 people for states and per 1,000 for counties.
+    """
+    return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES), WEEKLY_MEASURES)
 
 
 def map_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every region's colour class on each of the twelve maps."""
+    """Every region's colour class on each of the twelve maps.
+
+    Natural breaks put the five classes' limits into the gaps between the values. Missing values have no
+    class.
+    """
     return reports.classified_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES)).drop("as_of")
 
 
+def forecast_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight weekly maps as the main model expects them next week, with their colour classes.
+
+    Holes are carried forward here, so that a skipped day doesn't distort the week compared with.
+    """
+    return reports.forecast_maps(build_levels(Inputs(spark, folder), fill="forward"), Chain.named(["additive"]))
+
+
 def report_mean_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily cases and deaths over all counties, with a 7-date moving average."""
     return charts.mean_series(mapped_counties(spark, folder, *TARGETS).series(*TARGETS))
@@ -46,7 +65,10 @@ def report_top_counties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """All 18 data sets, as published."""
+    """All 18 data sets, as published.
+
+    Each has a title and can be read alone. A rerun replaces all of them in one step.
+    """
     return reports.publish_reports(Inputs(spark, folder), job_output(spark)).read().drop("map_class", "class_max")
 
 
@@ -57,7 +79,10 @@ def heatmap_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_growth_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every county's weekly cases and week-on-week change, as of every date."""
+    """Every county's weekly cases and week-on-week change, as of every date.
+
+    This backfills what the weekly maps would have shown on each day.
+    """
     history = weekly.growth_history(mapped_daily_cases(spark, folder, keep=["pop"]))
     return history.select("geoid", "date", "week_sum", "prev_sum", "week_per_1000", "growth")
 

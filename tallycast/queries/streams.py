@@ -15,12 +15,18 @@ from tallycast.streaming.runner import replay
 
 
 def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The last valid feed line of every county and day."""
+    """The last valid feed line of every county and day.
+
+    Rejected lines are quarantined once and never displace a valid one.
+    """
     return feed_reports(*_replayed(spark, folder, "feed_lines"), job_output(spark)).catch_up().read()
 
 
 def stream_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every county's latest cumulative counts and its cases per 1,000 people."""
+    """Every county's latest cumulative counts and its cases per 1,000 people.
+
+    A late report on an older day doesn't displace a newer day.
+    """
     (reports, ignored), dimension = in_parallel(
         spark,
         lambda: _replayed(spark, folder),
@@ -30,7 +36,10 @@ def stream_latest_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_increments(spark: SparkSession, folder: str) -> DataFrame:
-    """The change of every county's counts from each report to the next."""
+    """The change of every county's counts from each report to the next.
+
+    A late or revised report also repairs the increment of the report after it.
+    """
     table = county.daily_increments(*_replayed(spark, folder), job_output(spark)).catch_up()
     return table.read().select("geoid", "date", "prev_date", "new_cases", "new_deaths")
 
@@ -42,7 +51,10 @@ def stream_weekly_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_state_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The county reports summed per state and day."""
+    """The county reports summed per state and day.
+
+    A revision replaces the count that it revises instead of being added to it.
+    """
     return county.state_totals(*_replayed(spark, folder), job_output(spark)).catch_up().read()
 
 

@@ -1 +1 @@
-"""The tables behind the maps, rankings and charts."""
+"""The tables that people read: maps, rankings, charts and data-quality audits."""

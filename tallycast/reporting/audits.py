@@ -1,4 +1,4 @@
-"""Checks that show what the cleaning and matching steps repaired or lost."""
+"""Checks that show how reliable the inputs are, and what cleaning and matching repaired or lost."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallycast.operators.panel import to_cells
 from tallycast.operators.partitioning import crowded_regions
 from tallycast.schema import REPORT_KEY, TARGETS
+from tallycast.sources.reports import publication_delay, region_names, state_length
 
 # Made-up unit codes start like this, so they name no state.
 UNIT_CODE_PREFIX = "00"
@@ -31,6 +32,37 @@ def duplicate_keys(reports: DataFrame) -> DataFrame:
     )
 
 
+def settling_times(reports: DataFrame) -> DataFrame:
+    """How long each state's daily county counts take to become final.
+
+    Per state and ``delay_days``, ``n_settled`` counts the standing reports that came out that many
+    days after their date, and ``n_revised`` those that changed the first published number of
+    cases. ``share_settled`` is the share of the state's standing reports that were out by then.
+    """
+    state, _county = region_names()
+    settled = reports.groupBy(*REPORT_KEY).agg(
+        F.max_by(state_length(), "report_id").alias("state_length"),
+        F.max_by(publication_delay(), "report_id").alias("delay_days"),
+        F.expr("max_by(cases, report_id) <> min_by(cases, report_id) AS revised"),
+    )
+    tallies = settled.groupBy(state, "delay_days").agg(
+        F.expr("count(*) AS n_settled"), F.expr("count_if(revised) AS n_revised")
+    )
+    in_state = Window.partitionBy("state")
+    by_then, in_all = (F.sum("n_settled").over(window) for window in (in_state.orderBy("delay_days"), in_state))
+    return tallies.withColumn("share_settled", by_then / in_all)
+
+
+def level_gaps(county_reports: DataFrame, state_reports: DataFrame) -> DataFrame:
+    """Per state and day in either clean table: the counties' sums, the state's own counts and their gap."""
+    sums = county_reports.groupBy("state", "date").agg(
+        F.count("*").alias("n_counties"), *(F.sum(target).alias(f"county_{target}") for target in TARGETS)
+    )
+    own = state_reports.selectExpr("geoid AS state", "date", *(f"{target} AS state_{target}" for target in TARGETS))
+    gaps = {f"{target}_gap": F.col(f"state_{target}") - F.col(f"county_{target}") for target in TARGETS}
+    return sums.join(own, ["state", "date"], "full").fillna(0, "n_counties").withColumns(gaps)
+
+
 def counter_drops(panel: DataFrame) -> DataFrame:
     """Every fall of a cumulative count, and whether it is a true correction or comes from filling."""
     with_end = panel.withColumn("last_pos", F.expr("size(dates) - array_position(reverse(has_report), true)"))

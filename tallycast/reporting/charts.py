@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.arithmetic import per_unit
 from tallycast.functions.series import running_total
 from tallycast.operators.panel import to_cells
+from tallycast.operators.partitioning import for_region_join
 from tallycast.operators.ranking import numbered
 from tallycast.reporting.weekly import WEEK
 
@@ -64,7 +65,7 @@ def heatmap(forecasts: DataFrame, sort_date: datetime.date | None = None) -> Dat
     day = F.col("origin") if sort_date is None else F.lit(sort_date)
     levels = forecasts.select("geoid", F.get("values", (F.array_position("dates", day) - 1).cast("int")).alias("level"))
     order = numbered(levels, "row_no", [F.desc_nulls_last("level"), "geoid"])
-    cells = history_and_forecast(forecasts.join(order, "geoid"), ["geoid", "row_no"])
+    cells = history_and_forecast(for_region_join(forecasts).join(order, "geoid"), ["geoid", "row_no"])
     intensity = "if(value < 1, 0, log10(value)) AS intensity"
     return cells.selectExpr("geoid", "date", "row_no", "kind = 'forecast' AS is_forecast", "value", intensity)
 

@@ -8,12 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arithmetic import growth_percent, per_unit
+from tallycast.functions.arithmetic import growth_percent, not_below_zero, per_unit
+from tallycast.functions.windows import moving_average, moving_total
 from tallycast.reporting.weekly import WEEK, window_sums
 from tallycast.schema import TARGETS
 
 MAP_KEY = ["geo_level", "target", "measure"]
-MAP_MEASURES = ("total", "week_sum", "week_growth")
+WEEKLY_MEASURES = ("week_sum", "week_growth")
+MAP_MEASURES = ("total", *WEEKLY_MEASURES)
 # Two weeks of daily counts are the differences of this many cumulative ones.
 MAP_DATES = 2 * WEEK + 1
 # Maps show counts per this many people.
@@ -52,14 +54,31 @@ def map_values(panel: DataFrame, level: str, measures: Sequence[str] = MAP_MEASU
         "try_element_at(dates, -1) AS as_of",
         f"stack({len(TARGETS)}, {per_target}) AS (target, total, daily)",
     )
+    total_rate = per_unit(F.col("total"), F.col("pop"), PEOPLE_PER_RATE[level])
+    return _maps(counts.withColumns({"total": total_rate, **window_sums(F.col("daily"), window)}), level, measures)
+
+
+def forecast_map_values(forecasts: DataFrame, level: str, window: int = WEEK) -> DataFrame:
+    """'week_sum' and 'week_growth' as in ``map_values``, for the first ``window`` days of daily forecasts.
+
+    ``forecasts`` comes from ``Chain.extend`` and carries ``pop`` and ``has_geometry``.
+    """
+    sums = {
+        "week_sum": not_below_zero(moving_average(F.col("forecast"), F.lit(window - 1), window) * window),
+        "prev_sum": moving_total(F.col("values"), F.size("values") - 1, window),
+    }
+    counts = forecasts.where("has_geometry").withColumnRenamed("origin", "as_of").withColumns(sums)
+    return _maps(counts, level, WEEKLY_MEASURES)
+
+
+def _maps(counts: DataFrame, level: str, measures: Sequence[str]) -> DataFrame:
+    """Turn ``week_sum`` and ``prev_sum`` into the weekly measures, and give each measure its own rows."""
     values = {
-        "total": per_unit(F.col("total"), F.col("pop"), PEOPLE_PER_RATE[level]),
         "week_sum": per_unit(F.col("week_sum"), F.col("pop"), PEOPLE_PER_RATE[level]),
         "week_growth": growth_percent(F.col("week_sum"), F.col("prev_sum")),
     }
     return (
-        counts.withColumns(window_sums(F.col("daily"), window))
-        .withColumns(values)
+        counts.withColumns(values)
         .unpivot(["target", "geoid", "as_of"], list(measures), "measure", "value")
         .select(F.lit(level).alias("geo_level"), "target", "measure", "geoid", "as_of", "value")
     )

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.arithmetic import finite
 from tallycast.functions.geometry import geometry_status, point_count, ring_count
 
+# The depth of the coordinates depends on the geometry's type, so they are first read as text.
 GEOJSON_SCHEMA = """
     features array<struct<
         properties: struct<GEOID: string, STATEFP: string, NAME: string, ALAND: bigint, AWATER: bigint,
                            INTPTLAT: string, INTPTLON: string>,
-        geometry: struct<coordinates: array<array<array<double>>>>>>
+        geometry: struct<type: string, coordinates: string>>>
 """
 
 
 def load_shapes(raw: DataFrame) -> DataFrame:
-    """Call the code ``fips`` and turn the inner point into numbers. No shape is dropped."""
+    """Call the code ``fips`` and turn the inner point into numbers. No shape is dropped.
+
+    ``outer_rings`` has the indexes of the rings that aren't holes: the first, unless ``raw`` says otherwise.
+    """
     return raw.select(
         F.col("geoid").alias("fips"),
         "statefp",
@@ -28,6 +32,7 @@ def load_shapes(raw: DataFrame) -> DataFrame:
         finite(F.col("intptlon").try_cast("double")).alias("lon"),
         (ring_count(F.col("geometry")) > 0).alias("has_geometry"),
         "geometry",
+        "outer_rings" if "outer_rings" in raw.columns else F.expr("array(0) AS outer_rings"),
     )
 
 
@@ -39,13 +44,29 @@ def with_geometry_checks(shapes: DataFrame) -> DataFrame:
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Read feature collections of Polygons into the layout of the raw shape tables.
+    """Read feature collections of Polygons and MultiPolygons into the layout of the raw shape tables.
 
-    Files are read in parallel, each as one record. A file that doesn't fit the schema fails the
-    job, because skipping it would silently lose regions.
+    A region with islands keeps all its rings in order, and ``outer_rings`` tells where each polygon
+    starts. Files are read in parallel, each as one record. A file that doesn't fit the schema
+    fails the job, because skipping it would silently lose regions.
     """
     files = spark.read.json(path, GEOJSON_SCHEMA, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     features = files.selectExpr("inline(features)")
     properties = [f"properties.{name} AS {name.lower()}" for name in features.schema["properties"].dataType.names]
-    rings = "transform(geometry.coordinates, ring -> transform(ring, p -> struct(get(p, 0) AS x, get(p, 1) AS y)))"
-    return features.selectExpr(*properties, f"{rings} AS geometry")
+    points = "ring -> transform(ring, position -> struct(get(position, 0) AS x, get(position, 1) AS y))"
+    return features.withColumn("polygons", _polygons(F.col("geometry"))).selectExpr(
+        *properties,
+        f"transform(flatten(polygons), {points}) AS geometry",
+        "transform(polygons, (rings, i) -> size(flatten(slice(polygons, 1, i)))) AS outer_rings",
+    )
+
+
+def _polygons(geometry: Column) -> Column:
+    """The coordinates of a GeoJSON geometry, nested as those of a MultiPolygon."""
+    kind, coordinates = geometry["type"], geometry["coordinates"]
+    text = (
+        F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]")))
+        .when(kind == "MultiPolygon", coordinates)
+        .when(geometry.isNotNull(), F.raise_error(F.concat_ws(" ", F.lit("Not a boundary geometry:"), kind)))
+    )
+    return F.from_json(text, "array<array<array<array<double>>>>", {"mode": "FAILFAST"})

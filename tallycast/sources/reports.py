@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import functools
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from tallycast.operators.ranking import numbered
 from tallycast.schema import REPORT_KEY, SCHEMAS, TARGETS
 from tallycast.session import in_parallel
 
+log = logging.getLogger(__name__)
+
 NAME_SEPARATOR = ", "
 
 # What a report says about its region's names and code. Numbers are cheaper to shuffle than text.
@@ -27,6 +30,7 @@ IDENTITY_FIELDS = ("state_length", "code")
 # Up to this many ignored territories become a scan filter; a longer list is joined.
 MAX_LISTED_TERRITORIES = 1_000
 
+_SECONDS_PER_DAY = 86_400
 _CODE = "CASE WHEN fips BETWEEN 0 AND 1e15 THEN CAST(rint(fips) AS bigint) END"
 _LAST_OF_EACH_DATE = "filter(reports, (report, i) -> report.date IS DISTINCT FROM get(reports, i + 1).date)"
 
@@ -123,6 +127,7 @@ def load_reports(raw: DataFrame, ignored: DataFrame) -> Reports:
     overview, thinned = in_parallel(
         raw.sparkSession, lambda: _overview(keyed), lambda: thin_crowded_regions(keyed, REPORT_KEY, "report_id")
     )
+    log.info("The %s history has %d rows on %d dates", level_of(raw), overview.n_rows, len(overview.calendar))
     return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview)
 
 
@@ -151,6 +156,11 @@ def region_names() -> list[Column]:
     ]
 
 
+def publication_delay() -> Column:
+    """The days from ``date`` to the UTC day of ``published_at``, whatever the session's time zone."""
+    return (F.floor(F.unix_seconds("published_at") / _SECONDS_PER_DAY) - F.unix_date("date")).cast("int")
+
+
 def without_territories(rows: DataFrame, ignored: DataFrame) -> DataFrame:
     """Drop the rows, of a table or a stream, whose state is ignored. Rows without a state stay."""
     listed = [row.state for row in ignored.where("state IS NOT NULL").take(MAX_LISTED_TERRITORIES + 1)]

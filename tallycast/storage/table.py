@@ -13,6 +13,7 @@ Nothing is ever deleted, so readers are not disturbed. One job at a time may wri
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from tallycast.storage.folder import Folder
 
+log = logging.getLogger(__name__)
+
 WHOLE = "all"
 _PART_COLUMN = "part"
 
@@ -44,10 +47,12 @@ class Table:
 
     @property
     def exists(self) -> bool:
+        """Whether any write to the table was completed."""
         return self.version > 0
 
     @property
     def parts(self) -> list[str]:
+        """The names of the pieces that can be read and replaced alone."""
         return sorted(self._state["parts"])
 
     @property
@@ -93,15 +98,13 @@ class Table:
             rows.write.parquet(target)
             return {part: folder}
         rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(target)
-        prefix = f"{_PART_COLUMN}="
-        written = [name for name in Folder(self.spark, target).names() if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in written}
+        return {unquote(written.partition("=")[2]): written for written in self._subfolders(folder)}
 
     def commit(
         self, staged: Mapping[str, str], schema: StructType, drop: Iterable[str] = (), **properties: Any
     ) -> Table:
         """Publish staged parts and ``properties`` in one step. Fails if another writer came first."""
-        dropped = set(drop)
+        dropped = {*drop, *staged}
         kept = {name: folder for name, folder in self._state["parts"].items() if name not in dropped}
         state = {
             "schema": schema.jsonValue(),
@@ -111,13 +114,22 @@ class Table:
         text = json.dumps(state, indent=1)
         self._commits.create_text(f"{self.version + 1:08d}.json", text)
         self.version, self._state = self.version + 1, json.loads(text)
+        log.info("%s is at version %d: %d parts written, %d kept", self.path, self.version, len(staged), len(kept))
         return self
 
     def unused_folders(self) -> list[str]:
         """Data folders of replaced or unfinished writes, for a retention job to remove."""
-        used = {folder.split("/")[1] for folder in self._state["parts"].values()}
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
+        used = set(self._state["parts"].values())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for write in self._subfolders("data"):
+            folders = self._subfolders(write) if write in partly_used else [write]
+            unused += [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        return unused
+
+    def _subfolders(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
 
 def write_table(rows: DataFrame, path: str, part: Column | str = WHOLE, **properties: Any) -> Table:

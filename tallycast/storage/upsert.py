@@ -17,6 +17,7 @@ def month_of(date: Column | str) -> Column:
 
 
 def touched_parts(rows: DataFrame, part: Column | str) -> list[str]:
+    """The names of the parts that ``rows`` fall into."""
     if isinstance(part, str):
         return [part]
     return [str(name) for (name,) in rows.select(part).distinct().collect()]

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arithmetic import growth_percent, not_below_zero, per_unit
-from tallycast.operators.latest import combined_version, keep_latest
 from tallycast.schema import REPORT_KEY, TARGETS
-from tallycast.sources.reports import region_names, region_rows, state_length
+from tallycast.sources.reports import publication_delay, region_names, region_rows, state_length
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import month_of, upsert
 from tallycast.streaming.runner import TableStream
@@ -29,38 +28,33 @@ WEEKLY_SCHEMA = (
 )
 STATE_TOTALS_SCHEMA = "state string, date date, n_regions bigint, cases bigint, deaths bigint, n_late bigint"
 
-_SECONDS_PER_DAY = 86_400
-
 
 def latest_totals(reports: DataFrame, ignored: DataFrame, dimension: DataFrame, output: str) -> TableStream:
     """``latest_totals``: each region's report with the latest date, and its cases per 1,000 people."""
-    recency = combined_version(F.unix_date("date"), F.col("report_id")).alias("recency")
-    rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", *TARGETS, recency)
     latest = (
-        keep_latest(rows, ["geoid"], "recency")
+        region_rows(reports, ignored)
+        .groupBy("geoid")
+        .agg(F.max(F.struct("date", "report_id", *TARGETS)).alias("latest"))
         .join(dimension.select("geoid", "pop"), "geoid", "left")
-        .withColumn("cases_per_1000", per_unit(F.col("cases"), F.col("pop"), 1_000))
-        .drop("recency", "pop")
+        .select("geoid", "latest.*", per_unit(F.col("latest.cases"), F.col("pop"), 1_000).alias("cases_per_1000"))
     )
     return TableStream(latest, f"{output}/latest_totals", latest.schema, _replace_regions)
 
 
 def naive_forecast(reports: DataFrame, ignored: DataFrame, output: str, horizon: int = 7) -> TableStream:
     """``running_forecast``: each region's mean increase per day, for the days after its latest report."""
-    day, report_id = F.unix_date("date"), F.col("report_id")
     ends = (
         region_rows(reports, ignored)
-        .withColumns({"recency": combined_version(day, report_id), "earliness": combined_version(-day, report_id)})
         .groupBy("geoid")
         .agg(
-            F.expr("max(date) AS last_date"),
-            F.expr("datediff(max(date), min(date)) AS days"),
-            F.expr("max_by(cases, recency) - max_by(cases, earliness) AS increase"),
+            F.expr("max(struct(-unix_date(date) AS earliness, report_id, date, cases)) AS earliest"),
+            F.expr("max(struct(date, report_id, cases)) AS latest"),
         )
     )
-    yhat = not_below_zero(F.try_divide("increase", "days")).alias("yhat")
-    steps = ends.withColumn("step", F.expr(f"explode(sequence(1, {horizon}))"))
-    forecast = steps.select("geoid", "step", F.date_add("last_date", "step").alias("date"), yhat)
+    increase = F.expr("try_divide(latest.cases - earliest.cases, datediff(latest.date, earliest.date))")
+    forecast = ends.withColumn("step", F.expr(f"explode(sequence(1, {horizon}))")).select(
+        "geoid", "step", F.date_add("latest.date", "step").alias("date"), not_below_zero(increase).alias("yhat")
+    )
     return TableStream(forecast, f"{output}/running_forecast", forecast.schema, _replace_regions)
 
 
@@ -101,8 +95,8 @@ def state_totals(reports: DataFrame, ignored: DataFrame, output: str) -> TableSt
     A revision must replace the count it revises, so the standing reports are kept in
     ``state_totals_reports`` and the months that a batch touches are summed again.
     """
-    is_late = f"floor(unix_seconds(published_at) / {_SECONDS_PER_DAY}) > unix_date(date) + 1 AS is_late"
-    rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", state_length(), *TARGETS, F.expr(is_late))
+    is_late = (publication_delay() > 1).alias("is_late")
+    rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", state_length(), *TARGETS, is_late)
 
     def update(totals: Table, batch: DataFrame, _batch_id: int) -> None:
         standing = Table(batch.sparkSession, f"{totals.path}_reports").create_if_missing(batch.schema)

@@ -65,5 +65,6 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         path = scratch_path(spark, "replay")
         n_rows = history.count()
         files = batches * task_count(spark, n_rows // batches)
-        history.write.option("maxRecordsPerFile", math.ceil(n_rows / files)).parquet(path)
+        writer = history.write.option("maxRecordsPerFile", math.ceil(n_rows / files))
+        writer.option("parquet.enable.dictionary", False).parquet(path)
     return watch_parquet(spark, path, schema, math.ceil(len(reader.parquet(path).inputFiles()) / batches))

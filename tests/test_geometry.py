@@ -6,6 +6,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallycast.operators.dissolve import EDGES_PER_STRIP, dissolve_units
 from tallycast.operators.outline import outline_pieces, unit_outline
@@ -37,7 +38,7 @@ def shapes_and_units(spark, members_by_unit):
     shapes = [(f"{unit}/{n}", rings) for unit, members in members_by_unit.items() for n, rings in enumerate(members)]
     units = [(unit, [f"{unit}/{n}" for n in range(len(members))]) for unit, members in members_by_unit.items()]
     return (
-        spark.createDataFrame(shapes, f"fips string, geometry {POLYGON_TYPE}"),
+        spark.createDataFrame(shapes, f"fips string, geometry {POLYGON_TYPE}").withColumn("outer_rings", F.lit([0])),
         spark.createDataFrame(units, "unit_fips string, members array<string>"),
     )
 

@@ -17,8 +17,10 @@ from tallycast.operators.panel import panel_from_reports, to_cells
 from tallycast.plans import loading, maintenance
 from tallycast.plans.backtest import ResumableBacktest, SettingsMismatchError, run_backtest
 from tallycast.plans.features import level_reports
-from tallycast.plans.forecast import Settings, restore_run, run_forecast, run_requests, save_run
+from tallycast.plans.forecast import Settings, run_forecast
 from tallycast.plans.reports import publish_reports
+from tallycast.plans.requests import run_requests
+from tallycast.plans.saved_runs import restore_run, save_run
 from tallycast.queries.backtests import CELL_COLUMNS, NAIVE_BACKTEST
 from tallycast.schema import SCHEMAS
 from tallycast.sources.feed import FEED_HEADER, parse_feed
@@ -112,6 +114,15 @@ def test_a_forecast_rerun_replaces_only_its_own_last_date(spark, awkward, output
     assert run.forecast.count() == 2 * regions
 
 
+def test_a_forecast_per_head_also_comes_as_counts(awkward, awkward_sql, output):
+    per_head = Settings(level="state", horizon=1, steps=("naive",), scalers=("population",))
+    rows = frame(run_forecast(awkward, per_head, output).forecast).set_index("geoid").sort_index()
+    means = frame(awkward_sql["state_features"]).groupby("geoid")["new_cases"].mean().clip(lower=0)
+    people = frame(awkward_sql["state_dimension"]).set_index("geoid")["pop"].sort_index()
+    np.testing.assert_allclose(rows["yhat_count"], means)
+    np.testing.assert_allclose(rows["yhat"], means * 1_000 / people)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_requests_equal_their_chains_in_pandas(request, spark, tables, output):
     inputs = Inputs(spark, request.getfixturevalue(f"{tables}_folder"))

@@ -14,11 +14,11 @@ from tallycast.forecasting.backtest import expanding_folds
 from tallycast.forecasting.chain import Chain
 from tallycast.kernels import additive, breaks, components, planar
 from tallycast.operators import partitioning
-from tallycast.operators.audits import duplicate_keys
 from tallycast.operators.ranking import top_rows
 from tallycast.queries import panels
 from tallycast.queries.common import reported_daily_cases
 from tallycast.queries.reports import top_counties_per_state
+from tallycast.reporting.audits import duplicate_keys
 from tallycast.sources.reports import load_reports, with_geoid
 from tests.support import assert_same_rows, physical_plan
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallycast.operators.dissolve import dissolve_units
 from tallycast.operators.panel import dense_panel, panel_from_reports, to_cells
 from tallycast.plans.features import level_reports
 from tallycast.sources import reports
@@ -17,7 +18,7 @@ from tallycast.sources.boundaries import load_shapes, read_geojson
 from tallycast.sources.feed import FEED_COLUMNS, FEED_HEADER, parse_feed
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.population import load_population, parse_answers, read_answer_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, box
 
 REASONS = {
     "2024-02-29,a,b,1.0,2,3": None,
@@ -86,6 +87,27 @@ def test_geojson_keeps_codes_text_and_point_order(spark, tmp_path):
     assert shapes.collect() == [("007", 'É "x"', 1.5, [list(map(tuple, ring))]), ("008", None, None, None)]
 
 
+def write_feature(folder, geometry: dict) -> str:
+    feature = {"type": "Feature", "properties": {"GEOID": "007"}, "geometry": geometry}
+    (folder / "a.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": [feature]}, indent=1))
+    return str(folder)
+
+
+def test_the_islands_of_a_multipolygon_are_not_taken_for_holes(spark, tmp_path):
+    mainland, island = [box(0, 0, 3, 3), box(1, 1, 2, 2)], [box(5, 0, 6, 0.5)]
+    folder = write_feature(tmp_path, {"type": "MultiPolygon", "coordinates": [mainland, island]})
+    shapes = load_shapes(read_geojson(spark, folder))
+    assert shapes.select("geometry", "outer_rings").collect() == [(mainland + island, [0, 2])]
+    units = spark.createDataFrame([("unit", ["007"])], "unit_fips string, members array<string>")
+    assert dissolve_units(shapes, units).select("n_polygons", "n_holes", "area").collect() == [(2, 1, 8.5)]
+
+
+@pytest.mark.parametrize(("kind", "message"), [("LineString", "Not a boundary"), ("Polygon", "MALFORMED_RECORD")])
+def test_geojson_that_is_no_boundary_fails_the_job(spark, tmp_path, kind, message):
+    with pytest.raises(Exception, match=message):
+        read_geojson(spark, write_feature(tmp_path, {"type": kind, "coordinates": box(0, 0, 1, 1)})).collect()
+
+
 def test_csv_history_loads_like_the_table(spark, awkward, awkward_sql, output):
     awkward["county_reports"].repartition(3).write.csv(output, header=True, escape='"')
     from_files = Inputs(spark, awkward.folder, county_reports=reports.read_report_files(spark, output))

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallycast.forecasting.chain import Chain
 from tallycast.operators.natural_breaks import with_natural_breaks
 from tallycast.operators.power_fit import fit_exponents
 from tallycast.operators.quantiles import QUARTILES, exact_quantiles
@@ -15,7 +16,7 @@ from tallycast.queries import backtests, forecasts, panels, reports
 from tallycast.queries.reports import RATE_QUANTILES
 from tallycast.reporting.maps import MAP_KEY
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, by_step, day, frame, series_frame
 
 RANDOM = np.random.default_rng(3)
 GROUPS = {
@@ -87,6 +88,22 @@ def test_map_classes_colour_all_twelve_maps(spark, sample_folder, sample_sql):
         assert_good_classes(rows)
 
 
+def test_forecast_maps_show_next_week_per_head_and_against_last_week(spark, awkward_folder, awkward_sql):
+    maps = frame(reports.forecast_maps(spark, awkward_folder)).set_index("geoid").sort_index().groupby(MAP_KEY)
+    assert len(maps) == 8
+    for _, rows in maps:
+        assert_good_classes(rows)
+
+    daily = frame(awkward_sql["forward_filled_panel"]).pivot(index="date", columns="geoid", values="new_cases")
+    series = series_frame(spark, daily.to_dict("list"), [(date - day(0)).days for date in daily.index])
+    drawn = frame(awkward_sql["county_dimension"]).query("has_geometry").set_index("geoid").sort_index()
+    next_week = pd.DataFrame(by_step(Chain.named(["additive"]).forecast(series, 7))).sum().clip(lower=0)
+    next_week, last_week = (sums.reindex(drawn.index, fill_value=0) for sums in (next_week, daily.tail(7).sum()))
+    rates, growth = (maps.get_group(("county", "cases", measure))["value"] for measure in ("week_sum", "week_growth"))
+    np.testing.assert_allclose(rates, next_week * 1_000 / drawn["pop"].replace(0, np.nan), rtol=1e-6)
+    np.testing.assert_allclose(growth, (next_week - last_week) * 100 / last_week.replace(0, 1), atol=1e-4)
+
+
 def test_exponents_maximise_the_likelihood(values):
     fitted = {name: (n, exponent) for name, n, exponent in fit_exponents(values, "value", ["name"]).collect()}
     assert fitted.pop("empty") == (0, None)

@@ -39,6 +39,14 @@ def test_staged_rows_are_invisible_and_listed_as_unused(spark, rows, output):
     assert write_table(rows(("a", 2, 1)), output).unused_folders() == [f"{output}/{folder}"]
 
 
+def test_a_replaced_part_is_listed_as_unused_while_its_neighbours_are_not(rows, output):
+    table = write_table(rows(("a", 1, 1), ("b", 2, 1)), output, F.col("group"))
+    assert table.unused_folders() == []
+    (replaced_file,) = table.read(["a"]).inputFiles()
+    (unused,) = table.replace_parts(rows(("a", 1, 2)), F.col("group")).unused_folders()
+    assert unused in replaced_file and not any(unused in path for path in table.read().inputFiles())
+
+
 def test_the_second_of_two_writers_fails(spark, rows, output):
     first, second = Table(spark, output), Table(spark, output)
     first.replace(rows(("a", 1, 1)))
