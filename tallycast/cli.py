@@ -18,14 +18,14 @@ from tallycast.plans.forecast import Settings, run_forecast
 from tallycast.plans.reports import publish_reports
 from tallycast.plans.requests import run_requests
 from tallycast.plans.saved_runs import restore_run, save_run
-from tallycast.queries.catalog import all_queries
+from tallycast.queries.catalog import all_queries, describe_queries
 from tallycast.schema import LEVELS, SCHEMAS, TARGETS
 from tallycast.session import get_session
 from tallycast.sources.feed import parse_feed
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import Table, write_table
 from tallycast.streaming import county
-from tallycast.streaming.feed import feed_reports, watch_landing_folder
+from tallycast.streaming.feed import feed_reports, ingest_landing_folder, watch_landing_folder
 from tallycast.streaming.runner import watch_parquet
 
 Options = argparse.Namespace
@@ -55,7 +55,7 @@ def load(inputs: Inputs, options: Options) -> Sequence[Table]:
 def ingest(inputs: Inputs, options: Options) -> Sequence[Table]:
     """Validate the daily feed, and keep its valid and its rejected lines."""
     if options.landing:
-        return loading.ingest_landing_folder(inputs.spark, options.landing, options.output)
+        return [ingest_landing_folder(inputs.spark, options.landing, options.output)]
     return loading.ingest_feed(inputs["feed_lines"], options.output)
 
 
@@ -173,7 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--landing", required=True, help="the folder to watch")
     streaming.add_argument("--interval", help="keep running with a batch this often, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int)
-    add(query).add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    querying = add(query)
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    querying.epilog, querying.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
     return parser
 
 

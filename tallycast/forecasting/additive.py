@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.models import PARAMETERS, Model, for_each_step
-from tallycast.functions.expressions import array_literal
+from tallycast.functions.expressions import array_literal, computed_once
 from tallycast.functions.series import total
 from tallycast.kernels.additive import FitSettings, Wave, fit_batch
 
@@ -65,7 +65,9 @@ class Additive(Model):
         def fit_additive(dates: pa.Array, values: pa.Array, origins: pa.Array) -> pa.Array:
             return fit_batch(dates, values, origins, settings)
 
-        return series.withColumn(PARAMETERS, fit_additive("dates", "values", "origin"))
+        # Spark can fail to plan a Python function once a transform's array lambdas are inlined into its arguments.
+        prepared = series.withColumn("values", computed_once(F.col("values")))
+        return prepared.withColumn(PARAMETERS, fit_additive("dates", "values", "origin"))
 
     def predict(self, parameters: Column, horizon: int) -> Column:
         waves = self._waves()

@@ -15,7 +15,7 @@ from tallycast.forecasting.series import peer_keys
 from tallycast.functions.series import zero_filled
 from tallycast.operators.partitioning import task_count
 from tallycast.session import in_parallel
-from tallycast.storage.scratch import materialize
+from tallycast.storage.scratch import cached, materialize
 
 
 def lag_layout(cells: Column, horizon: int) -> dict[str, Column]:
@@ -82,12 +82,10 @@ class Boosted(Model):
         labels = F.transform(layout["label"], F.asinh) if self.compress else layout["label"]
         # Training makes many short passes, whose cost on few rows is that of starting their tasks.
         sized = peers.repartition(task_count(peers.sparkSession, n_peers), "geoid").sortWithinPartitions("geoid")
-        examples = sized.select(array_to_vector(layout["train"]).alias("_lags"), labels.alias("labels")).persist()
-        try:
+        examples = sized.select(array_to_vector(layout["train"]).alias("_lags"), labels.alias("labels"))
+        with cached(examples):
             trainings = (functools.partial(self._train, examples, index) for index in range(horizon))
             models = in_parallel(peers.sparkSession, *trainings)
-        finally:
-            examples.unpersist()
 
         scored = peers.withColumn("_lags", array_to_vector(layout["predict"]))
         for model in models:

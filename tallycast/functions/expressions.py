@@ -15,9 +15,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """``value`` as a column that later filters can't be pushed into.
+    """``value`` as a column that Spark can't inline into later filters and expressions.
 
-    Spark repeats a column's whole expression for every use in a pushed-down filter, which would
+    A pushed-down filter would repeat the whole expression for every use of the column, and so
     parse the same text many times. Only one such column is allowed per ``select``.
     """
     return F.explode(F.array(value))

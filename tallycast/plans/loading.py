@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallycast.session import in_parallel
 from tallycast.sources.boundaries import load_shapes, with_geometry_checks
-from tallycast.sources.feed import landed_lines, number_lines, parse_feed, rejected_lines, valid_rows
+from tallycast.sources.feed import parse_feed, rejected_lines, valid_rows
 from tallycast.sources.population import answer_records, latest_population, population_rejects
 from tallycast.sources.reports import Reports
 from tallycast.storage.scratch import materialize
@@ -47,6 +46,7 @@ def ingest_feed(lines: DataFrame, output: str) -> tuple[Table, Table]:
     """Add the valid lines to ``feed_rows`` and the others to ``feed_quarantine``; return both tables.
 
     Lines that a table already holds are skipped, so a repeated or resumed run adds nothing twice.
+    For files in a folder, use ``streaming.feed.ingest_landing_folder``.
     """
     parsed = parse_feed(lines)
     rows, quarantine = in_parallel(
@@ -57,19 +57,6 @@ def ingest_feed(lines: DataFrame, output: str) -> tuple[Table, Table]:
     return rows, quarantine
 
 
-def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> tuple[Table, Table]:
-    """``ingest_feed`` for CSV files in a folder.
-
-    New files are first recorded in ``feed_lines``, which gives their lines lasting ids after those
-    of all earlier runs. File names must be unique, and a landed file must not change.
-    """
-    log = Table(spark, f"{output}/feed_lines").create_if_missing("line_id bigint, file_name string, line string")
-    known = log.read().groupBy("file_name").agg(F.max("line_id").alias("last_id"))
-    last_id = known.selectExpr("coalesce(max(last_id), 0)").first()[0]
-    lines = number_lines(landed_lines(spark.read.text(landing)), after=last_id, skip_files=known)
-    return ingest_feed(log.append(lines).read(), output)
-
-
 def quarantine_feed(parsed: DataFrame, output: str) -> Table:
     """Add the rejected lines that ``feed_quarantine`` doesn't hold yet."""
     return append_new(Table(parsed.sparkSession, f"{output}/feed_quarantine"), rejected_lines(parsed), "line_id")

@@ -20,3 +20,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """One line per query with its name and what it returns."""
+    return "\n".join(f"{name:28} {inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items())

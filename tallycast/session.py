@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan again after every stage, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
     # One job generates more classes than the default cache holds, and most jobs share their stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -70,11 +70,9 @@ def landed_lines(text_files: DataFrame) -> DataFrame:
     return text_files.selectExpr("_metadata.file_name", "_metadata.file_block_start AS block", "value AS line")
 
 
-def number_lines(lines: DataFrame, after: int, skip_files: DataFrame | None = None) -> DataFrame:
+def number_lines(lines: DataFrame, after: int) -> DataFrame:
     """Give ``landed_lines`` a ``line_id`` above ``after``, by file name and then by place in the file."""
     placed = lines.withColumn("place", F.monotonically_increasing_id())
-    if skip_files is not None:
-        placed = placed.join(skip_files, "file_name", "left_anti")
     in_order = numbered(placed, "line_no", ["file_name", "block", "place"])
     return in_order.selectExpr(f"line_no + {after} AS line_id", "file_name", "line")
 

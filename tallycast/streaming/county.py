@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.arithmetic import growth_percent, not_below_zero, per_unit
 from tallycast.schema import REPORT_KEY, TARGETS
 from tallycast.sources.reports import publication_delay, region_names, region_rows, state_length
+from tallycast.storage.scratch import cached
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import month_of, upsert
 from tallycast.streaming.runner import TableStream
@@ -112,8 +113,5 @@ def state_totals(reports: DataFrame, ignored: DataFrame, output: str) -> TableSt
 
 def _replace_regions(table: Table, updated: DataFrame, _batch_id: int) -> None:
     # The upsert reads its changes twice, but the state store must run only once per batch.
-    updated.persist()
-    try:
+    with cached(updated):
         upsert(table, updated, ["geoid"])
-    finally:
-        updated.unpersist()

@@ -93,6 +93,13 @@ def test_chains_that_cannot_forecast_are_refused(names):
         Chain.named(names)
 
 
+@pytest.mark.parametrize("model", ["naive", "median", "seasonal", "additive"])
+@pytest.mark.parametrize("transform", ["logtrans", "first_diff", "dropna", "power"])
+def test_every_transform_and_per_series_model_continue_a_constant(spark, transform, model):
+    yhat = by_step(Chain.named([transform, model]).forecast(series_frame(spark, {"a": [12] * 20}), 3))
+    np.testing.assert_allclose(yhat["a"], [12] * 3)
+
+
 def test_one_way_transforms_and_dropping_empty_dates_work_alone(spark):
     series = series_frame(spark, {"a": [1, 3, 6], "b": [2, 2, 2], "c": [None, None, 5]})
     trimmed = STEPS["dropna"].apply(STEPS["dropna"].apply(STEPS["rate"].apply(series)))

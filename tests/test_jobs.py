@@ -26,6 +26,7 @@ from tallycast.schema import SCHEMAS
 from tallycast.sources.feed import FEED_HEADER, parse_feed
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import MissingTableError, Table
+from tallycast.streaming.feed import ingest_landing_folder
 from tests import brute_force
 from tests.support import assert_same_rows, day, frame
 
@@ -62,7 +63,8 @@ def test_landed_files_are_ingested_once_and_in_order(spark, tmp_path, output):
     # The second line of each file is deliberately broken.
     for name, cases in [("b.csv", 1), ("a.csv", 3), ("a.csv", 3)]:
         (landing / name).write_text(f"{FEED_HEADER}\r\n{day(0)},x,y,,{cases},\r\nbroken\r\n{day(0)},x,y,,{cases + 1},")
-        rows, quarantine = loading.ingest_landing_folder(spark, str(landing), output)
+        rows = ingest_landing_folder(spark, str(landing), output)
+    quarantine = Table(spark, f"{output}/feed_quarantine")
     assert [row.cases for row in rows.read().orderBy("line_id").collect()] == [1, 2, 3, 4]
     assert sorted(quarantine.read().select("file_name", "line").collect()) == [("a.csv", "broken"), ("b.csv", "broken")]
 

@@ -14,7 +14,7 @@ from tallycast.sources.feed import FEED_HEADER
 from tallycast.storage.table import Table
 from tallycast.streaming import county
 from tallycast.streaming.feed import feed_reports
-from tallycast.streaming.runner import watch_parquet
+from tallycast.streaming.runner import replay, watch_parquet
 from tests.support import assert_same_rows, day
 
 JOBS = {
@@ -77,6 +77,17 @@ def test_a_batch_leaves_older_months_untouched_and_still_finds_old_predecessors(
     assert [row.new_cases for row in table.read().orderBy("date").collect()] == [None, 2, 7, 40]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_has_every_row_once_in_several_batches_and_copies_only_if_it_must(spark, tmp_path, output, files):
+    spark.range(0, 90, 1, files).write.parquet(output)
+    batches = []
+    rows = replay(spark, output, "id bigint").selectExpr("id", "_metadata.file_path")
+    writer = rows.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(90))
+    assert (output in batches[0][0].file_path) == (files > 1)
+
+
 def test_later_csv_files_win_in_a_watched_landing_folder(spark, awkward_folder, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
