@@ -5,12 +5,13 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
+from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.forecasting.models import PARAMETERS, Model
+from tallycast.forecasting.models import PARAMETERS, FixedHorizonModel
 from tallycast.forecasting.series import peer_keys
 from tallycast.functions.series import zero_filled
 from tallycast.operators.partitioning import task_count
@@ -46,7 +47,7 @@ def lag_table(series: DataFrame, horizon: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Boosted(Model):
+class Boosted(FixedHorizonModel):
     """Predict each step from all earlier lags, with every region as one training example.
 
     Nulls count 0 and forecasts are whole numbers. Series no longer than the horizon drop out.
@@ -73,11 +74,19 @@ class Boosted(Model):
             return series.withColumn(PARAMETERS, F.lit(None).cast("array<double>"))
         return functools.reduce(DataFrame.unionByName, fitted)
 
-    def predict(self, parameters: Column, horizon: int) -> Column:
-        too_far = F.raise_error(f"The trees were trained for fewer than {horizon} steps")
-        return F.when(F.size(parameters) < horizon, too_far).otherwise(F.slice(parameters, 1, horizon))
+    def regressor(self) -> Predictor:
+        """The Spark ML estimator for one step. Override this to train another kind on the same lags."""
+        return GBTRegressor(
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            minWeightFractionPerNode=self.min_leaf_share,
+            lossType=self.loss,
+            seed=self.seed,
+        )
 
     def _fit_peers(self, peers: DataFrame, n_peers: int, horizon: int) -> DataFrame:
+        """Train all steps' models at the same time, and apply them to each region's newest lags."""
         layout = lag_layout(zero_filled(F.col("values")), horizon)
         labels = F.transform(layout["label"], F.asinh) if self.compress else layout["label"]
         # Training makes many short passes, whose cost on few rows is that of starting their tasks.
@@ -94,15 +103,6 @@ class Boosted(Model):
         counts = F.transform(scores, lambda score: F.rint(F.sinh(score) if self.compress else score))
         return scored.select(*peers.columns, counts.alias(PARAMETERS))
 
-    def _train(self, examples: DataFrame, index: int) -> GBTRegressionModel:
-        trainer = GBTRegressor(
-            featuresCol="_lags",
-            predictionCol=f"_step_{index + 1}",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            minWeightFractionPerNode=self.min_leaf_share,
-            lossType=self.loss,
-            seed=self.seed,
-        )
-        return trainer.fit(examples.withColumn("label", F.col("labels")[index]))
+    def _train(self, examples: DataFrame, index: int) -> PredictionModel:
+        trainer = self.regressor().setFeaturesCol("_lags").setPredictionCol(f"_step_{index + 1}")
+        return trainer.fit(examples.withColumn(trainer.getLabelCol(), F.col("labels")[index]))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arithmetic import not_below_zero
+from tallycast.functions.arithmetic import finite, not_below_zero
 from tallycast.functions.expressions import bind
 from tallycast.functions.series import mean, present, tail, total
 
@@ -40,6 +40,16 @@ class Model(ABC):
         """The array of forecasts for the ``horizon`` days after the origin; null cells if unknown."""
 
 
+class FixedHorizonModel(Model):
+    """A model whose ``fit`` leaves the forecasts themselves, so that it can't look further ahead later."""
+
+    def predict(self, parameters: Column, horizon: int) -> Column:
+        too_far = F.raise_error(f"The model was fitted for fewer than {horizon} steps")
+        return F.when(F.size(parameters) < horizon, too_far).otherwise(
+            F.transform(F.slice(parameters, 1, horizon), finite)
+        )
+
+
 def for_each_step(parameters: Column, horizon: int, predict: Callable[[Column, Column], Column]) -> Column:
     """The array of ``predict(parameters, step)`` for the steps 1 to ``horizon``."""
     return F.transform(F.array_repeat(parameters, horizon), lambda fitted, index: predict(fitted, index + 1))

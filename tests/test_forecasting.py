@@ -5,12 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.additive import Additive
 from tallycast.forecasting.backtest import expanding_folds, fold_errors, holdout_cells
+from tallycast.forecasting.boosted import Boosted
 from tallycast.forecasting.chain import STEPS, Chain
 from tallycast.forecasting.models import Recursive
+from tallycast.forecasting.per_series import PerSeries
 from tallycast.forecasting.selection import best_model_forecast
 from tallycast.queries import backtests, forecasts
 from tallycast.reporting.charts import heatmap, overlay
@@ -87,6 +90,28 @@ def test_a_callers_statistic_is_fed_its_unclipped_results(spark):
     assert list(yhat["a"]) == [0, 4, 0, 16] and np.isnan(yhat["b"]).all()
 
 
+def test_a_callers_pandas_model_sees_the_dated_history_after_the_transforms(spark):
+    def grow(history: pd.Series, future: pd.DatetimeIndex) -> np.ndarray:
+        return history.iloc[-1] * (future - history.index[-1]).days
+
+    chain = Chain.named(["first_diff", "grow"], {**STEPS, "grow": PerSeries(grow)})
+    series = series_frame(spark, {"a": [1, 2, 4, 7], "ended": [1, 2, 4, None], "short": [None, None, 1, 2]})
+    yhat = by_step(chain.forecast(series, 2))
+    assert (list(yhat["a"]), list(yhat["ended"])) == ([10, 16], [4, 10]) and np.isnan(yhat["short"]).all()
+    with pytest.raises(Exception, match="fewer than 3 steps"):
+        chain.predict(chain.fit(series, 2), 3).collect()
+
+
+def test_a_callers_regressor_learns_across_regions_from_the_lags(spark):
+    class Linear(Boosted):
+        def regressor(self) -> LinearRegression:
+            return LinearRegression()
+
+    doubling = {str(start): [start, 2 * start] for start in range(1, 6)}
+    yhat = by_step(Chain(Linear(compress=False)).forecast(series_frame(spark, doubling), 1))
+    assert {geoid: list(values) for geoid, values in yhat.items()} == {geoid: [4 * int(geoid)] for geoid in doubling}
+
+
 @pytest.mark.parametrize("names", [[], ["logtrans"], ["naive", "naive"], ["smooth", "naive"], ["Naive"]])
 def test_chains_that_cannot_forecast_are_refused(names):
     with pytest.raises(ValueError):
