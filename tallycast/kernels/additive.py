@@ -15,6 +15,10 @@ import pyarrow as pa
 # Standard deviation of the prior on the slope, with time and values both scaled to 1.
 SLOPE_SCALE = 5.0
 NOISE_FLOOR = 1e-10
+# Per value. It keeps weights that the data leave open, as for a weekday that is never seen, at zero.
+LEAST_PENALTY = 1e-10
+# A prior this narrow switches a term off.
+SWITCHED_OFF = 1e-15
 ITERATIONS = 6
 SERIES_PER_BLOCK = 512
 
@@ -95,15 +99,15 @@ def _posterior_mode(design: np.ndarray, table: np.ndarray, bends: int, settings:
     height = np.abs(table).max(axis=1, keepdims=True, where=observed, initial=0)
     values = np.where(observed, table, 0) / np.where(height > 0, height, 1)
 
-    terms = design.shape[1]
-    diagonal, bend_terms = np.arange(terms), slice(2, 2 + bends)
-    prior_scales = [np.inf, SLOPE_SCALE, 2**0.5 * settings.bend_scale, settings.season_scale]
-    precision = np.tile(np.repeat(prior_scales, [1, 1, bends, terms - 2 - bends]) ** -2, (len(table), 1))
+    counts = observed.sum(axis=1, keepdims=True)
+    diagonal, bend_terms = np.arange(design.shape[1]), slice(2, 2 + bends)
+    precision = _prior_precision(counts, bends, design.shape[1] - 2 - bends, settings)
+    least_penalty = LEAST_PENALTY * counts * (diagonal > 0)
     cell_weights = observed.astype(float)
     noise = values.var(axis=1, keepdims=True, where=observed) + NOISE_FLOOR
     for _ in range(ITERATIONS):
         system = _normal_matrices(design, cell_weights)
-        system[:, diagonal, diagonal] += noise * precision
+        system[:, diagonal, diagonal] += noise * precision + least_penalty
         weights = np.linalg.solve(system, ((cell_weights * values) @ design)[:, :, None])[:, :, 0]
         squares = (values - weights @ design.T) ** 2
         noise = np.average(squares, axis=1, weights=cell_weights, keepdims=True) + NOISE_FLOOR
@@ -112,6 +116,13 @@ def _posterior_mode(design: np.ndarray, table: np.ndarray, bends: int, settings:
     return weights * height
 
 
+def _prior_precision(counts: np.ndarray, bends: int, waves: int, settings: FitSettings) -> np.ndarray:
+    """One over the prior variance per series and term. Too few values can't tell seasons from a slope."""
+    trend = np.repeat([np.inf, SLOPE_SCALE, 2**0.5 * settings.bend_scale], [1, 1, bends])
+    seasons = np.where(counts >= 2 + waves, settings.season_scale, SWITCHED_OFF)
+    return np.hstack([np.tile(trend, (len(counts), 1)), np.tile(seasons, waves)]) ** -2
+
+
 def _normal_matrices(design: np.ndarray, cell_weights: np.ndarray) -> np.ndarray:
     """X'WX for each series' weights W. For many series it pays to multiply the regressors first."""
     days, terms = design.shape

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tallycast.operators.partitioning import task_count
 from tallycast.storage.scratch import scratch_path
 from tallycast.storage.table import Table
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class TableStream:
@@ -38,7 +41,8 @@ class TableStream:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.path}/_progress").start()
+        with _one_partition_per_core_by_default(self.rows.sparkSession):
+            return writer.option("checkpointLocation", f"{self.path}/_progress").start()
 
     def catch_up(self) -> Table:
         """Process everything that has arrived and return the table."""
@@ -68,3 +72,20 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         writer = history.write.option("maxRecordsPerFile", math.ceil(n_rows / files))
         writer.option("parquet.enable.dictionary", False).parquet(path)
     return watch_parquet(spark, path, schema, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
+
+
+@contextlib.contextmanager
+def _one_partition_per_core_by_default(spark: SparkSession) -> Iterator[None]:
+    """Size the streams started in this block, unless the session names a number of shuffle partitions.
+
+    A stream keeps the number that it starts with and writes state files for each partition in every
+    batch. Spark's default of 200 is far too many for one machine and too few for a large cluster.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -50,6 +50,19 @@ def test_additive_continues_constants_and_a_line_with_a_weekly_pattern(spark, le
     assert (yhat["zero"] == 0).all() and np.isnan([yhat["one value"], yhat["no value"]]).all()
 
 
+def test_additive_continues_constants_and_lines_whatever_their_gaps(spark):
+    days, future = np.arange(700), np.arange(700, 714)
+    seen = {"mondays": days % 7 == 0, "workdays": days % 7 < 5, "three days": np.isin(days, [300, 333, 610])}
+    slopes = {"constant": 0, "line": 0.3}
+    series = {
+        f"{shape}/{gaps}": np.where(is_seen, 7.3 + slope * days, np.nan)
+        for shape, slope in slopes.items()
+        for gaps, is_seen in seen.items()
+    }
+    for name, yhat in by_step(ADDITIVE.forecast(series_frame(spark, series), 14)).items():
+        np.testing.assert_allclose(yhat, 7.3 + slopes[name.partition("/")[0]] * future, rtol=1e-3, err_msg=name)
+
+
 def test_additive_follows_a_bend_and_ignores_a_skipped_day(spark):
     days = np.arange(134)
     truth = 20 + np.abs(days - 60) + WEEKLY_PATTERN[days % 7]

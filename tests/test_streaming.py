@@ -14,7 +14,7 @@ from tallycast.sources.feed import FEED_HEADER
 from tallycast.storage.table import Table
 from tallycast.streaming import county
 from tallycast.streaming.feed import feed_reports
-from tallycast.streaming.runner import replay, watch_parquet
+from tallycast.streaming.runner import SHUFFLE_PARTITIONS, replay, watch_parquet
 from tests.support import assert_same_rows, day
 
 JOBS = {
@@ -77,6 +77,16 @@ def test_a_batch_leaves_older_months_untouched_and_still_finds_old_predecessors(
     assert [row.new_cases for row in table.read().orderBy("date").collect()] == [None, 2, 7, 40]
 
 
+def test_state_is_split_by_core_by_default_and_the_session_stays_unchanged(spark, awkward, output):
+    plain = spark.newSession()
+    plain.conf.unset(SHUFFLE_PARTITIONS)
+    reports = replay(plain, awkward.path("county_reports"), SCHEMAS["county_reports"], batches=2)
+    query = county.naive_forecast(reports, awkward["ignored_territories"], output).start()
+    assert plain.conf.get(SHUFFLE_PARTITIONS, None) is None
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_has_every_row_once_in_several_batches_and_copies_only_if_it_must(spark, tmp_path, output, files):
     spark.range(0, 90, 1, files).write.parquet(output)
