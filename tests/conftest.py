@@ -16,9 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # The tests run thousands of tiny jobs, so compiling for peak speed and checksum files only cost time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Far from UTC, so that anything that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }
