@@ -17,15 +17,16 @@ from tallycast.kernels.additive import FitSettings, Wave, fit_batch
 
 
 class Season(NamedTuple):
-    """A pattern that repeats every ``period`` days, used once a history spans ``min_days``."""
+    """A pattern that repeats every ``period`` days, used once a history spans ``min_days`` and has ``min_values``."""
 
     period: float
     harmonics: int
     min_days: int
+    min_values: int
 
 
-WEEKLY = Season(period=7, harmonics=3, min_days=14)
-YEARLY = Season(period=365.25, harmonics=10, min_days=730)
+WEEKLY = Season(period=7, harmonics=3, min_days=14, min_values=8)
+YEARLY = Season(period=365.25, harmonics=10, min_days=730, min_values=56)
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Additive(Model):
         Widths of the priors. Larger values let the trend and the seasons follow the data more.
     ``tail_weight``
         One over the degrees of freedom of the noise. Heavy tails keep a data dump or a skipped
-        day from distorting the fit; 0 means Gaussian noise.
+        day from distorting the fit; 0 means Gaussian noise. They only apply beyond the scatter
+        that counts have by chance, so the rare cases of a small region keep their full weight.
 
     Series reach Python in Arrow batches without a shuffle, and only their few parameters return.
     """
@@ -84,7 +86,7 @@ class Additive(Model):
     def _waves(self) -> tuple[Wave, ...]:
         """A sine and a cosine per harmonic, those that need the least history first."""
         return tuple(
-            Wave(2 * math.pi * harmonic / season.period, phase, season.min_days)
+            Wave(2 * math.pi * harmonic / season.period, phase, season.min_days, season.min_values)
             for season in sorted(self.seasons, key=lambda season: season.min_days)
             for harmonic in range(1, season.harmonics + 1)
             for phase in (0.0, math.pi / 2)

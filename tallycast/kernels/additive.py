@@ -19,16 +19,20 @@ NOISE_FLOOR = 1e-10
 LEAST_PENALTY = 1e-10
 # A prior this narrow switches a term off.
 SWITCHED_OFF = 1e-15
+# A count within so many Poisson deviations of the fit is no outlier. Cases come in clusters, hence so many.
+CHANCE_DEVIATIONS = 10.0
+ROUNDING_NOISE = 1e-12
 ITERATIONS = 6
 SERIES_PER_BLOCK = 512
 
 
 class Wave(NamedTuple):
-    """The regressor ``sin(frequency * day + phase)``, used once a history spans ``min_days``."""
+    """The regressor ``sin(frequency * day + phase)``, used once a history spans ``min_days`` and has ``min_values``."""
 
     frequency: float
     phase: float
     min_days: int
+    min_values: int
 
 
 class FitSettings(NamedTuple):
@@ -105,22 +109,32 @@ def _posterior_mode(design: np.ndarray, table: np.ndarray, bends: int, settings:
     least_penalty = LEAST_PENALTY * counts * (diagonal > 0)
     cell_weights = observed.astype(float)
     noise = values.var(axis=1, keepdims=True, where=observed) + NOISE_FLOOR
+    unit = _counting_unit(np.where(observed, values, np.nan))
     for _ in range(ITERATIONS):
         system = _normal_matrices(design, cell_weights)
         system[:, diagonal, diagonal] += noise * precision + least_penalty
         weights = np.linalg.solve(system, ((cell_weights * values) @ design)[:, :, None])[:, :, 0]
-        squares = (values - weights @ design.T) ** 2
+        fitted = weights @ design.T
+        squares = (values - fitted) ** 2
         noise = np.average(squares, axis=1, weights=cell_weights, keepdims=True) + NOISE_FLOOR
-        cell_weights = observed * (1 + settings.tail_weight) / (1 + settings.tail_weight * squares / noise)
+        beyond_chance = np.maximum(squares - CHANCE_DEVIATIONS**2 * unit * (np.abs(fitted) + unit), 0)
+        cell_weights = observed / (1 + settings.tail_weight * beyond_chance / noise)
         precision[:, bend_terms] = 1 / (settings.bend_scale * (np.abs(weights[:, bend_terms]) + 1e-9))
     return weights * height
 
 
+def _counting_unit(values: np.ndarray) -> np.ndarray:
+    """What one case is worth in each series, however it was scaled: the least step between its values."""
+    steps = np.diff(np.sort(values, axis=1), axis=1)
+    return steps.min(axis=1, keepdims=True, where=steps > ROUNDING_NOISE, initial=1)
+
+
 def _prior_precision(counts: np.ndarray, bends: int, waves: int, settings: FitSettings) -> np.ndarray:
-    """One over the prior variance per series and term. Too few values can't tell seasons from a slope."""
+    """One over the prior variance per series and term. Each season is off while its values are too few."""
     trend = np.repeat([np.inf, SLOPE_SCALE, 2**0.5 * settings.bend_scale], [1, 1, bends])
-    seasons = np.where(counts >= 2 + waves, settings.season_scale, SWITCHED_OFF)
-    return np.hstack([np.tile(trend, (len(counts), 1)), np.tile(seasons, waves)]) ** -2
+    needed = [wave.min_values for wave in settings.waves[:waves]]
+    seasons = np.where(counts >= needed, settings.season_scale, SWITCHED_OFF)
+    return np.hstack([np.tile(trend, (len(counts), 1)), seasons]) ** -2
 
 
 def _normal_matrices(design: np.ndarray, cell_weights: np.ndarray) -> np.ndarray:
