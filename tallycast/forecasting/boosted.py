@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel, Predictor
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.models import PARAMETERS, FixedHorizonModel
 from tallycast.forecasting.series import peer_keys
 from tallycast.functions.series import zero_filled
-from tallycast.operators.partitioning import task_count
+from tallycast.operators.partitioning import MIN_TASKS
 from tallycast.session import in_parallel
 from tallycast.storage.scratch import cached, materialize
 
@@ -53,6 +54,7 @@ class Boosted(FixedHorizonModel):
     Nulls count 0 and forecasts are whole numbers. Series no longer than the horizon drop out.
     By default the loss is the absolute error on the asinh scale (``compress``). Under squared
     errors of raw counts, a few large regions and reporting jumps would decide every split.
+    A training task holds about ``cells_per_task`` of the regions times their lags.
     """
 
     trees: int = 8
@@ -62,13 +64,14 @@ class Boosted(FixedHorizonModel):
     loss: str = "absolute"
     compress: bool = True
     seed: int = 0
+    cells_per_task: int = 2_000_000
 
     def fit(self, series: DataFrame, horizon: int) -> DataFrame:
         series = materialize(series.where(F.size("values") > horizon), "boosting-series")
         keys = peer_keys(series)
         fitted = [
-            self._fit_peers(series.where(F.struct(*keys) == F.struct(*map(F.lit, group))), n_peers, horizon)
-            for *group, n_peers in series.groupBy(*keys).count().collect()
+            self._fit_peers(series.where(F.struct(*keys) == F.struct(*map(F.lit, group))), n_cells, horizon)
+            for *group, n_cells in series.groupBy(*keys).agg(F.sum(F.size("values"))).collect()
         ]
         if not fitted:
             return series.withColumn(PARAMETERS, F.lit(None).cast("array<double>"))
@@ -85,12 +88,13 @@ class Boosted(FixedHorizonModel):
             seed=self.seed,
         )
 
-    def _fit_peers(self, peers: DataFrame, n_peers: int, horizon: int) -> DataFrame:
+    def _fit_peers(self, peers: DataFrame, n_cells: int, horizon: int) -> DataFrame:
         """Train all steps' models at the same time, and apply them to each region's newest lags."""
         layout = lag_layout(zero_filled(F.col("values")), horizon)
         labels = F.transform(layout["label"], F.asinh) if self.compress else layout["label"]
         # Training makes many short passes, whose cost on few rows is that of starting their tasks.
-        sized = peers.repartition(task_count(peers.sparkSession, n_peers), "geoid").sortWithinPartitions("geoid")
+        tasks = max(math.ceil(n_cells / self.cells_per_task), MIN_TASKS)
+        sized = peers.repartition(tasks, "geoid").sortWithinPartitions("geoid")
         examples = sized.select(array_to_vector(layout["train"]).alias("_lags"), labels.alias("labels"))
         with cached(examples):
             trainings = (functools.partial(self._train, examples, index) for index in range(horizon))

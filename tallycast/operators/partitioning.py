@@ -16,7 +16,6 @@ REGION_CLUSTER = ("region_hash", "geoid")
 # A task should have enough rows to be worth starting, and few enough to sort them in memory.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
-MAX_TASKS_PER_CORE = 32
 # With a single task, Spark would plan a small table differently from a large one.
 MIN_TASKS = 2
 
@@ -28,9 +27,9 @@ MAX_LISTED_REGIONS = 1_000
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """The number of tasks for sorting ``n_rows`` narrow rows: few for a small table, else full waves."""
+    """Enough tasks to bound each one's narrow rows, rounded up to full waves unless the table is small."""
     cores = spark.sparkContext.defaultParallelism
-    waves = min(math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK)), MAX_TASKS_PER_CORE)
+    waves = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
     return max(MIN_TASKS, min(n_rows // MIN_ROWS_PER_TASK, cores * waves))
 
 
