@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.operators.partitioning import crowded_regions
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def keep_latest(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """One row per key: the one with the highest ``version``, whole, nulls included.
 
     Rows of equal key and version must be copies. This is an aggregate, not a window, so a key
     with very many rows is reduced before the shuffle. Every column has its own ``max_by``, which
     lets Spark use its fast hash aggregate as long as the non-key columns have a fixed width.
     """
-    others = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in rows.columns if name not in keys]
+    others = [F.max_by(f"`{name}`", version).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*others)
 
 

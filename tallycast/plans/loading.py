@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallycast.session import in_parallel
 from tallycast.sources.boundaries import load_shapes, with_geometry_checks
-from tallycast.sources.feed import parse_feed, rejected_lines, valid_rows
+from tallycast.sources.feed import line_order, parse_feed, rejected_lines, valid_rows
 from tallycast.sources.population import answer_records, latest_population, population_rejects
 from tallycast.sources.reports import Reports
 from tallycast.storage.scratch import materialize
@@ -51,7 +51,7 @@ def ingest_feed(lines: DataFrame, output: str) -> tuple[Table, Table]:
     parsed = parse_feed(lines)
     rows, quarantine = in_parallel(
         lines.sparkSession,
-        lambda: append_new(Table(lines.sparkSession, f"{output}/feed_rows"), valid_rows(parsed), "line_id"),
+        lambda: append_new(Table(lines.sparkSession, f"{output}/feed_rows"), valid_rows(parsed), line_order()),
         lambda: quarantine_feed(parsed, output),
     )
     return rows, quarantine
@@ -59,4 +59,4 @@ def ingest_feed(lines: DataFrame, output: str) -> tuple[Table, Table]:
 
 def quarantine_feed(parsed: DataFrame, output: str) -> Table:
     """Add the rejected lines that ``feed_quarantine`` doesn't hold yet."""
-    return append_new(Table(parsed.sparkSession, f"{output}/feed_quarantine"), rejected_lines(parsed), "line_id")
+    return append_new(Table(parsed.sparkSession, f"{output}/feed_quarantine"), rejected_lines(parsed), line_order())

@@ -14,7 +14,7 @@ from tallycast.operators.latest import keep_latest
 from tallycast.operators.panel import Calendar, to_cells, with_differences
 from tallycast.operators.partitioning import for_region_join
 from tallycast.schema import REPORT_KEY, TARGETS
-from tallycast.sources.feed import valid_rows
+from tallycast.sources.feed import line_order, valid_rows
 from tallycast.sources.reports import region_names, region_rows, state_length
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
@@ -23,8 +23,8 @@ from tallycast.storage.upsert import month_of, touched_parts, upsert
 
 def feed_changes(parsed: DataFrame, ignored: DataFrame) -> DataFrame:
     """The last valid feed line for each region and day, stored because every merge reads it again."""
-    rows = region_rows(valid_rows(parsed), ignored).select(*REPORT_KEY, "line_id", state_length(), "fips", *TARGETS)
-    latest = keep_latest(rows, REPORT_KEY, "line_id")
+    rows = region_rows(valid_rows(parsed), ignored).select("*", state_length())
+    latest = keep_latest(rows, REPORT_KEY, line_order())
     return materialize(latest.select(*REPORT_KEY, *region_names(), "fips", *TARGETS), "feed-changes")
 
 
@@ -32,8 +32,8 @@ def merge_changes(history: Table, changes: DataFrame) -> DataFrame:
     """Merge ``feed_changes`` into a table from ``write_reports``, in one commit.
 
     Returns each change's key and ``action``: 'inserted', 'updated' or, if it equals the stored
-    row, 'confirmed'. Only months with real changes are rewritten, so a repeated merge writes
-    nothing. Rows from the feed have no ``report_id``.
+    row, 'confirmed'. Only real changes are written, so a repeated merge writes nothing.
+    Rows from the feed have no ``report_id``.
     """
     stored = history.read(touched_parts(changes, month_of("date")))
     fips = zero_padded(F.col("fips").cast("bigint"), history.properties["code_width"])
@@ -65,35 +65,35 @@ def refresh_panel(table: Table, changes: DataFrame) -> DataFrame:
     """Lay ``feed_changes`` over a stored panel, and return the cells that were 'added' or 'changed'.
 
     New regions and dates widen the panel, and a revised count also changes the next date's
-    difference. The result equals a full rebuild. Nothing is written if nothing differs.
+    difference. The result equals a full rebuild. Without a new date, only the feed's regions are
+    joined, and only those that differ are written.
     """
-    stored = table.read()
     old_calendar = [datetime.date.fromisoformat(day) for day in table.properties["calendar"]]
     calendar = sorted({*old_calendar, *(row.date for row in changes.select("date").distinct().collect())})
-    both = _old_and_new(stored, old_calendar, changes, calendar)
-    touched = both
-    if calendar == old_calendar:
-        touched = both.where(" OR ".join(f"{target} IS DISTINCT FROM old_{target}" for target in TARGETS))
-    if calendar != old_calendar or not touched.isEmpty():
+    widens = calendar != old_calendar
+    stored = for_region_join(table.read()) if widens else table.read().join(changes, "geoid", "left_semi")
+    fed = changes.fillna(0, TARGETS).groupBy("geoid").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", F.struct(*TARGETS)))).alias("feed")
+    )
+    both = _old_and_new(materialize(stored.join(fed, "geoid", "full"), "fed-panel"), old_calendar, calendar)
+    if widens:
         table.replace(both.select("geoid", *TARGETS), calendar=[str(day) for day in calendar])
-    return _changed_cells(touched)
+    else:
+        both = both.where(" OR ".join(f"{target} IS DISTINCT FROM old_{target}" for target in TARGETS))
+        upsert(table, both.select("geoid", *TARGETS), ["geoid"])
+    return _changed_cells(both)
 
 
-def _old_and_new(stored: DataFrame, old_calendar: Calendar, changes: DataFrame, calendar: Calendar) -> DataFrame:
+def _old_and_new(joined: DataFrame, old_calendar: Calendar, calendar: Calendar) -> DataFrame:
     """Per region, the refreshed arrays, the stored ones (``old_*``) and each date's index in those, or -1."""
     old_index = {day: index for index, day in enumerate(old_calendar)}
     old_indexes = array_literal((old_index.get(day, -1) for day in calendar), "int")
-    fed = changes.fillna(0, TARGETS).groupBy("geoid").agg(
-        F.map_from_entries(F.collect_list(F.struct("date", F.struct(*TARGETS)))).alias("feed")
-    )
     refreshed = {
         name: F.expr(f"zip_with(dates, old_indexes, (day, i) -> coalesce(feed[day].{name}, get(old_{name}, i), 0))")
         for name in TARGETS
     }
     return (
-        for_region_join(stored)
-        .withColumnsRenamed({target: f"old_{target}" for target in TARGETS})
-        .join(fed, "geoid", "full")
+        joined.withColumnsRenamed({target: f"old_{target}" for target in TARGETS})
         .withColumns({"dates": array_literal(calendar, "date"), "old_indexes": old_indexes})
         .withColumns(refreshed)
     )

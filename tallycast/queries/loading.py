@@ -24,7 +24,7 @@ def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     lines go to two tables, and a second run adds to neither.
     """
     rows, quarantine = loading.ingest_feed(Inputs(spark, folder)["feed_lines"], job_output(spark))
-    return rows.read().unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
+    return rows.read().unionByName(quarantine.read().drop("line"), allowMissingColumns=True).drop("file_time")
 
 
 def load_county_reports(spark: SparkSession, folder: str) -> DataFrame:

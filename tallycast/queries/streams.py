@@ -19,7 +19,7 @@ def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Rejected lines are quarantined once and never displace a valid one.
     """
-    return feed_reports(*_replayed(spark, folder, "feed_lines"), job_output(spark)).catch_up().read()
+    return feed_reports(*_replayed(spark, folder, "feed_lines"), job_output(spark)).catch_up().read().drop("file_time")
 
 
 def stream_latest_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.expressions import computed_once
-from tallycast.operators.ranking import numbered
 
 
 class FeedField(NamedTuple):
@@ -57,24 +56,42 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows that ``parse_feed`` accepted."""
-    return parsed.where("reason IS NULL").select("line_id", "file_name", *FEED_COLUMNS)
+    return parsed.where("reason IS NULL").select(*_origin(parsed), *FEED_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that ``parse_feed`` refused, with their text and reason."""
-    return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "line", "reason")
+    return parsed.where("reason IS NOT NULL").select(*_origin(parsed), "line", "reason")
+
+
+def line_order() -> Column:
+    """What identifies a line, and orders it among all others whenever and in whichever batch it is read.
+
+    Lines of a table go by their id. Landed lines follow, by their file's time and name and their place in it.
+    """
+    return F.expr("struct(file_time, if(file_time IS NULL, NULL, file_name) AS landed_file, line_id)")
 
 
 def landed_lines(text_files: DataFrame) -> DataFrame:
-    """``file_name``, ``line`` and where its block starts, from a text scan or stream of landed files."""
-    return text_files.selectExpr("_metadata.file_name", "_metadata.file_block_start AS block", "value AS line")
+    """Each ``line`` with its file and where its block starts, from a text scan or stream of landed files."""
+    file = "_metadata.file_name", "_metadata.file_modification_time AS file_time"
+    return text_files.selectExpr(*file, "_metadata.file_block_start AS block", "value AS line")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give ``landed_lines`` their number within their file, from 1, as ``line_id``. Blocks are numbered apart."""
+    block = ["file_name", "file_time", "block"]
+    before = F.sum("count").over(Window.partitionBy(*block[:2]).orderBy("block")) - F.col("count")
+    offsets = lines.groupBy(*block).count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("place"))
+    placed = lines.withColumn("place", F.monotonically_increasing_id()).withColumn("within", within)
+    return placed.join(offsets, block).selectExpr("before + within AS line_id", "file_name", "file_time", "line")
 
 
-def number_lines(lines: DataFrame, after: int) -> DataFrame:
-    """Give ``landed_lines`` a ``line_id`` above ``after``, by file name and then by place in the file."""
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    in_order = numbered(placed, "line_no", ["file_name", "block", "place"])
-    return in_order.selectExpr(f"line_no + {after} AS line_id", "file_name", "line")
+def _origin(lines: DataFrame) -> list[Column | str]:
+    """Where a line comes from. Only landed files have a time."""
+    file_time = "file_time" if "file_time" in lines.columns else F.expr("timestamp(NULL) AS file_time")
+    return ["line_id", "file_name", file_time]
 
 
 def _fields(line: Column) -> Column:

@@ -21,6 +21,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._path, name))
         try:

@@ -7,19 +7,25 @@ commit file, which lists the folder of every named part::
     data/<id>/part=2022-07/*.parquet
     _commits/00000002.json
 
+A few changed rows needn't rewrite their parts. They can be added as a patch, which readers lay over
+the parts by key until a later rewrite takes it in.
+
 Nothing is ever deleted, so readers are not disturbed. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.storage.folder import Folder
@@ -27,6 +33,8 @@ from tallycast.storage.folder import Folder
 log = logging.getLogger(__name__)
 
 WHOLE = "all"
+MAX_PATCHED_SHARE = 0.125
+MAX_SMALL_PIECES = 16
 _PART_COLUMN = "part"
 
 
@@ -41,9 +49,9 @@ class Table:
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
-        latest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        self._state = json.loads(self._commits.read_text(latest)) if latest else {"parts": {}, "properties": {}}
+        self.version = self._latest_version()
+        stored = json.loads(self._commits.read_text(_commit_name(self.version))) if self.exists else {}
+        self._state = {"parts": {}, "patches": [], "properties": {}} | stored
 
     @property
     def exists(self) -> bool:
@@ -61,13 +69,27 @@ class Table:
         return dict(self._state["properties"])
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of the named parts. Other parts aren't opened."""
-        if not self.exists:
-            raise MissingTableError(f"No complete table at {self.path}")
-        stored = self._state["parts"]
-        wanted = self.parts if parts is None else sorted(stored.keys() & set(parts))
-        reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
-        return reader.option("recursiveFileLookup", True).parquet(*(f"{self.path}/{stored[name]}" for name in wanted))
+        """The table's rows, or only those of the named parts and of the patches. Other parts aren't opened."""
+        rows = self._open(self._folders(parts))
+        if not self._state["patches"]:
+            return rows
+        patched = self.patched_rows()
+        return rows.join(patched, self.properties["patch_key"], "left_anti").select(*rows.columns).unionByName(patched)
+
+    def patched_rows(self) -> DataFrame:
+        """For each key in any patch, the rows of the newest patch that has it."""
+        patches = self._state["patches"]
+        if len(patches) < 2:
+            return self._open(patches)
+        numbered = (self._open([folder]).withColumn("_patch", F.lit(number)) for number, folder in enumerate(patches))
+        is_newest = F.col("_patch") == F.max("_patch").over(Window.partitionBy(*self.properties["patch_key"]))
+        return reduce(DataFrame.union, numbered).withColumn("_patch", is_newest).where("_patch").drop("_patch")
+
+    def patch_suffices(self, n_changes: int, parts: Iterable[str]) -> bool:
+        """Whether so many changes, with all earlier patches, are still few beside the parts that they fall into."""
+        reached, patches = self._folders(parts), self._state["patches"]
+        n_patched = n_changes + (self._open(patches).count() if patches else 0)
+        return bool(reached) and n_patched <= MAX_PATCHED_SHARE * self._open(reached).count()
 
     def create_if_missing(self, schema: StructType | str) -> Table:
         """Start the table without rows, unless it exists."""
@@ -77,15 +99,29 @@ class Table:
 
     def replace(self, rows: DataFrame, part: Column | str = WHOLE, **properties: Any) -> Table:
         """Make ``rows`` the table's whole content."""
-        return self.commit(self.stage(rows, part), rows.schema, drop=self.parts, **properties)
+        return self.commit(self.stage(rows, part), rows.schema, drop=self.parts, patches=[], **properties)
 
     def replace_parts(self, rows: DataFrame, part: Column | str, drop: Iterable[str] = (), **properties: Any) -> Table:
-        """Replace the parts that ``rows`` fall into, leave out those in ``drop`` and keep the rest."""
-        return self.commit(self.stage(rows, part), rows.schema, drop=drop, **properties)
+        """Replace the parts that ``rows`` fall into, leave out those in ``drop`` and keep the rest.
 
-    def append(self, rows: DataFrame) -> Table:
-        """Add ``rows`` as a new part."""
-        return self.replace_parts(rows, f"added-{self.version + 1:08d}")
+        Patches end here, so ``rows`` must include their rows, as ``read`` gives them.
+        """
+        return self.commit(self.stage(rows, part), rows.schema, drop=drop, patches=[], **properties)
+
+    def patch(self, rows: DataFrame, key: Sequence[str]) -> Table:
+        """Let ``rows`` take the place of those with their keys. Many small patches are merged into one."""
+        patches = self._state["patches"]
+        if len(patches) >= MAX_SMALL_PIECES:
+            patches = [self.stage(self.patched_rows(), WHOLE)[WHOLE]]
+        return self.commit({}, self._schema, patches=[*patches, self.stage(rows, WHOLE)[WHOLE]], patch_key=list(key))
+
+    def append(self, rows: DataFrame, **properties: Any) -> Table:
+        """Add ``rows``, if there are any, as a new part. Many added parts are merged into one, once."""
+        added = [name for name in self.parts if name.startswith("added-")]
+        if len(added) < MAX_SMALL_PIECES:
+            return self.replace_parts(rows, F.lit(f"added-{self.version + 1:08d}"), **properties)
+        merged = self.read(added).unionByName(rows)
+        return self.replace_parts(merged, f"merged-{self.version + 1:08d}", drop=added, **properties)
 
     def stage(self, rows: DataFrame, part: Column | str) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet and return the folder of each part.
@@ -101,7 +137,12 @@ class Table:
         return {unquote(written.partition("=")[2]): written for written in self._subfolders(folder)}
 
     def commit(
-        self, staged: Mapping[str, str], schema: StructType, drop: Iterable[str] = (), **properties: Any
+        self,
+        staged: Mapping[str, str],
+        schema: StructType,
+        drop: Iterable[str] = (),
+        patches: list[str] | None = None,
+        **properties: Any,
     ) -> Table:
         """Publish staged parts and ``properties`` in one step. Fails if another writer came first."""
         dropped = {*drop, *staged}
@@ -109,17 +150,18 @@ class Table:
         state = {
             "schema": schema.jsonValue(),
             "parts": {**kept, **staged},
+            "patches": self._state["patches"] if patches is None else patches,
             "properties": {**self.properties, **properties},
         }
         text = json.dumps(state, indent=1)
-        self._commits.create_text(f"{self.version + 1:08d}.json", text)
+        self._commits.create_text(_commit_name(self.version + 1), text)
         self.version, self._state = self.version + 1, json.loads(text)
         log.info("%s is at version %d: %d parts written, %d kept", self.path, self.version, len(staged), len(kept))
         return self
 
     def unused_folders(self) -> list[str]:
         """Data folders of replaced or unfinished writes, for a retention job to remove."""
-        used = set(self._state["parts"].values())
+        used = {*self._folders(None), *self._state["patches"]}
         partly_used = {folder.rpartition("/")[0] for folder in used}
         unused = []
         for write in self._subfolders("data"):
@@ -127,6 +169,31 @@ class Table:
             unused += [f"{self.path}/{folder}" for folder in folders if folder not in used]
         return unused
 
+    @property
+    def _schema(self) -> StructType:
+        if not self.exists:
+            raise MissingTableError(f"No complete table at {self.path}")
+        return StructType.fromJson(self._state["schema"])
+
+    def _folders(self, parts: Iterable[str] | None) -> list[str]:
+        stored = self._state["parts"]
+        return [stored[name] for name in sorted(stored if parts is None else stored.keys() & set(parts))]
+
+    def _open(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection instead of listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _subfolders(self, folder: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
@@ -135,3 +202,7 @@ class Table:
 def write_table(rows: DataFrame, path: str, part: Column | str = WHOLE, **properties: Any) -> Table:
     """Replace the table at ``path`` by ``rows``."""
     return Table(rows.sparkSession, path).replace(rows, part, **properties)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:08d}.json"

@@ -1,4 +1,4 @@
-"""Merge changed rows into a table, rewriting only the parts that they fall into."""
+"""Merge changed rows into a table, at a cost that follows their number."""
 
 from __future__ import annotations
 
@@ -24,27 +24,44 @@ def touched_parts(rows: DataFrame, part: Column | str) -> list[str]:
 
 
 def upsert(
-    table: Table, changes: DataFrame, keys: Sequence[str], part: Column | str = WHOLE, version: str | None = None
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    part: Column | str = WHOLE,
+    version: Column | str | None = None,
 ) -> list[str]:
     """Insert or replace rows by key in one commit, and return the parts that were rewritten.
 
     With ``version``, the highest version of a key stands, wherever it comes from. Without it, the
-    changes replace all stored rows of their keys. ``part`` must follow from the keys. Repeating
-    an upsert leaves the same rows.
+    changes replace all stored rows of their keys. ``part`` must follow from the keys. Few changes
+    become a patch and rewrite nothing. Repeating an upsert leaves the same rows.
     """
-    parts = touched_parts(changes, part)
-    if parts:
-        stored = table.read(parts)
-        if version:
-            merged = keep_latest(stored.unionByName(changes), keys, version)
-        else:
-            merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
-        table.replace_parts(merged.select(*stored.columns), part)
+    counts = dict(changes.groupBy(F.lit(part).cast("string")).count().collect())
+    if not counts:
+        return []
+    parts = sorted({*counts, *touched_parts(table.patched_rows(), part)})
+    stored, keys = table.read(parts), list(keys)
+    if table.patch_suffices(sum(counts.values()), parts):
+        if version is not None:
+            changes = keep_latest(stored.join(changes, keys, "left_semi").unionByName(changes), keys, version)
+        table.patch(changes, keys)
+        return []
+    if version is None:
+        merged = stored.join(changes, keys, "left_anti").unionByName(changes)
+    else:
+        merged = keep_latest(stored.unionByName(changes), keys, version)
+    table.replace_parts(merged.select(*stored.columns), part)
     return parts
 
 
-def append_new(table: Table, rows: DataFrame, key: str) -> Table:
+def append_new(table: Table, rows: DataFrame, key: Column | str) -> Table:
     """Add the rows whose ``key`` the table doesn't hold yet."""
     if table.parts:
-        rows = rows.join(table.read(), key, "left_anti").select(*rows.columns)
+        keyed = rows.select("*", key).toDF(*rows.columns, "_key")
+        rows = keyed.join(table.read().select(key).toDF("_key"), "_key", "left_anti").drop("_key")
     return table.append(rows)
+
+
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> Table:
+    """Add a batch of the table's stream without reading the table, unless it is the batch last added."""
+    return table if table.properties.get("batch_id") == batch_id else table.append(rows, batch_id=batch_id)

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arithmetic import growth_percent, not_below_zero, per_unit
+from tallycast.operators.latest import keep_latest
 from tallycast.schema import REPORT_KEY, TARGETS
 from tallycast.sources.reports import publication_delay, region_names, region_rows, state_length
 from tallycast.storage.scratch import cached
 from tallycast.storage.table import Table
-from tallycast.storage.upsert import month_of, upsert
+from tallycast.storage.upsert import month_of, touched_parts, upsert
 from tallycast.streaming.runner import TableStream
 from tallycast.streaming.timeline import Timeline, region_order
 
@@ -94,23 +95,32 @@ def state_totals(reports: DataFrame, ignored: DataFrame, output: str) -> TableSt
     """``state_totals``: the standing reports summed per state and day, and how many came late.
 
     A revision must replace the count it revises, so the standing reports are kept in
-    ``state_totals_reports`` and the months that a batch touches are summed again.
+    ``state_totals_reports``. A batch adds the reports that now stand and subtracts those that stood.
     """
     is_late = (publication_delay() > 1).alias("is_late")
     rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", state_length(), *TARGETS, is_late)
 
-    def update(totals: Table, batch: DataFrame, _batch_id: int) -> None:
+    def update(totals: Table, batch: DataFrame, batch_id: int) -> None:
         standing = Table(batch.sparkSession, f"{totals.path}_reports").create_if_missing(batch.schema)
-        months = upsert(standing, batch, REPORT_KEY, month_of("date"), version="report_id")
-        state, _county = region_names()
-        sums = (F.expr(f"coalesce(sum({target}), 0) AS {target}") for target in TARGETS)
-        per_day = standing.read(months).groupBy(state, "date")
-        summed = per_day.agg(F.expr("count(*) AS n_regions"), *sums, F.expr("count_if(is_late) AS n_late"))
-        totals.replace_parts(summed, month_of("date"))
+        months = touched_parts(batch, month_of("date"))
+        before = standing.read(months).join(batch, REPORT_KEY, "left_semi")
+        with cached(keep_latest(before.unionByName(batch), REPORT_KEY, "report_id")) as after:
+            # The sums are committed first and name their batch, so a repeated batch isn't added twice.
+            if totals.properties.get("batch_id") != batch_id:
+                terms = totals.read(months).union(_contributions(after, 1)).union(_contributions(before, -1))
+                sums = terms.groupBy("state", "date").agg(*(F.sum(name).alias(name) for name in terms.columns[2:]))
+                totals.replace_parts(sums.where("n_regions > 0"), month_of("date"), batch_id=batch_id)
+            upsert(standing, after, REPORT_KEY, month_of("date"))
 
     return TableStream(rows, f"{output}/state_totals", STATE_TOTALS_SCHEMA, update)
 
 
+def _contributions(reports: DataFrame, sign: int) -> DataFrame:
+    state, _county = region_names()
+    terms = [F.lit(1), *map(F.col, TARGETS), F.col("is_late").cast("int")]
+    return reports.select(state, "date", *(sign * F.zeroifnull(term) for term in terms))
+
+
 def _replace_regions(table: Table, updated: DataFrame, _batch_id: int) -> None:
     # The upsert reads its changes twice, but the state store must run only once per batch.
     with cached(updated):

@@ -4,44 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.plans.loading import ingest_feed
 from tallycast.schema import REPORT_KEY
 from tallycast.session import in_parallel
-from tallycast.sources.feed import landed_lines, number_lines, parse_feed, rejected_lines, valid_rows
+from tallycast.sources.feed import landed_lines, line_order, number_lines, parse_feed, rejected_lines, valid_rows
 from tallycast.sources.reports import region_rows
 from tallycast.storage.scratch import cached
 from tallycast.storage.table import Table
-from tallycast.storage.upsert import append_new, month_of, upsert
-from tallycast.streaming.runner import TableStream
+from tallycast.storage.upsert import append_batch, month_of, upsert
+from tallycast.streaming.runner import TableStream, file_stream
 
-FEED_ROWS_SCHEMA = (
-    "line_id bigint, file_name string, date date, county string, state string, fips double, cases bigint, deaths bigint"
-)
-FEED_REPORTS_SCHEMA = (
-    "geoid string, date date, line_id bigint, file_name string, fips double, cases bigint, deaths bigint"
-)
-
-# Lines without an id are numbered from their batch's id times this, so later batches win.
-_IDS_PER_BATCH = 10**12
+_ORIGIN = "line_id bigint, file_name string, file_time timestamp"
+_COUNTS = "fips double, cases bigint, deaths bigint"
+FEED_ROWS_SCHEMA = f"{_ORIGIN}, date date, county string, state string, {_COUNTS}"
+FEED_REPORTS_SCHEMA = f"geoid string, date date, {_ORIGIN}, {_COUNTS}"
 
 
 def watch_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of lines in the CSV files that land in ``folder``. A landed file must not change."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return landed_lines(spark.readStream.options(**limit).text(folder))
+    """The stream of lines in the CSV files that land in ``folder``, however old. A landed file must not change."""
+    return landed_lines(file_stream(spark, files_per_batch).text(folder))
 
 
 def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> Table:
-    """``ingest_feed`` for the CSV files that landed since the last run. Earlier files aren't opened again."""
+    """``plans.loading.ingest_feed`` for the CSV files that landed since the last run. No other file is opened."""
 
-    def update(_rows: Table, batch: DataFrame, batch_id: int) -> None:
-        ingest_feed(_with_line_ids(batch, batch_id), output)
+    def update(rows: Table, batch: DataFrame, batch_id: int) -> None:
+        quarantine = Table(batch.sparkSession, f"{output}/feed_quarantine")
+        with cached(_parsed(batch)) as parsed:
+            append_batch(rows, valid_rows(parsed), batch_id)
+            append_batch(quarantine, rejected_lines(parsed), batch_id)
 
     return TableStream(watch_landing_folder(spark, landing), f"{output}/feed_rows", FEED_ROWS_SCHEMA, update).catch_up()
 
 
 def feed_reports(lines: DataFrame, ignored: DataFrame, output: str) -> TableStream:
-    """``feed_reports``: the valid line with the highest ``line_id`` per region and day.
+    """``feed_reports``: per region and day, the valid line that is last by ``line_order``.
 
     ``lines`` is a stream of feed lines, or the result of ``watch_landing_folder``. Every rejected
     line goes to ``feed_reports_quarantine`` once.
@@ -49,17 +45,16 @@ def feed_reports(lines: DataFrame, ignored: DataFrame, output: str) -> TableStre
 
     def update(table: Table, batch: DataFrame, batch_id: int) -> None:
         quarantine = Table(batch.sparkSession, f"{table.path}_quarantine")
-        with cached(parse_feed(_with_line_ids(batch, batch_id))) as parsed:
+        with cached(_parsed(batch)) as parsed:
             changes = region_rows(valid_rows(parsed), ignored).drop("state", "county")
             in_parallel(
                 batch.sparkSession,
-                lambda: upsert(table, changes, REPORT_KEY, month_of("date"), version="line_id"),
-                lambda: append_new(quarantine, rejected_lines(parsed), "line_id"),
+                lambda: upsert(table, changes, REPORT_KEY, month_of("date"), version=line_order()),
+                lambda: append_batch(quarantine, rejected_lines(parsed), batch_id),
             )
 
     return TableStream(lines, f"{output}/feed_reports", FEED_REPORTS_SCHEMA, update)
 
 
-def _with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
-    """A repeated batch has the same files, so its lines get the same ids again."""
-    return batch if "line_id" in batch.columns else number_lines(batch, after=batch_id * _IDS_PER_BATCH)
+def _parsed(batch: DataFrame) -> DataFrame:
+    return parse_feed(batch if "line_id" in batch.columns else number_lines(batch))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallycast.operators.partitioning import task_count
@@ -16,6 +16,7 @@ from tallycast.storage.scratch import scratch_path
 from tallycast.storage.table import Table
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ANY_AGE = f"{2**62}ms"
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,17 @@ class TableStream:
         return Table(self.rows.sparkSession, self.path)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every landed file. By default Spark skips those a week older than the newest."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **limit)
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The stream of Parquet files that land in ``folder``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:

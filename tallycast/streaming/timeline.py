@@ -4,10 +4,14 @@ A late or revised report changes its own row and the next one, and needs the one
 may be arbitrarily old. The table is therefore split by the month of each row's *successor*, with
 the newest row of every region in a part of its own. All rows that a batch needs or changes then lie
 in the parts from the batch's earliest month on; older parts are neither read nor written.
+
+A small batch shuffles only its own regions' rows and writes those that change as a patch. Parts are
+rewritten when a batch, with the patches before it, is a fair share of them.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.operators.latest import thin_crowded_regions
-from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region
+from tallycast.operators.partitioning import CROWDED_ROWS, REGION_CLUSTER, cluster_by_region
 from tallycast.schema import REPORT_KEY
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import month_of
 
 SUCCESSOR = "next_period"
 NEWEST_PART = 999_999
+MAX_BROADCAST_REGIONS = 100_000
 
 
 def region_order(*order: str) -> WindowSpec:
@@ -42,21 +47,41 @@ class Timeline:
 
     def update(self, table: Table, reports: DataFrame, _batch_id: int) -> None:
         """Merge a batch of reports into the table."""
-        (first_month,) = reports.select(month_of(F.min(self.period))).first()
-        if first_month is None:
+        n_reports, first = reports.select(F.count("*"), F.min(self.period)).first()
+        if not n_reports:
             return
-        parts = [part for part in table.parts if int(part) >= first_month]
-        arrived = thin_crowded_regions(reports, REPORT_KEY, "report_id")
-        rows = self._standing(table.read(parts).unionByName(arrived, allowMissingColumns=True))
+        arrived = reports if n_reports < CROWDED_ROWS else thin_crowded_regions(reports, REPORT_KEY, "report_id")
+        (first_patched,) = table.patched_rows().select(F.min(self.period)).first()
+        since = min(first, first_patched or first).replace(day=1)
+        parts = _parts_from(table, since)
+        if table.patch_suffices(n_reports, parts):
+            starts = reports.groupBy("geoid").agg(F.min(self.period).alias("_since"))
+            starts = F.broadcast(starts) if n_reports <= MAX_BROADCAST_REGIONS else starts
+            stored = table.read(_parts_from(table, first)).join(starts, "geoid")
+            needed = stored.where(f"coalesce({SUCCESSOR} >= _since, true)")
+            rows = self._merged(needed.withColumn("_before", self._outcome()), arrived, F.col("_since"))
+            changed = rows.where(~self._outcome().eqNullSafe(F.col("_before")))
+            table.patch(changed.drop("_since", "_before"), ["geoid", self.period])
+        else:
+            rows = self._merged(table.read(parts), arrived, F.lit(since))
+            table.replace_parts(rows, F.coalesce(month_of(SUCCESSOR), F.lit(NEWEST_PART)), drop=parts)
+
+    def _merged(self, stored: DataFrame, arrived: DataFrame, since: Column) -> DataFrame:
+        rows = self._standing(stored.unionByName(arrived, allowMissingColumns=True))
         # Earlier rows were only read as predecessors. Their own predecessors weren't, so they stay as stored.
-        is_settled = month_of(self.period) < first_month
         for name, value in self.derived.items():
-            rows = rows.withColumn(name, F.when(is_settled, F.col(name)).otherwise(value))
-        successor = F.lead(self.period).over(region_order(self.period))
-        rows = rows.withColumn(SUCCESSOR, successor).drop("region_hash")
-        table.replace_parts(rows, F.coalesce(month_of(SUCCESSOR), F.lit(NEWEST_PART)), drop=parts)
+            rows = rows.withColumn(name, F.when(F.col(self.period) < since, F.col(name)).otherwise(value))
+        return rows.withColumn(SUCCESSOR, F.lead(self.period).over(region_order(self.period))).drop("region_hash")
+
+    def _outcome(self) -> Column:
+        """All that a neighbour's arrival can change in a row."""
+        return F.struct(*self.derived, SUCCESSOR)
 
     def _standing(self, rows: DataFrame) -> DataFrame:
         next_period = F.lead(self.period).over(region_order(self.period, *self.version))
         marked = cluster_by_region(rows).withColumn("_superseded", next_period.eqNullSafe(F.col(self.period)))
         return marked.where("NOT _superseded").drop("_superseded")
+
+
+def _parts_from(table: Table, day: datetime.date) -> list[str]:
+    return [part for part in table.parts if int(part) >= day.year * 100 + day.month]

@@ -65,6 +65,25 @@ def test_upsert_rewrites_only_the_touched_parts(rows, output, version, winner):
     assert table.read(["b"]).inputFiles() == untouched
 
 
+def test_few_changes_become_patches_until_a_rewrite_takes_them_in(spark, rows, output, monkeypatch):
+    monkeypatch.setattr("tallycast.storage.table.MAX_SMALL_PIECES", 2)
+    expected = {(group, key): 5 for group in "ab" for key in range(40)}
+    table = write_table(rows(*((*key, version) for key, version in expected.items())), output, F.col("group"))
+    batches = [[("a", 1, 6)], [("a", 1, 7)], [("a", 1, 2)], [("a", 99, 1)], [("b", key, 8) for key in range(30)]]
+    for batch in batches:
+        rewritten = upsert(table, rows(*batch), ["group", "key"], F.col("group"), "version")
+        expected |= {(group, key): max(new, expected.get((group, key), 0)) for group, key, new in batch}
+        assert rewritten == ([] if len(batch) == 1 else ["a", "b"])
+        assert sorted(Table(spark, output).read().collect()) == sorted((*key, new) for key, new in expected.items())
+    assert table.patched_rows().isEmpty()
+
+
+def test_appends_add_no_empty_parts_and_merge_small_ones(spark, rows, output, monkeypatch):
+    monkeypatch.setattr("tallycast.storage.table.MAX_SMALL_PIECES", 2)
+    counts = [len(Table(spark, output).append(rows(*[("a", 1, 1)] * n)).parts) for n in (0, 1, 1, 1, 1)]
+    assert (counts, Table(spark, output).read().count()) == ([0, 1, 2, 1, 2], 4)
+
+
 def test_append_new_skips_known_keys(spark, rows, output):
     table = append_new(Table(spark, output), rows(("a", 1, 1)), "key")
     append_new(table, rows(("b", 1, 2), ("b", 2, 2)), "key")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from tallycast.schema import SCHEMAS
 from tallycast.sources.feed import FEED_HEADER
 from tallycast.storage.table import Table
 from tallycast.streaming import county
-from tallycast.streaming.feed import feed_reports
+from tallycast.streaming.feed import feed_reports, ingest_landing_folder, watch_landing_folder
 from tallycast.streaming.runner import SHUFFLE_PARTITIONS, replay, watch_parquet
 from tests.support import assert_same_rows, day
 
@@ -110,3 +113,60 @@ def test_later_csv_files_win_in_a_watched_landing_folder(spark, awkward_folder,
         cli.main(["stream", "feed", *options])
     assert Table(spark, f"{output}/feed_reports").read().select("file_name", "cases").collect() == [("a.csv", 2)]
     assert Table(spark, f"{output}/feed_reports_quarantine").read().count() == 2
+
+
+def test_files_that_land_with_an_old_timestamp_are_read(spark, awkward, tmp_path, output):
+    (texts := tmp_path / "csv").mkdir()
+    tables, ignored = tmp_path / "parquet", awkward["ignored_territories"]
+    for number, days_old in enumerate([0, 30]):
+        earlier = {*texts.iterdir(), *tables.glob("*")}
+        (texts / f"{number}.csv").write_text(f"{day(number)},x,y,,1,")
+        report = [(number, day(number), "x", "y", None, 1, None, None)]
+        spark.createDataFrame(report, SCHEMAS["county_reports"]).write.parquet(str(tables), mode="append")
+        for path in {*texts.iterdir(), *tables.iterdir()} - earlier:
+            os.utime(path, (time.time() - days_old * 86_400,) * 2)
+        reports = watch_parquet(spark, str(tables), SCHEMAS["county_reports"])
+        assert county.daily_increments(reports, ignored, output).catch_up().read().count() == number + 1
+        assert ingest_landing_folder(spark, str(texts), output).read().count() == number + 1
+
+
+def test_landed_files_give_the_same_table_in_any_batches_and_leave_no_scratch(spark, awkward, tmp_path):
+    scratch, results = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(scratch.glob("*/*"))
+    for run, arrivals in enumerate([["ba"], ["b", "a"], ["a", "b"]]):
+        (landing := tmp_path / f"landing{run}").mkdir()
+        for names in arrivals:
+            for name in names:
+                (landing / name).write_text(f"{day(0)},x,y,,0,\n{day(0)},x,y,,{ord(name)},\n")
+                os.utime(landing / name, (2_000 if name == "a" else 1_000,) * 2)
+            lines = watch_landing_folder(spark, str(landing))
+            table = feed_reports(lines, awkward["ignored_territories"], f"{landing}-output").catch_up()
+        results += table.read().select("file_name", "line_id", "cases").collect()
+        assert Table(spark, f"{table.path}_quarantine").parts == []
+    assert results == [("a", 2, ord("a"))] * 3
+    assert set(scratch.glob("*/*")) == before
+
+
+@pytest.mark.parametrize(
+    ("job", "most_rows"),
+    [(county.daily_increments, 3), (county.weekly_growth, 3), (county.naive_forecast, 7), (county.state_totals, 32)],
+)
+def test_late_rows_write_a_few_rows_however_many_regions_there_are(spark, awkward, tmp_path, job, most_rows):
+    def history(*cells: tuple[int, int], bonus: int = 0) -> list[tuple]:
+        return [(bonus + 100 * n + at, day(at), str(n), "Ash", None, at * at + bonus, 0, None) for n, at in cells]
+
+    def arrive(rows: list[tuple], name: str):
+        spark.createDataFrame(rows, SCHEMAS["county_reports"]).write.parquet(f"{tmp_path}/landing", mode="append")
+        stream = watch_parquet(spark, f"{tmp_path}/landing", SCHEMAS["county_reports"])
+        return job(stream, awkward["ignored_territories"], f"{tmp_path}/{name}").catch_up().read()
+
+    def rows_written() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("stepwise/*/data/**/*.parquet"))
+
+    arrive(history(*((n, at) for n in range(200) for at in range(60) if at != 13)), "stepwise")
+    for late in (history((7, 13)), history((7, 20), bonus=10**6)):
+        before, patched = rows_written(), arrive(late, "stepwise")
+        assert rows_written() - before <= most_rows
+    assert_same_rows(patched, arrive([], "at once"))
+    rewritten = arrive(history(*((n, at) for n in range(200) for at in range(60, 80))), "stepwise")
+    assert_same_rows(rewritten, arrive([], "all at once"))
