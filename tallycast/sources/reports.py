@@ -19,6 +19,7 @@ from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region,
 from tallycast.operators.ranking import numbered
 from tallycast.schema import REPORT_KEY, SCHEMAS, TARGETS
 from tallycast.session import in_parallel
+from tallycast.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ IDENTITY_FIELDS = ("state_length", "code")
 MAX_LISTED_TERRITORIES = 1_000
 
 _SECONDS_PER_DAY = 86_400
+_LAST_REPORT_ID = 2**63 - 1
 _CODE = "CASE WHEN fips BETWEEN 0 AND 1e15 THEN CAST(rint(fips) AS bigint) END"
 _LAST_OF_EACH_DATE = "filter(reports, (report, i) -> report.date IS DISTINCT FROM get(reports, i + 1).date)"
 
@@ -54,13 +56,15 @@ class Reports:
     """A loaded history of one level, 'county' or 'state'.
 
     ``keyed`` has the rows that belong to a region, superseded ones included, but never an
-    outsized number for one region. ``unkeyed`` has the rows that lack a name.
+    outsized number for one region. ``unkeyed`` has the rows that lack a name. A stored history
+    brings the ``stored_code_width`` that it was padded to.
     """
 
     level: str
     keyed: DataFrame
     unkeyed: DataFrame
     overview: Overview
+    stored_code_width: int | None = None
 
     @property
     def calendar(self) -> tuple[datetime.date, ...]:
@@ -70,6 +74,8 @@ class Reports:
     @functools.cached_property
     def code_width(self) -> int:
         """The number of digits of the longest standing code."""
+        if self.stored_code_width:
+            return self.stored_code_width
         largest = self.overview.largest_code
         if len(str(largest)) > len(str(self.overview.standing_code)):
             # The longest codes are rare and may all have been revised away.
@@ -89,34 +95,56 @@ class Reports:
     def regions(self, targets: Sequence[str] = (), since: datetime.date | None = None) -> DataFrame:
         """One row per region with its latest names and its latest known code, ``own_fips``.
 
-        With ``targets``, the same pass also gives the arrays of ``histories``, from ``since`` on.
+        With ``targets``, it also has the arrays of ``histories``, from ``since`` on. Reports are
+        only shuffled if their counts are wanted.
         """
-        latest = {"state_length": last(F.col("reports.state_length")), "code": last(present(F.col("reports.code")))}
-        regions = self._standing([*IDENTITY_FIELDS, *targets]).withColumns(latest)
-        if since is not None:
-            regions = regions.withColumn("reports", F.filter("reports", lambda report: report["date"] >= since))
+        if not targets:
+            regions = self._latest_identities()
+        elif since is None:
+            regions = self._standing([*IDENTITY_FIELDS, *targets]).withColumns(_last_identity())
+        else:
+            recent = self._standing(targets, self.keyed.where(F.col("date") >= since))
+            regions = self._latest_identities().join(recent, "geoid", "left")
+            regions = regions.withColumn("reports", F.coalesce("reports", F.array()))
         own_fips = zero_padded(F.col("code"), self.code_width).alias("own_fips")
         return regions.select("geoid", *self._names(), own_fips, *(_history_arrays(targets) if targets else []))
 
+    def _latest_identities(self) -> DataFrame:
+        """Each region's ``IDENTITY_FIELDS``, from an aggregate that is reduced before its shuffle.
+
+        The newest report always stands. If it lacks a code, an earlier code counts only if no
+        revision removed it, so those few regions are looked at in full.
+        """
+        newest = F.max(F.struct("date", "report_id", *IDENTITY_FIELDS)).alias("newest")
+        by_region = self.keyed.withColumn("region_hash", F.xxhash64("geoid")).groupBy(*REGION_CLUSTER)
+        summed = by_region.agg(newest, F.count("code").alias("n_codes")).select("geoid", "newest.*", "n_codes")
+        latest = materialize(summed, "latest-reports")
+        unsure = materialize(latest.where("code IS NULL AND n_codes > 0").select("geoid"), "uncoded-regions")
+        in_full = self._standing(["code"], self.keyed.join(unsure, "geoid", "left_semi"))
+        earlier = in_full.select("geoid", _last_identity()["code"].alias("earlier"))
+        return latest.join(earlier, "geoid", "left").selectExpr("geoid", "state_length", "nvl(code, earlier) AS code")
+
     def _names(self) -> list[Column]:
         return region_names() if self.level == "county" else []
 
-    def _standing(self, fields: Sequence[str]) -> DataFrame:
+    def _standing(self, fields: Sequence[str], some: DataFrame | None = None) -> DataFrame:
         """Per region, the array ``reports`` with the highest ``report_id`` of each date, oldest first.
 
-        Only ``fields`` are read and shuffled beside the key.
+        Only ``fields`` are read and shuffled beside the key, of all ``keyed`` rows or of ``some``.
         """
         columns = ["date", "report_id", *fields]
-        tasks = task_count(self.keyed.sparkSession, self.overview.n_rows)
+        rows, tasks = some, None
+        if some is None:
+            rows, tasks = self.keyed, task_count(self.keyed.sparkSession, self.overview.n_rows)
         return (
-            cluster_by_region(self.keyed.select("geoid", *columns), tasks)
+            cluster_by_region(rows.select("geoid", *columns), tasks)
             .groupBy(*REGION_CLUSTER)
             .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("reports"))
             .selectExpr("geoid", f"{_LAST_OF_EACH_DATE} AS reports")
         )
 
 
-def load_reports(raw: DataFrame, ignored: DataFrame) -> Reports:
+def load_reports(raw: DataFrame, ignored: DataFrame, code_width: int | None = None) -> Reports:
     """Leave out territories, key each row by region and let the highest ``report_id`` stand.
 
     The history is shuffled once, by region. Two light scans beforehand find the calendar and any
@@ -128,7 +156,13 @@ def load_reports(raw: DataFrame, ignored: DataFrame) -> Reports:
         raw.sparkSession, lambda: _overview(keyed), lambda: thin_crowded_regions(keyed, REPORT_KEY, "report_id")
     )
     log.info("The %s history has %d rows on %d dates", level_of(raw), overview.n_rows, len(overview.calendar))
-    return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview)
+    return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview, code_width)
+
+
+def as_published(history: DataFrame) -> DataFrame:
+    """Stored standing reports in the layout of raw ones. Those from the feed count as the latest."""
+    report_id = F.coalesce("report_id", F.lit(_LAST_REPORT_ID))
+    return history.withColumns({"report_id": report_id, "fips": F.col("fips").cast("double")}).drop("geoid")
 
 
 def level_of(raw: DataFrame) -> str:
@@ -195,6 +229,10 @@ def _is_named(rows: DataFrame) -> Column:
     return F.expr("state IS NOT NULL AND county IS NOT NULL" if level_of(rows) == "county" else "state IS NOT NULL")
 
 
+def _last_identity() -> dict[str, Column]:
+    return {"state_length": last(F.col("reports.state_length")), "code": last(present(F.col("reports.code")))}
+
+
 def _history_arrays(targets: Sequence[str]) -> list[Column]:
     counts = (F.col(f"reports.{target}").alias(f"report_{target}") for target in targets)
     return [F.col("reports.date").alias("report_dates"), *counts]
