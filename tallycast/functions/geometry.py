@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallycast.functions.arithmetic import finite
+from tallycast.functions.expressions import bind
 from tallycast.functions.series import last, present, total
 
 
@@ -58,6 +61,51 @@ def signed_area(ring: Column) -> Column:
     return total(F.transform(ring_segments(ring), trapezoid))
 
 
+def is_usable(polygon: Column) -> Column:
+    """Whether the outer ring has three different points on the globe. Never null."""
+    return (F.array_size(F.array_distinct(F.filter(F.get(polygon, 0), on_globe))) >= 3).eqNullSafe(True)
+
+
+def tidy_ring(ring: Column) -> Column:
+    """The ring closed and counterclockwise, without impossible or repeated points."""
+
+    def closed(points: Column) -> Column:
+        corners = F.filter(points, lambda point, index: point != points[(index + 1) % F.size(points)])
+        return bind(corners, lambda kept: F.concat(kept, F.slice(kept, 1, 1)))
+
+    def counterclockwise(points: Column) -> Column:
+        return F.when(signed_area(points) < 0, F.reverse(points)).otherwise(points)
+
+    return bind(bind(F.filter(ring, on_globe), closed), counterclockwise)
+
+
+def extent_and_parts(polygons: Column) -> dict[str, Column]:
+    """The numbers of polygons and holes, the area in square degrees and the extreme coordinates of oriented rings."""
+    rings = F.flatten(polygons)
+    x, y = (F.flatten(rings)[axis] for axis in "xy")
+    return {
+        "n_polygons": F.zeroifnull(F.array_size(polygons)),
+        "n_holes": F.zeroifnull(F.array_size(rings) - F.array_size(polygons)),
+        "area": F.zeroifnull(total(F.transform(rings, signed_area))),
+        "west": F.array_min(x),
+        "south": F.array_min(y),
+        "east": F.array_max(x),
+        "north": F.array_max(y),
+    }
+
+
+def to_wkt(polygons: Column) -> Column:
+    """An array of polygons as the well-known text of a MULTIPOLYGON."""
+
+    def listed(items: Column, text: Callable[[Column], Column]) -> Column:
+        return F.concat(F.lit("("), F.array_join(F.transform(items, text), ", "), F.lit(")"))
+
+    def ring_text(ring: Column) -> Column:
+        return listed(ring, lambda point: F.concat_ws(" ", point["x"], point["y"]))
+
+    return F.concat(F.lit("MULTIPOLYGON "), listed(polygons, lambda polygon: listed(polygon, ring_text)))
+
+
 def to_geojson(polygons: Column) -> Column:
     """An array of polygons as the text of a GeoJSON MultiPolygon."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -20,3 +22,22 @@ def label_points(links: pa.Table) -> pa.Table:
         parent[high] = low
     unit = pa.repeat(links["unit_fips"][0], len(parent))
     return pa.table({"unit_fips": unit, "a": list(parent), "label": [root(point) for point in parent]})
+
+
+def contract_links(links: pa.Table, seed: int | None) -> pa.Table:
+    """Each ``node`` of the links ``a``-``b`` with its component's ``root``.
+
+    The root is the smallest node, or with a seed the first in a shuffled order that all tasks share.
+    """
+    nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    if seed is not None:
+        order = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+        nodes, ends = nodes[order], np.argsort(order)[ends]
+    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"node": nodes, "root": nodes[parent]})

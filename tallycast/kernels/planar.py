@@ -1,10 +1,11 @@
-"""Exact geometry on integer coordinates, for one strip of edges or one finished outline."""
+"""Exact geometry on integer coordinates, for one strip of edges or one connected piece of an outline."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +46,12 @@ def add_winding(edges: pa.Table) -> pa.Table:
     return edges.append_column("winding", pa.array(winding))
 
 
-def assemble_polygons(edges: list[tuple[int, int, int, int]]) -> list[list[list[Point]]]:
-    """Chain edges that have the interior on their left into polygons: an outer ring, then its holes."""
-    rings = list(_trace_rings(edges))
-    areas = [sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(ring, ring[1:], strict=False)) for ring in rings]
-    by_area = sorted(zip(areas, rings, strict=True))
-    polygons = [[ring] for area, ring in by_area if area > 0]
-    shells = [np.array(polygon[0]) for polygon in polygons]
-    boxes = np.array([(shell.min(axis=0), shell.max(axis=0)) for shell in shells])
-    for hole in (ring for area, ring in by_area if area < 0):
-        around = np.flatnonzero(((boxes[:, 0] <= hole[0]) & (boxes[:, 1] >= hole[0])).all(axis=1))
-        smallest = next(index for index in around if _encloses(shells[index], np.add(hole[0], hole[1])))
-        polygons[smallest].append(hole)
-    return polygons[::-1]
+def trace_piece(edges: pa.Table) -> pa.Table:
+    """Chain one piece's edges, which have the interior on their left, into rings. A hole's ``area`` is negative."""
+    rings = list(_trace_rings(list(zip(*(edges[name].to_pylist() for name in ENDS), strict=True))))
+    areas = [sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in pairwise(ring)) / 2 for ring in rings]
+    points = pa.array(rings, pa.list_(pa.struct({"x": pa.int64(), "y": pa.int64()})))
+    return pa.table({"unit_fips": pa.repeat(edges["unit_fips"][0], len(rings)), "ring": points, "area": areas})
 
 
 def _crossings(start: np.ndarray, end: np.ndarray) -> Iterator[np.ndarray]:
@@ -99,14 +93,6 @@ def _turn(a: Point, b: Point, c: Point) -> float:
     return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
 
 
-def _encloses(ring: np.ndarray, doubled_point: np.ndarray) -> bool:
-    """Whether an odd number of the ring's edges pass below a point, given doubled so that it stays whole."""
-    start, end = ring[:-1], ring[1:]
-    spans = (2 * start[:, 0] <= doubled_point[0]) != (2 * end[:, 0] <= doubled_point[0])
-    below = (_cross(end - start, doubled_point - 2 * start) > 0) == (end[:, 0] > start[:, 0])
-    return np.count_nonzero(spans & below) % 2 == 1
-
-
 def _pairs_in_range(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index pairs (i, j) with ``low[i] <= keys[j] <= high[i]``, a limited number at a time."""
     order = np.argsort(keys)

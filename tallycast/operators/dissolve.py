@@ -3,7 +3,8 @@
 Every ring becomes weighted edges, so that the summed weight below a point counts the counties that
 cover it. Shared borders cancel in an aggregation. The remaining edges are cut where they meet, and
 those with cover on one side only form the outline. Both steps work on narrow vertical strips, so a
-large unit spreads over many tasks; only its finished outline is gathered in one row.
+large unit spreads over many tasks. Each connected piece of the outline is then traced by itself, and
+only finished rings are gathered in the unit's row.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.geometry import on_globe, ring_segments, signed_area
-from tallycast.functions.series import total
-from tallycast.kernels.planar import ENDS, add_winding, assemble_polygons, find_nodes
+from tallycast.functions.geometry import extent_and_parts, on_globe, ring_segments, signed_area
+from tallycast.kernels.planar import ENDS, add_winding, find_nodes, trace_piece
+from tallycast.operators.components import connected_components
 from tallycast.operators.units import memberships
 from tallycast.storage.scratch import materialize
 
@@ -21,11 +22,12 @@ from tallycast.storage.scratch import materialize
 GRID = 10_000_000
 EDGES_PER_STRIP = 2_000
 
+_REVERSED = ENDS[2:] + ENDS[:2]
 _STRIP_SCHEMA = "unit_fips string, x1 long, y1 long, x2 long, y2 long, weight long, home long, strip long"
 
 
 def dissolve_units(shapes: DataFrame, units: DataFrame, edges_per_strip: int = EDGES_PER_STRIP) -> DataFrame:
-    """One row per unit with its ``polygons``, their number, holes and ``area`` in square degrees.
+    """One row per unit with its ``polygons``, and their ``extent_and_parts``.
 
     Each polygon is a counterclockwise outer ring followed by its clockwise holes, the largest
     polygon first. Open rings are closed and impossible points skipped. ``polygons`` is null for a
@@ -38,21 +40,13 @@ def dissolve_units(shapes: DataFrame, units: DataFrame, edges_per_strip: int = E
         F.expr("percentile_approx(x1, array(0.01, 0.99), 200) AS reach"),
     )
     layout = materialize(layout.where("strips > 1"), "unit-strips")
-    outline = _outline(_net_edges(_cut_at_nodes(edges, layout)), layout)
-
-    assemble = F.udf(assemble_polygons, "array<array<array<struct<x:long,y:long>>>>", useArrow=True)
-    on_grid = outline.groupBy("unit_fips").agg(assemble(F.collect_list("edge")).alias("polygons"))
+    outline = materialize(_outline(_net_edges(_cut_at_nodes(edges, layout)), layout), "unit-outlines")
+    on_grid = _polygons(materialize(_rings(outline), "unit-rings"), layout)
     to_degrees = f"ring -> transform(ring, p -> struct(p.x / {GRID} AS x, p.y / {GRID} AS y))"
     return (
         units.join(on_grid, "unit_fips", "left")
         .selectExpr("unit_fips", f"transform(polygons, rings -> transform(rings, {to_degrees})) AS polygons")
-        .withColumns(
-            {
-                "n_polygons": F.expr("coalesce(array_size(polygons), 0)"),
-                "n_holes": F.expr("coalesce(array_size(flatten(polygons)) - array_size(polygons), 0)"),
-                "area": F.zeroifnull(total(F.transform(F.flatten("polygons"), signed_area))),
-            }
-        )
+        .withColumns(extent_and_parts(F.col("polygons")))
     )
 
 
@@ -97,17 +91,48 @@ def _outline(edges: DataFrame, layout: DataFrame) -> DataFrame:
         _by_strip(edges, layout)
         .applyInArrow(add_winding, f"{_STRIP_SCHEMA}, winding long")
         .where("strip = home AND (winding = 0 OR winding + weight = 0)")
-        .selectExpr("unit_fips", "if(winding = 0, array(x1, y1, x2, y2), array(x2, y2, x1, y1)) AS edge")
+        .selectExpr("unit_fips", *(f"if(winding = 0, {a}, {b}) AS {a}" for a, b in zip(ENDS, _REVERSED, strict=True)))
     )
 
 
+def _rings(outline: DataFrame) -> DataFrame:
+    """Every ``ring`` with its signed ``area``, and its first edge as its ``name``."""
+    links = outline.selectExpr("*", "xxhash64(unit_fips, x1, y1) AS a", "xxhash64(unit_fips, x2, y2) AS b")
+    pieces = links.join(connected_components(links).toDF("a", "piece"), "a").groupBy("unit_fips", "piece")
+    rings = pieces.applyInArrow(trace_piece, "unit_fips string, ring array<struct<x:long,y:long>>, area double")
+    return rings.withColumn("name", F.slice("ring", 1, 2))
+
+
+def _polygons(rings: DataFrame, layout: DataFrame) -> DataFrame:
+    """Give each hole to the smallest outer ring that passes below it an odd number of times."""
+    sides = rings.where("area > 0").select("unit_fips", "name", "area", F.inline(ring_segments(F.col("ring"))))
+    ends = [f"{end}(start, end).{axis} AS {axis}{no}" for no, end in ((1, "least"), (2, "greatest")) for axis in "xy"]
+    edges = _in_strips(sides.selectExpr("unit_fips", "name AS shell", "area", *ends), layout)
+    # The middle of a hole's first edge, doubled so that it stays whole.
+    middles = (f"ring[0].{axis} + ring[1].{axis} AS {axis}" for axis in "xy")
+    holes = rings.where("area < 0").selectExpr("unit_fips", "name", *middles).join(layout, "unit_fips", "left")
+    is_below = "2 * x1 <= x AND x < 2 * x2 AND (x2 - x1) * 1BD * (y - 2 * y1) > (y2 - y1) * 1BD * (x - 2 * x1)"
+    below = holes.withColumn("strip", F.expr(_strip_of("shiftright(x, 1)"))).join(edges, ["unit_fips", "strip"])
+    around = below.where(is_below).groupBy("unit_fips", "name", "shell", "area").count().where("count % 2 = 1")
+    owners = around.groupBy("unit_fips", "name").agg(F.min_by("shell", "area").alias("shell"))
+
+    def largest_first(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("area", name)), asc=False)[name]
+
+    by_shell = rings.join(owners, ["unit_fips", "name"], "left").groupBy("unit_fips", F.coalesce("shell", "name"))
+    polygons = by_shell.agg(F.max("area").alias("area"), largest_first("ring").alias("polygon"))
+    return polygons.groupBy("unit_fips").agg(largest_first("polygon").alias("polygons"))
+
+
 def _by_strip(edges: DataFrame, layout: DataFrame) -> GroupedData:
+    return _in_strips(edges, layout).groupBy("unit_fips", "strip")
+
+
+def _in_strips(edges: DataFrame, layout: DataFrame) -> DataFrame:
     """Copy each edge to every strip that it reaches. Its ``home`` is the strip of its middle."""
+    home, reached = _strip_of("shiftright(x1 + x2, 1)"), f"explode(sequence({_strip_of('x1')}, {_strip_of('x2')}))"
+    return edges.join(layout, "unit_fips", "left").selectExpr(*edges.columns, f"{home} AS home", f"{reached} AS strip")
 
-    def strip_of(x: str) -> str:
-        return f"coalesce(width_bucket({x}, reach[0], reach[1], strips), 0)"
 
-    home, reached = strip_of("shiftright(x1 + x2, 1)"), f"explode(sequence({strip_of('x1')}, {strip_of('x2')}))"
-    laid_out = edges.join(layout, "unit_fips", "left")
-    copies = laid_out.selectExpr(*edges.columns, f"{home} AS home", f"{reached} AS strip")
-    return copies.groupBy("unit_fips", "strip")
+def _strip_of(x: str) -> str:
+    return f"coalesce(width_bucket({x}, reach[0], reach[1], strips), 0)"

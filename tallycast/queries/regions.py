@@ -99,7 +99,8 @@ def dissolve_polygons(spark: SparkSession, folder: str) -> DataFrame:
     and holes and the area in square degrees come with it.
     """
     dissolved = dissolve_units(*_shapes_and_units(spark, folder))
-    return dissolved.withColumn("geometry", to_geojson(F.col("polygons"))).drop("polygons")
+    geometry = to_geojson(F.col("polygons")).alias("geometry")
+    return dissolved.select("unit_fips", "n_polygons", "n_holes", "area", geometry)
 
 
 def census_coverage(spark: SparkSession, folder: str) -> DataFrame:

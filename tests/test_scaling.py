@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import pickle
+import random
+import re
 import subprocess
 import sys
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.backtest import expanding_folds
+from tallycast.forecasting.boosted import Boosted
 from tallycast.forecasting.chain import Chain
 from tallycast.kernels import additive, breaks, components, planar
 from tallycast.operators import partitioning
+from tallycast.operators.components import connected_components
 from tallycast.operators.ranking import top_rows
 from tallycast.queries import panels
 from tallycast.queries.common import reported_daily_cases
 from tallycast.queries.reports import top_counties_per_state
 from tallycast.reporting.audits import duplicate_keys
+from tallycast.schema import SCHEMAS
 from tallycast.sources.reports import load_reports, with_geoid
-from tests.support import assert_same_rows, physical_plan
+from tallycast.storage.scratch import materialize
+from tests.brute_force import smallest_reachable
+from tests.support import assert_same_rows, day, physical_plan, series_frame
 
 
 def test_a_whole_backtest_shuffles_the_reports_once_and_stays_in_the_jvm(spark, awkward_folder):
@@ -68,9 +76,51 @@ def test_the_duplicate_audit_counts_every_row_of_crowded_regions(crowded_reports
 
 def test_the_number_of_tasks_follows_the_number_of_rows(spark):
     cores = spark.sparkContext.defaultParallelism
-    sizes = [0, 3 * partitioning.MIN_ROWS_PER_TASK, 2 * cores * partitioning.MAX_ROWS_PER_TASK + 1, 10**15]
-    expected = [2, 3, 3 * cores, partitioning.MAX_TASKS_PER_CORE * cores]
-    assert [partitioning.task_count(spark, n_rows) for n_rows in sizes] == expected
+    sizes = [0, 3 * partitioning.MIN_ROWS_PER_TASK, 2 * cores * partitioning.MAX_ROWS_PER_TASK + 1]
+    assert [partitioning.task_count(spark, n_rows) for n_rows in sizes] == [2, 3, 3 * cores]
+
+
+@pytest.mark.parametrize("cores", [1, 8, 4_000])
+def test_rows_per_task_are_bounded_on_any_number_of_cores(cores):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores))
+    sizes = [10**power for power in range(15)]
+    assert max(size / partitioning.task_count(cluster, size) for size in sizes) <= partitioning.MAX_ROWS_PER_TASK
+
+
+def test_recent_counts_are_filtered_in_the_scan_and_attributes_reduced_before_the_shuffle(awkward, monkeypatch):
+    stored = []
+
+    def record(rows, label):
+        stored.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    loaded = load_reports(awkward["county_reports"], awkward["ignored_territories"].limit(0))
+    monkeypatch.setattr("tallycast.sources.reports.materialize", record)
+    recent = loaded.regions(["cases"], since=day(55))
+    plan = recent._sc._jvm.PythonSQLUtils.explainString(recent._jdf.queryExecution(), "formatted")
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(date,{day(55)}\)", plan)
+    assert "partial_max(struct(date" in stored[0].partition("Exchange")[2]
+
+
+def test_a_code_that_a_revision_removed_is_not_the_latest(spark, awkward):
+    coded = [(1, 0, 11.0), (2, 1, 22.0), (3, 1, None), (4, 2, None)]
+    rows = [(number, day(at), "North", "Ash", code, 1, 1, None) for number, at, code in coded]
+    rows += [(number + 10, day(at), "South", "Ash", code, 1, 1, None) for number, at, code in coded[1:]]
+    loaded = load_reports(spark.createDataFrame(rows, SCHEMAS["county_reports"]), awkward["ignored_territories"])
+    assert dict(loaded.regions().select("county", "own_fips").collect()) == {"North": "11", "South": None}
+
+
+def test_training_partitions_follow_regions_times_lags(spark):
+    partitions = []
+
+    class Watched(Boosted):
+        def _train(self, examples, index):
+            partitions.append(examples.rdd.getNumPartitions())
+            return super()._train(examples, index)
+
+    for lags in (30, 60):
+        Watched(trees=1, cells_per_task=100).fit(series_frame(spark, {str(n): [n] * lags for n in range(10)}), 1)
+    assert partitions == [3, 6]
 
 
 def test_top_rows_are_limited_before_their_shuffle(spark):
@@ -89,7 +139,15 @@ def test_nothing_that_grows_with_the_regions_has_to_be_broadcast(spark, awkward_
 
 
 def test_kernels_load_where_the_library_is_not_installed(tmp_path):
-    kernels = [additive.fit_batch, breaks.classify_bins, components.label_points, planar.assemble_polygons]
+    kernels = [additive.fit_batch, breaks.classify_bins, components.label_points, planar.trace_piece]
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tallycast' not in sys.modules"
     shipped = cloudpickle.dumps(kernels, pickle.HIGHEST_PROTOCOL)
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
+def test_components_of_a_graph_that_needs_several_tasks(spark):
+    draw = random.Random(0)
+    links = [(node, node + 1) for node in range(-20, 100)] + [(500, leaf) for leaf in range(400, 600)]
+    links += [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(120)]
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), links_per_task=120)
+    assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
