@@ -12,7 +12,9 @@ from tallycast.forecasting.chain import STEPS
 from tallycast.operators.panel import FILLS, panel_from_reports
 from tallycast.operators.scaling import SCALERS
 from tallycast.plans import loading, maintenance
-from tallycast.plans.backtest import ResumableBacktest, run_backtest
+from tallycast.plans.backtest import ResumableBacktest, run_backtest, write_error_report
+from tallycast.plans.daily import update_history, with_stored_history
+from tallycast.plans.drawable import publish_maps
 from tallycast.plans.features import build_features, level_reports, write_dimension, write_features
 from tallycast.plans.forecast import Settings, run_forecast
 from tallycast.plans.reports import publish_reports
@@ -21,8 +23,10 @@ from tallycast.plans.saved_runs import restore_run, save_run
 from tallycast.queries.catalog import all_queries, describe_queries
 from tallycast.schema import LEVELS, SCHEMAS, TARGETS
 from tallycast.session import get_session
-from tallycast.sources.feed import parse_feed
+from tallycast.sources.boundaries import read_geojson
 from tallycast.sources.inputs import Inputs
+from tallycast.sources.population import read_answer_files
+from tallycast.sources.reports import read_report_files
 from tallycast.storage.table import Table, write_table
 from tallycast.streaming import county
 from tallycast.streaming.feed import feed_reports, ingest_landing_folder, watch_landing_folder
@@ -37,6 +41,9 @@ REPORT_STREAMS = {
     "state-totals": county.state_totals,
     "running-forecast": county.naive_forecast,
 }
+_READERS = {"reports": read_report_files, "shapes": read_geojson, "census": read_answer_files}
+FILE_READERS = {f"{level}_{kind}": reader for level in LEVELS for kind, reader in _READERS.items()}
+_FILES = "read a level's reports from CSV, its shapes from GeoJSON or its census from JSON files; may be repeated"
 
 
 def load(inputs: Inputs, options: Options) -> Sequence[Table]:
@@ -60,13 +67,8 @@ def ingest(inputs: Inputs, options: Options) -> Sequence[Table]:
 
 
 def update(inputs: Inputs, options: Options) -> Sequence[Table]:
-    """Merge the daily feed into the county history and panel that 'load' stored."""
-    history, panel = (Table(inputs.spark, f"{options.output}/county_{name}") for name in ("reports", "panel"))
-    parsed = parse_feed(inputs["feed_lines"])
-    changes = maintenance.feed_changes(parsed, inputs["ignored_territories"])
-    maintenance.merge_changes(history, changes)
-    maintenance.refresh_panel(panel, changes)
-    return [history, panel, loading.quarantine_feed(parsed, options.output)]
+    """Merge the daily feed into the stored county history, for the jobs that are run with --current."""
+    return [update_history(inputs, options.output, options.landing).stored("county_reports")]
 
 
 def features(inputs: Inputs, options: Options) -> Sequence[Table]:
@@ -98,13 +100,14 @@ def restore(inputs: Inputs, options: Options) -> Sequence[Table]:
 
 
 def backtest(inputs: Inputs, options: Options) -> Sequence[Table]:
-    """Backtest over expanding folds, and summarise each fold's errors."""
+    """Backtest over expanding folds, and report on the errors."""
     settings = _settings(options)
     if options.resume:
         table = ResumableBacktest(settings.features(inputs), settings, options.folds, options.output).run()
     else:
         table = run_backtest(inputs, settings, options.folds, options.output)
-    return [table, write_table(fold_errors(holdout_cells(table.read())), f"{table.path}_errors")]
+    errors = write_table(fold_errors(holdout_cells(table.read())), f"{table.path}_errors")
+    return [table, errors, write_error_report(table, selected=options.region)]
 
 
 def publish(inputs: Inputs, options: Options) -> Sequence[Table]:
@@ -112,6 +115,11 @@ def publish(inputs: Inputs, options: Options) -> Sequence[Table]:
     return [publish_reports(inputs, options.output)]
 
 
+def maps(inputs: Inputs, options: Options) -> Sequence[Table]:
+    """Publish the twelve maps with their geometry."""
+    return publish_maps(inputs, options.output)
+
+
 def stream(inputs: Inputs, options: Options) -> Sequence[Table]:
     """Keep a table current from a landing folder: CSV files for 'feed', else county reports in Parquet."""
     spark, ignored, output = inputs.spark, inputs["ignored_territories"], options.output
@@ -153,12 +161,15 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, parents=list(parents), help=job.__doc__, description=job.__doc__)
         command.add_argument("--inputs", required=job is not restore, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for the tables that the job writes")
-        command.set_defaults(job=job)
+        if job not in (ingest, restore, stream, query):
+            command.add_argument("--current", action="store_true", help="use the county history stored in the output")
+            command.add_argument("--files", nargs=2, action="append", metavar=("TABLE", "PATH"), help=_FILES)
+        command.set_defaults(job=job, current=False, files=[])
         return command
 
     add(load, level)
     add(ingest).add_argument("--landing", help="read CSV files from this folder instead of the table feed_lines")
-    add(update)
+    add(update).add_argument("--landing", help="read CSV files from this folder instead of the table feed_lines")
     add(features, level, fill)
     add(forecast, level, fill, model)
     add(requests)
@@ -167,7 +178,9 @@ def build_parser() -> argparse.ArgumentParser:
     testing = add(backtest, level, fill, model)
     testing.add_argument("--folds", type=int, default=5)
     testing.add_argument("--resume", action="store_true", help="commit fold by fold and skip finished folds")
+    testing.add_argument("--region", help="the geoid to show beside the mean; by default the most populous")
     add(publish)
+    add(maps)
     streaming = add(stream)
     streaming.add_argument("table", choices=["feed", "latest-totals", *REPORT_STREAMS])
     streaming.add_argument("--landing", required=True, help="the folder to watch")
@@ -184,9 +197,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    for table in options.job(Inputs(get_session(), options.inputs), options):
+    for table in options.job(_inputs(options), options):
         print(f"{table.path} (version {table.version})")
 
 
+def _inputs(options: Options) -> Inputs:
+    if unknown := dict(options.files).keys() - FILE_READERS.keys():
+        raise SystemExit(f"--files takes one of {list(FILE_READERS)}, not {sorted(unknown)}")
+    spark = get_session()
+    inputs = Inputs(spark, options.inputs, **{name: FILE_READERS[name](spark, path) for name, path in options.files})
+    return with_stored_history(inputs, options.output) if options.current else inputs
+
+
 def _settings(options: Options) -> Settings:
     return Settings.from_dict({field.name: getattr(options, field.name) for field in dataclasses.fields(Settings)})

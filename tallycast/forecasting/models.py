@@ -60,7 +60,12 @@ class Naive(Model):
     """Repeat the mean of the history, raised to 0 if it is negative."""
 
     def fit(self, series: DataFrame, horizon: int) -> DataFrame:
-        return series.withColumn(PARAMETERS, not_below_zero(mean(F.col("values"))))
+        return series.withColumn(PARAMETERS, self.level(F.col("values")))
+
+    @staticmethod
+    def level(values: Column) -> Column:
+        """What every step of the forecast is."""
+        return bind(mean(values), not_below_zero)
 
     def predict(self, parameters: Column, horizon: int) -> Column:
         return F.array_repeat(parameters, horizon)

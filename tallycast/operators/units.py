@@ -8,7 +8,8 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Aggregates = Mapping[str, Callable[[str], Column]]
+Aggregate = Callable[[str], Column]
+Aggregates = Mapping[str, Aggregate]
 
 # How a unit's attributes follow from those of its members.
 SHAPE_AGGREGATES: Aggregates = MappingProxyType(
@@ -34,14 +35,14 @@ def merge_shapes(shapes: DataFrame, units: DataFrame, aggregates: Aggregates = S
     return others.unionByName(merged, allowMissingColumns=True)
 
 
-def with_unit_population(population: DataFrame, units: DataFrame) -> DataFrame:
-    """Add a row for every unit with the summed population of its members. The members stay."""
+def with_unit_population(population: DataFrame, units: DataFrame, aggregate: Aggregate = F.sum) -> DataFrame:
+    """Add a row for every unit with its members' summed population, or 0 if none has one. The members stay."""
     counties = population.select("fips", "pop")
     summed = (
         memberships(units)
         .join(counties, "fips", "left")
         .groupBy("unit_fips")
-        .agg(F.expr("coalesce(sum(pop), 0) AS pop"), F.expr("CAST(count(pop) AS int) AS n_members"))
+        .agg(F.zeroifnull(aggregate("pop")).alias("pop"), F.expr("CAST(count(pop) AS int) AS n_members"))
         .selectExpr("unit_fips AS fips", "pop", "true AS is_unit", "n_members")
     )
     others = counties.join(units.selectExpr("unit_fips AS fips"), "fips", "left_anti")

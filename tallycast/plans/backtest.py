@@ -5,15 +5,22 @@ from __future__ import annotations
 import functools
 import json
 import logging
+from collections import ChainMap
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallycast.forecasting.backtest import expanding_folds
 from tallycast.forecasting.chain import STEPS, Chain, Registry
+from tallycast.functions.errors import ERROR_MEASURES, ErrorMeasure
 from tallycast.plans.features import Features
 from tallycast.plans.forecast import Settings
+from tallycast.plans.plugins import NO_PLUGINS, Plugins
+from tallycast.reporting.errors import ERROR_REPORT_SCHEMA, error_reports
+from tallycast.session import in_parallel
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
@@ -32,6 +39,7 @@ def run_backtest(
     output: str,
     keep_training: bool = True,
     registry: Registry = STEPS,
+    plugins: Plugins = NO_PLUGINS,
 ) -> Table:
     """Backtest from the raw inputs into ``<level>_backtest``, with one part per fold.
 
@@ -39,13 +47,23 @@ def run_backtest(
     its training values. ``holdout_cells`` turns the rows into one per held-out date.
     """
     chain = Chain.named(settings.steps, registry)
-    folded = expanding_folds(settings.series(settings.features(inputs)), folds, settings.horizon)
-    tested = chain.extend(folded, settings.horizon)
+    series = settings.series(settings.features(inputs, plugins), keep=["pop"])
+    tested = chain.extend(expanding_folds(series, folds, settings.horizon), settings.horizon)
     rows = tested if keep_training else tested.drop("dates", "values")
     path = f"{output}/{settings.level}_backtest"
     return write_table(rows, path, F.col("fold"), settings=asdict(settings), folds=folds)
 
 
+def write_error_report(
+    backtest: Table, measures: Mapping[str, ErrorMeasure] = ERROR_MEASURES, selected: str | None = None
+) -> Table:
+    """Replace ``<backtest>_report``, whose parts are the ``error_reports`` of any model's stored backtest."""
+    table, schema = Table(backtest.spark, f"{backtest.path}_report"), StructType.fromDDL(ERROR_REPORT_SCHEMA)
+    reports = error_reports(backtest.read(), measures, selected)
+    writes = (functools.partial(table.stage, rows.to(schema), name) for name, rows in reports.items())
+    return table.commit(ChainMap(*in_parallel(backtest.spark, *writes)), schema, drop=table.parts)
+
+
 class ResumableBacktest:
     """One run of a backtest that commits each fold by itself to ``<level>_resumable_backtest``.
 

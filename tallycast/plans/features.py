@@ -13,14 +13,15 @@ from tallycast.forecasting.series import to_series
 from tallycast.operators import regions
 from tallycast.operators.panel import Calendar, aligned_panel, dense_panel, to_cells
 from tallycast.operators.scaling import DEFAULT_SCALERS, Scaler, scale
-from tallycast.operators.units import merge_shapes, with_unit_population
+from tallycast.operators.units import SHAPE_AGGREGATES, merge_shapes, with_unit_population
+from tallycast.plans.plugins import NO_PLUGINS, Plugins
 from tallycast.reporting.audits import dimension_losses
 from tallycast.schema import LEVELS, TARGETS
 from tallycast.session import in_parallel
 from tallycast.sources.boundaries import load_shapes
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.population import load_population
-from tallycast.sources.reports import Reports, load_reports
+from tallycast.sources.reports import Reports, as_published, load_reports
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import Table, write_table
 
@@ -59,20 +60,23 @@ class Features:
         """One series per target and region, daily or cumulative, scaled or not, ready for a model."""
         return to_series(self.panel, *targets, get_diff=get_diff, scalers=self.scalers if scale_data else (), keep=keep)
 
-    def cells(self) -> DataFrame:
-        """One row per region and date with the cumulative, daily and scaled daily counts."""
+    def cells(self, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per region and date with the attributes in ``keep`` and the cumulative, daily and scaled counts."""
         names = ["state"] if self.reports.level == "county" else []
         counts = [*TARGETS, *(f"new_{target}" for target in TARGETS)]
         scaled = [scale(F.col(f"new_{target}"), self.scalers).alias(f"scaled_{target}") for target in TARGETS]
         cells = to_cells(self.panel, self.dimension.columns, *counts)
-        return cells.select("geoid", "date", "pos", *names, *counts, *scaled)
+        return cells.select("geoid", "date", "pos", *names, *keep, *counts, *scaled)
 
 
-def level_reports(inputs: Inputs, level: str) -> Reports:
+def level_reports(inputs: Inputs, level: str, plugins: Plugins = NO_PLUGINS) -> Reports:
     """The loaded report history of 'county' or 'state'."""
     if level not in LEVELS:
         raise ValueError(f"level must be one of {LEVELS}, not {level!r}")
-    return load_reports(inputs[f"{level}_reports"], inputs["ignored_territories"])
+    raw, code_width = inputs[f"{level}_reports"], None
+    if stored := inputs.stored(f"{level}_reports"):
+        raw, code_width = as_published(raw), stored.properties["code_width"]
+    return load_reports(plugins.apply(plugins.clean_up, raw, inputs), inputs["ignored_territories"], code_width)
 
 
 def observed_panel(reports: Reports, targets: Sequence[str] = TARGETS, fill: str = "zero") -> DataFrame:
@@ -80,13 +84,14 @@ def observed_panel(reports: Reports, targets: Sequence[str] = TARGETS, fill: str
     return dense_panel(reports.histories(targets), reports.calendar, fill)
 
 
-def level_places(inputs: Inputs, level: str) -> DataFrame:
+def level_places(inputs: Inputs, level: str, plugins: Plugins = NO_PLUGINS) -> DataFrame:
     """A level's shapes with their populations. Among counties, reporting units are merged in."""
     shapes = load_shapes(inputs[f"{level}_shapes"])
     population = load_population(inputs[f"{level}_census"], level)
     if level == "county":
         units = inputs["reporting_units"]
-        shapes, population = merge_shapes(shapes, units), with_unit_population(population, units)
+        shapes = merge_shapes(shapes, units, {**SHAPE_AGGREGATES, **plugins.unit_attributes})
+        population = with_unit_population(population, units, plugins.unit_population)
     return regions.with_population(shapes, population)
 
 
@@ -97,6 +102,7 @@ def build_features(
     fill: str = "zero",
     scalers: Sequence[Scaler] = DEFAULT_SCALERS,
     last_dates: int | None = None,
+    plugins: Plugins = NO_PLUGINS,
 ) -> Features:
     """Prepare one level. Its regions' histories are stored once, as dimension and panel both read them.
 
@@ -107,13 +113,13 @@ def build_features(
         raise ValueError("Carrying counts forward needs all dates")
 
     def load_histories() -> tuple[Reports, Calendar, DataFrame]:
-        reports = level_reports(inputs, level)
+        reports = level_reports(inputs, level, plugins)
         calendar = reports.calendar[-last_dates:] if last_dates else reports.calendar
         since = calendar[0] if calendar != reports.calendar else None
         return reports, calendar, materialize(reports.regions(targets, since), f"{level}-histories")
 
     (reports, calendar, histories), places = in_parallel(
-        inputs.spark, load_histories, lambda: materialize(level_places(inputs, level), f"{level}-places")
+        inputs.spark, load_histories, lambda: materialize(level_places(inputs, level, plugins), f"{level}-places")
     )
     if level == "county":
         codes = regions.county_codes(histories, inputs["reporting_units"])
@@ -121,6 +127,8 @@ def build_features(
     else:
         codes = regions.state_codes(histories)
         dimension = regions.state_dimension(codes, places)
+    dimension = plugins.apply(plugins.enrich, dimension, inputs)
+    scalers = scalers if plugins.scalers is None else plugins.scalers
     return Features(reports, calendar, histories, places, codes, dimension, fill, scalers)
 
 
@@ -140,6 +148,6 @@ def write_dimension(features: Features, output: str) -> tuple[Table, Table]:
     return dimension, write_table(losses, f"{dimension.path}_losses")
 
 
-def write_features(features: Features, output: str) -> Table:
+def write_features(features: Features, output: str, keep: Sequence[str] = ()) -> Table:
     """Write ``<level>_features`` with one row per region and date."""
-    return write_table(features.cells(), f"{output}/{features.reports.level}_features")
+    return write_table(features.cells(keep), f"{output}/{features.reports.level}_features")

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.chain import STEPS, Chain, Registry
+from tallycast.forecasting.models import Naive
+from tallycast.functions.series import last
 from tallycast.operators.panel import FILLS
 from tallycast.operators.scaling import SCALERS, unscale
 from tallycast.plans.features import Features, build_features
+from tallycast.plans.plugins import NO_PLUGINS, Plugins
 from tallycast.schema import LEVELS, TARGETS
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import Table
@@ -55,9 +58,10 @@ class Settings:
         """Settings from JSON or the command line, where tuples come as lists."""
         return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
 
-    def features(self, inputs: Inputs) -> Features:
+    def features(self, inputs: Inputs, plugins: Plugins = NO_PLUGINS) -> Features:
         """Prepare the dimension and panel that these settings need."""
-        return build_features(inputs, self.level, self.targets, self.fill, [SCALERS[name] for name in self.scalers])
+        scalers = [SCALERS[name] for name in self.scalers]
+        return build_features(inputs, self.level, self.targets, self.fill, scalers, plugins=plugins)
 
     def series(self, features: Features, keep: Sequence[str] = ()) -> DataFrame:
         """The series to be modelled, with the regions' attributes in ``keep``."""
@@ -73,19 +77,25 @@ class ForecastRun:
     table: Table
 
 
-def run_forecast(inputs: Inputs, settings: Settings, output: str, registry: Registry = STEPS) -> ForecastRun:
-    """Forecast every region from the raw inputs and write the result to ``<level>_forecast``.
+def run_forecast(
+    inputs: Inputs, settings: Settings, output: str, registry: Registry = STEPS, plugins: Plugins = NO_PLUGINS
+) -> ForecastRun:
+    """Forecast every region from the inputs and write the result to ``<level>_forecast``.
 
-    ``yhat`` is in the units that were modelled, and ``yhat_count`` has any scaling undone. The
+    ``yhat`` is in the units that were modelled, and ``yhat_count`` has any scaling undone. For
+    comparison, ``baseline`` is the series' mean and ``last_total`` its last cumulative count. The
     table has one part per target and last panel date (``origin``). A rerun for the same date
     replaces that part, and earlier forecasts stay, so that they can be scored later.
     """
     chain = Chain.named(settings.steps, registry)
-    features = settings.features(inputs)
+    features = settings.features(inputs, plugins)
     divisors = [scaler.divisor for scaler in features.scalers]
-    forecast = chain.forecast(settings.series(features, keep=divisors), settings.horizon)
+    totals = (F.when(F.col("target") == target, last(F.col(target))) for target in settings.targets)
+    context = {"last_total": F.coalesce(*totals), "baseline": Naive.level(F.col("values"))}
+    series = settings.series(features, keep=sorted({*divisors, *settings.targets})).withColumns(context)
+    forecast = chain.forecast(series.drop(*settings.targets), settings.horizon)
     count = unscale(F.col("yhat"), features.scalers if settings.scale_data else ()).alias("yhat_count")
-    rows = forecast.select("target", "geoid", "origin", "step", "date", "n_values", "yhat", count)
+    rows = forecast.select("target", "geoid", "origin", "step", "date", *context, "n_values", "yhat", count)
     parts = [f"{target}_{origin}" for target in settings.targets for origin in features.calendar[-1:]]
     table = Table(inputs.spark, f"{output}/{settings.level}_forecast")
     table.replace_parts(rows, F.concat_ws("_", "target", "origin"), drop=parts, latest_settings=asdict(settings))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import datetime
 import functools
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.forecasting.chain import Chain
+from tallycast.forecasting.series import to_series
 from tallycast.operators.natural_breaks import with_natural_breaks
+from tallycast.operators.scaling import Scaler
 from tallycast.plans.features import Features, build_levels
 from tallycast.reporting.charts import ALL_REGIONS, mean_series
 from tallycast.reporting.maps import MAP_KEY, MAP_MEASURES, PEOPLE_PER_RATE, forecast_map_values, map_values
-from tallycast.reporting.weekly import WEEK, top_region_series
+from tallycast.reporting.weekly import PER_HEAD, WEEK, Measure, top_region_series
 from tallycast.schema import TARGETS
 from tallycast.session import in_parallel
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
-from tallycast.storage.table import Table
+from tallycast.storage.table import Table, write_table
 
 TOP_COUNT = 10
 REPORT_SCHEMA = (
@@ -28,15 +30,20 @@ REPORT_SCHEMA = (
 )
 
 
-def all_maps(levels: Mapping[str, Features], measures: Sequence[str] = MAP_MEASURES) -> DataFrame:
-    """``map_values`` of every level."""
-    maps = (map_values(features.panel, level, measures) for level, features in levels.items())
+def panels_of(levels: Mapping[str, Features]) -> dict[str, DataFrame]:
+    """Each level's panel."""
+    return {level: features.panel for level, features in levels.items()}
+
+
+def all_maps(panels: Mapping[str, DataFrame], measures: Mapping[str, Measure] = MAP_MEASURES) -> DataFrame:
+    """The values of ``map_values`` for every level."""
+    maps = (map_values(panel, level, measures).drop("score") for level, panel in panels.items())
     return functools.reduce(DataFrame.unionByName, maps)
 
 
-def classified_maps(levels: Mapping[str, Features]) -> DataFrame:
+def classified_maps(panels: Mapping[str, DataFrame]) -> DataFrame:
     """All maps, each coloured with five natural-breaks classes."""
-    return with_natural_breaks(materialize(all_maps(levels), "maps"), "value", MAP_KEY)
+    return with_natural_breaks(materialize(all_maps(panels), "maps"), "value", MAP_KEY)
 
 
 def forecast_maps(levels: Mapping[str, Features], chain: Chain) -> DataFrame:
@@ -57,27 +64,61 @@ def publish_reports(inputs: Inputs, output: str) -> Table:
     title of each.
     """
     levels = build_levels(inputs)
+    # Maps and charts share one stored county panel. Of the cumulative counts they only need the last.
+    counts = (sql for name in TARGETS for sql in (f"new_{name}", f"slice(raw_{name}, -1, 1) AS raw_{name}"))
+    counties = materialize(levels["county"].panel.selectExpr("geoid", "pop", "has_geometry", "dates", *counts), "panel")
+    panels = panels_of(levels) | {"county": counties}
     table, schema = Table(inputs.spark, f"{output}/reports"), StructType.fromDDL(REPORT_SCHEMA)
 
     def stage(rows: DataFrame, name: str) -> dict[str, str]:
         return table.stage(rows.withColumn("report", F.expr(f"concat_ws('_', {name})")).to(schema), F.col("report"))
 
     def stage_maps() -> dict[str, str]:
-        return stage(classified_maps(levels).withColumnRenamed("as_of", "date"), "geo_level, target, measure")
+        return stage(classified_maps(panels).withColumnRenamed("as_of", "date"), "geo_level, target, measure")
 
     def stage_charts() -> dict[str, str]:
-        daily = materialize(levels["county"].series(*TARGETS, keep=["pop"]), "daily-series")
+        daily = to_series(counties, *TARGETS, keep=["pop"])
         means = mean_series(daily).withColumn("geoid", F.lit(ALL_REGIONS))
         leaders = top_region_series(daily, TOP_COUNT)
         return stage(means, "'mean', target") | stage(leaders, "'top', target, measure")
 
     maps, charts = in_parallel(inputs.spark, stage_maps, stage_charts)
-    as_of = {level: max(features.calendar, default=None) for level, features in levels.items()}
-    return table.commit(maps | charts, schema, drop=table.parts, titles=report_titles(as_of))
+    return table.commit(maps | charts, schema, drop=table.parts, titles=report_titles(levels))
+
+
+def publish_measures(
+    features: Features,
+    output: str,
+    measures: Mapping[str, Measure],
+    window: int = WEEK,
+    map_scalers: Sequence[Scaler] = PER_HEAD,
+    top_count: int = TOP_COUNT,
+    top_scalers: Sequence[Scaler] = PER_HEAD,
+) -> Table:
+    """Replace ``<level>_measures``: per target and caller's measure, a titled map with classes and a top list.
 
+    A map scales each region's score, and a top list scores the scaled series. No scalers mean plain counts.
+    """
+    level, panel = features.reports.level, materialize(features.panel, "panel")
+    mapped = materialize(map_values(panel, level, measures, window, map_scalers), "maps")
+    maps = with_natural_breaks(mapped, "value", MAP_KEY).withColumnRenamed("as_of", "date").drop("geo_level")
+    daily = to_series(panel, *TARGETS, scalers=top_scalers)
+    scores = {name: measure.score(F.col("values"), window) for name, measure in measures.items()}
+    leaders = top_region_series(daily, top_count, window, scores, scalers=())
+    kinds = maps.withColumn("report", F.lit("map")), leaders.withColumn("report", F.lit("top"))
+
+    titles = {}
+    for target, name in itertools.product(TARGETS, measures):
+        for kind, what, scalers in (("map", "Map of", map_scalers), ("top", f"Top {top_count} by", top_scalers)):
+            units = "".join(f" per {per:,} of {divisor}" for divisor, per in scalers if measures[name].is_count)
+            titles[f"{kind}_{target}_{name}"] = f"{what} {name} of daily {target}{units}, last {window} dates"
+    rows, part = DataFrame.unionByName(*kinds, True), F.concat_ws("_", "report", "target", "measure")
+    return write_table(rows, f"{output}/{level}_measures", part, titles=titles)
 
-def report_titles(as_of: Mapping[str, datetime.date | None]) -> dict[str, str]:
-    """The title of every data set, given each level's last date."""
+
+def report_titles(levels: Mapping[str, Features]) -> dict[str, str]:
+    """The title of each of the 18 data sets."""
+    as_of = {level: max(features.calendar, default=None) for level, features in levels.items()}
     titles = {}
     for target in TARGETS:
         weekly, growth = f"{target} in the last {WEEK} days", f"{target}, week-on-week change in %"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.forecasting.backtest import expanding_folds, holdout_cells
 from tallycast.forecasting.chain import Chain, Registry
 from tallycast.forecasting.requests import REQUEST_STEPS, check_requests
 from tallycast.forecasting.series import to_series
@@ -22,31 +23,51 @@ from tallycast.storage.table import Table, write_table
 
 CONCURRENT_REQUESTS = 8
 REQUEST_FORECAST_SCHEMA = "request_id bigint, geoid string, step int, date date, yhat double"
+REQUEST_BACKTEST_SCHEMA = "request_id bigint, fold int, geoid string, step int, date date, y double, yhat double"
+
+# What is done for a request, given its chain, its series and its horizon.
+Answer = Callable[[Chain, DataFrame, int], DataFrame]
 
 
 def run_requests(inputs: Inputs, output: str, registry: Registry = REQUEST_STEPS) -> Table:
-    """Run every acceptable request into its own part of ``request_forecasts``.
+    """Forecast for every acceptable request, into its own part of ``request_forecasts``.
 
     The others are listed with their reason in ``refused_requests``. Each level's panel is
     prepared once, and a few requests at a time are fetched and run on it. They share no fitted
     state, and all their results are published together.
     """
+    return _answer_all(inputs, output, registry, "request_forecasts", REQUEST_FORECAST_SCHEMA, Chain.forecast)
+
+
+def backtest_requests(inputs: Inputs, folds: int, output: str, registry: Registry = REQUEST_STEPS) -> Table:
+    """Like ``run_requests``, but refit each whole chain in every expanding fold, into ``request_backtests``."""
+
+    def backtest(chain: Chain, series: DataFrame, horizon: int) -> DataFrame:
+        return holdout_cells(chain.extend(expanding_folds(series, folds, horizon), horizon))
+
+    return _answer_all(inputs, output, registry, "request_backtests", REQUEST_BACKTEST_SCHEMA, backtest)
+
+
+def _answer_all(inputs: Inputs, output: str, registry: Registry, name: str, columns: str, answer: Answer) -> Table:
     spark = inputs.spark
     checked = check_requests(inputs["forecast_requests"], registry)
     write_table(checked.where("NOT accepted").drop("accepted"), f"{output}/refused_requests")
     accepted = checked.where("accepted").fillna(True, ["get_diff", "scale_data"])
     panels = _requested_panels(inputs, accepted)
-    table = Table(spark, f"{output}/request_forecasts")
+    table, schema = Table(spark, f"{output}/{name}"), StructType.fromDDL(columns)
 
     def stage(request: Row) -> dict[str, str]:
-        return table.stage(_forecast(panels[request.geo_level], request, registry), str(request.request_id))
+        scalers = DEFAULT_SCALERS if request.scale_data else ()
+        series = to_series(panels[request.geo_level], request.target, get_diff=request.get_diff, scalers=scalers)
+        rows = answer(Chain.named(request.ts_steps, registry), series, request.n_forecast)
+        return table.stage(rows.withColumn("request_id", F.lit(request.request_id)).to(schema), str(request.request_id))
 
     staged: dict[str, str] = {}
     requests = accepted.toLocalIterator()
     while batch := list(itertools.islice(requests, CONCURRENT_REQUESTS)):
         for part in in_parallel(spark, *(functools.partial(stage, request) for request in batch)):
             staged.update(part)
-    return table.commit(staged, StructType.fromDDL(REQUEST_FORECAST_SCHEMA), drop=table.parts)
+    return table.commit(staged, schema, drop=table.parts)
 
 
 def _requested_panels(inputs: Inputs, requests: DataFrame) -> dict[str, DataFrame]:
@@ -60,11 +81,3 @@ def _requested_panels(inputs: Inputs, requests: DataFrame) -> dict[str, DataFram
     wanted = dict(requests.groupBy("geo_level").agg(F.collect_set("target")).collect())
     panels = in_parallel(inputs.spark, *(functools.partial(stored_panel, *entry) for entry in wanted.items()))
     return dict(zip(wanted, panels, strict=True))
-
-
-def _forecast(panel: DataFrame, request: Row, registry: Registry) -> DataFrame:
-    scalers = DEFAULT_SCALERS if request.scale_data else ()
-    series = to_series(panel, request.target, get_diff=request.get_diff, scalers=scalers)
-    forecast = Chain.named(request.ts_steps, registry).forecast(series, request.n_forecast)
-    request_id = F.lit(request.request_id).cast("bigint").alias("request_id")
-    return forecast.select(request_id, "geoid", "step", "date", "yhat")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.chain import STEPS, Chain, Registry
 from tallycast.forecasting.series import forecast_steps
 from tallycast.plans.forecast import Settings
+from tallycast.plans.plugins import NO_PLUGINS, Plugins
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import Table, write_table
 
@@ -29,10 +30,17 @@ class SavedRun:
         return forecast_steps(self.chain.predict(self.fitted, self.settings.horizon if horizon is None else horizon))
 
 
-def save_run(inputs: Inputs, settings: Settings, output: str, run_id: str, registry: Registry = STEPS) -> Table:
+def save_run(
+    inputs: Inputs,
+    settings: Settings,
+    output: str,
+    run_id: str,
+    registry: Registry = STEPS,
+    plugins: Plugins = NO_PLUGINS,
+) -> Table:
     """Fit a run and save it as ``runs/<run_id>``, replacing an earlier run of that id in one step."""
     path, chain = _run_path(output, run_id), Chain.named(settings.steps, registry)
-    features = settings.features(inputs)
+    features = settings.features(inputs, plugins)
     attributes = [name for name in features.dimension.columns if name != "geoid"]
     fitted = chain.fit(settings.series(features, keep=attributes), settings.horizon)
     return write_table(fitted, path, settings=asdict(settings), attributes=attributes)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.forecasting import backtest, selection
+from tallycast.forecasting.additive import WEEKLY, Additive
 from tallycast.forecasting.chain import STEPS, Chain
+from tallycast.forecasting.series import to_series
 from tallycast.functions.errors import ERROR_MEASURES
 from tallycast.operators.quantiles import QUARTILES, approx_quantiles, box_stats
-from tallycast.plans.backtest import run_backtest
-from tallycast.plans.features import Features
+from tallycast.plans import requests
+from tallycast.plans.backtest import run_backtest, write_error_report
+from tallycast.plans.features import Features, level_reports, observed_panel
 from tallycast.plans.forecast import Settings
 from tallycast.queries.common import (
     FOLDS,
@@ -26,6 +29,7 @@ from tallycast.storage.scratch import materialize
 
 CELL_COLUMNS = ("fold", "geoid", "step", "date", "y", "yhat")
 RIVAL_MODELS = {name: STEPS[name] for name in ("naive", "trend", "seasonal")}
+MAIN_BACKTEST = Settings(horizon=WEEK_AHEAD, scale_data=False)
 NAIVE_BACKTEST = Settings(horizon=WEEK_AHEAD, steps=("naive",), scale_data=False)
 
 
@@ -41,11 +45,33 @@ def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def county_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Actuals and forecasts of the trend-and-season model."""
-    settings = Settings(horizon=WEEK_AHEAD, scale_data=False)
-    table = run_backtest(Inputs(spark, folder), settings, FOLDS, job_output(spark))
+    table = run_backtest(Inputs(spark, folder), MAIN_BACKTEST, FOLDS, job_output(spark))
     return backtest.holdout_cells(table.read()).select(*CELL_COLUMNS)
 
 
+def backtest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The main model's fold errors, error boxes, overlay curves and best and worst counties, from one backtest."""
+    table = run_backtest(Inputs(spark, folder), MAIN_BACKTEST, FOLDS, job_output(spark))
+    return write_error_report(table).read().drop("target")
+
+
+def backtest_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Actuals and forecasts of every accepted request's chain, refitted in each of five expanding folds."""
+    return requests.backtest_requests(Inputs(spark, folder), FOLDS, job_output(spark)).read()
+
+
+def compare_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The main model's errors by step on the archive's last eight weeks, with and without a yearly pattern.
+
+    Only the archive spans the two years that the pattern needs, so it shows what the pattern is worth.
+    """
+    inputs = Inputs(spark, folder)
+    archive = level_reports(inputs.replacing(county_reports=inputs["county_archive"]), "county")
+    daily = to_series(observed_panel(archive, ["cases"], fill="forward"), "cases")
+    models = {"yearly": Additive(), "weekly_only": Additive(seasons=(WEEKLY,))}
+    return selection.compare_models(daily, models, 1, 8 * WEEK_AHEAD).drop("target")
+
+
 def state_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Actuals and forecasts of the trend-and-season model for the states' daily cases and deaths."""
     settings = Settings(level="state", targets=TARGETS, horizon=WEEK_AHEAD, scale_data=False)

@@ -20,9 +20,9 @@ def sql_sources() -> dict[str, str]:
     return {name: texts[name] for name in graphlib.TopologicalSorter(uses).static_order()}
 
 
-def sql_definition(name: str) -> str:
-    """One statement for ``name`` that needs nothing but the input tables."""
-    sources = sql_sources()
+def sql_definition(name: str, **replacements: str) -> str:
+    """One statement for ``name`` that needs nothing but the input tables. Keywords give other SQL for a file."""
+    sources = sql_sources() | replacements
     needed = {name}
     for candidate in reversed(sources):
         if candidate in needed:

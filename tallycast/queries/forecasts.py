@@ -13,6 +13,7 @@ from tallycast.forecasting.series import forecast_steps, latest_dates, observed_
 from tallycast.forecasting.transforms import YeoJohnson
 from tallycast.functions.series import last
 from tallycast.operators.scaling import unscale
+from tallycast.plans.daily import update_history
 from tallycast.plans.features import build_features
 from tallycast.plans.forecast import Settings, run_forecast
 from tallycast.plans.requests import run_requests
@@ -59,6 +60,17 @@ def state_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, Settings(level="state", targets=TARGETS))
 
 
+def update_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job: two weeks of every county's scaled cases and deaths from the feed's newest date on.
+
+    The feed is merged into the stored history, and dimension and features are built from that alone.
+    """
+    output = job_output(spark)
+    run = run_forecast(update_history(Inputs(spark, folder), output), Settings(targets=TARGETS), output)
+    columns = "target geoid step origin date last_total n_values baseline yhat".split()
+    return run.forecast.select(columns)
+
+
 def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A week of each county's mean scaled daily cases and deaths.
 
@@ -198,7 +210,8 @@ def forecast_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    return run_forecast(Inputs(spark, folder), settings, job_output(spark)).forecast.drop("origin", "yhat_count")
+    run = run_forecast(Inputs(spark, folder), settings, job_output(spark))
+    return run.forecast.select("target", "geoid", "step", "date", "n_values", "yhat")
 
 
 def _line_forecast(spark: SparkSession, folder: str, model: str) -> DataFrame:

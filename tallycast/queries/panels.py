@@ -12,7 +12,10 @@ from tallycast.functions import windows
 from tallycast.functions.scales import LOGARITHMS
 from tallycast.operators.panel import from_wide, to_cells, to_wide
 from tallycast.operators.power_fit import fit_exponents
+from tallycast.operators.scaling import Scaler
+from tallycast.operators.units import merge_shapes
 from tallycast.plans.features import build_features, observed_panel, write_features
+from tallycast.plans.plugins import Plugins
 from tallycast.queries.common import (
     WEEK_AHEAD,
     county_reports,
@@ -23,6 +26,7 @@ from tallycast.queries.common import (
 )
 from tallycast.reporting import audits
 from tallycast.schema import TARGETS
+from tallycast.sources.boundaries import load_shapes
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
 from tallycast.storage.table import write_table
@@ -64,6 +68,32 @@ def county_features(spark: SparkSession, folder: str) -> DataFrame:
     return write_features(mapped_counties(spark, folder, *TARGETS), job_output(spark)).read()
 
 
+def plugin_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily county cases per 100,000 people and square kilometre, from the feature job with four plug-ins.
+
+    County names are trimmed before they are keyed, a unit has its largest member's population, and the
+    area includes water. This shows how a caller brings steps of their own.
+    """
+
+    def trim_county(reports: DataFrame, _inputs: Inputs) -> DataFrame:
+        return reports.withColumn("county", F.trim("county"))
+
+    def add_total_area(dimension: DataFrame, inputs: Inputs) -> DataFrame:
+        shapes = merge_shapes(load_shapes(inputs["county_shapes"]), inputs["reporting_units"])
+        return dimension.join(shapes.selectExpr("fips", "aland + awater AS total_area"), "fips", "left")
+
+    plugins = Plugins(
+        steps={"trim_county": trim_county, "add_total_area": add_total_area},
+        clean_up=["trim_county"],
+        enrich=["add_total_area"],
+        unit_population=F.max,
+        scalers=[Scaler("pop", 100_000), Scaler("total_area", 1_000_000)],
+    )
+    features = build_features(Inputs(spark, folder), "county", plugins=plugins)
+    cells = write_features(features, job_output(spark), keep=["pop", "total_area"]).read()
+    return cells.selectExpr("geoid", "date", "pop", "total_area", "new_cases", "scaled_cases AS scaled")
+
+
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, and daily counts per head and area, of every state with a shape on every date."""
     return write_features(build_features(Inputs(spark, folder), "state"), job_output(spark)).read()

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast.forecasting.chain import Chain
+from tallycast.functions.series import tail
 from tallycast.operators.quantiles import approx_quantiles
+from tallycast.operators.scaling import Scaler
 from tallycast.plans import reports
+from tallycast.plans.daily import update_history, with_stored_history
+from tallycast.plans.drawable import REGION_KEY, publish_maps
 from tallycast.plans.features import build_features, build_levels
 from tallycast.queries.common import WEEK_AHEAD, job_output, mapped_counties, mapped_daily_cases, reported_daily_cases
 from tallycast.reporting import charts, weekly
-from tallycast.reporting.maps import MAP_DATES, WEEKLY_MEASURES
+from tallycast.reporting.maps import MAP_DATES, MAP_MEASURES, TOTAL_MEASURE, WEEKLY_MEASURES
 from tallycast.schema import TARGETS
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.scratch import materialize
@@ -24,7 +29,7 @@ def report_cumulative_maps(spark: SparkSession, folder: str) -> DataFrame:
     A region without a report on that very date has a null value, so that stale totals aren't shown as
     current.
     """
-    return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=1), ["total"]).drop("measure")
+    return reports.all_maps(_recent_panels(spark, folder, 1), TOTAL_MEASURE).drop("measure")
 
 
 def report_weekly_maps(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +37,7 @@ def report_weekly_maps(spark: SparkSession, folder: str) -> DataFrame:
 
     Rates are per 100,000 people for states and per 1,000 for counties.
     """
-    return reports.all_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES), WEEKLY_MEASURES)
+    return reports.all_maps(_recent_panels(spark, folder, MAP_DATES), WEEKLY_MEASURES)
 
 
 def map_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +46,7 @@ def map_classes(spark: SparkSession, folder: str) -> DataFrame:
     Natural breaks put the five classes' limits into the gaps between the values. Missing values have no
     class.
     """
-    return reports.classified_maps(build_levels(Inputs(spark, folder), last_dates=MAP_DATES)).drop("as_of")
+    return reports.classified_maps(_recent_panels(spark, folder, MAP_DATES)).drop("as_of")
 
 
 def forecast_maps(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +77,39 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publish_reports(Inputs(spark, folder), job_output(spark)).read().drop("map_class", "class_max")
 
 
+def update_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The 18 data sets, published from the stored history and then brought up to date with the feed.
+
+    County maps move on to the feed's last date, and revisions change the earlier days of the series.
+    """
+    inputs, output = Inputs(spark, folder), job_output(spark)
+    reports.publish_reports(with_stored_history(inputs, output), output)
+    return reports.publish_reports(update_history(inputs, output), output).read().drop("map_class", "class_max")
+
+
+def drawable_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mapped state, county and reporting unit with its six map values and its geometry as WKT.
+
+    A county is drawn from its redrawn polygons if it has any, and a unit is the union of its members.
+    """
+    geometries, maps = (table.read() for table in publish_maps(Inputs(spark, folder), job_output(spark)))
+    names = [f"{target}_{measure}" for target in TARGETS for measure in MAP_MEASURES]
+    named = maps.withColumn("name", F.concat_ws("_", "target", "measure"))
+    values = named.groupBy(REGION_KEY).pivot("name", names).max("value")
+    return geometries.join(values, REGION_KEY).select(*geometries.columns[:4], *names, *geometries.columns[4:])
+
+
+def plugin_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """County maps per 100,000 people and unscaled top tens of the highest daily count in the last 14 dates.
+
+    This shows how a caller brings a measure and a window of their own.
+    """
+    peak = weekly.Measure(lambda daily, window: F.array_max(tail(daily, window)))
+    counties, scaling = mapped_counties(spark, folder, *TARGETS), [Scaler("pop", 100_000)]
+    table = reports.publish_measures(counties, job_output(spark), {"peak": peak}, 14, scaling, top_scalers=())
+    return table.read().select("report", "target", "geoid", "date", "score", "rank", "value")
+
+
 def heatmap_table(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cases and next week's forecast of all counties, ordered by their latest count."""
     daily = materialize(reported_daily_cases(spark, folder), "daily-cases")
@@ -98,3 +136,7 @@ def approx_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of weekly cases per head across counties, on every date."""
     history = weekly_growth_history(spark, folder)
     return approx_quantiles(history, "week_per_1000", ["date"], RATE_QUANTILES, rank_error=0.001)
+
+
+def _recent_panels(spark: SparkSession, folder: str, dates: int) -> dict[str, DataFrame]:
+    return reports.panels_of(build_levels(Inputs(spark, folder), last_dates=dates))

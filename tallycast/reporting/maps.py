@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arithmetic import growth_percent, not_below_zero, per_unit
-from tallycast.functions.windows import moving_average, moving_total
-from tallycast.reporting.weekly import WEEK, window_sums
+from tallycast.functions.arithmetic import growth_percent, not_below_zero
+from tallycast.functions.windows import moving_average
+from tallycast.operators.scaling import Scaler, scale
+from tallycast.reporting.weekly import WEEK, Measure, window_sums
 from tallycast.schema import TARGETS
 
 MAP_KEY = ["geo_level", "target", "measure"]
-WEEKLY_MEASURES = ("week_sum", "week_growth")
-MAP_MEASURES = ("total", *WEEKLY_MEASURES)
+WEEKLY_MEASURES = {
+    "week_sum": Measure(lambda daily, window: window_sums(daily, window)["week_sum"]),
+    "week_growth": Measure(lambda daily, window: growth_percent(*window_sums(daily, window).values()), is_count=False),
+}
+TOTAL_MEASURE = {"total": Measure(lambda _daily, _window: F.col("reported_total"))}
+MAP_MEASURES = TOTAL_MEASURE | WEEKLY_MEASURES
 # Two weeks of daily counts are the differences of this many cumulative ones.
 MAP_DATES = 2 * WEEK + 1
 # Maps show counts per this many people.
@@ -41,21 +46,25 @@ def in_viewport(dimension: DataFrame, viewport: Viewport = MAINLAND) -> DataFram
     return dimension.where(F.col("has_geometry") & inside)
 
 
-def map_values(panel: DataFrame, level: str, measures: Sequence[str] = MAP_MEASURES, window: int = WEEK) -> DataFrame:
-    """One ``value`` per target, measure and drawable region, as of the panel's last date.
+def map_values(
+    panel: DataFrame,
+    level: str,
+    measures: Mapping[str, Measure] = MAP_MEASURES,
+    window: int = WEEK,
+    scalers: Sequence[Scaler] | None = None,
+) -> DataFrame:
+    """One ``score`` and its scaled ``value`` per target, measure and drawable region, as of the last date.
 
-    'total' is the cumulative count per head, if reported on that very date; 'week_sum' the last
-    window's count per head; 'week_growth' its percent change from the window before.
+    'total' is the cumulative count, if reported on that very date; 'week_sum' the last window's
+    count; 'week_growth' its percent change from the window before. By default counts are per head.
     """
     per_target = ", ".join(f"'{target}', try_element_at(raw_{target}, -1), new_{target}" for target in TARGETS)
-    counts = panel.where("has_geometry").selectExpr(
-        "geoid",
-        "pop",
+    counts = panel.selectExpr(
+        "*",
         "try_element_at(dates, -1) AS as_of",
-        f"stack({len(TARGETS)}, {per_target}) AS (target, total, daily)",
+        f"stack({len(TARGETS)}, {per_target}) AS (target, reported_total, daily)",
     )
-    total_rate = per_unit(F.col("total"), F.col("pop"), PEOPLE_PER_RATE[level])
-    return _maps(counts.withColumns({"total": total_rate, **window_sums(F.col("daily"), window)}), level, measures)
+    return _maps(counts, level, measures, window, scalers)
 
 
 def forecast_map_values(forecasts: DataFrame, level: str, window: int = WEEK) -> DataFrame:
@@ -63,22 +72,23 @@ def forecast_map_values(forecasts: DataFrame, level: str, window: int = WEEK) ->
 
     ``forecasts`` comes from ``Chain.extend`` and carries ``pop`` and ``has_geometry``.
     """
-    sums = {
-        "week_sum": not_below_zero(moving_average(F.col("forecast"), F.lit(window - 1), window) * window),
-        "prev_sum": moving_total(F.col("values"), F.size("values") - 1, window),
+    next_sum = not_below_zero(moving_average(F.col("forecast"), F.lit(window - 1), window) * window)
+    last_sum = WEEKLY_MEASURES["week_sum"].score(F.col("values"), window)
+    measures = {
+        "week_sum": Measure(lambda *_: next_sum),
+        "week_growth": Measure(lambda *_: growth_percent(next_sum, last_sum), is_count=False),
     }
-    counts = forecasts.where("has_geometry").withColumnRenamed("origin", "as_of").withColumns(sums)
-    return _maps(counts, level, WEEKLY_MEASURES)
-
-
-def _maps(counts: DataFrame, level: str, measures: Sequence[str]) -> DataFrame:
-    """Turn ``week_sum`` and ``prev_sum`` into the weekly measures, and give each measure its own rows."""
-    values = {
-        "week_sum": per_unit(F.col("week_sum"), F.col("pop"), PEOPLE_PER_RATE[level]),
-        "week_growth": growth_percent(F.col("week_sum"), F.col("prev_sum")),
-    }
-    return (
-        counts.withColumns(values)
-        .unpivot(["target", "geoid", "as_of"], list(measures), "measure", "value")
-        .select(F.lit(level).alias("geo_level"), "target", "measure", "geoid", "as_of", "value")
-    )
+    return _maps(forecasts.withColumnRenamed("origin", "as_of"), level, measures, window, None).drop("score")
+
+
+def _maps(
+    counts: DataFrame, level: str, measures: Mapping[str, Measure], window: int, scalers: Sequence[Scaler] | None
+) -> DataFrame:
+    """Give each measure of each drawable region its own row."""
+    scalers = [Scaler("pop", PEOPLE_PER_RATE[level])] if scalers is None else scalers
+    rows = []
+    for name, measure in measures.items():
+        score = measure.score(F.col("daily"), window)
+        value = scale(score, scalers if measure.is_count else ()).cast("double").alias("value")
+        rows.append(F.struct(F.lit(name).alias("measure"), "geoid", "as_of", value, score.alias("score")))
+    return counts.where("has_geometry").select(F.lit(level).alias("geo_level"), "target", F.inline(F.array(*rows)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,20 @@ from tallycast.functions.arithmetic import growth_percent, per_unit
 from tallycast.functions.windows import moving_average, moving_total
 from tallycast.operators.panel import to_cells
 from tallycast.operators.ranking import top_rows
+from tallycast.operators.scaling import Scaler, scale
 from tallycast.storage.scratch import materialize
 
 WEEK = 7
 # Rankings compare counts per this many people.
 RANKING_PEOPLE = 1_000
+PER_HEAD = (Scaler("pop", RANKING_PEOPLE),)
+
+
+class Measure(NamedTuple):
+    """A region's ``score`` from its daily counts and a number of last dates. Maps scale it if it ``is_count``."""
+
+    score: Callable[[Column, int], Column]
+    is_count: bool = True
 
 
 def window_sums(daily: Column, window: int = WEEK, end: Column | None = None) -> dict[str, Column]:
@@ -44,9 +54,13 @@ def weekly_scores() -> dict[str, Column]:
 
 
 def top_region_series(
-    series: DataFrame, count: int = 10, window: int = WEEK, scores: Mapping[str, Column] | None = None
+    series: DataFrame,
+    count: int = 10,
+    window: int = WEEK,
+    scores: Mapping[str, Column] | None = None,
+    scalers: Sequence[Scaler] = PER_HEAD,
 ) -> DataFrame:
-    """The whole per-head series of the ``count`` regions that score highest, per target and ``measure``.
+    """The whole series, by default per head, of the ``count`` regions with the highest of each score.
 
     ``scores`` defaults to ``weekly_scores``. Each may use the series' columns, ``week_sum`` and
     ``prev_sum``. ``series`` is read twice, so it should be a stored table.
@@ -58,13 +72,13 @@ def top_region_series(
         .unpivot(["target", "geoid"], list(scores), "measure", "score")
     )
     # Adding 0 turns -0.0 into 0.0, so that the two tie.
-    leaders = top_rows(scored, count, ["target", "measure"], [(F.col("score") + 0.0).desc(), "geoid"])
+    leaders = top_rows(scored, count, ["target", "measure"], [(F.col("score") + 0.0).desc(), F.desc("score"), "geoid"])
     daily, pos = F.col("values"), F.col("pos")
     cells = to_cells(
         series.join(F.broadcast(leaders), ["target", "geoid"]),
         ["target", "measure", "geoid", "rank", "score"],
-        value=_per_head(daily[pos]),
-        moving_avg=_per_head(moving_average(daily, pos, window)),
+        value=scale(daily[pos].cast("double"), scalers),
+        moving_avg=scale(moving_average(daily, pos, window), scalers),
     )
     return cells.drop("pos")
 

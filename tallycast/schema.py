@@ -14,12 +14,15 @@ _SHAPES = (
     "geoid string, statefp string, name string, aland bigint, awater bigint, "
     f"intptlat string, intptlon string, geometry {POLYGON_TYPE}"
 )
+_COUNTY_REPORTS = f"report_id bigint, date date, county string, state string, {_COUNTS}, published_at timestamp"
 SCHEMAS = {
-    "county_reports": f"report_id bigint, date date, county string, state string, {_COUNTS}, published_at timestamp",
+    "county_reports": _COUNTY_REPORTS,
+    "county_archive": _COUNTY_REPORTS,
     "state_reports": f"report_id bigint, date date, state string, {_COUNTS}, published_at timestamp",
     "feed_lines": "line_id bigint, file_name string, landed_at timestamp, line string",
     "county_shapes": _SHAPES,
     "state_shapes": _SHAPES,
+    "county_polygons": f"polygon_id bigint, geoid string, geometry {POLYGON_TYPE}",
     "county_census": "response_id bigint, state_code string, fetched_at timestamp, body string",
     "state_census": "response_id bigint, fetched_at timestamp, body string",
     "reporting_units": "unit_fips string, unit_geoid string, replaces_members boolean, members array<string>",

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.schema import SCHEMAS
+from tallycast.storage.folder import Folder
+from tallycast.storage.table import Table
 
 
 class Inputs:
     """The raw tables, stored as ``<folder>/<name>.parquet`` and read with their declared schemas.
 
     A keyword argument takes a table from somewhere else, such as CSV files or a catalog:
-    ``Inputs(spark, folder, county_reports=read_report_files(spark, path))``.
+    ``Inputs(spark, folder, county_reports=read_report_files(spark, path))``. For reports it may also be
+    a stored history, which is then read as it stands, with everything that the feed has added.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **replacements: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, **replacements: DataFrame | Table):
         if unknown := replacements.keys() - SCHEMAS.keys():
             raise ValueError(f"Unknown input tables: {sorted(unknown)}")
         self.spark = spark
@@ -22,10 +25,25 @@ class Inputs:
         self._replacements = replacements
 
     def __getitem__(self, name: str) -> DataFrame:
+        if stored := self.stored(name):
+            return stored.read()
         if name in self._replacements:
             return self._replacements[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def replacing(self, **replacements: DataFrame | Table) -> Inputs:
+        """These inputs with further tables taken from somewhere else."""
+        return Inputs(self.spark, self.folder, **self._replacements | replacements)
+
+    def stored(self, name: str) -> Table | None:
+        """The stored table that stands in for a raw one, if any does."""
+        replacement = self._replacements.get(name)
+        return replacement if isinstance(replacement, Table) else None
+
+    def has(self, name: str) -> bool:
+        """Whether a table is there at all."""
+        return name in self._replacements or Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def path(self, name: str) -> str:
         """The file or folder of a stored table."""
         return f"{self.folder}/{name}.parquet"

@@ -20,6 +20,7 @@ DAYS = 62
 DAYS_WITHOUT_REPORTS = {0, 20, 21, 57}
 NOON = datetime.time(12, tzinfo=datetime.timezone.utc)
 TIMESTAMP = pa.timestamp("us", tz="UTC")
+POLYGON = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
 
 # State, county, code, first day and last day of every reporting place.
 PLACES = [
@@ -46,6 +47,13 @@ PLACES = [
 ]
 STATES = [("Ash", None, 1.0, 1, 61), ("Élm", None, 22.0, 4, 58), ("Oak", None, 33.0, 1, 61), (None, None, 5.0, 0, 9)]
 STATE_SHAPES = [("01", "Ash", 900, [box(-100, 30, -90, 40)]), ("22", "Élm", 0, []), ("44", "Fir", 5, None)]
+REDRAWN = [
+    (1, "01001", [box(0, 10, 2, 12)]),
+    (2, "01001", [box(1, 11, 3, 13)[::-1]]),
+    (3, "01001", [box(5, 10, 6, 11)[:-1]]),
+    (4, "01007", [box(1, 0, 3, 1)]),
+    (5, "22001", None),
+]
 STATE_ANSWERS = [("", '[["state","POP"],["1","5000"],["22","800"]]'), ("", "[[")]
 
 
@@ -53,8 +61,10 @@ def write_awkward_tables(folder: Path, days: int = DAYS) -> str:
     tables = {
         "county_reports": _reports(PLACES, days),
         "state_reports": _reports([*STATES, ("Far Isles", None, 99.0, 0, 61)], days).drop_columns("county"),
+        "county_archive": _reports(PLACES[:2], days),
         "feed_lines": _feed_lines(),
         "county_shapes": _county_shapes(),
+        "county_polygons": _table(REDRAWN, polygon_id="int64", geoid="string", geometry=POLYGON),
         "state_shapes": _shapes(STATE_SHAPES),
         "county_census": _county_answers(),
         "state_census": _answers(STATE_ANSWERS).drop_columns("state_code"),
@@ -151,9 +161,8 @@ def _shapes(shapes: list[tuple]) -> pa.Table:
         (code, code[:2], name, land, 3, *points[number % len(points)], rings)
         for number, (code, name, land, rings) in enumerate(shapes)
     ]
-    polygon = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
     names = {"geoid": "string", "statefp": "string", "name": "string"}
-    return _table(rows, **names, aland="int64", awater="int64", intptlat="string", intptlon="string", geometry=polygon)
+    return _table(rows, **names, aland="int64", awater="int64", intptlat="string", intptlon="string", geometry=POLYGON)
 
 
 def _county_answers() -> pa.Table:

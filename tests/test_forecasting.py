@@ -17,6 +17,7 @@ from tallycast.forecasting.per_series import PerSeries
 from tallycast.forecasting.selection import best_model_forecast
 from tallycast.queries import backtests, forecasts
 from tallycast.reporting.charts import heatmap, overlay
+from tallycast.reporting.maps import forecast_map_values
 from tests import brute_force
 from tests.support import assert_same_rows, by_step, day, frame, series_frame
 
@@ -63,6 +64,21 @@ def test_additive_continues_constants_and_lines_whatever_their_gaps(spark):
         np.testing.assert_allclose(yhat, 7.3 + slopes[name.partition("/")[0]] * future, rtol=1e-3, err_msg=name)
 
 
+def test_additive_keeps_its_weekly_pattern_on_few_values_over_two_years(spark):
+    days = np.arange(27) * 30
+    yhat = by_step(ADDITIVE.forecast(series_frame(spark, {"a": 50 + WEEKLY_PATTERN[days % 7]}, days), 14))
+    np.testing.assert_allclose(yhat["a"], 50 + WEEKLY_PATTERN[np.arange(781, 795) % 7], atol=0.8)
+
+
+@pytest.mark.parametrize("level", [0.1, 0.2, 0.5, 1, 5])
+def test_steady_counts_are_forecast_at_their_level_and_show_no_fall_on_the_map(spark, level):
+    counts = np.random.default_rng(0).poisson(level, (400, 150))
+    series = series_frame(spark, dict(enumerate(counts))).selectExpr("*", "1000 AS pop", "true AS has_geometry")
+    maps = frame(forecast_map_values(ADDITIVE.extend(series, 7), "county")).groupby("measure")["value"]
+    assert maps.mean()["week_sum"] == pytest.approx(7 * level, rel=0.1)
+    assert (maps.get_group("week_growth") < 0).mean() < 0.55
+
+
 def test_additive_follows_a_bend_and_ignores_a_skipped_day(spark):
     days = np.arange(134)
     truth = 20 + np.abs(days - 60) + WEEKLY_PATTERN[days % 7]
@@ -206,7 +222,24 @@ def test_the_main_model_beats_the_mean_in_most_counties(spark, sample_folder, sa
         frame(cells).query("fold == 4").eval("error = abs(y - yhat)").groupby("geoid")["error"].mean()
         for cells in (result, baseline)
     )
-    assert (main < naive)[naive > 0].mean() > 0.65
+    training = frame(sample_sql["expanding_folds"]).query("fold == 4 and role == 'train'")
+    assert (main < naive)[training.groupby("geoid")["y"].nunique() > 1].mean() > 0.65
+
+
+def test_tuning_beats_the_untuned_model_on_held_out_dates(spark, sample_sql):
+    cells = frame(sample_sql["forward_filled_panel"])
+    held_out = cells.pivot(index="date", columns="geoid", values="new_cases").tail(14)
+    series = series_from_cells(spark, cells[cells["date"] < held_out.index[0]], "new_cases")
+    tuned, untuned = (
+        np.abs(pd.DataFrame(by_step(forecast))[held_out.columns].to_numpy() - held_out.to_numpy()).mean()
+        for forecast in (best_model_forecast(series, forecasts.TUNING_GRID, 3, 14), ADDITIVE.forecast(series, 14))
+    )
+    assert tuned < untuned
+
+
+def test_the_yearly_pattern_lowers_the_errors_on_the_archive(spark, sample_folder):
+    errors = frame(backtests.compare_seasons(spark, sample_folder)).groupby("model")["mae"].mean()
+    assert errors["yearly"] < errors["weekly_only"]
 
 
 def test_the_state_backtest_ranks_held_out_counts_well(spark, sample_folder, sample_sql):

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallycast.kernels.planar import trace_piece
 from tallycast.operators.dissolve import EDGES_PER_STRIP, dissolve_units
 from tallycast.operators.outline import outline_pieces, unit_outline
 from tallycast.queries.regions import dissolve_polygons
+from tallycast.queries.reports import drawable_maps
 from tallycast.schema import POLYGON_TYPE
 from tests.brute_force import is_inside
 from tests.support import assert_same_rows, box
@@ -92,3 +94,31 @@ def test_pieces_are_the_same_when_large_units_are_contracted_first(spark):
     assert pieces == {"long": 1, "scattered": 30, "frame": 2, "touching": 1}
     assert direct.where("unit_fips = 'long'").first() == ("long", 1, 0, 0, 202, 202)
     assert_same_rows(outline_pieces(outline, max_links=20), direct)
+
+
+def test_each_piece_of_a_unit_is_traced_in_a_group_of_its_own(spark, monkeypatch):
+    def trace_one_square(edges):
+        if len(edges) != 4:
+            raise ValueError("Several pieces met in one group")
+        return trace_piece(edges)
+
+    monkeypatch.setattr("tallycast.operators.dissolve.trace_piece", trace_one_square)
+    atolls = [[box(4 * x, 0, 4 * x + 3, 3), box(4 * x + 1, 1, 4 * x + 2, 2)] for x in range(40)]
+    (row,) = dissolve_units(*shapes_and_units(spark, {"atolls": atolls}), edges_per_strip=40).collect()
+    assert (row.n_polygons, row.n_holes, row.area) == (40, 40, 320)
+    assert_covers_the_same_points(row.polygons, atolls)
+
+
+def test_drawable_maps_give_every_mapped_region_its_values_and_geometry(spark, awkward_folder, awkward_sql):
+    drawn = drawable_maps(spark, awkward_folder)
+    values = drawn.unpivot(["geo_level", "geoid"], drawn.columns[4:10], "name", "value")
+    published = spark.createDataFrame(awkward_sql["publish_reports"]).where("report RLIKE '^(county|state)_'")
+    columns = "report", "geoid", "value"
+    assert_same_rows(values.selectExpr("geo_level || '_' || name AS report", *columns[1:]), published.select(*columns))
+
+    shapes = {row.geoid: (row.is_unit, *row[10:]) for row in drawn.collect()}
+    assert shapes["Ash, North"] == shapes["Ash, north"] and shapes["Ash, North"][:-1] == (False, 2, 0, 8, 0, 10, 6, 13)
+    assert shapes["Ash, Big City"][:-1] == (True, 1, 1, 3.75, -1, 0, 3, 1)
+    assert shapes["Ash, Late, East"][:4] == shapes['Élm, The "Old" Town'][:4] == (False, 1, 0, 1)
+    assert shapes["Ash, Miscoded"] == (False, 0, 0, *[None] * 6)
+    assert shapes["Ash"][-1] == "MULTIPOLYGON (((-100.0 30.0, -90.0 30.0, -90.0 40.0, -100.0 40.0, -100.0 30.0)))"

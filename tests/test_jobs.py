@@ -19,11 +19,11 @@ from tallycast.plans.backtest import ResumableBacktest, SettingsMismatchError, r
 from tallycast.plans.features import level_reports
 from tallycast.plans.forecast import Settings, run_forecast
 from tallycast.plans.reports import publish_reports
-from tallycast.plans.requests import run_requests
+from tallycast.plans.requests import backtest_requests, run_requests
 from tallycast.plans.saved_runs import restore_run, save_run
 from tallycast.queries.backtests import CELL_COLUMNS, NAIVE_BACKTEST
 from tallycast.schema import SCHEMAS
-from tallycast.sources.feed import FEED_HEADER, parse_feed
+from tallycast.sources.feed import FEED_HEADER, line_order, parse_feed
 from tallycast.sources.inputs import Inputs
 from tallycast.storage.table import MissingTableError, Table
 from tallycast.streaming.feed import ingest_landing_folder
@@ -65,10 +65,19 @@ def test_landed_files_are_ingested_once_and_in_order(spark, tmp_path, output):
         (landing / name).write_text(f"{FEED_HEADER}\r\n{day(0)},x,y,,{cases},\r\nbroken\r\n{day(0)},x,y,,{cases + 1},")
         rows = ingest_landing_folder(spark, str(landing), output)
     quarantine = Table(spark, f"{output}/feed_quarantine")
-    assert [row.cases for row in rows.read().orderBy("line_id").collect()] == [1, 2, 3, 4]
+    assert [row.cases for row in rows.read().orderBy(line_order()).collect()] == [1, 2, 3, 4]
     assert sorted(quarantine.read().select("file_name", "line").collect()) == [("a.csv", "broken"), ("b.csv", "broken")]
 
 
+def test_landed_lines_never_collide_with_those_of_a_table(spark, awkward, tmp_path, output):
+    (landing := tmp_path / "landing").mkdir()
+    (landing / "feed_0.csv").write_text("".join(f"{day(number)},x,y,,1,\n" for number in range(20)))
+    loading.ingest_feed(awkward["feed_lines"].where("line_id < 6"), output)
+    ingest_landing_folder(spark, str(landing), output)
+    rows, _ = loading.ingest_feed(awkward["feed_lines"], output)
+    assert rows.read().count() == 8 + 20
+
+
 def test_the_feed_merges_atomically_piece_by_piece_and_only_once(spark, awkward, awkward_sql, output, monkeypatch):
     def changes(condition: str):
         parsed = parse_feed(awkward["feed_lines"].where(condition))
@@ -125,6 +134,30 @@ def test_a_forecast_per_head_also_comes_as_counts(awkward, awkward_sql, output):
     np.testing.assert_allclose(rows["yhat"], means * 1_000 / people)
 
 
+def requested_panel(sql, asked) -> pd.DataFrame:
+    cells = frame(sql[f"{asked.geo_level}_features"]).merge(frame(sql[f"{asked.geo_level}_dimension"]), on="geoid")
+    cells["value"] = cells[asked.target if asked.get_diff is False else f"new_{asked.target}"].astype(float)
+    if asked.scale_data is not False:
+        cells["value"] *= 1e6 / (cells["pop"].astype(float) * cells["aland"]).replace(0, np.nan)
+    return cells.assign(date=pd.to_datetime(cells["date"])).pivot(index="date", columns="geoid", values="value")
+
+
+def test_backtested_requests_equal_their_chains_on_each_folds_training_dates(awkward, awkward_sql, output):
+    table = backtest_requests(awkward, 5, output)
+    assert len(table.parts) == 5
+    for asked in awkward["forecast_requests"].where(F.col("request_id").isin(table.parts)).collect():
+        panel, cells = requested_panel(awkward_sql, asked), frame(table.read([str(asked.request_id)]))
+        for fold, block in enumerate(np.array_split(np.arange(len(panel)), 5)):
+            end = block[-1] + 1
+            training, held_out = panel.iloc[: end - asked.n_forecast], panel.iloc[end - asked.n_forecast : end]
+            future = pd.date_range(training.index[-1], periods=asked.n_forecast + 1)[1:]
+            result = cells[cells["fold"] == fold].pivot(index="date", columns="geoid")
+            assert list(result.index) == list(held_out.index.date)
+            np.testing.assert_allclose(result["y"], held_out)
+            expected = brute_force.chain_forecast(training, asked.ts_steps, future)
+            np.testing.assert_allclose(result["yhat"], expected, atol=1e-9)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_requests_equal_their_chains_in_pandas(request, spark, tables, output):
     inputs = Inputs(spark, request.getfixturevalue(f"{tables}_folder"))
@@ -136,12 +169,7 @@ def test_requests_equal_their_chains_in_pandas(request, spark, tables, output):
     assert table.parts == sorted(map(str, reasons.index[reasons.isna()]))
 
     for asked in inputs["forecast_requests"].where(F.col("request_id").isin(table.parts)).collect():
-        level = asked.geo_level
-        cells = frame(sql[f"{level}_features"]).merge(frame(sql[f"{level}_dimension"]), on="geoid")
-        cells["value"] = cells[asked.target if asked.get_diff is False else f"new_{asked.target}"].astype(float)
-        if asked.scale_data is not False:
-            cells["value"] *= 1e6 / (cells["pop"].astype(float) * cells["aland"]).replace(0, np.nan)
-        panel = cells.assign(date=pd.to_datetime(cells["date"])).pivot(index="date", columns="geoid", values="value")
+        panel = requested_panel(sql, asked)
         future = pd.date_range(panel.index[-1], periods=asked.n_forecast + 1)[1:]
         result = frame(table.read([str(asked.request_id)])).pivot(index="date", columns="geoid", values="yhat")
         assert list(result.index) == list(future.date)
