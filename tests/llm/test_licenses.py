@@ -8,7 +8,7 @@ import pytest
 from tallycast.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from tallycast.llm.licenses import LicenseScanner
 from tallycast.llm.queries import license_labels
-from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, tuples
+from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose
 
 
 def base_report(text: str | None) -> tuple:
