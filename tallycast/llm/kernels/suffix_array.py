@@ -57,7 +57,11 @@ def maximal_intervals(array: SuffixArray, min_length: int) -> Iterator[tuple[int
 
 
 def _scan(stretches: pa.Table, window: int) -> pa.Table:
-    """Rows of three kinds: each ``repeat``, each ``suffix``, and the ``rest`` that other parts must see."""
+    """One row per stretch with its share of the interval tree.
+
+    That is the ``repeats`` whose first suffix it holds, its ``suffixes`` with their ranks, the
+    ``spans`` that repeats cover, and the ``rest`` that the other parts of its group must see.
+    """
     data, offsets = joined_bytes(stretches["bytes"])
     hashes = window_hashes(data, window)
     left = np.concatenate([[NO_BYTE], np.frombuffer(data, np.uint8)], dtype=np.int16)
@@ -69,14 +73,31 @@ def _scan(stretches: pa.Table, window: int) -> pa.Table:
     intervals = np.array(list(maximal_intervals(array, window)), np.int64).reshape(-1, 3)
     firsts, sizes, lengths = intervals.T
     repeat_ids = _fingerprints(hashes, array.places[firsts], lengths - window + 1)
-    kinds = {
-        "repeat": pa.table({"rank": firsts, "n_bytes": lengths, "n_occurrences": sizes, "repeat_id": repeat_ids}),
-        "suffix": _longest_repeats(stretches, offsets, array, intervals),
-        "rest": _rest(stretches, offsets, distinct, window),
-    }
-    labelled = (table.add_column(0, "kind", pa.repeat(kind, len(table))) for kind, table in kinds.items())
-    found = pa.concat_tables(labelled, promote_options="default")
-    return found.add_column(1, "array_id", pa.repeat(stretches["group"][0], len(found)))
+    longest = _longest_repeats(intervals, len(places))
+    ranks = np.argsort(order)
+    places, ranks = places[longest[ranks] > 0], ranks[longest[ranks] > 0]
+    rows = np.searchsorted(offsets, places, "right") - 1
+    starts = stretches["start"].to_numpy()[rows] + places - offsets[rows]
+    ends = starts + longest[ranks]
+    further = np.diff(np.maximum.accumulate(places + longest[ranks]), prepend=0) > 0
+    repeats = {"repeat_id": repeat_ids, "n_bytes": lengths, "n_occurrences": sizes, "rank": firsts}
+    return pa.table(
+        {
+            "array_id": pa.repeat(stretches["group"][0], len(stretches)),
+            "doc": stretches["doc"],
+            "repeats": _by_stretch(offsets, array.places[firsts], **repeats),
+            "suffixes": _by_stretch(offsets, places, rank=ranks, start=starts),
+            "spans": _by_stretch(offsets, places[further], start=starts[further], end=ends[further]),
+            "rest": _rest(stretches, offsets, distinct, window),
+        }
+    )
+
+
+def _by_stretch(offsets: np.ndarray, places: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """Per stretch, the list of the records whose places lie in it."""
+    order = np.argsort(places, kind="stable")
+    records = pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(order)
+    return pa.ListArray.from_arrays(np.searchsorted(places[order], offsets).astype(np.int32), records)
 
 
 def _bucket_suffixes(
@@ -146,9 +167,9 @@ def _suffix_ranks(symbols: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _longest_repeats(stretches: pa.Table, offsets: np.ndarray, array: SuffixArray, intervals: np.ndarray) -> pa.Table:
-    """Each suffix with the longest repeat that it starts, and whether that ends beyond those before it."""
-    longest = np.zeros(len(array.places), np.int64)
+def _longest_repeats(intervals: np.ndarray, n_suffixes: int) -> np.ndarray:
+    """By rank, the length of the longest repeat that each suffix starts; 0 if it starts none."""
+    longest = np.zeros(n_suffixes, np.int64)
     # Children come before their parents, which jump over the ranks that a child has filled.
     filled_until = [0] * len(longest)
     for first, size, length in intervals.tolist():
@@ -158,30 +179,18 @@ def _longest_repeats(stretches: pa.Table, offsets: np.ndarray, array: SuffixArra
                 longest[rank] = length
             rank = filled_until[rank] or rank + 1
         filled_until[first] = first + size
-
-    ranks = np.flatnonzero(longest)
-    ranks = ranks[np.argsort(array.places[ranks])]
-    places = array.places[ranks]
-    rows = np.searchsorted(offsets, places, "right") - 1
-    return pa.table(
-        {
-            "rank": ranks,
-            "n_bytes": longest[ranks],
-            "doc": stretches["doc"].take(rows),
-            "start": stretches["start"].to_numpy()[rows] + places - offsets[rows],
-            "reaches_further": np.diff(np.maximum.accumulate(places + longest[ranks]), prepend=0) > 0,
-        }
-    )
+    return longest
 
 
-def _rest(stretches: pa.Table, offsets: np.ndarray, distinct: np.ndarray, window: int) -> pa.Table:
+def _rest(stretches: pa.Table, offsets: np.ndarray, distinct: np.ndarray, window: int) -> pa.Array:
     """One copy of each window of the groups that were split into parts."""
     is_split = stretches["part"].is_valid().to_numpy()
     places = np.sort(distinct[np.repeat(is_split, np.diff(offsets))[distinct]])
     rows = np.searchsorted(offsets, places, "right") - 1
     firsts, counts = equal_runs(rows, places - np.arange(len(places)))
     starts = places[firsts] - offsets[rows[firsts]]
-    return cut_windows(stretches, rows[firsts], starts, starts + counts, window)
+    pieces = cut_windows(stretches, rows[firsts], starts, starts + counts, window)
+    return _by_stretch(offsets, places[firsts], **{name: pieces[name].combine_chunks() for name in ("start", "bytes")})
 
 
 def _fingerprints(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

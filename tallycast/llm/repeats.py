@@ -26,10 +26,12 @@ from tallycast.llm.kernels.suffix_array import scan_groups
 from tallycast.llm.spans import merge_spans
 
 _STRETCH_SCHEMA = f"doc {DOC_KEY_TYPE}, start bigint, bytes binary, leader bigint"
-_SCAN_SCHEMA = (
-    "kind string, array_id bigint, rank bigint, n_bytes bigint, n_occurrences bigint, repeat_id bigint, "
-    f"doc {DOC_KEY_TYPE}, start bigint, reaches_further boolean, bytes binary"
-)
+_SCAN_SCHEMA = f"""
+    array_id bigint, doc {DOC_KEY_TYPE},
+    repeats array<struct<repeat_id:bigint,n_bytes:bigint,n_occurrences:bigint,rank:bigint>>,
+    suffixes array<struct<rank:bigint,start:bigint>>,
+    spans array<struct<start:bigint,end:bigint>>,
+    rest array<struct<start:bigint,bytes:binary>>"""
 # A suffix array holds at least so many passages, so each further level has far less to do.
 _PASSAGES_PER_ARRAY = 8
 
@@ -51,9 +53,9 @@ class Repeats:
 
         ``condition`` picks repeats by their n_bytes and n_occurrences before they are expanded.
         """
-        repeats = self._of_kind("repeat").where(condition)
+        repeats = self.scans.select("array_id", F.inline("repeats")).where(condition)
         ranks = F.explode(F.sequence("rank", F.col("rank") + F.col("n_occurrences") - 1)).alias("rank")
-        suffixes = self._of_kind("suffix").select("array_id", "rank", "doc.doc_id", "start")
+        suffixes = self.scans.select("array_id", "doc.doc_id", F.inline("suffixes"))
         listed = repeats.select("repeat_id", "n_bytes", "array_id", ranks).join(suffixes, ["array_id", "rank"])
         return listed.select("repeat_id", "n_bytes", "doc_id", "start").distinct()
 
@@ -62,8 +64,7 @@ class Repeats:
 
         Pieces are strings of raw bytes, which may start or end within a character.
         """
-        longest = self._of_kind("suffix").where("reaches_further")
-        spans = merge_spans(longest.select("doc", "start", (F.col("start") + F.col("n_bytes")).alias("end")))
+        spans = merge_spans(self.scans.select("doc", F.inline("spans")))
         per_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         rows = docs.select(doc_key().alias("doc"), F.struct("*").alias("row"))
         joined = rows.join(store(per_doc, "spans"), "doc", "left")
@@ -79,9 +80,6 @@ class Repeats:
         )
         return with_bytes.select("row", "spans", kept.alias("kept"))
 
-    def _of_kind(self, kind: str) -> DataFrame:
-        return self.scans.where(F.col("kind") == kind)
-
 
 @dataclass(frozen=True)
 class RepeatFinder:
@@ -111,7 +109,7 @@ class RepeatFinder:
             if crowded.isEmpty():
                 return Repeats(reduce(DataFrame.unionByName, scans))
             # These passages share their short anchors, so from here on each window is its own anchor.
-            passages = scans[-1].where(F.col("kind") == "rest").select("doc", "start", "bytes")
+            passages = scans[-1].select("doc", F.inline("rest"))
             anchor_bytes, shard_bytes = self.min_bytes, self.array_bytes
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:

@@ -48,11 +48,11 @@ def test_the_interval_scan_gives_exactly_the_maximal_repeats(width):
         texts = [b"".join(draw.choices(units, k=draw.randint(width, 14))) for _ in range(draw.randint(1, 4))]
         rows = [{"doc": index, "start": 0, "bytes": text, "group": 0, "part": None} for index, text in enumerate(texts)]
         scanned = scan_groups(pa.Table.from_pylist(rows), width, 1000).to_pylist()
-        suffixes = {row["rank"]: (row["doc"], row["start"]) for row in scanned if row["kind"] == "suffix"}
+        suffixes = {suffix["rank"]: (row["doc"], suffix["start"]) for row in scanned for suffix in row["suffixes"]}
         found = {
-            (row["n_bytes"], frozenset(suffixes[row["rank"] + step] for step in range(row["n_occurrences"])))
+            (repeat["n_bytes"], frozenset(suffixes[repeat["rank"] + step] for step in range(repeat["n_occurrences"])))
             for row in scanned
-            if row["kind"] == "repeat"
+            for repeat in row["repeats"]
         }
         assert found == maximal_repeats(texts, width)
 
