@@ -5,24 +5,41 @@ to the whole raw corpus. A document's weight is the ratio of its probabilities.
 to the log weights and taking the top k samples without replacement in proportion to the weights.
 See Xie, Santurkar, Ma and Liang (2023), "Data Selection for Language Models via Importance Resampling".
 
+A few abusive words hardly move that ratio. So a third model can be fitted to examples of unwanted
+text, and a document that it explains far better than the target does is left out of the draw.
+
 Texts are never shuffled: tasks send bucket counts, and later one key per document.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.columns import uniform
 from tallycast.llm.execution import spread, store
-from tallycast.llm.kernels.ngrams import count_features, sum_weights
+from tallycast.llm.kernels.ngrams import count_features, count_words, sum_weights
 from tallycast.operators.ranking import numbered
 
+# A word is telling if unwanted texts hold it so many times as often as trusted ones, and if the
+# log-likelihood ratio against equal rates is so high that chance gives it to about one word in 30,000.
+_MIN_EXCESS = 4
+_MIN_EVIDENCE = 8
+
+
+class LogRatios(NamedTuple):
+    """Per bucket of ``features``, target against raw text; per bucket of ``words``, unwanted against target text."""
+
+    features: np.ndarray
+    words: np.ndarray
+
 
 @dataclass(frozen=True)
 class ImportanceResampler:
@@ -36,6 +53,10 @@ class ImportanceResampler:
     A null or empty text has the weight 1. Without any target text all have, so by default all are drawn.
     The noise follows from the seed, the id and the text, so reruns agree and repeated rows are drawn
     together, even if that exceeds ``k``.
+
+    The model of unwanted text is fitted to at most ``max_targets`` documents too. A text whose words
+    are over ``max_unwanted_ratio`` times as likely under it as under the target is never drawn.
+    No text is unwanted without examples of both kinds, and a null or empty one never is.
     """
 
     k: int | None = None
@@ -45,13 +66,33 @@ class ImportanceResampler:
     max_targets: int = 200_000
     max_perplexity_ratio: float = 1.25
     example_features: int = 256
+    n_word_buckets: int = 1 << 20
+    max_unwanted_ratio: float = 50.0
+
+    def fit(self, docs: DataFrame, targets: DataFrame, unwanted: DataFrame | None = None) -> LogRatios:
+        """Fit the models. ``targets`` and ``unwanted`` have the doc_id of the trusted and of the unwanted ``docs``."""
+        texts = docs.select("doc_id", "text")
+        trusted = self._sample(targets.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        words = np.zeros(1) if unwanted is None else self._fit_words(texts, trusted, unwanted)
+        return LogRatios(self._fit_features(texts, trusted), words)
+
+    def score(self, docs: DataFrame, targets: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
+        """Per row: doc_id, log_ratio per feature, log_weight, sample_key (that plus noise), unwanted and ``kept``."""
+        keys = self._keys(docs, self.fit(docs, targets, unwanted))
+        return keys.withColumn("kept", self._is_drawn(keys))
+
+    def resample(self, docs: DataFrame, targets: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
+        """The rows that ``score`` keeps, with all their columns. Weighing texts again is cheaper than joining them."""
+        log_ratios = self.fit(docs, targets, unwanted)
+        return self._weigh(docs, log_ratios).where(self._is_drawn(self._keys(docs, log_ratios))).select("row.*")
+
+    def _sample(self, named: DataFrame) -> DataFrame:
+        ids = named.select("doc_id").distinct()
+        return store(ids.orderBy(uniform(self.seed, "doc_id"), "doc_id").limit(self.max_targets), "examples")
 
-    def fit(self, docs: DataFrame, targets: DataFrame) -> np.ndarray:
-        """Per bucket, the log ratio of its probabilities. ``targets`` has the doc_id of the trusted ``docs``."""
-        ids = targets.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
-        sample = ids.orderBy(uniform(self.seed, "doc_id"), "doc_id").limit(self.max_targets)
-        marks = F.broadcast(sample.withColumn("is_target", F.lit(True)))
-        marked = spread(docs.select("doc_id", "text")).join(marks, "doc_id", "left").fillna({"is_target": False})
+    def _fit_features(self, texts: DataFrame, trusted: DataFrame) -> np.ndarray:
+        marks = F.broadcast(trusted.withColumn("is_target", F.lit(True)))
+        marked = spread(texts).join(marks, "doc_id", "left").fillna({"is_target": False})
         counter = partial(count_features, n_buckets=self.n_buckets)
         per_task = marked.mapInArrow(counter, "bucket bigint, raw bigint, target bigint")
         totals = per_task.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
@@ -62,36 +103,61 @@ class ImportanceResampler:
         log_ratios[buckets] = np.log((target + self.prior_count) / (expected + self.prior_count))
         return log_ratios
 
-    def score(self, docs: DataFrame, targets: DataFrame) -> DataFrame:
-        """Per row: doc_id, log_ratio per feature, log_weight, sample_key (that plus noise) and ``kept``."""
-        keys = self._keys(docs, self.fit(docs, targets))
-        return keys.withColumn("kept", F.col("sample_key") >= self._lowest_drawn(keys))
-
-    def resample(self, docs: DataFrame, targets: DataFrame) -> DataFrame:
-        """The rows that ``score`` keeps, with all their columns. Weighing texts again is cheaper than joining them."""
-        log_ratios = self.fit(docs, targets)
-        lowest = self._lowest_drawn(self._keys(docs, log_ratios))
-        return self._weigh(docs, log_ratios).where(F.col("sample_key") >= lowest).select("row.*")
-
-    def _keys(self, docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+    def _fit_words(self, texts: DataFrame, trusted: DataFrame, unwanted: DataFrame) -> np.ndarray:
+        """Copies of an unwanted text count once, or all its words would seem typical of such text."""
+        copies = texts.select("doc_id", F.xxhash64("text").alias("content")).join(unwanted, "doc_id", "left_semi")
+        distinct = self._sample(copies.groupBy("content").agg(F.min("doc_id").alias("doc_id")))
+        sides = trusted.withColumn("side", F.lit(0)).union(distinct.withColumn("side", F.lit(1)))
+        examples = spread(texts).join(F.broadcast(sides), "doc_id")
+        counter = partial(count_words, n_buckets=self.n_word_buckets)
+        per_task = examples.mapInArrow(counter, "side bigint, bucket bigint, n_words bigint, n_texts bigint")
+        totals = per_task.groupBy("side", "bucket").agg(F.sum("n_words"), F.sum("n_texts")).toArrow()
+        side, bucket, *sums = (column.to_numpy() for column in totals.columns)
+        counts = np.zeros((2, 2, self.n_word_buckets))
+        counts[:, side, bucket] = sums
+        return _telling_words(*counts)
+
+    def _keys(self, docs: DataFrame, log_ratios: LogRatios) -> DataFrame:
         weighed = self._weigh(docs.select("doc_id", "text"), log_ratios)
-        return store(weighed.select("row.doc_id", "log_ratio", "log_weight", "sample_key"), "weights")
+        return store(weighed.select("row.doc_id", "log_ratio", "log_weight", "sample_key", "unwanted"), "weights")
+
+    def _weigh(self, docs: DataFrame, log_ratios: LogRatios) -> DataFrame:
+        features, words = log_ratios
 
-    def _weigh(self, docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-        @F.arrow_udf("struct<total:double,n_features:bigint>")
+        @F.arrow_udf("struct<total:double,n_features:bigint,word_total:double>")
         def summed(texts: pa.Array) -> pa.Array:
-            return sum_weights(texts, log_ratios)
+            return sum_weights(texts, features, words)
 
         noise = -F.log(-F.log(uniform(self.seed, "doc_id", "text")))
         rows = spread(docs).select(F.struct("*").alias("row"), noise.alias("noise"), F.inline(F.array(summed("text"))))
         log_ratio = F.col("total") / F.greatest("n_features", F.lit(1))
         log_weight = log_ratio * F.least("n_features", F.lit(self.example_features))
         keys = {"log_ratio": log_ratio, "log_weight": log_weight, "sample_key": log_weight + F.col("noise")}
-        return rows.withColumns(keys)
+        return rows.withColumns(keys).withColumn("unwanted", F.col("word_total") > math.log(self.max_unwanted_ratio))
 
-    def _lowest_drawn(self, keys: DataFrame) -> float:
-        """The k-th highest key, from a distributed sort."""
+    def _is_drawn(self, keys: DataFrame) -> Column:
+        """Whether a row has one of the k highest keys among those not unwanted, from a distributed sort."""
+        keys = keys.where(~F.col("unwanted"))
         k = keys.where(F.exp(-F.col("log_ratio")) <= self.max_perplexity_ratio).count() if self.k is None else self.k
         ranked = numbered(keys.select("sample_key"), "rank", [F.col("sample_key").desc()])
         lowest = ranked.where(F.col("rank") <= k).agg(F.min("sample_key")).first()[0]
-        return float("inf") if lowest is None else lowest
+        return ~F.col("unwanted") & (F.col("sample_key") >= (math.inf if lowest is None else lowest))
+
+
+def _telling_words(n_words: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    """Per bucket, the log ratio of the unwanted (row 1) to the trusted (row 0) word model.
+
+    Only words that clearly belong to unwanted texts keep a probability of their own. All others are
+    pooled, as the chance differences of so many would drown the few that matter.
+    """
+    if not n_words.any(axis=1).all():
+        return np.zeros(1)
+    expected = n_texts.sum(axis=0) * n_texts.sum(axis=1, keepdims=True) / n_texts.sum()
+    excess = np.divide(n_texts, expected, out=np.ones_like(expected), where=n_texts > 0)
+    evidence = (n_texts * np.log(excess)).sum(axis=0)
+    is_telling = (evidence >= _MIN_EVIDENCE) & (excess[1] >= _MIN_EXCESS * excess[0])
+    counts = np.column_stack([n_words[:, is_telling], n_words[:, ~is_telling].sum(axis=1)]) + 0.5
+    trusted, unwanted = np.log(counts / counts.sum(axis=1, keepdims=True))
+    log_ratios = np.full(len(is_telling), unwanted[-1] - trusted[-1], np.float32)
+    log_ratios[is_telling] = (unwanted - trusted)[:-1]
+    return log_ratios

@@ -19,31 +19,55 @@ def count_features(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterato
     for batch in batches:
         is_target = batch["is_target"].to_numpy(zero_copy_only=False)
         for part in text_slices(batch["text"]):
-            buckets, rows = _features(batch["text"][part], n_buckets)
-            np.add.at(raw, buckets, 1)
-            np.add.at(target, buckets[is_target[part][rows]], 1)
+            for hashes, rows in _grams(batch["text"][part], (1, 2)):
+                buckets = _buckets(hashes, n_buckets)
+                np.add.at(raw, buckets, 1)
+                np.add.at(target, buckets[is_target[part][rows]], 1)
     used = np.flatnonzero(raw)
     yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 
 
-def sum_weights(texts: pa.Array, weights: np.ndarray) -> pa.Array:
-    """Per text, the ``total`` of the weights of its features' buckets, and ``n_features``."""
-    totals, counts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+def count_words(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Per ``side`` (0 or 1) and bucket of single words: ``n_words`` in a task's texts, and ``n_texts`` holding any."""
+    n_words, n_texts = np.zeros((2, 2 * n_buckets), np.int64)
+    for batch in batches:
+        sides = batch["side"].to_numpy().astype(np.int64)
+        for part in text_slices(batch["text"]):
+            ((hashes, rows),) = _grams(batch["text"][part], (1,))
+            cells = sides[part][rows] * n_buckets + _buckets(hashes, n_buckets)
+            held, counts = np.unique(rows * len(n_words) + cells, return_counts=True)
+            np.add.at(n_words, held % len(n_words), counts)
+            np.add.at(n_texts, held % len(n_words), 1)
+    used = np.flatnonzero(n_words)
+    side, bucket = np.divmod(used, n_buckets)
+    yield pa.record_batch({"side": side, "bucket": bucket, "n_words": n_words[used], "n_texts": n_texts[used]})
+
+
+def sum_weights(texts: pa.Array, weights: np.ndarray, word_weights: np.ndarray) -> pa.Array:
+    """Per text: the ``total`` weight of its features, ``n_features``, and the ``word_total`` of its single words."""
+    totals, word_totals = np.zeros((2, len(texts)))
+    counts = np.zeros(len(texts), np.int64)
     for part in text_slices(texts):
-        buckets, rows = _features(texts[part], len(weights))
-        totals[part] = np.bincount(rows, weights[buckets], part.stop - part.start)
-        counts[part] = np.bincount(rows, minlength=part.stop - part.start)
-    return pa.StructArray.from_arrays([totals, counts], ["total", "n_features"])
+        grams, n_texts = _grams(texts[part], (1, 2)), part.stop - part.start
+        for hashes, rows in grams:
+            totals[part] += np.bincount(rows, weights[_buckets(hashes, len(weights))], n_texts)
+            counts[part] += np.bincount(rows, minlength=n_texts)
+        hashes, rows = grams[0]
+        word_totals[part] = np.bincount(rows, word_weights[_buckets(hashes, len(word_weights))], n_texts)
+    return pa.StructArray.from_arrays([totals, counts, word_totals], ["total", "n_features", "word_total"])
 
 
-def _features(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of every unigram and bigram."""
+def _grams(texts: Texts, widths: tuple[int, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each width, the hash and the text of every n-gram."""
     words = split_words(texts, WORDS_AND_PUNCTUATION)
     tokens = word_hashes(words)
     is_ditto = np.zeros(len(tokens) + 1, bool)
     is_ditto[1:-1] = tokens[1:] == tokens[:-1]
     is_ditto[words.bounds] = False
     tokens[is_ditto[:-1]] = _DITTO
-    hashes, counts = zip(*(gram_hashes(tokens, words.bounds, width) for width in (1, 2)), strict=True)
-    rows = np.repeat(np.tile(np.arange(len(texts)), 2), np.concatenate(counts))
-    return ((np.concatenate(hashes) >> 32) * np.uint64(n_buckets) >> 32).view(np.int64), rows
+    grams = (gram_hashes(tokens, words.bounds, width) for width in widths)
+    return [(hashes, np.repeat(np.arange(len(texts)), counts)) for hashes, counts in grams]
+
+
+def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)

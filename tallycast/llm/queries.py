@@ -37,6 +37,11 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of the documents whose only known fault is that they are toxic."""
+    return read_table(spark, folder, "labels").where("toxic = 1 AND quality IS DISTINCT FROM 0")
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 3, 1, 2 in turn and no text used more than twice."""
     return Mixer().plan(docs, repeating_weights(docs, SOURCE_WEIGHTS))
@@ -89,8 +94,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's importance weight against the trusted ones, and whether resampling keeps it."""
-    return ImportanceResampler().score(read_table(spark, folder, "documents"), trusted_documents(spark, folder))
+    """Each document's importance weight against the trusted ones, whether it seems toxic, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    return ImportanceResampler().score(docs, trusted_documents(spark, folder), toxic_documents(spark, folder))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from tallycast.llm.importance import ImportanceResampler
 from tallycast.llm.quality_rules import QualityRules
-from tallycast.llm.queries import read_table, trusted_documents
+from tallycast.llm.queries import read_table, toxic_documents, trusted_documents
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, in_order, prose, tuples
 
 
@@ -62,6 +62,27 @@ def test_resampling_agrees_with_held_out_labels(spark, sample_folder):
     assert kept[0] < 0.1
 
 
+def test_toxic_documents_are_left_out_by_held_out_labels(spark, sample_folder):
+    folder = sample_folder.replace("sf0.001", "sf0.1")
+    examples = (labelled(spark, folder).where("doc_id % 4 > 0") for labelled in (trusted_documents, toxic_documents))
+    held_out = read_table(spark, folder, "labels").where("doc_id % 4 = 0 AND quality = 1")
+    scored = ImportanceResampler().score(read_table(spark, folder, "documents"), *examples).join(held_out, "doc_id")
+    kept = dict(scored.selectExpr("toxic", "int(kept) AS kept").groupBy("toxic").avg("kept").collect())
+    assert kept[0] > 0.99
+    assert kept[1] < 0.15
+
+
+def test_unwanted_words_are_learnt_from_distinct_texts_and_odd_rows_stay(spark):
+    # 'zork' is a made-up insult.
+    clean = [*enumerate(prose(100, seed) for seed in range(200)), (900, None), (901, ""), (None, prose(20_000, 902))]
+    rude = [(seed, f"zork {prose(100, seed)} zork") for seed in range(200, 240)]
+    copies = [(doc_id, rude[0][1]) for doc_id in range(1000, 1100)]
+    docs = documents(spark, clean + rude + copies)
+    unwanted = docs.where("doc_id BETWEEN 200 AND 229 OR doc_id >= 900 OR doc_id IS NULL")
+    drawn = ImportanceResampler().resample(docs, docs.where("doc_id < 150"), unwanted)
+    assert tuples(drawn) == in_order((*row, *CLASHING) for row in clean)
+
+
 def test_draws_follow_the_weights(spark):
     docs = documents(spark, enumerate(["good", "bad"] * 10_000))
     targets = docs.where("doc_id % 2 = 0 OR doc_id % 6 = 1")
