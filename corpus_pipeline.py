@@ -13,13 +13,13 @@ from tallycast.llm.decontamination import drop_contaminated
 from tallycast.llm.execution import store
 from tallycast.llm.importance import ImportanceResampler
 from tallycast.llm.jaccard import JaccardJoin
-from tallycast.llm.queries import read_table, standard_mix, trusted_documents
+from tallycast.llm.queries import read_table, standard_mix, toxic_documents, trusted_documents
 from tallycast.llm.repeats import RepeatFinder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good; all if none is."""
-    return ImportanceResampler().resample(docs, trusted_documents(spark, sf_dir))
+    """Keep what importance resampling draws towards good documents and away from toxic ones; all without labels."""
+    return ImportanceResampler().resample(docs, trusted_documents(spark, sf_dir), toxic_documents(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
