@@ -23,7 +23,11 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: Column | str) ->
 
 def thin_crowded_regions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Apply ``keep_latest`` to the crowded regions only, so that any region's rows then fit one task."""
-    is_crowded = crowded_regions(rows)
-    if is_crowded is None:
+    return keep_latest_where(rows, crowded_regions(rows), keys, version)
+
+
+def keep_latest_where(rows: DataFrame, condition: Column | None, keys: Sequence[str], version: str) -> DataFrame:
+    """Apply ``keep_latest`` to the rows that meet a condition on their keys, if there is one."""
+    if condition is None:
         return rows
-    return rows.where(~is_crowded).unionByName(keep_latest(rows.where(is_crowded), keys, version))
+    return rows.where(~condition).unionByName(keep_latest(rows.where(condition), keys, version))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +48,40 @@ def crowded_regions(rows: DataFrame) -> Column | None:
     """A condition that covers every region with far more rows than a history has days; None if there is none.
 
     Revisions and redeliveries can pile up without limit, so such regions must be reduced before
-    their rows meet in one task. If there are too many to list, the condition covers all rows.
+    their rows meet in one task.
     """
-    sampled = rows.select("geoid").sample(SAMPLE_SHARE, seed=0).groupBy("geoid").count()
-    crowded = sampled.where(F.col("count") >= CROWDED_ROWS * SAMPLE_SHARE).take(MAX_LISTED_REGIONS + 1)
+    tally = rows.select(sampled_region()).groupBy("geoid").agg(F.expr("count(*) AS n_rows"))
+    return covering([row.geoid for row in tally.where(is_crowded_in_sample()).take(MAX_LISTED_REGIONS + 1)])
+
+
+def sampled_region() -> Column:
+    """``geoid`` in a small sample of the rows, and null in all others."""
+    return F.when(F.rand(seed=0) < SAMPLE_SHARE, F.col("geoid")).alias("geoid")
+
+
+def is_crowded_in_sample() -> Column:
+    """Whether ``n_rows``, counted by ``sampled_region``, is that of a crowded region."""
+    return F.col("geoid").isNotNull() & (F.col("n_rows") >= CROWDED_ROWS * SAMPLE_SHARE)
+
+
+def covering(crowded: Sequence[str]) -> Column | None:
+    """A condition that covers these crowded regions, or all rows if they are too many to list; None for none."""
     if not crowded:
         return None
-    log.warning("%d or more regions have an outsized number of rows, among them %r", len(crowded), crowded[0].geoid)
-    return F.lit(True) if len(crowded) > MAX_LISTED_REGIONS else F.col("geoid").isin([row.geoid for row in crowded])
+    log.warning("%d or more regions have an outsized number of rows, among them %r", len(crowded), crowded[0])
+    return F.lit(True) if len(crowded) > MAX_LISTED_REGIONS else F.col("geoid").isin(*crowded)
+
+
+def join_salted(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join a ``summary`` of one row per ``key``, such as a state, without bringing a key's rows together.
+
+    The rows are dealt by ``spread_by`` into as many lots as a shuffle has partitions, and every lot
+    gets its own copy of the summary.
+    """
+    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_lot", F.pmod(F.xxhash64(spread_by), F.lit(lots)))
+    copies = summary.withColumn("_lot", F.explode(F.expr(f"sequence(0L, {lots - 1})")))
+    return dealt.join(copies, [key, "_lot"]).drop("_lot")
 
 
 def for_region_join(stored: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.operators.partitioning import join_salted
+
 PLACE_ATTRIBUTES = ["aland", "lat", "lon", "has_geometry", "pop"]
 
 
@@ -40,9 +42,9 @@ def county_dimension(codes: DataFrame, places: DataFrame) -> DataFrame:
     """
     reported = codes.join(places, "fips").withColumn("reported", F.lit(True))
     state_names = reported.groupBy("statefp").agg(F.expr("max_by(state, geoid) AS state"))
+    unmatched = places.join(codes.select("fips").distinct(), "fips", "left_anti")
     silent = (
-        places.join(codes.select("fips").distinct(), "fips", "left_anti")
-        .join(state_names, "statefp")
+        join_salted(unmatched, state_names, "statefp", spread_by="fips")
         .selectExpr("*", "state || ', ' || name AS geoid", "name AS county", "false AS reported")
         .where("geoid IS NOT NULL")
     )

@@ -8,17 +8,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.functions.arithmetic import zero_padded
 from tallycast.functions.series import last, present
-from tallycast.operators.latest import thin_crowded_regions
-from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region, task_count
+from tallycast.operators.latest import keep_latest_where
+from tallycast.operators.partitioning import (
+    REGION_CLUSTER,
+    cluster_by_region,
+    covering,
+    is_crowded_in_sample,
+    sampled_region,
+    task_count,
+)
 from tallycast.operators.ranking import numbered
 from tallycast.schema import REPORT_KEY, SCHEMAS, TARGETS
-from tallycast.session import in_parallel
 from tallycast.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,6 +36,8 @@ IDENTITY_FIELDS = ("state_length", "code")
 
 # Up to this many ignored territories become a scan filter; a longer list is joined.
 MAX_LISTED_TERRITORIES = 1_000
+# Up to this many dates and crowded regions are fetched together; beyond it, all regions count as crowded.
+MAX_TALLY_ROWS = 50_000
 
 _SECONDS_PER_DAY = 86_400
 _LAST_REPORT_ID = 2**63 - 1
@@ -147,14 +155,13 @@ class Reports:
 def load_reports(raw: DataFrame, ignored: DataFrame, code_width: int | None = None) -> Reports:
     """Leave out territories, key each row by region and let the highest ``report_id`` stand.
 
-    The history is shuffled once, by region. Two light scans beforehand find the calendar and any
+    The history is shuffled once, by region. One light scan beforehand finds the calendar and any
     crowded regions; only those pay for a reduction by region and day ahead of that shuffle.
     """
     rows = without_territories(raw, ignored)
     keyed = with_geoid(rows).select(*REPORT_KEY, "report_id", state_length(), F.expr(_CODE).alias("code"), *TARGETS)
-    overview, thinned = in_parallel(
-        raw.sparkSession, lambda: _overview(keyed), lambda: thin_crowded_regions(keyed, REPORT_KEY, "report_id")
-    )
+    days, is_crowded = _days_and_crowded_regions(keyed)
+    overview, thinned = _overview(days), keep_latest_where(keyed, is_crowded, REPORT_KEY, "report_id")
     log.info("The %s history has %d rows on %d dates", level_of(raw), overview.n_rows, len(overview.calendar))
     return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview, code_width)
 
@@ -238,13 +245,22 @@ def _history_arrays(targets: Sequence[str]) -> list[Column]:
     return [F.col("reports.date").alias("report_dates"), *counts]
 
 
-def _overview(keyed: DataFrame) -> Overview:
-    per_day = keyed.groupBy("date").agg(
+def _days_and_crowded_regions(keyed: DataFrame) -> tuple[list[Row], Column | None]:
+    """Tally all rows by date and a sample of them by region, in the same scan."""
+    sampled = keyed.select("date", "report_id", "code", sampled_region())
+    tally = sampled.groupingSets([["date"], ["geoid"]], "date", "geoid").agg(
+        F.expr("grouping(date) = 0 AS is_day"),
         F.expr("count(*) AS n_rows"),
         F.expr("coalesce(max(code), 0) AS largest_code"),
         F.expr("coalesce(max_by(code, report_id), 0) AS standing_code"),
     )
-    days = per_day.collect()
+    found = tally.where(F.col("is_day") | is_crowded_in_sample()).take(MAX_TALLY_ROWS + 1)
+    if len(found) > MAX_TALLY_ROWS:
+        return tally.where("is_day").collect(), F.lit(True)
+    return [row for row in found if row.is_day], covering([row.geoid for row in found if not row.is_day])
+
+
+def _overview(days: Sequence[Row]) -> Overview:
     return Overview(
         calendar=tuple(sorted(day.date for day in days)),
         n_rows=sum(day.n_rows for day in days),
