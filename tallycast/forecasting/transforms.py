@@ -16,6 +16,7 @@ from tallycast.functions.series import difference, each_cell, last, mean, runnin
 from tallycast.functions.windows import gaussian_smooth, rate
 from tallycast.operators.panel import to_cells
 from tallycast.operators.power_fit import fit_exponents
+from tallycast.storage.scratch import materialize
 
 MEMORY = "memory"
 
@@ -70,7 +71,7 @@ class DropEmptyDates(InvertibleTransform):
     """Remove the dates on which all peers are null."""
 
     def apply(self, series: DataFrame) -> DataFrame:
-        peers = peer_keys(series)
+        series, peers = materialize(series, "series"), peer_keys(series)
         per_date = to_cells(series, peers, "values").groupBy(*peers, "date").agg(F.expr("count(values) AS n"))
         empty = per_date.groupBy(*peers).agg(F.expr("collect_list(date) FILTER (WHERE n = 0) AS _empty"))
         kept = {
@@ -92,7 +93,7 @@ class YeoJohnson(InvertibleTransform):
     """
 
     def apply(self, series: DataFrame) -> DataFrame:
-        peers = peer_keys(series)
+        series, peers = materialize(series, "series"), peer_keys(series)
         exponents = fit_exponents(to_cells(series, peers, "values"), "values", [*peers, "date"])
         in_order = F.expr(f"sort_array(collect_list(struct(date, exponent))).exponent AS {MEMORY}")
         fitted = _with_peer_summary(series, exponents.groupBy(*peers).agg(in_order))

@@ -14,6 +14,8 @@ from tallycast.storage.scratch import materialize
 EXPONENT_LIMIT = 2.0
 # Each pass tries this many exponents on either side of the best one so far.
 TRIALS_PER_SIDE = 8
+# Up to this many groups are sent to all tasks, so that a large group's values stay spread over them.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def fit_exponents(rows: DataFrame, value: str, by: Sequence[str], tolerance: float = 5e-4) -> DataFrame:
@@ -32,10 +34,13 @@ def fit_exponents(rows: DataFrame, value: str, by: Sequence[str], tolerance: flo
         # Measuring from the value nearest to zero leaves the maximum in place and avoids cancellation.
         F.expr("log1p(greatest(min(x), -max(x), 0)) AS base"),
     )
+    groups = materialize(groups, "value-groups")
+    is_small = groups.count() <= MAX_BROADCAST_GROUPS
     best, reach = groups.where("varies").withColumn("exponent", F.lit(0.0)), EXPONENT_LIMIT
     while reach > tolerance:
         reach /= TRIALS_PER_SIDE
-        best = _best_trial(histogram.where("x IS NOT NULL").join(best, by), by, reach)
+        values = histogram.where("x IS NOT NULL").join(F.broadcast(best) if is_small else best, by)
+        best = _best_trial(values, by, reach)
     constant = groups.where("varies IS NOT TRUE").selectExpr(*by, "n", "if(n > 0, 1D, NULL) AS exponent")
     return best.select(*by, "n", "exponent").unionByName(constant)
 
