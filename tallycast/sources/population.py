@@ -35,6 +35,7 @@ def answer_records(answers: DataFrame, level: str, variable: str = POPULATION_VA
     """One row per record, with ``pop`` and the code fields as text, and one per unusable answer.
 
     Rows that can't be used have a ``reason``, 'bad_record' or 'unusable_answer', and their ``text``.
+    An answer is parsed in one task, but its records are spread over many before they are checked.
     """
     names = {"pop": variable, **{field: field for field in CODE_FIELDS[level]}}
     header = F.expr("get(cells, 0)")
@@ -47,6 +48,7 @@ def answer_records(answers: DataFrame, level: str, variable: str = POPULATION_VA
         .where("cells IS NULL OR size(cells) > 1")
         .select("response_id", "cells", places.alias("place"), F.expr("if(cells IS NULL, body, NULL) AS body"))
         .selectExpr("* EXCEPT (cells)", "posexplode_outer(slice(cells, 2, size(cells))) AS (record_no, record)")
+        .repartition("response_id", "record_no")
         .selectExpr("*", *(f"get(record, place.{key}) AS {key}" for key in names))
         .withColumn("reason", F.expr(reason))
         .selectExpr("response_id", "record_no", *names, "reason", f"{text} AS text")
