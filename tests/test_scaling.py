@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallycast.forecasting.backtest import expanding_folds
 from tallycast.forecasting.boosted import Boosted
 from tallycast.forecasting.chain import Chain
+from tallycast.forecasting.transforms import DropEmptyDates, YeoJohnson
 from tallycast.kernels import additive, breaks, components, planar
 from tallycast.operators import partitioning
 from tallycast.operators.components import connected_components
@@ -25,6 +26,7 @@ from tallycast.queries.common import reported_daily_cases
 from tallycast.queries.reports import top_counties_per_state
 from tallycast.reporting.audits import duplicate_keys
 from tallycast.schema import SCHEMAS
+from tallycast.sources.population import answer_records
 from tallycast.sources.reports import load_reports, with_geoid
 from tallycast.storage.scratch import materialize
 from tests.brute_force import smallest_reachable
@@ -69,6 +71,51 @@ def test_crowded_regions_are_reduced_before_the_shuffle_by_region(crowded_report
     assert sorted(row.cases for row in standing.where("county = 'revised'").collect()) == list(range(99_990, 100_000))
 
 
+def test_a_tally_too_long_to_fetch_gives_the_same_history(crowded_reports, awkward, monkeypatch):
+    usual = load_reports(crowded_reports, awkward["ignored_territories"])
+    monkeypatch.setattr("tallycast.sources.reports.MAX_TALLY_ROWS", 3)
+    loaded = load_reports(crowded_reports, awkward["ignored_territories"])
+    assert loaded.overview == usual.overview and loaded.overview.n_rows == 220_000
+    assert loaded.keyed.count() == 20_011
+
+
+def counting_reads(rows):
+    """``rows``, and a counter of how many of them have been computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def test_loading_scans_the_history_once_beforehand(crowded_reports, awkward):
+    reports, reads = counting_reads(crowded_reports)
+    load_reports(reports, awkward["ignored_territories"])
+    assert reads.value == 220_000
+
+
+@pytest.mark.parametrize("step", [DropEmptyDates(), YeoJohnson()])
+def test_steps_that_learn_across_regions_compute_their_input_once(spark, step):
+    series, reads = counting_reads(series_frame(spark, {"a": [None, 1, 5], "b": [None, 2, 9]}))
+    assert len(step.apply(series).collect()) == reads.value == 2
+
+
+def test_a_salted_join_spreads_one_key_over_the_tasks(spark):
+    rows = spark.range(4_000).selectExpr("id", "if(id < 3990, 'large', NULL) AS state")
+    summary = spark.createDataFrame([("large", 7), ("absent", 8)], "state string, value int")
+    joined = partitioning.join_salted(rows.hint("merge"), summary, "state", spread_by="id")
+    assert re.search(r"hashpartitioning\(state#\d+, _lot", physical_plan(joined))
+    assert sorted(joined.collect()) == [("large", number, 7) for number in range(3_990)]
+
+
+def test_census_records_are_spread_before_they_are_checked(awkward):
+    checks, _, parsing = physical_plan(answer_records(awkward["county_census"], "county")).partition("Exchange")
+    assert "RLIKE" in checks and "RLIKE" not in parsing and "posexplode" in parsing
+
+
 def test_the_duplicate_audit_counts_every_row_of_crowded_regions(crowded_reports):
     found = duplicate_keys(with_geoid(crowded_reports)).groupBy("geoid", "n_rows", "n_reports", "conflicting").count()
     assert set(found.collect()) == {("Ash, copied", 100_000, 1, False, 1), ("Ash, revised", 10_000, 10_000, True, 10)}
