@@ -36,10 +36,16 @@ def find_nodes(edges: pa.Table) -> pa.Table:
 
 
 def add_winding(edges: pa.Table) -> pa.Table:
-    """Add the winding number on each edge's right: the summed weight of the edges below its middle."""
-    start, end = _ends(edges)
-    middle, weight = start + end, edges["weight"].to_numpy()
-    winding = np.zeros(len(edges), dtype=np.int64)
+    """Add the winding number on each edge's right, from the summed weight of the edges below its middle.
+
+    The strip is first sheared upright. An edge that then points backward has its left side below it.
+    """
+    start, end = (points @ [[1, 0], [edges["slant"][0].as_py(), 1]] for points in _ends(edges))
+    dx, dy = (end - start).T
+    backward = np.where(dx == 0, dy, dx) < 0
+    start[backward], end[backward] = end[backward], start[backward]
+    middle, weight = start + end, edges["weight"].to_numpy() * np.where(backward, -1, 1)
+    winding = np.where(backward, weight, 0)
     for i, j in _pairs_in_range(middle[:, 0], 2 * start[:, 0], 2 * end[:, 0] - 1):
         below = _cross(end[i] - start[i], middle[j] - 2 * start[i]) > 0
         np.add.at(winding, j[below], weight[i[below]])

@@ -2,9 +2,10 @@
 
 Every ring becomes weighted edges, so that the summed weight below a point counts the counties that
 cover it. Shared borders cancel in an aggregation. The remaining edges are cut where they meet, and
-those with cover on one side only form the outline. Both steps work on narrow vertical strips, so a
-large unit spreads over many tasks. Each connected piece of the outline is then traced by itself, and
-only finished rings are gathered in the unit's row.
+those with cover on one side only form the outline. Both steps work on narrow strips, so a large unit
+spreads over many tasks. Strips are slanted where borders that run north would crowd upright ones; the
+result doesn't depend on them. Each connected piece of the outline is then traced by itself, and only
+finished rings are gathered in the unit's row.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ GRID = 10_000_000
 EDGES_PER_STRIP = 2_000
 
 _REVERSED = ENDS[2:] + ENDS[:2]
-_STRIP_SCHEMA = "unit_fips string, x1 long, y1 long, x2 long, y2 long, weight long, home long, strip long"
+_STRIP_SCHEMA = "unit_fips string, x1 long, y1 long, x2 long, y2 long, weight long, slant int, home long, strip long"
+# A strip is a range of x + slant * y. These are the slants to choose from, and where an edge's ends lie.
+_SLANTS = [-1, 0, 1]
+_ACROSS_1, _ACROSS_2 = "(x1 + slant * y1)", "(x2 + slant * y2)"
 
 
 def dissolve_units(shapes: DataFrame, units: DataFrame, edges_per_strip: int = EDGES_PER_STRIP) -> DataFrame:
@@ -34,12 +38,7 @@ def dissolve_units(shapes: DataFrame, units: DataFrame, edges_per_strip: int = E
     unit without drawable members.
     """
     edges = materialize(_net_edges(_ring_edges(memberships(units).join(shapes, "fips"))), "unit-edges")
-    layout = edges.groupBy("unit_fips").agg(
-        F.expr(f"count(*) DIV {edges_per_strip} AS strips"),
-        # Far-off islands go to the outermost strips instead of stretching all of them.
-        F.expr("percentile_approx(x1, array(0.01, 0.99), 200) AS reach"),
-    )
-    layout = materialize(layout.where("strips > 1"), "unit-strips")
+    layout = materialize(_layout(edges, edges_per_strip), "unit-strips")
     outline = materialize(_outline(_net_edges(_cut_at_nodes(edges, layout)), layout), "unit-outlines")
     on_grid = _polygons(materialize(_rings(outline), "unit-rings"), layout)
     to_degrees = f"ring -> transform(ring, p -> struct(p.x / {GRID} AS x, p.y / {GRID} AS y))"
@@ -77,6 +76,20 @@ def _net_edges(directed: DataFrame) -> DataFrame:
     )
 
 
+def _layout(edges: DataFrame, edges_per_strip: int) -> DataFrame:
+    """Per large unit: its number of ``strips``, their ``reach``, and the ``slant`` that leaves the fullest smallest."""
+    sizes = edges.groupBy("unit_fips").agg(F.expr(f"count(*) DIV {edges_per_strip} AS strips"))
+    large = edges.join(materialize(sizes.where("strips > 1"), "large-units"), "unit_fips")
+    # Far-off islands go to the outermost strips instead of stretching all of them.
+    reach = F.expr(f"percentile_approx({_ACROSS_1}, array(0.01, 0.99), 200) AS reach")
+    slanted = large.withColumn("slant", F.explode(F.lit(_SLANTS)))
+    choices = materialize(slanted.groupBy("unit_fips", "slant", "strips").agg(reach), "unit-slants")
+    loads = _in_strips(large.drop("strips"), choices).groupBy("unit_fips", "slant", "strip").count()
+    fullest = loads.groupBy("unit_fips", "slant").agg(F.max("count").alias("fullest"))
+    best = fullest.groupBy("unit_fips").agg(F.min(F.struct("fullest", "slant"))["slant"].alias("slant"))
+    return choices.join(best, ["unit_fips", "slant"])
+
+
 def _cut_at_nodes(edges: DataFrame, layout: DataFrame) -> DataFrame:
     """Cut every edge wherever another one ends on it or crosses it."""
     nodes = _by_strip(edges, layout).applyInArrow(find_nodes, f"{_STRIP_SCHEMA}, x long, y long")
@@ -106,14 +119,17 @@ def _rings(outline: DataFrame) -> DataFrame:
 def _polygons(rings: DataFrame, layout: DataFrame) -> DataFrame:
     """Give each hole to the smallest outer ring that passes below it an odd number of times."""
     sides = rings.where("area > 0").select("unit_fips", "name", "area", F.inline(ring_segments(F.col("ring"))))
-    ends = [f"{end}(start, end).{axis} AS {axis}{no}" for no, end in ((1, "least"), (2, "greatest")) for axis in "xy"]
+    ends = "start.x AS x1", "start.y AS y1", "end.x AS x2", "end.y AS y2"
     edges = _in_strips(sides.selectExpr("unit_fips", "name AS shell", "area", *ends), layout)
     # The middle of a hole's first edge, doubled so that it stays whole.
     middles = (f"ring[0].{axis} + ring[1].{axis} AS {axis}" for axis in "xy")
-    holes = rings.where("area < 0").selectExpr("unit_fips", "name", *middles).join(layout, "unit_fips", "left")
-    is_below = "2 * x1 <= x AND x < 2 * x2 AND (x2 - x1) * 1BD * (y - 2 * y1) > (y2 - y1) * 1BD * (x - 2 * x1)"
-    below = holes.withColumn("strip", F.expr(_strip_of("shiftright(x, 1)"))).join(edges, ["unit_fips", "strip"])
-    around = below.where(is_below).groupBy("unit_fips", "name", "shell", "area").count().where("count % 2 = 1")
+    holes = _with_layout(rings.where("area < 0").selectExpr("unit_fips", "name", *middles), layout)
+    across = "shiftright(x + slant * y, 1)"
+    near = holes.withColumn("strip", F.expr(_strip_of(across))).join(edges, ["unit_fips", "slant", "strip"])
+    passes = f"({_ACROSS_1} <= {across}) <> ({_ACROSS_2} <= {across})"
+    is_on_left = "(x2 - x1) * 1BD * (y - 2 * y1) > (y2 - y1) * 1BD * (x - 2 * x1)"
+    below = near.where(f"{passes} AND ({_ACROSS_1} < {_ACROSS_2}) = ({is_on_left})")
+    around = below.groupBy("unit_fips", "name", "shell", "area").count().where("count % 2 = 1")
     owners = around.groupBy("unit_fips", "name").agg(F.min_by("shell", "area").alias("shell"))
 
     def largest_first(name: str) -> Column:
@@ -129,10 +145,17 @@ def _by_strip(edges: DataFrame, layout: DataFrame) -> GroupedData:
 
 
 def _in_strips(edges: DataFrame, layout: DataFrame) -> DataFrame:
-    """Copy each edge to every strip that it reaches. Its ``home`` is the strip of its middle."""
-    home, reached = _strip_of("shiftright(x1 + x2, 1)"), f"explode(sequence({_strip_of('x1')}, {_strip_of('x2')}))"
-    return edges.join(layout, "unit_fips", "left").selectExpr(*edges.columns, f"{home} AS home", f"{reached} AS strip")
+    """Copy each edge to the strip of every grid cell that it reaches. Its ``home`` is the strip of its middle."""
+    first = _strip_of(f"least({_ACROSS_1}, {_ACROSS_2}) - abs(slant)")
+    last = _strip_of(f"greatest({_ACROSS_1}, {_ACROSS_2}) + abs(slant)")
+    home, reached = _strip_of(f"shiftright({_ACROSS_1} + {_ACROSS_2}, 1)"), f"explode(sequence({first}, {last}))"
+    return _with_layout(edges, layout).selectExpr(*edges.columns, "slant", f"{home} AS home", f"{reached} AS strip")
+
+
+def _with_layout(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """A unit without a layout is one upright strip."""
+    return rows.join(layout, "unit_fips", "left").fillna({"slant": 0})
 
 
-def _strip_of(x: str) -> str:
-    return f"coalesce(width_bucket({x}, reach[0], reach[1], strips), 0)"
+def _strip_of(across: str) -> str:
+    return f"coalesce(width_bucket({across}, reach[0], reach[1], strips), 0)"

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.kernels.planar import trace_piece
+from tallycast.kernels.planar import add_winding, trace_piece
 from tallycast.operators.dissolve import EDGES_PER_STRIP, dissolve_units
 from tallycast.operators.outline import outline_pieces, unit_outline
 from tallycast.queries.regions import dissolve_polygons
@@ -109,6 +109,26 @@ def test_each_piece_of_a_unit_is_traced_in_a_group_of_its_own(spark, monkeypatch
     assert_covers_the_same_points(row.polygons, atolls)
 
 
+def test_long_borders_spread_over_strips_in_any_direction_and_give_the_same_union(spark, monkeypatch):
+    def wind_few_edges(edges):
+        if len(edges) > 80:
+            raise ValueError("A border crowds one strip")
+        return add_winding(edges)
+
+    tower = [[box(0, 3 * y, 3, 3 * y + 3), box(1, 3 * y + 1, 2, 3 * y + 2)] for y in range(100)]
+    tower += [[[(2.5, y), (3.7, y + 0.3), (2.6, y + 1)]] for y in range(0, 300, 30)]
+    turns = {"north": [[1, 0], [0, 1]], "east": [[0, 1], [1, 0]], "nw": [[1, 0], [-1, 1]], "ne": [[1, 0], [1, 1]]}
+    units = {
+        name: [[list(map(tuple, (np.array(ring) @ turn / 8).tolist())) for ring in rings] for rings in tower]
+        for name, turn in turns.items()
+    }
+    tables = shapes_and_units(spark, units)
+    whole = dissolve_units(*tables).orderBy("unit_fips").collect()
+    assert [(row.n_polygons, row.n_holes) for row in whole] == [(1, 100)] * 4
+    monkeypatch.setattr("tallycast.operators.dissolve.add_winding", wind_few_edges)
+    assert dissolve_units(*tables, edges_per_strip=20).orderBy("unit_fips").collect() == whole
+
+
 def test_drawable_maps_give_every_mapped_region_its_values_and_geometry(spark, awkward_folder, awkward_sql):
     drawn = drawable_maps(spark, awkward_folder)
     values = drawn.unpivot(["geo_level", "geoid"], drawn.columns[4:10], "name", "value")
