@@ -6,7 +6,7 @@
    blocks from each source, and any first shards are themselves a fair apportionment.
 3. A seeded permutation picks the block for each seat. No block is repeated before all were used.
 
-Tokens are words between ASCII white space. Only the table of sources is ever in one task.
+Tokens are words between ASCII white space. Sources may be as many as hosts: no task holds them all.
 """
 
 from __future__ import annotations
@@ -104,30 +104,22 @@ class Mixer:
         """Plan the mix of ``docs`` (doc_id, source, text) by ``weights`` (source, weight)."""
         texts, size = spread(docs.select("doc_id", "source", "text")), count_matches(SPACED_WORD).alias("size")
         sizes = store(texts.select(_source_key(), doc_key().alias("doc"), size), "sizes")
-        sources = store(self._targets(sizes, weights), "sources")
-        total, n_sources, most_docs = sources.agg(F.sum("target"), F.count("*"), F.max("n_docs")).fillna(0).first()
+        supplies = store(self._supplies(sizes, weights), "sources")
+        summary = supplies.agg(F.sum("source_size"), F.sum("capacity"), F.count("*"), F.max("n_docs"))
+        n_tokens, capacity, n_sources, most_docs = summary.fillna(0).first()
+        total = min(self.budget * n_tokens, capacity)
+        sources = supplies.withColumn("target", F.least("capacity", F.col("weight") * _level(supplies, total)))
         block_tokens = min(max(int(total / max(n_sources, 1) / _BLOCKS_PER_SOURCE), 1), self.block_tokens)
         layout = store(self._layout(sizes, lanes=math.isqrt(most_docs) + 1), "layout")
         return Mix(sources, layout, self._seats(sources, block_tokens, round(total / block_tokens)), block_tokens)
 
-    def _targets(self, sizes: DataFrame, weights: DataFrame) -> DataFrame:
-        """Each source's exact share: its weight times a common level, but at most its capacity.
-
-        Sources fill up in the order of capacity per weight. Supposing that any first few are full
-        gives a level that is not too high, so the true level is the highest of these.
-        """
+    def _supplies(self, sizes: DataFrame, weights: DataFrame) -> DataFrame:
+        """Each source's size, number of documents, weight and ``capacity``, the most tokens that it can give."""
         totals = sizes.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
         positive = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
         sources = totals.join(positive, "key", "left").withColumn("weight", F.nvl("weight", F.lit(0)).cast("double"))
         capacity = F.when(F.col("weight") > 0, F.col("source_size") * self.max_epochs).otherwise(0)
-        filling = Window.orderBy(F.try_divide(capacity, "weight"), "key")
-        before = filling.rowsBetween(Window.unboundedPreceding, -1)
-        every = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        tokens_left = self.budget * F.sum("source_size").over(every) - F.nvl(F.sum(capacity).over(before), F.lit(0))
-        weight_left = F.sum("weight").over(every) - F.nvl(F.sum("weight").over(before), F.lit(0))
-        levels = sources.withColumn("level", F.try_divide(tokens_left, weight_left))
-        target = F.least(capacity, F.col("weight") * F.max("level").over(every))
-        return levels.withColumn("target", target).drop("level")
+        return sources.withColumn("capacity", capacity)
 
     def _layout(self, sizes: DataFrame, lanes: int) -> DataFrame:
         """Each document's ``offset`` in its source. Sums run within lanes, then over them, so no source is one task."""
@@ -164,6 +156,21 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return sources.select("source", weight.alias("weight"))
 
 
+def _level(supplies: DataFrame, total: float) -> float:
+    """The tokens per unit of weight at which the sources give ``total``, none of them beyond its capacity.
+
+    Each pass shares what the full sources leave among the others, until that fills no further one.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("capacity") <= F.col("weight") * level
+        tokens_left = total - F.sum(F.when(is_full, F.col("capacity")).otherwise(0))
+        raised = supplies.agg(tokens_left / F.sum(F.when(~is_full, F.col("weight")))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _source_key() -> Column:
     return F.struct("source").alias("key")
 

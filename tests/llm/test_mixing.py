@@ -53,6 +53,15 @@ def test_every_source_gets_its_target_and_no_document_is_overused(mix):
         assert all(whole_epochs * row.size <= row.taken <= min(whole_epochs + 1, 2) * row.size for row in rows)
 
 
+@pytest.mark.parametrize("budget", [1.5, 1.99, 5])
+def test_a_thousand_sources_fill_up_to_one_level(spark, budget):
+    hosts = spark.range(1000).selectExpr("id doc_id", "string(id) source", "repeat('word ', int(id % 97)) text")
+    sources = Mixer(budget).plan(hosts, hosts.selectExpr("source", "0.1 + doc_id % 7 weight")).sources.collect()
+    level = max(row.target / row.weight for row in sources)
+    assert all(row.target == pytest.approx(min(row.weight * level, 2 * row.source_size)) for row in sources)
+    assert sum(row.target for row in sources) == pytest.approx(min(budget, 2) * sum(row.source_size for row in sources))
+
+
 def test_quotas_equal_seat_by_seat_apportionment(mix):
     seats, quotas = Counter(), Counter()
     for slot in range(round(1.5 * sum(SIZES.values()) / mix.block_tokens)):
