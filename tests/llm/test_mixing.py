@@ -62,6 +62,13 @@ def test_a_thousand_sources_fill_up_to_one_level(spark, budget):
     assert sum(row.target for row in sources) == pytest.approx(min(budget, 2) * sum(row.source_size for row in sources))
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "a", "")]])
+def test_a_corpus_without_words_has_targets_of_zero(spark, rows):
+    wordless = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    usage = MIXER.plan(wordless, repeating_weights(wordless, (3, 1, 2))).usage()
+    assert usage.select("target", "taken").collect() == [(0, 0)] * len(rows)
+
+
 def test_quotas_equal_seat_by_seat_apportionment(mix):
     seats, quotas = Counter(), Counter()
     for slot in range(round(1.5 * sum(SIZES.values()) / mix.block_tokens)):
