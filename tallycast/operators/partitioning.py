@@ -16,7 +16,7 @@ REGION_CLUSTER = ("region_hash", "geoid")
 
 # A task should have enough rows to be worth starting, and few enough to sort them in memory.
 MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 1_000_000
 # With a single task, Spark would plan a small table differently from a large one.
 MIN_TASKS = 2
 

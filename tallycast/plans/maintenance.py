@@ -11,6 +11,7 @@ from tallycast.functions.arithmetic import zero_padded
 from tallycast.functions.expressions import array_literal
 from tallycast.functions.windows import rate
 from tallycast.operators.latest import keep_latest
+from tallycast.operators.matching import with_keys
 from tallycast.operators.panel import Calendar, to_cells, with_differences
 from tallycast.operators.partitioning import for_region_join
 from tallycast.schema import REPORT_KEY, TARGETS
@@ -39,8 +40,7 @@ def merge_changes(history: Table, changes: DataFrame) -> DataFrame:
     fips = zero_padded(F.col("fips").cast("bigint"), history.properties["code_width"])
     action = """CASE WHEN stored IS NULL THEN 'inserted'
                      WHEN stored = struct(fips, cases, deaths) THEN 'confirmed' ELSE 'updated' END"""
-    # Narrowing the history first lets Spark scan it without a shuffle when the feed is small.
-    overlap = stored.join(changes, REPORT_KEY, "left_semi")
+    overlap = with_keys(stored, changes, REPORT_KEY)
     judged = (
         changes.withColumns({"fips": fips, "report_id": F.lit(None).cast("bigint")})
         .join(overlap.selectExpr(*REPORT_KEY, "struct(fips, cases, deaths) AS stored"), REPORT_KEY, "left")

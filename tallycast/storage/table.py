@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.operators.matching import without_keys
 from tallycast.storage.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -73,8 +74,8 @@ class Table:
         rows = self._open(self._folders(parts))
         if not self._state["patches"]:
             return rows
-        patched = self.patched_rows()
-        return rows.join(patched, self.properties["patch_key"], "left_anti").select(*rows.columns).unionByName(patched)
+        unpatched = without_keys(rows, self._open(self._state["patches"]), self.properties["patch_key"])
+        return unpatched.unionByName(self.patched_rows())
 
     def patched_rows(self) -> DataFrame:
         """For each key in any patch, the rows of the newest patch that has it."""

@@ -25,6 +25,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def strict(spark):
+    """A session that plans small tables like large ones: nothing is broadcast or merged for its size."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -76,6 +76,31 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metric(rows: DataFrame, name: str) -> int:
+    """Compute ``rows`` in a ``strict`` session and add up one metric over the steps of their plan."""
+
+    def total(step) -> int:
+        own, inputs = step.metrics().get(name), step.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(total(inputs.apply(i)) for i in range(inputs.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def report_grid(spark: SparkSession, regions: range, days: range, bonus: int = 0) -> DataFrame:
+    """Made-up county reports of all these regions and days. With a ``bonus``, they revise those without."""
+    return spark.range(len(regions) * len(days), numPartitions=1).selectExpr(
+        f"string({regions.start} + id % {len(regions)}) AS county",
+        f"date_add(DATE '{day(days.start)}', int(id DIV {len(regions)})) AS date",
+        f"{bonus} + 1000 * unix_date(date) + bigint(county) AS report_id",
+        "'Ash' AS state",
+        "double(county) AS fips",
+        "report_id AS cases",
+        "0L AS deaths",
+        "timestamp(date) AS published_at",
+    )
+
+
 def box(west: float, south: float, east: float, north: float) -> list[tuple[float, float]]:
     """A closed counterclockwise rectangle."""
     corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
