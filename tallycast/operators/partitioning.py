@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.kernels.runs import fold_runs
+
 log = logging.getLogger(__name__)
 
 # After ``cluster_by_region``, group or window by these columns.
@@ -44,6 +46,16 @@ def cluster_by_region(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     return shuffled.withColumn("region_hash", F.xxhash64("geoid")).sortWithinPartitions("region_hash")
 
 
+def fold_by_region(rows: DataFrame) -> DataFrame:
+    """Turn neighbouring rows of one region into one row of arrays, in bounded memory.
+
+    Where a region's rows lie together, this about halves a shuffle. A region may still have several rows.
+    """
+    others = rows.drop("geoid").dtypes
+    schema = ", ".join(["geoid string", *(f"{name} array<{kind}>" for name, kind in others)])
+    return rows.select("geoid", *dict(others)).mapInArrow(fold_runs, schema)
+
+
 def crowded_regions(rows: DataFrame) -> Column | None:
     """A condition that covers every region with far more rows than a history has days; None if there is none.
 
@@ -90,4 +102,8 @@ def for_region_join(stored: DataFrame) -> DataFrame:
     Series compress so well that Spark, going by their bytes, would broadcast them when they are
     far too large, or give all the work that follows to a few tasks.
     """
-    return stored.repartition(max(len(stored.inputFiles()), MIN_TASKS), "geoid").hint("merge")
+    spark, tasks = stored.sparkSession, max(len(stored.inputFiles()), MIN_TASKS)
+    if tasks > spark.sparkContext.defaultParallelism:
+        # With fewer partitions than the other side, the join would shuffle this large table a second time.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return stored.repartition(tasks, "geoid").hint("merge")

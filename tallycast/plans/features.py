@@ -76,7 +76,10 @@ def level_reports(inputs: Inputs, level: str, plugins: Plugins = NO_PLUGINS) ->
     raw, code_width = inputs[f"{level}_reports"], None
     if stored := inputs.stored(f"{level}_reports"):
         raw, code_width = as_published(raw), stored.properties["code_width"]
-    return load_reports(plugins.apply(plugins.clean_up, raw, inputs), inputs["ignored_territories"], code_width)
+    cleaned = plugins.apply(plugins.clean_up, raw, inputs)
+    # A clean-up may give two stored regions one name, and so one day two reports.
+    all_standing = stored is not None and not plugins.clean_up
+    return load_reports(cleaned, inputs["ignored_territories"], code_width, all_standing)
 
 
 def observed_panel(reports: Reports, targets: Sequence[str] = TARGETS, fill: str = "zero") -> DataFrame:

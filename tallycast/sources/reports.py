@@ -19,6 +19,7 @@ from tallycast.operators.partitioning import (
     REGION_CLUSTER,
     cluster_by_region,
     covering,
+    fold_by_region,
     is_crowded_in_sample,
     sampled_region,
     task_count,
@@ -65,7 +66,7 @@ class Reports:
 
     ``keyed`` has the rows that belong to a region, superseded ones included, but never an
     outsized number for one region. ``unkeyed`` has the rows that lack a name. A stored history
-    brings the ``stored_code_width`` that it was padded to.
+    brings the ``stored_code_width`` that it was padded to. If ``all_standing``, no row is superseded.
     """
 
     level: str
@@ -73,6 +74,7 @@ class Reports:
     unkeyed: DataFrame
     overview: Overview
     stored_code_width: int | None = None
+    all_standing: bool = False
 
     @property
     def calendar(self) -> tuple[datetime.date, ...]:
@@ -92,7 +94,8 @@ class Reports:
 
     def clean(self) -> DataFrame:
         """One row per standing report, with its names and zero-padded code."""
-        standing = self._standing([*IDENTITY_FIELDS, *TARGETS]).selectExpr("geoid", "inline_outer(reports)")
+        by_region = self._standing(["report_id", *IDENTITY_FIELDS, *TARGETS])
+        standing = by_region.selectExpr("geoid", "inline_outer(reports)")
         fips = zero_padded(F.col("code"), self.code_width).alias("fips")
         return standing.select(*REPORT_KEY, "report_id", *self._names(), fips, *TARGETS)
 
@@ -140,30 +143,34 @@ class Reports:
 
         Only ``fields`` are read and shuffled beside the key, of all ``keyed`` rows or of ``some``.
         """
-        columns = ["date", "report_id", *fields]
+        order = ["date"] if self.all_standing else ["date", "report_id"]
+        columns = list(dict.fromkeys([*order, *fields]))
         rows, tasks = some, None
         if some is None:
             rows, tasks = self.keyed, task_count(self.keyed.sparkSession, self.overview.n_rows)
-        return (
-            cluster_by_region(rows.select("geoid", *columns), tasks)
-            .groupBy(*REGION_CLUSTER)
-            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("reports"))
-            .selectExpr("geoid", f"{_LAST_OF_EACH_DATE} AS reports")
-        )
+        rows, reports = rows.select("geoid", *columns), F.collect_list(F.struct(*columns))
+        if self.all_standing:
+            # A stored history was written region by region.
+            rows, reports = fold_by_region(rows), F.flatten(F.collect_list(F.arrays_zip(*columns)))
+        gathered = cluster_by_region(rows, tasks).groupBy(*REGION_CLUSTER).agg(F.sort_array(reports).alias("reports"))
+        return gathered if self.all_standing else gathered.selectExpr("geoid", f"{_LAST_OF_EACH_DATE} AS reports")
 
 
-def load_reports(raw: DataFrame, ignored: DataFrame, code_width: int | None = None) -> Reports:
+def load_reports(
+    raw: DataFrame, ignored: DataFrame, code_width: int | None = None, all_standing: bool = False
+) -> Reports:
     """Leave out territories, key each row by region and let the highest ``report_id`` stand.
 
     The history is shuffled once, by region. One light scan beforehand finds the calendar and any
     crowded regions; only those pay for a reduction by region and day ahead of that shuffle.
+    ``all_standing`` is for a stored history: with one row per region and day, no ids need be shuffled.
     """
     rows = without_territories(raw, ignored)
     keyed = with_geoid(rows).select(*REPORT_KEY, "report_id", state_length(), F.expr(_CODE).alias("code"), *TARGETS)
     days, is_crowded = _days_and_crowded_regions(keyed)
     overview, thinned = _overview(days), keep_latest_where(keyed, is_crowded, REPORT_KEY, "report_id")
     log.info("The %s history has %d rows on %d dates", level_of(raw), overview.n_rows, len(overview.calendar))
-    return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview, code_width)
+    return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview, code_width, all_standing)
 
 
 def as_published(history: DataFrame) -> DataFrame:

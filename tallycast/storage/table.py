@@ -134,7 +134,7 @@ class Table:
         if isinstance(part, str):
             rows.write.parquet(target)
             return {part: folder}
-        rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(target)
+        rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(target, compression="zstd")
         return {unquote(written.partition("=")[2]): written for written in self._subfolders(folder)}
 
     def commit(
