@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.operators.partitioning import crowded_regions
+from tallycast.operators.partitioning import REGION_CLUSTER, cluster_by_region, crowded_regions
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
@@ -21,12 +21,27 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: Column | str) ->
     return rows.groupBy(*keys).agg(*others)
 
 
-def thin_crowded_regions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def keep_latest_by_region(
+    rows: DataFrame, period: str, version: Sequence[Column | str], tasks: int | None
+) -> DataFrame:
+    """One row per region and ``period``, the last by ``version``, as ``cluster_by_region`` leaves them.
+
+    Where most keys have one row, ``keep_latest`` reduces nothing before its shuffle but holds a
+    whole input split in memory. This sorts after the shuffle instead; thin crowded regions first.
+    """
+    next_period = F.lead(period).over(Window.partitionBy(*REGION_CLUSTER).orderBy(period, *version))
+    marked = cluster_by_region(rows, tasks).withColumn("_superseded", next_period.eqNullSafe(F.col(period)))
+    return marked.where("NOT _superseded").drop("_superseded")
+
+
+def thin_crowded_regions(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """Apply ``keep_latest`` to the crowded regions only, so that any region's rows then fit one task."""
     return keep_latest_where(rows, crowded_regions(rows), keys, version)
 
 
-def keep_latest_where(rows: DataFrame, condition: Column | None, keys: Sequence[str], version: str) -> DataFrame:
+def keep_latest_where(
+    rows: DataFrame, condition: Column | None, keys: Sequence[str], version: Column | str
+) -> DataFrame:
     """Apply ``keep_latest`` to the rows that meet a condition on their keys, if there is one."""
     if condition is None:
         return rows

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators.latest import keep_latest
+from tallycast.operators.latest import keep_latest, keep_latest_by_region, thin_crowded_regions
+from tallycast.operators.matching import split_by_key, with_keys, without_keys
+from tallycast.operators.partitioning import CROWDED_ROWS, task_count
+from tallycast.schema import REPORT_KEY
 from tallycast.storage.table import WHOLE, Table
 
 
@@ -40,16 +43,24 @@ def upsert(
     if not counts:
         return []
     parts = sorted({*counts, *touched_parts(table.patched_rows(), part)})
-    stored, keys = table.read(parts), list(keys)
-    if table.patch_suffices(sum(counts.values()), parts):
-        if version is not None:
-            changes = keep_latest(stored.join(changes, keys, "left_semi").unionByName(changes), keys, version)
-        table.patch(changes, keys)
+    stored, keys, n_changes = table.read(parts), list(keys), sum(counts.values())
+
+    def latest(rivals: DataFrame, n_rivals: int) -> DataFrame:
+        if keys != REPORT_KEY:
+            return keep_latest(rivals.unionByName(changes), keys, version)
+        arrived = changes if n_changes < CROWDED_ROWS else thin_crowded_regions(changes, keys, version)
+        tasks = task_count(table.spark, n_changes + n_rivals)
+        return keep_latest_by_region(rivals.unionByName(arrived), "date", [version], tasks).drop("region_hash")
+
+    if table.patch_suffices(n_changes, parts):
+        table.patch(changes if version is None else latest(with_keys(stored, changes, keys), n_changes), keys)
         return []
     if version is None:
-        merged = stored.join(changes, keys, "left_anti").unionByName(changes)
+        merged = without_keys(stored, changes, keys).unionByName(changes)
     else:
-        merged = keep_latest(stored.unionByName(changes), keys, version)
+        # So many changes could fill a filter of whole keys, so it only takes their first column and their part.
+        reached, untouched = split_by_key(stored, changes, [keys[0], F.lit(part)])
+        merged = untouched.unionByName(latest(reached, stored.count()))
     table.replace_parts(merged.select(*stored.columns), part)
     return parts
 

@@ -95,30 +95,27 @@ def state_totals(reports: DataFrame, ignored: DataFrame, output: str) -> TableSt
     """``state_totals``: the standing reports summed per state and day, and how many came late.
 
     A revision must replace the count it revises, so the standing reports are kept in
-    ``state_totals_reports``. A batch adds the reports that now stand and subtracts those that stood.
+    ``state_totals_reports``. A batch is merged into them, and the months that it reaches are summed anew.
     """
     is_late = (publication_delay() > 1).alias("is_late")
     rows = region_rows(reports, ignored).select(*REPORT_KEY, "report_id", state_length(), *TARGETS, is_late)
 
-    def update(totals: Table, batch: DataFrame, batch_id: int) -> None:
+    def update(totals: Table, batch: DataFrame, _batch_id: int) -> None:
         standing = Table(batch.sparkSession, f"{totals.path}_reports").create_if_missing(batch.schema)
         months = touched_parts(batch, month_of("date"))
-        before = standing.read(months).join(batch, REPORT_KEY, "left_semi")
-        with cached(keep_latest(before.unionByName(batch), REPORT_KEY, "report_id")) as after:
-            # The sums are committed first and name their batch, so a repeated batch isn't added twice.
-            if totals.properties.get("batch_id") != batch_id:
-                terms = totals.read(months).union(_contributions(after, 1)).union(_contributions(before, -1))
-                sums = terms.groupBy("state", "date").agg(*(F.sum(name).alias(name) for name in terms.columns[2:]))
-                totals.replace_parts(sums.where("n_regions > 0"), month_of("date"), batch_id=batch_id)
-            upsert(standing, after, REPORT_KEY, month_of("date"))
+        upsert(standing, batch, REPORT_KEY, month_of("date"), version="report_id")
+        # Patches also bring rows of other months.
+        reached = standing.read(months).where(month_of("date").isin([int(month) for month in months]))
+        totals.replace_parts(_state_sums(reached), month_of("date"))
 
     return TableStream(rows, f"{output}/state_totals", STATE_TOTALS_SCHEMA, update)
 
 
-def _contributions(reports: DataFrame, sign: int) -> DataFrame:
+def _state_sums(reports: DataFrame) -> DataFrame:
     state, _county = region_names()
-    terms = [F.lit(1), *map(F.col, TARGETS), F.col("is_late").cast("int")]
-    return reports.select(state, "date", *(sign * F.zeroifnull(term) for term in terms))
+    sums = (F.zeroifnull(F.sum(target)).alias(target) for target in TARGETS)
+    by_day = reports.groupBy(state, "date")
+    return by_day.agg(F.expr("count(*) AS n_regions"), *sums, F.expr("count_if(is_late) AS n_late"))
 
 
 def _replace_regions(table: Table, updated: DataFrame, _batch_id: int) -> None:

@@ -16,6 +16,8 @@ from tallycast.storage.scratch import scratch_path
 from tallycast.storage.table import Table
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 16
 _ANY_AGE = f"{2**62}ms"
 
 
@@ -38,6 +40,8 @@ class TableStream:
         Table(self.rows.sparkSession, self.path).create_if_missing(self.schema)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            # With a file open per part, rows needn't be sorted to be written. The session is the stream's own.
+            batch.sparkSession.conf.set(OPEN_FILES, MAX_OPEN_FILES)
             self.update(Table(batch.sparkSession, self.path), batch, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
