@@ -5,7 +5,7 @@ may be arbitrarily old. The table is therefore split by the month of each row's
 the newest row of every region in a part of its own. All rows that a batch needs or changes then lie
 in the parts from the batch's earliest month on; older parts are neither read nor written.
 
-A small batch shuffles only its own regions' rows and writes those that change as a patch. Parts are
+A batch shuffles only its own regions' rows. A small one writes those that change as a patch. Parts are
 rewritten when a batch, with the patches before it, is a fair share of them.
 """
 
@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallycast.operators.latest import thin_crowded_regions
-from tallycast.operators.partitioning import CROWDED_ROWS, REGION_CLUSTER, cluster_by_region
+from tallycast.operators.latest import keep_latest_by_region, thin_crowded_regions
+from tallycast.operators.matching import split_by_key
+from tallycast.operators.partitioning import CROWDED_ROWS, REGION_CLUSTER, task_count
 from tallycast.schema import REPORT_KEY
 from tallycast.storage.table import Table
 from tallycast.storage.upsert import month_of
@@ -59,15 +60,22 @@ class Timeline:
             starts = F.broadcast(starts) if n_reports <= MAX_BROADCAST_REGIONS else starts
             stored = table.read(_parts_from(table, first)).join(starts, "geoid")
             needed = stored.where(f"coalesce({SUCCESSOR} >= _since, true)")
-            rows = self._merged(needed.withColumn("_before", self._outcome()), arrived, F.col("_since"))
+            rows = self._merged(needed.withColumn("_before", self._outcome()), arrived, F.col("_since"), None)
             changed = rows.where(~self._outcome().eqNullSafe(F.col("_before")))
             table.patch(changed.drop("_since", "_before"), ["geoid", self.period])
         else:
-            rows = self._merged(table.read(parts), arrived, F.lit(since))
-            table.replace_parts(rows, F.coalesce(month_of(SUCCESSOR), F.lit(NEWEST_PART)), drop=parts)
-
-    def _merged(self, stored: DataFrame, arrived: DataFrame, since: Column) -> DataFrame:
-        rows = self._standing(stored.unionByName(arrived, allowMissingColumns=True))
+            stored = table.read(parts)
+            reached, untouched = split_by_key(stored, reports, ["geoid"])
+            # What is computed anew needn't be shuffled.
+            lasting = {name: F.when(F.col(self.period) < since, F.col(name)) for name in self.derived}
+            tasks = task_count(table.spark, n_reports + stored.count())
+            rows = self._merged(reached.withColumns(lasting).drop(SUCCESSOR), arrived, F.lit(since), tasks)
+            part = F.coalesce(month_of(SUCCESSOR), F.lit(NEWEST_PART))
+            table.replace_parts(untouched.unionByName(rows), part, drop=parts)
+
+    def _merged(self, stored: DataFrame, arrived: DataFrame, since: Column, tasks: int | None) -> DataFrame:
+        both = stored.unionByName(arrived, allowMissingColumns=True)
+        rows = keep_latest_by_region(both, self.period, self.version, tasks)
         # Earlier rows were only read as predecessors. Their own predecessors weren't, so they stay as stored.
         for name, value in self.derived.items():
             rows = rows.withColumn(name, F.when(F.col(self.period) < since, F.col(name)).otherwise(value))
@@ -77,11 +85,6 @@ class Timeline:
         """All that a neighbour's arrival can change in a row."""
         return F.struct(*self.derived, SUCCESSOR)
 
-    def _standing(self, rows: DataFrame) -> DataFrame:
-        next_period = F.lead(self.period).over(region_order(self.period, *self.version))
-        marked = cluster_by_region(rows).withColumn("_superseded", next_period.eqNullSafe(F.col(self.period)))
-        return marked.where("NOT _superseded").drop("_superseded")
-
 
 def _parts_from(table: Table, day: datetime.date) -> list[str]:
     return [part for part in table.parts if int(part) >= day.year * 100 + day.month]

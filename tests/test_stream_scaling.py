@@ -43,3 +43,10 @@ def test_state_totals_shuffle_a_batch_once_and_leave_other_regions_in_place(stri
     assert run.shuffled < 1_500
     assert [row.n_regions for row in run.rows.collect()] == [290] * 10
     assert strict.conf.getAll == settings
+
+
+def test_increments_of_regions_outside_a_batch_are_kept_without_a_shuffle(strict, arrive):
+    arrive(county.daily_increments, report_grid(strict, range(200), range(10)))
+    run = arrive(county.daily_increments, report_grid(strict, range(190, 290), range(10, 20)))
+    assert run.shuffled < 1_500
+    assert dict(run.rows.groupBy("new_cases").count().collect()) == {None: 290, 1_000: 2_710}
