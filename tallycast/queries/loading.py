@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.operators.matching import split_by_key
 from tallycast.plans import loading, maintenance
 from tallycast.plans.features import level_reports, observed_panel
 from tallycast.queries.common import county_reports, job_output
@@ -109,7 +110,8 @@ def upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
         lambda: loading.quarantine_feed(parsed, output),
     )
     actions = maintenance.merge_changes(history, changes)
-    merged = history.read().join(actions, REPORT_KEY, "left")
+    maybe_fed, kept = split_by_key(history.read(), actions, REPORT_KEY)
+    merged = maybe_fed.join(actions, REPORT_KEY, "left").unionByName(kept, allowMissingColumns=True)
     return merged.selectExpr(*REPORT_KEY, "fips", "cases", "deaths", "coalesce(action, 'kept') AS action")
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tallycast.plans.daily import with_stored_history
 from tallycast.plans.features import level_reports
 from tallycast.plans.plugins import Plugins
+from tallycast.queries.loading import upsert_feed
+from tallycast.schema import SCHEMAS
 from tallycast.sources.inputs import Inputs
-from tests.support import plan_metric, report_grid
+from tests.support import day, plan_metric, report_grid
 
 
 def test_a_stored_history_is_shuffled_in_runs_of_a_region(strict, awkward_folder, output):
@@ -22,3 +24,14 @@ def test_stored_regions_that_a_clean_up_unites_keep_one_report_per_day(spark, aw
     stored = with_stored_history(awkward.replacing(county_reports=report_grid(spark, range(2), range(3))), output)
     plugins = Plugins(steps={"unite": lambda rows, _: rows.withColumn("county", F.lit("all"))}, clean_up=["unite"])
     assert level_reports(stored, "county", plugins).clean().select("fips").collect() == [("1",)] * 3
+
+
+def test_merged_rows_get_their_action_without_a_shuffle_of_the_history(strict, awkward, tmp_path):
+    # Made-up feed lines: a revision and a new day.
+    lines = [(number, "a.csv", None, f"{day(number)},7,Ash,7,1,0") for number in (3, 40)]
+    strict.createDataFrame(lines, SCHEMAS["feed_lines"]).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    report_grid(strict, range(100), range(40)).write.parquet(f"{tmp_path}/county_reports.parquet")
+    awkward["ignored_territories"].write.parquet(f"{tmp_path}/ignored_territories.parquet")
+    merged = upsert_feed(strict, str(tmp_path))
+    assert plan_metric(merged, "shuffleRecordsWritten") < 400
+    assert dict(merged.groupBy("action").count().collect()) == {"kept": 3_999, "updated": 1, "inserted": 1}
