@@ -16,6 +16,12 @@ GEOJSON_SCHEMA = """
         geometry: struct<type: string, coordinates: string>>>
 """
 
+_WITHOUT_BYTE_ORDER_MARK = """
+    CASE WHEN substring(binary(value), 1, 3) = X'EFBBBF' THEN string(substring(binary(value), 4))
+         WHEN substring(binary(value), 1, 2) IN (X'FEFF', X'FFFE') THEN decode(binary(value), 'UTF-16')
+         ELSE value END
+"""
+
 
 def load_shapes(raw: DataFrame) -> DataFrame:
     """Call the code ``fips`` and turn the inner point into numbers. No shape is dropped.
@@ -50,8 +56,11 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     starts. Files are read in parallel, each as one record. A file that doesn't fit the schema
     fails the job, because skipping it would silently lose regions.
     """
-    files = spark.read.json(path, GEOJSON_SCHEMA, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    features = files.selectExpr("inline(features)")
+    # Spark's JSON file reader would go back to the file for every value that it keeps as text.
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    text = F.expr(_WITHOUT_BYTE_ORDER_MARK)
+    collections = F.from_json(text, f"array<struct<{GEOJSON_SCHEMA}>>", {"mode": "FAILFAST"})
+    features = files.select(F.inline(collections)).selectExpr("inline(features)")
     properties = [f"properties.{name} AS {name.lower()}" for name in features.schema["properties"].dataType.names]
     points = "ring -> transform(ring, position -> struct(get(position, 0) AS x, get(position, 1) AS y))"
     return features.withColumn("polygons", _polygons(F.col("geometry"))).selectExpr(

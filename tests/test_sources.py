@@ -102,6 +102,19 @@ def test_the_islands_of_a_multipolygon_are_not_taken_for_holes(spark, tmp_path):
     assert dissolve_units(shapes, units).select("n_polygons", "n_holes", "area").collect() == [(2, 1, 8.5)]
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16"])
+def test_a_geojson_file_is_read_only_once(spark, tmp_path, encoding):
+    def bytes_read() -> int:
+        return sum(store.getBytesRead() for store in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    feature = {"properties": {"NAME": "É"}, "geometry": {"type": "Polygon", "coordinates": [box(0, 0, 1, 0.1)]}}
+    (path := tmp_path / "a.geojson").write_text(json.dumps({"features": [feature] * 500}, ensure_ascii=False), encoding)
+    before = bytes_read()
+    shapes = read_geojson(spark, str(tmp_path)).select("name", "geometry").collect()
+    assert bytes_read() - before < 2 * path.stat().st_size
+    assert shapes == [("É", [box(0, 0, 1, 0.1)])] * 500
+
+
 @pytest.mark.parametrize(("kind", "message"), [("LineString", "Not a boundary"), ("Polygon", "MALFORMED_RECORD")])
 def test_geojson_that_is_no_boundary_fails_the_job(spark, tmp_path, kind, message):
     with pytest.raises(Exception, match=message):
