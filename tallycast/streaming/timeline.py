@@ -57,10 +57,14 @@ class Timeline:
         parts = _parts_from(table, since)
         if table.patch_suffices(n_reports, parts):
             starts = reports.groupBy("geoid").agg(F.min(self.period).alias("_since"))
-            starts = F.broadcast(starts) if n_reports <= MAX_BROADCAST_REGIONS else starts
-            stored = table.read(_parts_from(table, first)).join(starts, "geoid")
-            needed = stored.where(f"coalesce({SUCCESSOR} >= _since, true)")
-            rows = self._merged(needed.withColumn("_before", self._outcome()), arrived, F.col("_since"), None)
+            stored, tasks = table.read(_parts_from(table, first)), None
+            if n_reports <= MAX_BROADCAST_REGIONS:
+                starts = F.broadcast(starts)
+            else:
+                tasks = task_count(table.spark, n_reports + stored.count())
+                stored = stored.repartition(tasks, "geoid")
+            needed = stored.join(starts, "geoid").where(f"coalesce({SUCCESSOR} >= _since, true)")
+            rows = self._merged(needed.withColumn("_before", self._outcome()), arrived, F.col("_since"), tasks)
             changed = rows.where(~self._outcome().eqNullSafe(F.col("_before")))
             table.patch(changed.drop("_since", "_before"), ["geoid", self.period])
         else:

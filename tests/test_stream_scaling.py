@@ -50,3 +50,13 @@ def test_increments_of_regions_outside_a_batch_are_kept_without_a_shuffle(strict
     run = arrive(county.daily_increments, report_grid(strict, range(190, 290), range(10, 20)))
     assert run.shuffled < 1_500
     assert dict(run.rows.groupBy("new_cases").count().collect()) == {None: 290, 1_000: 2_710}
+
+
+@pytest.mark.parametrize(("days", "n_written"), [(range(70, 140), 1_400), (range(6, 7), 300)])
+def test_weekly_growth_takes_more_tasks_for_more_rows(strict, arrive, monkeypatch, days, n_written):
+    arrive(county.weekly_growth, report_grid(strict, range(100), range(70)))
+    monkeypatch.setattr("tallycast.operators.partitioning.MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr("tallycast.operators.partitioning.MAX_ROWS_PER_TASK", 150)
+    monkeypatch.setattr("tallycast.streaming.timeline.MAX_BROADCAST_REGIONS", 10)
+    run = arrive(county.weekly_growth, report_grid(strict, range(100), days, bonus=10**6))
+    assert 0 < run.largest_task < n_written / 4
