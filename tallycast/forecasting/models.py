@@ -15,14 +15,14 @@ from tallycast.functions.series import mean, present, tail, total
 
 PARAMETERS = "parameters"
 
-# A series' non-null cells as (t, y), with t in days since the origin.
-_POINTS = """filter(zip_with(dates, values, (day, y) -> named_struct('t', datediff(day, origin), 'y', y)),
-                    point -> point.y IS NOT NULL)"""
+# A series' cells as (t, y) and their day of a period, with t in days since the origin. Null cells have no day.
+_POINTS = """zip_with(dates, values, (date, y) -> named_struct(
+    't', double(datediff(date, origin)), 'y', y, 'day', if(y IS NULL, NULL, pmod(datediff(date, origin), {period}))))"""
 
 # The centre of the array `points` and its sums of squares and products about that centre.
 _MOMENTS = """
     aggregate(points, named_struct('t', 0D, 'y', 0D, 'tt', 0D, 'ty', 0D),
-        (s, p) -> named_struct('t', s.t + p.t, 'y', s.y + p.y, 'tt', s.tt + 1D * p.t * p.t, 'ty', s.ty + p.t * p.y),
+        (s, p) -> named_struct('t', s.t + p.t, 'y', s.y + p.y, 'tt', s.tt + p.t * p.t, 'ty', s.ty + p.t * p.y),
         s -> if(size(points) = 0, NULL, named_struct(
             't', s.t / size(points), 'y', s.y / size(points),
             'tt', s.tt - s.t * s.t / size(points), 'ty', s.ty - s.t * s.y / size(points))))"""
@@ -109,8 +109,8 @@ class Trend(Model):
     period: int = 1
 
     def fit(self, series: DataFrame, horizon: int) -> DataFrame:
-        by_day = f"""transform(array_repeat({_POINTS}, {self.period}),
-                               (points, day) -> filter(points, point -> pmod(point.t, {self.period}) = day))"""
+        by_day = f"""transform(array_repeat({_POINTS.format(period=self.period)}, {self.period}),
+                               (points, day) -> filter(points, point -> point.day = day))"""
 
         def solve(days: Column) -> Column:
             flat = F.when(F.size(present(days)) > 0, 0.0)

@@ -68,14 +68,22 @@ class FirstDifference(InvertibleTransform):
 
 @dataclass(frozen=True)
 class DropEmptyDates(InvertibleTransform):
-    """Remove the dates on which all peers are null."""
+    """Remove the dates on which all peers are null.
+
+    The series are read twice. Switch ``store_input`` off where computing them is cheaper than storing them.
+    """
+
+    store_input: bool = True
 
     def apply(self, series: DataFrame) -> DataFrame:
-        series, peers = materialize(series, "series"), peer_keys(series)
+        series, peers = materialize(series, "series") if self.store_input else series, peer_keys(series)
         per_date = to_cells(series, peers, "values").groupBy(*peers, "date").agg(F.expr("count(values) AS n"))
-        empty = per_date.groupBy(*peers).agg(F.expr("collect_list(date) FILTER (WHERE n = 0) AS _empty"))
+        empty = per_date.groupBy(*peers).agg(F.expr("sort_array(collect_list(date) FILTER (WHERE n = 0)) AS _empty"))
+        # Differences leave the first dates empty, and these can be cut off without a look at every cell.
         kept = {
-            name: F.expr(f"filter({name}, (cell, i) -> NOT array_contains(_empty, dates[i]))")
+            name: F.expr(f"""if(slice(dates, 1, array_size(_empty)) = _empty,
+                                slice({name}, array_size(_empty) + 1, array_size({name})),
+                                filter({name}, (cell, i) -> NOT array_contains(_empty, dates[i])))""")
             for name in ("dates", "values")
         }
         return _with_peer_summary(series, empty).withColumns(kept).drop("_empty")

@@ -14,6 +14,7 @@ from tallycast.forecasting.backtest import expanding_folds, holdout_cells
 from tallycast.forecasting.chain import Chain, Registry
 from tallycast.forecasting.requests import REQUEST_STEPS, check_requests
 from tallycast.forecasting.series import to_series
+from tallycast.forecasting.transforms import DropEmptyDates, FirstDifference, Log
 from tallycast.operators.scaling import DEFAULT_SCALERS
 from tallycast.plans.features import build_features
 from tallycast.session import in_parallel
@@ -43,7 +44,8 @@ def backtest_requests(inputs: Inputs, folds: int, output: str, registry: Registr
     """Like ``run_requests``, but refit each whole chain in every expanding fold, into ``request_backtests``."""
 
     def backtest(chain: Chain, series: DataFrame, horizon: int) -> DataFrame:
-        return holdout_cells(chain.extend(expanding_folds(series, folds, horizon), horizon))
+        # Unlike ``extend``, this carries no copy of the training cells through the steps that store their input.
+        return holdout_cells(chain.predict(chain.fit(expanding_folds(series, folds, horizon), horizon), horizon))
 
     return _answer_all(inputs, output, registry, "request_backtests", REQUEST_BACKTEST_SCHEMA, backtest)
 
@@ -59,7 +61,7 @@ def _answer_all(inputs: Inputs, output: str, registry: Registry, name: str, colu
     def stage(request: Row) -> dict[str, str]:
         scalers = DEFAULT_SCALERS if request.scale_data else ()
         series = to_series(panels[request.geo_level], request.target, get_diff=request.get_diff, scalers=scalers)
-        rows = answer(Chain.named(request.ts_steps, registry), series, request.n_forecast)
+        rows = answer(_for_stored_panel(Chain.named(request.ts_steps, registry)), series, request.n_forecast)
         return table.stage(rows.withColumn("request_id", F.lit(request.request_id)).to(schema), str(request.request_id))
 
     staged: dict[str, str] = {}
@@ -70,6 +72,17 @@ def _answer_all(inputs: Inputs, output: str, registry: Registry, name: str, colu
     return table.commit(staged, schema, drop=table.parts)
 
 
+def _for_stored_panel(chain: Chain) -> Chain:
+    """``chain``, but reading the panel twice instead of storing series that are only cheap steps away from it."""
+    steps = list(chain.transforms)
+    for index, step in enumerate(steps):
+        if step == DropEmptyDates():
+            steps[index] = DropEmptyDates(store_input=False)
+        if type(step) not in (Log, FirstDifference):
+            break
+    return Chain(chain.model, tuple(steps))
+
+
 def _requested_panels(inputs: Inputs, requests: DataFrame) -> dict[str, DataFrame]:
     """The stored panel of each level that is asked for, with the targets that are asked for."""
 
