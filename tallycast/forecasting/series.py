@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.expressions import bind
 from tallycast.functions.series import first_above, last, tail
 from tallycast.operators.scaling import Scaler, scale
 from tallycast.schema import TARGETS
@@ -41,10 +42,18 @@ def to_series(
 
 def observed_series(histories: DataFrame, target: str, origin: Column) -> DataFrame:
     """Each region's changes between reports of consecutive calendar days. Nothing is filled in."""
-    counts = f"report_{target}"
-    change = f"""transform({counts}, (count, i) ->
-        if(datediff(report_dates[i], get(report_dates, i - 1)) = 1, count - get({counts}, i - 1), NULL))"""
-    series = histories.selectExpr("geoid", f"'{target}' AS target", "report_dates AS dates", f"{change} AS values")
+
+    def changes(reports: Column) -> Column:
+        def change(report: Column, index: Column) -> Column:
+            before = F.get(reports, index - 1)
+            return F.when(F.datediff(report["date"], before["date"]) == 1, report["count"] - before["count"])
+
+        return F.transform(reports, change)
+
+    # Unless they are bound, Spark builds both arrays again for every cell.
+    values = bind(F.arrays_zip(F.col("report_dates").alias("date"), F.col(f"report_{target}").alias("count")), changes)
+    dates = F.col("report_dates").alias("dates")
+    series = histories.select("geoid", F.lit(target).alias("target"), dates, values.alias("values"))
     return series.withColumn("origin", origin)
 
 

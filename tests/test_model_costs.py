@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
+from tallycast.forecasting.series import observed_series
+from tallycast.plans.features import level_reports
 from tallycast.plans.requests import backtest_requests
 from tallycast.schema import SCHEMAS
 from tallycast.storage.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, day, physical_plan, report_grid
 
 
 def test_requests_store_their_folds_only_between_steps_across_regions(spark, awkward, output, monkeypatch):
@@ -22,3 +28,12 @@ def test_requests_store_their_folds_only_between_steps_across_regions(spark, awk
     assert len(stored) == 1 and "_values" not in stored[0]
     assert not table.read(["1"]).isEmpty()
     assert_same_rows(table.read(["1"]).drop("request_id"), table.read(["2"]).drop("request_id"))
+
+
+def test_observed_changes_do_not_rebuild_the_history_for_every_cell(spark, awkward):
+    gappy = report_grid(spark, range(1), range(5)).where(F.col("date") != day(2))
+    histories = level_reports(awkward.replacing(county_reports=gappy), "county").histories(["cases"])
+    values = observed_series(histories, "cases", F.lit(day(4))).select("values")
+    per_cell = physical_plan(values).partition("lambdafunction")[2].partition("\n")[0]
+    assert per_cell and not re.search(r"reports#\d+\.(date|cases)", per_cell)
+    assert values.collect() == [([None, 1_000, None, 1_000],)]
