@@ -59,6 +59,12 @@ class Additive(Model):
             raise ValueError("bend_range must lie between 0 and 1")
 
     def fit(self, series: DataFrame, horizon: int) -> DataFrame:
+        # Spark can fail to plan a Python function once a transform's array lambdas are inlined into its arguments.
+        prepared = series.withColumn("values", computed_once(F.col("values")))
+        return prepared.withColumn(PARAMETERS, self.parameters(F.col("values")))
+
+    def parameters(self, values: Column) -> Column:
+        """The column that ``fit`` adds. Several side by side send their series to Python only once."""
         settings = FitSettings(
             self._waves(), self.bends, self.bend_range, self.bend_scale, self.season_scale, self.tail_weight
         )
@@ -67,9 +73,7 @@ class Additive(Model):
         def fit_additive(dates: pa.Array, values: pa.Array, origins: pa.Array) -> pa.Array:
             return fit_batch(dates, values, origins, settings)
 
-        # Spark can fail to plan a Python function once a transform's array lambdas are inlined into its arguments.
-        prepared = series.withColumn("values", computed_once(F.col("values")))
-        return prepared.withColumn(PARAMETERS, fit_additive("dates", "values", "origin"))
+        return fit_additive("dates", values, "origin")
 
     def predict(self, parameters: Column, horizon: int) -> Column:
         waves = self._waves()

@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.forecasting.additive import Additive
 from tallycast.forecasting.backtest import expanding_folds, holdout_cells, with_errors
 from tallycast.forecasting.models import PARAMETERS, Model
 from tallycast.forecasting.series import forecast_steps
+from tallycast.functions.expressions import computed_once
 
 # Mean squared errors within TIE_TOLERANCE * (1 + lowest) of the lowest count as equal.
 TIE_TOLERANCE = 1e-9
@@ -69,10 +71,14 @@ def _fit_all(
     series: DataFrame, models: Mapping[str, Model], horizon: int, inputs: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Fit each model to its input array. Returns the rows with all parameters, and each forecast."""
-    staged = {f"_input_{index}": inputs[name].cast("array<double>") for index, name in enumerate(models)}
-    fitted, forecasts = series.withColumns({**staged, "_original": F.col("values")}), {}
+    fitted, forecasts = series.withColumn("_original", computed_once(F.col("values"))), {}
     for index, (name, model) in enumerate(models.items()):
-        fitted = model.fit(fitted.withColumn("values", F.col(f"_input_{index}")), horizon)
+        fitted, values = fitted.withColumn("values", F.col("_original")), inputs[name].cast("array<double>")
+        # A subclass may have a ``fit`` of its own.
+        if type(model) is Additive:
+            fitted = fitted.withColumn(PARAMETERS, model.parameters(values))
+        else:
+            fitted = model.fit(fitted.withColumn("values", values), horizon)
         fitted = fitted.withColumnRenamed(PARAMETERS, f"_parameters_{index}")
         forecasts[name] = model.predict(F.col(f"_parameters_{index}"), horizon)
     return fitted.withColumn("values", F.col("_original")), forecasts

@@ -7,6 +7,7 @@ end on the same days have the same regressors, which lets them share most of the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,8 @@ SWITCHED_OFF = 1e-15
 CHANCE_DEVIATIONS = 10.0
 ROUNDING_NOISE = 1e-12
 ITERATIONS = 6
-SERIES_PER_BLOCK = 512
+# Few enough for their matrices to stay in the processor's cache.
+SERIES_PER_BLOCK = 128
 
 
 class Wave(NamedTuple):
@@ -90,14 +92,17 @@ def _fit_span(days: np.ndarray, table: np.ndarray, settings: FitSettings) -> np.
     design = np.column_stack([np.ones_like(time), time, *hinges, *waves])
 
     blocks = np.array_split(table, 1 + len(table) // SERIES_PER_BLOCK)
-    weights = np.vstack([_posterior_mode(design, block, bends, settings) for block in blocks])
+    normal_matrices = _normal_matrices(design, len(table))
+    weights = np.vstack([_posterior_mode(design, normal_matrices, block, bends, settings) for block in blocks])
     trend, seasons = weights[:, : 2 + bends], weights[:, 2 + bends :]
     slope = trend[:, 1:].sum(axis=1) / span
     level = trend @ design[-1, : 2 + bends] - slope * days[-1]
     return np.column_stack([level, slope, seasons])
 
 
-def _posterior_mode(design: np.ndarray, table: np.ndarray, bends: int, settings: FitSettings) -> np.ndarray:
+def _posterior_mode(
+    design: np.ndarray, normal_matrices: Callable, table: np.ndarray, bends: int, settings: FitSettings
+) -> np.ndarray:
     """Each series' regression weights, found in turn with its noise, cell weights and bend penalties."""
     observed = np.isfinite(table)
     height = np.abs(table).max(axis=1, keepdims=True, where=observed, initial=0)
@@ -111,7 +116,7 @@ def _posterior_mode(design: np.ndarray, table: np.ndarray, bends: int, settings:
     noise = values.var(axis=1, keepdims=True, where=observed) + NOISE_FLOOR
     unit = _counting_unit(np.where(observed, values, np.nan))
     for _ in range(ITERATIONS):
-        system = _normal_matrices(design, cell_weights)
+        system = normal_matrices(cell_weights)
         system[:, diagonal, diagonal] += noise * precision + least_penalty
         weights = np.linalg.solve(system, ((cell_weights * values) @ design)[:, :, None])[:, :, 0]
         fitted = weights @ design.T
@@ -137,10 +142,13 @@ def _prior_precision(counts: np.ndarray, bends: int, waves: int, settings: FitSe
     return np.hstack([np.tile(trend, (len(counts), 1)), seasons]) ** -2
 
 
-def _normal_matrices(design: np.ndarray, cell_weights: np.ndarray) -> np.ndarray:
-    """X'WX for each series' weights W. For many series it pays to multiply the regressors first."""
-    days, terms = design.shape
-    if len(cell_weights) < terms:
-        return design.T @ (cell_weights[:, :, None] * design)
-    products = (design[:, :, None] * design[:, None, :]).reshape(days, -1)
-    return (cell_weights @ products).reshape(-1, terms, terms)
+def _normal_matrices(design: np.ndarray, n_series: int) -> Callable[[np.ndarray], np.ndarray]:
+    """What gives X'WX for each series' weights W. For many series it pays to multiply each pair of regressors once."""
+    terms = design.shape[1]
+    if n_series * ITERATIONS < terms:
+        return lambda cell_weights: design.T @ (cell_weights[:, :, None] * design)
+    first, second = np.triu_indices(terms)
+    products = design[:, first] * design[:, second]
+    pairs = np.empty((terms, terms), dtype=np.intp)
+    pairs[first, second] = pairs[second, first] = np.arange(len(first))
+    return lambda cell_weights: (cell_weights @ products).take(pairs, axis=1)

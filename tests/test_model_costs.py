@@ -6,12 +6,15 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallycast.forecasting.series import observed_series
+from tallycast.forecasting.chain import Chain
+from tallycast.forecasting.selection import forecast_with_each
+from tallycast.forecasting.series import forecast_steps, observed_series
 from tallycast.plans.features import level_reports
 from tallycast.plans.requests import backtest_requests
+from tallycast.queries.forecasts import TUNING_GRID
 from tallycast.schema import SCHEMAS
 from tallycast.storage.scratch import materialize
-from tests.support import assert_same_rows, day, physical_plan, report_grid
+from tests.support import assert_same_rows, day, physical_plan, report_grid, series_frame
 
 
 def test_requests_store_their_folds_only_between_steps_across_regions(spark, awkward, output, monkeypatch):
@@ -37,3 +40,13 @@ def test_observed_changes_do_not_rebuild_the_history_for_every_cell(spark, awkwa
     per_cell = physical_plan(values).partition("lambdafunction")[2].partition("\n")[0]
     assert per_cell and not re.search(r"reports#\d+\.(date|cases)", per_cell)
     assert values.collect() == [([None, 1_000, None, 1_000],)]
+
+
+def test_tuned_settings_share_one_trip_to_python_and_forecast_as_they_do_alone(spark):
+    series = series_frame(spark, {str(n): [n * at + at % 7 + at * at % 5 for at in range(40)] for n in range(3)})
+    together = forecast_with_each(series, TUNING_GRID, 3)
+    assert physical_plan(together).count("ArrowEvalPython") == 1
+    columns = "geoid", "step", "yhat"
+    for name, model in TUNING_GRID.items():
+        own = forecast_steps(together).where(F.col("model") == name)
+        assert_same_rows(own.select(*columns), Chain(model).forecast(series, 3).select(*columns))
