@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.operators.panel import to_cells
-from tallycast.operators.partitioning import crowded_regions
+from tallycast.operators.partitioning import crowded_regions, task_count
 from tallycast.schema import REPORT_KEY, TARGETS
 from tallycast.sources.reports import publication_delay, region_names, state_length
 
@@ -40,12 +40,7 @@ def settling_times(reports: DataFrame) -> DataFrame:
     cases. ``share_settled`` is the share of the state's standing reports that were out by then.
     """
     state, _county = region_names()
-    settled = reports.groupBy(*REPORT_KEY).agg(
-        F.max_by(state_length(), "report_id").alias("state_length"),
-        F.max_by(publication_delay(), "report_id").alias("delay_days"),
-        F.expr("max_by(cases, report_id) <> min_by(cases, report_id) AS revised"),
-    )
-    tallies = settled.groupBy(state, "delay_days").agg(
+    tallies = _settled(reports).groupBy(state, "delay_days").agg(
         F.expr("count(*) AS n_settled"), F.expr("count_if(revised) AS n_revised")
     )
     in_state = Window.partitionBy("state")
@@ -130,6 +125,26 @@ def population_coverage(places: DataFrame, parsed_answers: DataFrame) -> DataFra
     return wanted.join(received, "state_code", "left").fillna(0).withColumn("status", F.expr(status))
 
 
+def _settled(reports: DataFrame) -> DataFrame:
+    """Per region and day, the standing report's ``delay_days`` and whether it ``revised`` the first one.
+
+    Most days have one report, so only crowded regions gain by being reduced before the shuffle.
+    """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*REPORT_KEY).agg(
+            F.expr("max_by(state_length, report_id) AS state_length"),
+            F.expr("max_by(delay_days, report_id) AS delay_days"),
+            F.expr("max_by(cases, report_id) <> min_by(cases, report_id) AS revised"),
+        )
+
+    narrow = reports.select(*REPORT_KEY, state_length(), publication_delay().alias("delay_days"), "report_id", "cases")
+    tasks, is_crowded = task_count(reports.sparkSession, narrow.count()), crowded_regions(narrow)
+    if is_crowded is None:
+        return by_day(narrow.repartition(tasks, "geoid"))
+    return by_day(narrow.where(~is_crowded).repartition(tasks, "geoid")).unionByName(by_day(narrow.where(is_crowded)))
+
+
 def _possible_duplicates(reports: DataFrame) -> DataFrame:
     """Drop most rows whose key is unique, by one cheap sort on its hash. Crowded regions bypass that sort."""
 

@@ -24,7 +24,7 @@ from tallycast.operators.ranking import top_rows
 from tallycast.queries import panels
 from tallycast.queries.common import reported_daily_cases
 from tallycast.queries.reports import top_counties_per_state
-from tallycast.reporting.audits import duplicate_keys
+from tallycast.reporting.audits import duplicate_keys, settling_times
 from tallycast.schema import SCHEMAS
 from tallycast.sources.population import answer_records
 from tallycast.sources.reports import load_reports, with_geoid
@@ -121,6 +121,15 @@ def test_the_duplicate_audit_counts_every_row_of_crowded_regions(crowded_reports
     assert set(found.collect()) == {("Ash, copied", 100_000, 1, False, 1), ("Ash, revised", 10_000, 10_000, True, 10)}
 
 
+def test_settling_times_reduce_only_crowded_regions_before_the_shuffle(crowded_reports):
+    published = F.expr("timestamp_seconds((unix_date(date) + 2L) * 86400)")
+    reports = with_geoid(crowded_reports).withColumn("published_at", published)
+    usual = settling_times(reports.where("county NOT IN ('revised', 'copied')"))
+    assert "Aggregate" not in physical_plan(usual).rpartition("Exchange")[2]
+    assert "partial_max_by" in physical_plan(settling_times(reports)).rpartition("Exchange")[2]
+    assert settling_times(reports).collect() == [("Ash", 2, 20_011, 10, 1.0)]
+
+
 def test_the_number_of_tasks_follows_the_number_of_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     sizes = [0, 3 * partitioning.MIN_ROWS_PER_TASK, 2 * cores * partitioning.MAX_ROWS_PER_TASK + 1]
