@@ -68,6 +68,12 @@ def aligned_panel(histories: DataFrame, calendar: Calendar, dimension: DataFrame
     return panel.withColumns(differences)
 
 
+def calendar_of(histories: DataFrame) -> Calendar:
+    """The dates on which any region of ``histories`` reported, oldest first."""
+    days = histories.select(F.explode("report_dates").alias("date")).distinct()
+    return tuple(sorted(row.date for row in days.collect()))
+
+
 def panel_from_reports(clean_reports: DataFrame, fill: str = "zero") -> DataFrame:
     """The dense panel of a long table of ``geoid, date, cases, deaths``. Refuses repeated keys."""
     calendar = sorted(row.date for row in clean_reports.select("date").distinct().collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycast.forecasting.series import to_series
 from tallycast.operators import regions
-from tallycast.operators.panel import Calendar, aligned_panel, dense_panel, to_cells
+from tallycast.operators.panel import Calendar, aligned_panel, calendar_of, dense_panel, to_cells
 from tallycast.operators.scaling import DEFAULT_SCALERS, Scaler, scale
 from tallycast.operators.units import SHAPE_AGGREGATES, merge_shapes, with_unit_population
 from tallycast.plans.plugins import NO_PLUGINS, Plugins
@@ -73,13 +73,14 @@ def level_reports(inputs: Inputs, level: str, plugins: Plugins = NO_PLUGINS) ->
     """The loaded report history of 'county' or 'state'."""
     if level not in LEVELS:
         raise ValueError(f"level must be one of {LEVELS}, not {level!r}")
-    raw, code_width = inputs[f"{level}_reports"], None
+    raw, code_width, n_rows = inputs[f"{level}_reports"], None, None
     if stored := inputs.stored(f"{level}_reports"):
         raw, code_width = as_published(raw), stored.properties["code_width"]
+        n_rows = stored.properties.get("n_rows")
     cleaned = plugins.apply(plugins.clean_up, raw, inputs)
     # A clean-up may give two stored regions one name, and so one day two reports.
     all_standing = stored is not None and not plugins.clean_up
-    return load_reports(cleaned, inputs["ignored_territories"], code_width, all_standing)
+    return load_reports(cleaned, inputs["ignored_territories"], code_width, all_standing, n_rows)
 
 
 def observed_panel(reports: Reports, targets: Sequence[str] = TARGETS, fill: str = "zero") -> DataFrame:
@@ -106,24 +107,31 @@ def build_features(
     scalers: Sequence[Scaler] = DEFAULT_SCALERS,
     last_dates: int | None = None,
     plugins: Plugins = NO_PLUGINS,
+    places: DataFrame | None = None,
 ) -> Features:
     """Prepare one level. Its regions' histories are stored once, as dimension and panel both read them.
 
     The panel holds the counts of ``targets`` on all dates, or on the ``last_dates`` only. The
-    dimension is the same either way, and needs no target.
+    dimension is the same either way, and needs no target. If only the reports have changed since
+    an earlier call, pass its ``places`` to spare reading the shapes and populations again.
     """
     if last_dates and fill != "zero":
         raise ValueError("Carrying counts forward needs all dates")
 
     def load_histories() -> tuple[Reports, Calendar, DataFrame]:
         reports = level_reports(inputs, level, plugins)
+        if reports.known_overview is None and targets and not last_dates:
+            # Whole histories hold every date, which saves a scan of the reports for the calendar.
+            histories = materialize(reports.regions(targets), f"{level}-histories")
+            return reports, calendar_of(histories), histories
         calendar = reports.calendar[-last_dates:] if last_dates else reports.calendar
         since = calendar[0] if calendar != reports.calendar else None
         return reports, calendar, materialize(reports.regions(targets, since), f"{level}-histories")
 
-    (reports, calendar, histories), places = in_parallel(
-        inputs.spark, load_histories, lambda: materialize(level_places(inputs, level, plugins), f"{level}-places")
-    )
+    def load_places() -> DataFrame:
+        return materialize(level_places(inputs, level, plugins), f"{level}-places") if places is None else places
+
+    (reports, calendar, histories), places = in_parallel(inputs.spark, load_histories, load_places)
     if level == "county":
         codes = regions.county_codes(histories, inputs["reporting_units"])
         dimension = regions.county_dimension(codes, places)

@@ -17,9 +17,10 @@ from tallycast.storage.upsert import append_new, month_of
 def write_reports(reports: Reports, output: str) -> Table:
     """Write ``<level>_reports``, split by month, and the rows without a region to its quarantine."""
     path = f"{output}/{reports.level}_reports"
+    n_rows = reports.n_rows
     table, _ = in_parallel(
         reports.keyed.sparkSession,
-        lambda: write_table(reports.clean(), path, month_of("date"), code_width=reports.code_width),
+        lambda: write_table(reports.clean(), path, month_of("date"), code_width=reports.code_width, n_rows=n_rows),
         lambda: write_table(reports.unkeyed, f"{path}_quarantine"),
     )
     return table

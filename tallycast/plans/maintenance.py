@@ -47,7 +47,10 @@ def merge_changes(history: Table, changes: DataFrame) -> DataFrame:
         .selectExpr(*stored.columns, f"{action} AS action")
     )
     judged = materialize(judged, "judged-changes")
-    upsert(history, judged.where("action <> 'confirmed'").drop("action"), REPORT_KEY, month_of("date"))
+    n_rows = history.properties.get("n_rows")
+    if n_rows is not None:
+        n_rows += judged.where("action = 'inserted'").count()
+    upsert(history, judged.where("action <> 'confirmed'").drop("action"), REPORT_KEY, month_of("date"), n_rows=n_rows)
     return judged.select(*REPORT_KEY, "action")
 
 

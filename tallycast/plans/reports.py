@@ -57,13 +57,13 @@ def forecast_maps(levels: Mapping[str, Features], chain: Chain) -> DataFrame:
     return with_natural_breaks(materialize(maps, "forecast-maps"), "value", MAP_KEY)
 
 
-def publish_reports(inputs: Inputs, output: str) -> Table:
+def publish_reports(inputs: Inputs, output: str, levels: Mapping[str, Features] | None = None) -> Table:
     """Replace the table ``reports``, whose parts are the 18 data sets, in one step.
 
     ``table.read([name])`` opens one data set alone, and ``table.properties["titles"]`` has the
-    title of each.
+    title of each. A caller that has already built the ``levels`` of these inputs can pass them.
     """
-    levels = build_levels(inputs)
+    levels = levels or build_levels(inputs)
     # Maps and charts share one stored county panel. Of the cumulative counts they only need the last.
     counts = (sql for name in TARGETS for sql in (f"new_{name}", f"slice(raw_{name}, -1, 1) AS raw_{name}"))
     counties = materialize(levels["county"].panel.selectExpr("geoid", "pop", "has_geometry", "dates", *counts), "panel")

@@ -81,10 +81,15 @@ def update_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 data sets, published from the stored history and then brought up to date with the feed.
 
     County maps move on to the feed's last date, and revisions change the earlier days of the series.
+    The feed only brings county reports, so the states, shapes and populations are prepared once.
     """
     inputs, output = Inputs(spark, folder), job_output(spark)
-    reports.publish_reports(with_stored_history(inputs, output), output)
-    return reports.publish_reports(update_history(inputs, output), output).read().drop("map_class", "class_max")
+    stored = with_stored_history(inputs, output)
+    levels = build_levels(stored)
+    reports.publish_reports(stored, output, levels)
+    current = update_history(inputs, output)
+    levels["county"] = build_features(current, "county", places=levels["county"].places)
+    return reports.publish_reports(current, output, levels).read().drop("map_class", "class_max")
 
 
 def drawable_maps(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,15 +67,22 @@ class Reports:
     ``keyed`` has the rows that belong to a region, superseded ones included, but never an
     outsized number for one region. ``unkeyed`` has the rows that lack a name. A stored history
     brings the ``stored_code_width`` that it was padded to. If ``all_standing``, no row is superseded.
+    ``n_rows`` is at least the number of keyed rows, and only decides how many tasks share them.
     """
 
     level: str
     keyed: DataFrame
     unkeyed: DataFrame
-    overview: Overview
+    n_rows: int
+    known_overview: Overview | None = None
     stored_code_width: int | None = None
     all_standing: bool = False
 
+    @functools.cached_property
+    def overview(self) -> Overview:
+        """The tally by date. It takes a scan unless loading has made it already."""
+        return self.known_overview or _overview(_days_and_crowded_regions(self.keyed)[0])
+
     @property
     def calendar(self) -> tuple[datetime.date, ...]:
         """The dates on which any region reported, oldest first."""
@@ -147,7 +154,7 @@ class Reports:
         columns = list(dict.fromkeys([*order, *fields]))
         rows, tasks = some, None
         if some is None:
-            rows, tasks = self.keyed, task_count(self.keyed.sparkSession, self.overview.n_rows)
+            rows, tasks = self.keyed, task_count(self.keyed.sparkSession, self.n_rows)
         rows, reports = rows.select("geoid", *columns), F.collect_list(F.struct(*columns))
         if self.all_standing:
             # A stored history was written region by region.
@@ -157,20 +164,28 @@ class Reports:
 
 
 def load_reports(
-    raw: DataFrame, ignored: DataFrame, code_width: int | None = None, all_standing: bool = False
+    raw: DataFrame,
+    ignored: DataFrame,
+    code_width: int | None = None,
+    all_standing: bool = False,
+    n_rows: int | None = None,
 ) -> Reports:
     """Leave out territories, key each row by region and let the highest ``report_id`` stand.
 
     The history is shuffled once, by region. One light scan beforehand finds the calendar and any
     crowded regions; only those pay for a reduction by region and day ahead of that shuffle.
     ``all_standing`` is for a stored history: with one row per region and day, no ids need be shuffled.
+    Nor can a region be crowded, so if its ``n_rows`` are known too, it isn't scanned beforehand.
     """
     rows = without_territories(raw, ignored)
     keyed = with_geoid(rows).select(*REPORT_KEY, "report_id", state_length(), F.expr(_CODE).alias("code"), *TARGETS)
+    unkeyed = rows.where(~_is_named(rows))
+    if all_standing and n_rows is not None:
+        return Reports(level_of(raw), keyed, unkeyed, n_rows, stored_code_width=code_width, all_standing=True)
     days, is_crowded = _days_and_crowded_regions(keyed)
     overview, thinned = _overview(days), keep_latest_where(keyed, is_crowded, REPORT_KEY, "report_id")
     log.info("The %s history has %d rows on %d dates", level_of(raw), overview.n_rows, len(overview.calendar))
-    return Reports(level_of(raw), thinned, rows.where(~_is_named(rows)), overview, code_width, all_standing)
+    return Reports(level_of(raw), thinned, unkeyed, overview.n_rows, overview, code_width, all_standing)
 
 
 def as_published(history: DataFrame) -> DataFrame:

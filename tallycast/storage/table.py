@@ -71,10 +71,14 @@ class Table:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the named parts and of the patches. Other parts aren't opened."""
-        rows = self._open(self._folders(parts))
+        folders = self._folders(parts)
         if not self._state["patches"]:
-            return rows
+            return self._open(folders)
+        reached = set(self._folders(self.properties.get("patched_parts")))
+        rows = self._open(folder for folder in folders if folder in reached)
         unpatched = without_keys(rows, self._open(self._state["patches"]), self.properties["patch_key"])
+        if untouched := [folder for folder in folders if folder not in reached]:
+            unpatched = self._open(untouched).unionByName(unpatched)
         return unpatched.unionByName(self.patched_rows())
 
     def patched_rows(self) -> DataFrame:
@@ -109,12 +113,16 @@ class Table:
         """
         return self.commit(self.stage(rows, part), rows.schema, drop=drop, patches=[], **properties)
 
-    def patch(self, rows: DataFrame, key: Sequence[str]) -> Table:
-        """Let ``rows`` take the place of those with their keys. Many small patches are merged into one."""
+    def patch(self, rows: DataFrame, key: Sequence[str], parts: list[str] | None = None, **properties: Any) -> Table:
+        """Let ``rows`` take the place of those with their keys. Many small patches are merged into one.
+
+        ``parts`` are those that this and all earlier patches fall into. Readers look for patched keys only there.
+        """
         patches = self._state["patches"]
         if len(patches) >= MAX_SMALL_PIECES:
             patches = [self.stage(self.patched_rows(), WHOLE)[WHOLE]]
-        return self.commit({}, self._schema, patches=[*patches, self.stage(rows, WHOLE)[WHOLE]], patch_key=list(key))
+        patches = [*patches, self.stage(rows, WHOLE)[WHOLE]]
+        return self.commit({}, self._schema, patches=patches, patch_key=list(key), patched_parts=parts, **properties)
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
         """Add ``rows``, if there are any, as a new part. Many added parts are merged into one, once."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ def upsert(
     keys: Sequence[str],
     part: Column | str = WHOLE,
     version: Column | str | None = None,
+    **properties: Any,
 ) -> list[str]:
-    """Insert or replace rows by key in one commit, and return the parts that were rewritten.
+    """Insert or replace rows by key in one commit with ``properties``, and return the parts that were rewritten.
 
     With ``version``, the highest version of a key stands, wherever it comes from. Without it, the
     changes replace all stored rows of their keys. ``part`` must follow from the keys. Few changes
@@ -53,7 +55,8 @@ def upsert(
         return keep_latest_by_region(rivals.unionByName(arrived), "date", [version], tasks).drop("region_hash")
 
     if table.patch_suffices(n_changes, parts):
-        table.patch(changes if version is None else latest(with_keys(stored, changes, keys), n_changes), keys)
+        standing = changes if version is None else latest(with_keys(stored, changes, keys), n_changes)
+        table.patch(standing, keys, parts, **properties)
         return []
     if version is None:
         merged = without_keys(stored, changes, keys).unionByName(changes)
@@ -61,7 +64,7 @@ def upsert(
         # So many changes could fill a filter of whole keys, so it only takes their first column and their part.
         reached, untouched = split_by_key(stored, changes, [keys[0], F.lit(part)])
         merged = untouched.unionByName(latest(reached, stored.count()))
-    table.replace_parts(merged.select(*stored.columns), part)
+    table.replace_parts(merged.select(*stored.columns), part, **properties)
     return parts
 
 

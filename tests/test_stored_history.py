@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from unittest.mock import Mock
+
+import pytest
 from pyspark.sql import functions as F
 
-from tallycast.plans.daily import with_stored_history
-from tallycast.plans.features import level_reports
+from tallycast.plans.daily import update_history, with_stored_history
+from tallycast.plans.features import build_features, level_reports
 from tallycast.plans.plugins import Plugins
 from tallycast.queries.loading import upsert_feed
-from tallycast.schema import SCHEMAS
+from tallycast.queries.reports import update_and_publish
+from tallycast.schema import LEVELS, SCHEMAS, TARGETS
+from tallycast.sources import reports
 from tallycast.sources.inputs import Inputs
-from tests.support import day, plan_metric, report_grid
+from tallycast.storage.table import Table, write_table
+from tallycast.storage.upsert import upsert
+from tests.support import assert_same_rows, day, plan_metric, report_grid
 
 
 def test_a_stored_history_is_shuffled_in_runs_of_a_region(strict, awkward_folder, output):
@@ -35,3 +43,52 @@ def test_merged_rows_get_their_action_without_a_shuffle_of_the_history(strict, a
     merged = upsert_feed(strict, str(tmp_path))
     assert plan_metric(merged, "shuffleRecordsWritten") < 400
     assert dict(merged.groupBy("action").count().collect()) == {"kept": 3_999, "updated": 1, "inserted": 1}
+
+
+def test_publishing_again_neither_tallies_the_stored_history_nor_reloads_what_the_feed_leaves(
+    spark, awkward_folder, monkeypatch
+):
+    opened, open_table = Counter(), Inputs.__getitem__
+    monkeypatch.setattr(Inputs, "__getitem__", lambda inputs, name: opened.update([name]) or open_table(inputs, name))
+    monkeypatch.setattr(reports, "_days_and_crowded_regions", tally := Mock(wraps=reports._days_and_crowded_regions))
+    assert update_and_publish(spark, awkward_folder).select("report").distinct().count() == 18
+    assert tally.call_count == len(LEVELS)
+    for name in ("state_reports", "state_shapes", "state_census", "county_shapes", "county_census"):
+        assert opened[name] == 1, name
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_a_stored_history_has_the_calendar_of_the_regions_that_count_now(spark, awkward, output, kept):
+    # Made-up reports: all come twice, one day has no named county, and another only a state that is ignored later.
+    unnamed = report_grid(spark, range(1), range(3, 4)).withColumn("county", F.lit(None).cast("string"))
+    late = report_grid(spark, range(1), range(4, 5)).withColumn("state", F.lit("Oak"))
+    rows = report_grid(spark, range(2), range(3)).union(unnamed).union(late).where(kept)
+    stored = with_stored_history(awkward.replacing(county_reports=rows.union(rows)), output)
+    stored = stored.replacing(ignored_territories=spark.sql("SELECT 'Oak' AS state"))
+    features, raw = build_features(stored, "county"), level_reports(stored.replacing(county_reports=rows), "county")
+    assert features.calendar == features.reports.calendar == raw.calendar
+    assert sorted(features.histories.collect()) == sorted(raw.regions(TARGETS).collect())
+
+
+@pytest.mark.parametrize("new_days", [1, 9])
+def test_the_size_of_a_stored_history_follows_patches_and_rewrites(spark, awkward, output, new_days):
+    # Made-up feed lines: a revision, then new days.
+    lines = [(number, "a.csv", None, f"{day(number)},1,Ash,1,1,0") for number in range(19, 20 + new_days)]
+    feed, history = spark.createDataFrame(lines, SCHEMAS["feed_lines"]), report_grid(spark, range(3), range(20))
+    current = update_history(awkward.replacing(county_reports=history, feed_lines=feed), output)
+    assert level_reports(current, "county").n_rows == current["county_reports"].count() == 60 + new_days
+
+
+def test_only_the_parts_that_patches_reach_are_searched_for_their_keys(strict, output):
+    rows = strict.range(1_000).selectExpr("nullif(id, 0) AS key", "0 AS value")
+    rows, part = rows.union(rows), F.expr("coalesce(key DIV 100, 0)")
+    table = write_table(rows, output, part)
+    changes = strict.createDataFrame([(5, 1), (None, 1), (905, 2), (2_000, 2)], "key bigint, value int")
+    for value in (1, 2):
+        assert upsert(table, changes.where(F.col("value") == value), ["key"], part) == []
+    patched = Table(strict, output).read()
+    assert_same_rows(patched, rows.join(changes, "key", "left_anti").union(changes))
+    leaves = patched._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    # All 2,000 rows once, the 400 of the two patched parts again, and the patches.
+    assert 2_000 <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 2_450
