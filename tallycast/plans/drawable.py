@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ def publish_maps(inputs: Inputs, output: str) -> tuple[Table, Table]:
 
     def values() -> tuple[Mapping[str, Features], DataFrame]:
         levels = build_levels(inputs, last_dates=MAP_DATES)
+        # Both the values and the geometries need the counties' dimension, which takes many joins.
+        counties = levels["county"]
+        levels["county"] = replace(counties, dimension=materialize(counties.dimension, "county-dimension"))
         return levels, classified_maps(panels_of(levels))
 
     (levels, maps), outlines = in_parallel(inputs.spark, values, lambda: materialize(_outlines(inputs), "outlines"))
@@ -70,8 +74,9 @@ def _outlines(inputs: Inputs) -> DataFrame:
 
     composite = materialize(replacing.union(others.where("n_rings > 1").drop("n_rings")), "composite-regions")
     dissolved = dissolve_units(drawings, composite).join(composite, "unit_fips")
-    single = others.where("n_rings = 1").join(drawings.withColumnRenamed("fips", "unit_fips"), "unit_fips")
-    tidied = single.withColumn("polygons", F.array(F.array(tidy_ring(F.col("geometry")[0]))))
+    single = drawings.withColumnRenamed("fips", "unit_fips").join(composite, "unit_fips", "left_anti")
+    ring = tidy_ring(F.col("geometry")[0])
+    tidied = single.withColumns({"is_unit": F.lit(False), "polygons": F.array(F.array(ring))})
     return DataFrame.union(*(rows.select("unit_fips", "is_unit", "polygons") for rows in (dissolved, tidied)))
 
 

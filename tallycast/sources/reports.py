@@ -121,23 +121,33 @@ class Reports:
         elif since is None:
             regions = self._standing([*IDENTITY_FIELDS, *targets]).withColumns(_last_identity())
         else:
-            recent = self._standing(targets, self.keyed.where(F.col("date") >= since))
-            regions = self._latest_identities().join(recent, "geoid", "left")
+            recent = self._standing(["code", *targets], self.keyed.where(F.col("date") >= since))
+            regions = self._latest_identities(since).join(recent, "geoid", "left")
             regions = regions.withColumn("reports", F.coalesce("reports", F.array()))
+            regions = regions.withColumn("code", F.coalesce("code", _last_identity()["code"]))
         own_fips = zero_padded(F.col("code"), self.code_width).alias("own_fips")
         return regions.select("geoid", *self._names(), own_fips, *(_history_arrays(targets) if targets else []))
 
-    def _latest_identities(self) -> DataFrame:
+    def _latest_identities(self, since: datetime.date | None = None) -> DataFrame:
         """Each region's ``IDENTITY_FIELDS``, from an aggregate that is reduced before its shuffle.
 
         The newest report always stands. If it lacks a code, an earlier code counts only if no
-        revision removed it, so those few regions are looked at in full.
+        revision removed it. The aggregate can mostly tell that for a region with only one code, and
+        leaves the code to the caller where one surely stands from ``since`` on. Only if any other
+        regions remain is the history read again, to look at those in full.
         """
         newest = F.max(F.struct("date", "report_id", *IDENTITY_FIELDS)).alias("newest")
+        only_code = F.when((F.min("code") == F.max("code")) & _starts_coded(), F.max("code"))
+        look_back = F.max("code").isNotNull()
+        if since:
+            look_back &= ~_starts_coded(since)
         by_region = self.keyed.withColumn("region_hash", F.xxhash64("geoid")).groupBy(*REGION_CLUSTER)
-        summed = by_region.agg(newest, F.count("code").alias("n_codes")).select("geoid", "newest.*", "n_codes")
+        summed = by_region.agg(newest, only_code.alias("only_code"), look_back.alias("look_back"))
+        summed = summed.selectExpr("geoid", "newest.state_length", "nvl(newest.code, only_code) AS code", "look_back")
         latest = materialize(summed, "latest-reports")
-        unsure = materialize(latest.where("code IS NULL AND n_codes > 0").select("geoid"), "uncoded-regions")
+        unsure = materialize(latest.where("code IS NULL AND look_back").select("geoid"), "uncoded-regions")
+        if unsure.isEmpty():
+            return latest.drop("look_back")
         in_full = self._standing(["code"], self.keyed.join(unsure, "geoid", "left_semi"))
         earlier = in_full.select("geoid", _last_identity()["code"].alias("earlier"))
         return latest.join(earlier, "geoid", "left").selectExpr("geoid", "state_length", "nvl(code, earlier) AS code")
@@ -262,6 +272,14 @@ def _last_identity() -> dict[str, Column]:
     return {"state_length": last(F.col("reports.state_length")), "code": last(present(F.col("reports.code")))}
 
 
+def _starts_coded(since: datetime.date | None = None) -> Column:
+    """Whether all reports of a group's first date, from ``since`` on, have a code, so that one with a code stands."""
+    date = F.when(F.col("date") >= since, F.col("date")) if since else F.col("date")
+    first_coded = F.min(F.when(F.col("code").isNotNull(), date))
+    first_uncoded = F.min(F.when(F.col("code").isNull(), date))
+    return F.coalesce(first_coded < first_uncoded, first_coded.isNotNull())
+
+
 def _history_arrays(targets: Sequence[str]) -> list[Column]:
     counts = (F.col(f"reports.{target}").alias(f"report_{target}") for target in targets)
     return [F.col("reports.date").alias("report_dates"), *counts]
