Find the empty dates of backtest_requests in one scan

Symptom: In backtest_requests, every request that drops empty dates read its panel twice and computed all its folds twice.
Evidence: Six requests each spent a scan, two shuffles and a broadcast on listing those dates, which took 54 s of JVM CPU for the three county requests.
Fix: One scan per level finds them for a whole batch of requests; logarithms and differences never look ahead, so every fold drops the same dates as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2648 -> 2404 s, shuffle 5.24 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.24 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12505 -> 9440 s, shuffle 31.99 -> 31.99 GB, spill 0.00 -> 0.00 GB, read 25.70 -> 25.58 GB, longest task 149 -> 137 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2605 -> 1524 s, shuffle 5.23 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.24 GB, longest task 55 -> 40 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.series import peer_keys
-from tallycast.functions.expressions import bind
+from tallycast.functions.expressions import array_literal, bind
 from tallycast.functions.scales import LOGARITHMS, inverse_yeo_johnson, yeo_johnson
 from tallycast.functions.series import difference, each_cell, last, mean, running_total, tail
 from tallycast.functions.windows import gaussian_smooth, rate
-from tallycast.operators.panel import to_cells
+from tallycast.operators.panel import Calendar, to_cells
 from tallycast.operators.power_fit import fit_exponents
 from tallycast.storage.scratch import materialize
 
@@ -71,14 +71,13 @@ class DropEmptyDates(InvertibleTransform):
     """Remove the dates on which all peers are null.
 
     The series are read twice. Switch ``store_input`` off where computing them is cheaper than storing them.
+    A caller that already knows the ``empty_dates`` can pass them, and the series are read only once.
     """
 
     store_input: bool = True
+    empty_dates: Calendar | None = None
 
     def apply(self, series: DataFrame) -> DataFrame:
-        series, peers = materialize(series, "series") if self.store_input else series, peer_keys(series)
-        per_date = to_cells(series, peers, "values").groupBy(*peers, "date").agg(F.expr("count(values) AS n"))
-        empty = per_date.groupBy(*peers).agg(F.expr("sort_array(collect_list(date) FILTER (WHERE n = 0)) AS _empty"))
         # Differences leave the first dates empty, and these can be cut off without a look at every cell.
         kept = {
             name: F.expr(f"""if(slice(dates, 1, array_size(_empty)) = _empty,
@@ -86,11 +85,19 @@ class DropEmptyDates(InvertibleTransform):
                                 filter({name}, (cell, i) -> NOT array_contains(_empty, dates[i])))""")
             for name in ("dates", "values")
         }
-        return _with_peer_summary(series, empty).withColumns(kept).drop("_empty")
+        return self._with_empty_dates(series).withColumns(kept).drop("_empty")
 
     def undo(self, forecast: Column, memory: Column) -> Column:
         return forecast
 
+    def _with_empty_dates(self, series: DataFrame) -> DataFrame:
+        if self.empty_dates is not None:
+            return series.withColumn("_empty", array_literal(self.empty_dates, "date"))
+        series, peers = materialize(series, "series") if self.store_input else series, peer_keys(series)
+        per_date = to_cells(series, peers, "values").groupBy(*peers, "date").agg(F.expr("count(values) AS n"))
+        empty = per_date.groupBy(*peers).agg(F.expr("sort_array(collect_list(date) FILTER (WHERE n = 0)) AS _empty"))
+        return _with_peer_summary(series, empty)
+
 
 @dataclass(frozen=True)
 class YeoJohnson(InvertibleTransform):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from tallycast.forecasting.backtest import expanding_folds, holdout_cells
 from tallycast.forecasting.chain import Chain, Registry
 from tallycast.forecasting.requests import REQUEST_STEPS, check_requests
 from tallycast.forecasting.series import to_series
-from tallycast.forecasting.transforms import DropEmptyDates, FirstDifference, Log
+from tallycast.forecasting.transforms import DropEmptyDates, FirstDifference, Log, Transform
+from tallycast.operators.panel import Calendar, to_cells
 from tallycast.operators.scaling import DEFAULT_SCALERS
 from tallycast.plans.features import build_features
 from tallycast.session import in_parallel
@@ -58,29 +59,63 @@ def _answer_all(inputs: Inputs, output: str, registry: Registry, name: str, colu
     panels = _requested_panels(inputs, accepted)
     table, schema = Table(spark, f"{output}/{name}"), StructType.fromDDL(columns)
 
-    def stage(request: Row) -> dict[str, str]:
-        scalers = DEFAULT_SCALERS if request.scale_data else ()
-        series = to_series(panels[request.geo_level], request.target, get_diff=request.get_diff, scalers=scalers)
-        rows = answer(_for_stored_panel(Chain.named(request.ts_steps, registry)), series, request.n_forecast)
+    def stage(request: Row, chain: Chain) -> dict[str, str]:
+        rows = answer(chain, _series_for(request, panels[request.geo_level]), request.n_forecast)
         return table.stage(rows.withColumn("request_id", F.lit(request.request_id)).to(schema), str(request.request_id))
 
+    def stage_level(level: str, batch: Sequence[Row]) -> list[dict[str, str]]:
+        asked = [request for request in batch if request.geo_level == level]
+        chains = _for_stored_panel(panels[level], asked, registry)
+        return in_parallel(spark, *(functools.partial(stage, *pair) for pair in zip(asked, chains, strict=True)))
+
     staged: dict[str, str] = {}
     requests = accepted.toLocalIterator()
     while batch := list(itertools.islice(requests, CONCURRENT_REQUESTS)):
-        for part in in_parallel(spark, *(functools.partial(stage, request) for request in batch)):
+        by_level = in_parallel(spark, *(functools.partial(stage_level, level, batch) for level in panels))
+        for part in itertools.chain(*by_level):
             staged.update(part)
     return table.commit(staged, schema, drop=table.parts)
 
 
-def _for_stored_panel(chain: Chain) -> Chain:
-    """``chain``, but reading the panel twice instead of storing series that are only cheap steps away from it."""
-    steps = list(chain.transforms)
-    for index, step in enumerate(steps):
-        if step == DropEmptyDates():
-            steps[index] = DropEmptyDates(store_input=False)
-        if type(step) not in (Log, FirstDifference):
-            break
-    return Chain(chain.model, tuple(steps))
+def _series_for(request: Row, panel: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    scalers = DEFAULT_SCALERS if request.scale_data else ()
+    return to_series(panel, request.target, get_diff=request.get_diff, scalers=scalers, keep=keep)
+
+
+def _for_stored_panel(panel: DataFrame, requests: Sequence[Row], registry: Registry) -> list[Chain]:
+    """Each request's chain, told its empty dates if it drops them after nothing but logarithms and differences.
+
+    Those steps never look at later cells, so a date is empty in a fold exactly if it is in the whole panel.
+    """
+    chains = [Chain.named(request.ts_steps, registry) for request in requests]
+    leads = {}
+    for index, chain in enumerate(chains):
+        lead = tuple(itertools.takewhile(lambda step: type(step) in (Log, FirstDifference), chain.transforms))
+        if chain.transforms[: len(lead) + 1] == (*lead, DropEmptyDates()):
+            leads[index] = lead
+    for index, dates in _empty_dates(panel, requests, leads).items():
+        chain, lead = chains[index], leads[index]
+        steps = *lead, DropEmptyDates(empty_dates=dates), *chain.transforms[len(lead) + 1 :]
+        chains[index] = Chain(chain.model, steps)
+    return chains
+
+
+def _empty_dates(
+    panel: DataFrame, requests: Sequence[Row], leads: Mapping[int, Sequence[Transform]]
+) -> dict[int, Calendar]:
+    """By a request's index, the dates on which all its series are null after its leading steps. One scan serves all."""
+    if not leads:
+        return {}
+    names = {index: f"values_{index}" for index in leads}
+    for index, name in names.items():
+        series = _series_for(requests[index], panel, keep=panel.drop("geoid", "dates").columns)
+        series = series.withColumn("values", F.expr("CAST(values AS array<double>)"))
+        for step in leads[index]:
+            series = step.apply(series)
+        panel = series.select(*panel.columns, F.col("values").alias(name))
+    counts = (F.count(name).alias(name) for name in names.values())
+    days = sorted(to_cells(panel, [], *names.values()).groupBy("date").agg(*counts).collect())
+    return {index: tuple(day.date for day in days if not day[name]) for index, name in names.items()}
 
 
 def _requested_panels(inputs: Inputs, requests: DataFrame) -> dict[str, DataFrame]:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallycast.forecasting.chain import Chain
+from tallycast.forecasting.requests import REQUEST_STEPS
 from tallycast.forecasting.selection import forecast_with_each
 from tallycast.forecasting.series import forecast_steps, observed_series
+from tallycast.forecasting.transforms import DropEmptyDates
 from tallycast.plans.features import level_reports
 from tallycast.plans.requests import backtest_requests
 from tallycast.queries.forecasts import TUNING_GRID
 from tallycast.schema import SCHEMAS
 from tallycast.storage.scratch import materialize
+from tallycast.storage.table import Table
 from tests.support import assert_same_rows, day, physical_plan, report_grid, series_frame
 
 
@@ -33,6 +38,39 @@ def test_requests_store_their_folds_only_between_steps_across_regions(spark, awk
     assert_same_rows(table.read(["1"]).drop("request_id"), table.read(["2"]).drop("request_id"))
 
 
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_requests_scan_their_panel_once_and_drop_the_dates_that_each_fold_would(
+    spark, awkward, output, monkeypatch, kept
+):
+    plans, stage = [], Table.stage
+
+    def record(table, rows, part):
+        if "yhat" in rows.columns:
+            plans.append(physical_plan(rows))
+        return stage(table, rows, part)
+
+    # A made-up panel with a repeated and a nameless region, no populations, and a day on which all counts fall.
+    cases = [1, 3, 4, 8, 9, 2, 6, 7, 11, 12, 15, 19]
+    daily = [None, *(after - before for before, after in itertools.pairwise(cases))]
+    rows = [(geoid, pop, 5, [*map(day, range(12))], cases, daily) for geoid, pop in (("a", 0), ("a", 0), (None, None))]
+    schema = "geoid string, pop long, aland long, dates array<date>, cases array<long>, new_cases array<long>"
+    panel = materialize(spark.createDataFrame(rows, schema).where(kept), "panel")
+    monkeypatch.setattr("tallycast.plans.requests._requested_panels", lambda *_: {"state": panel})
+    monkeypatch.setattr(Table, "stage", record)
+    asked = [
+        (1, "state", "cases", False, False, 2, ["first_diff", "logtrans", "dropna", "first_diff", "naive"]),
+        (2, "state", "cases", True, False, 3, ["dropna", "seasonal"]),
+        (3, "state", "cases", True, True, 1, ["dropna", "first_diff", "naive"]),
+        (4, "state", "cases", False, False, 1, ["dropna", "logtrans", "naive"]),
+    ]
+    inputs = awkward.replacing(forecast_requests=spark.createDataFrame(asked, SCHEMAS["forecast_requests"]))
+    found = backtest_requests(inputs, 3, output).read()
+    assert len(plans) == len(asked) and all(plan.count("FileScan") == 1 and "Exchange" not in plan for plan in plans)
+    by_fold = {**REQUEST_STEPS, "dropna": DropEmptyDates(store_input=False)}
+    assert_same_rows(found, backtest_requests(inputs, 3, output, by_fold).read(), near_zero=0)
+    assert found.count() == panel.count() * 3 * 7
+
+
 def test_observed_changes_do_not_rebuild_the_history_for_every_cell(spark, awkward):
     gappy = report_grid(spark, range(1), range(5)).where(F.col("date") != day(2))
     histories = level_reports(awkward.replacing(county_reports=gappy), "county").histories(["cases"])
